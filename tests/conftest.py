@@ -4,7 +4,7 @@ import pytest
 
 from tests import market
 from tests.support import settings
-from wickline.operators.lookup import BROADCAST_CELLS_SETTING
+from wickline.operators.lookup import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING
 from wickline.operators.segments import SEGMENT_ROWS_SETTING
 from wickline.session import build_session
 
@@ -40,7 +40,8 @@ def large_scale(spark):
     """
     values = {
         SEGMENT_ROWS_SETTING: "57",
-        BROADCAST_CELLS_SETTING: "0",
+        BROADCAST_BYTES_SETTING: "0",
+        SALT_ROWS_SETTING: "5",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

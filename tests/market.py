@@ -152,7 +152,7 @@ def odd_ticks():
         for i, quarter in enumerate(random.integers(0, 200, 600))
     ]
     rows += [(600 + i, "A", START + 30 * HOUR, price, None) for i, price in enumerate([NAN, INF, None, -1.0])]
-    rows += [(610, None, START, 1.0, 1), (611, "A", None, 1.0, 1), (612, "", START - timedelta(microseconds=1), 2.0, None)]
+    rows += [(610, None, START, 1.0, 1), (611, "A", None, 1.0, 1), (612, "", START - timedelta.resolution, 2.0, None)]
     rows += [(613, "A", START + timedelta(hours=25, minutes=59), 0.0, 2**40)]
     return [(*row, START + timedelta(seconds=row[0] * 97.5)) for row in rows + rows[::5]]
 
@@ -196,8 +196,9 @@ def odd_csv_lines():
     damaged = ["1,2,3,4", "1,2,3,4,5,", " 1,2,3,4,5", "1,inf,3,4,5", "1,2,3d,4,5", "1,2,3,nan,5", "1,2,3,4,5.5"]
     damaged += ["1,2,3,4,9223372036854775808", '"1",2,3,4,5', "1,2,3,4,5\r\r", "1,2,3,4,1e3", "١,2,3,4,5", "1,2,3,.,5"]
     bad_times = ["2023-02-29 00:00:00+00:00", "2024-06-03 25:00:00+00:00", "2024-06-03 01:00:00", "", "2024-06-03"]
+    untimely = [f"{bad_time},1,1,1,1,1" for bad_time in bad_times]
     files = [
-        [header, *(f"{time},{rest}" for rest in sound + damaged), *(f"{bad},1,1,1,1,1" for bad in bad_times), header, ""],
+        [header, *(f"{time},{rest}" for rest in sound + damaged), *untimely, header, ""],
         ["volume,close,adj close,low,high,open,Datetime\r", "7,4,junk,3,2,1,2024-02-29 23:59:59-05:30\r"],
         ["Datetime,Open,High,Low,Close,Volume", f"{time},1,1,1,1,1"],
         [f"{header},close", f"{time},1,1,1,1,1,1"],
@@ -228,7 +229,8 @@ def odd_runs():
         target = 1 if run == 3 else (0, 1, 2, 0, 2, -1, None)[random.integers(7)]
         split = ("train", "train", "val", "test", "test", "Test")[random.integers(6)]
         scored.append((run, "EUR/USD", START + hours * HOUR, split, target, probability))
-    return {"epoch_logs": logs, "training_runs": [(*run, START) for run in runs], "scored_samples": scored + scored[::4]}
+    scored += scored[::4]
+    return {"epoch_logs": logs, "training_runs": [(*run, START) for run in runs], "scored_samples": scored}
 
 
 def odd_tables():

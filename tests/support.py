@@ -75,4 +75,6 @@ def _holds_doubles(kind):
 
 
 def _numbers(array):
-    return _numbers(array.flatten()) if pa.types.is_list(array.type) else array.drop_null().to_numpy(False).astype(float)
+    if pa.types.is_list(array.type):
+        return _numbers(array.flatten())
+    return array.drop_null().to_numpy(zero_copy_only=False).astype(float)

@@ -24,7 +24,8 @@ def csv_lines(folder):
 
 
 def test_export_keeps_any_symbol_time_and_number(spark, tmp_path):
-    names = ["", " ", "a,b", '"', '""', "\\", '\\"', "x\ny", "x\r\ny", "\r", "x\r", "#x", "\t", "\0", "﻿x", "null", "𝓧 "]
+    names = ["", " ", "a,b", '"', '""', "\\", '\\"', "#x", "null", "𝓧 "]
+    names += ["x\ny", "x\r\ny", "\r", "x\r", "\t", "\0", "﻿x"]
     times = [START + timedelta(microseconds=1), datetime(1901, 1, 1, tzinfo=UTC)]
     rows = [(name, ts, INF, -INF, NAN, 0.1 + 0.2, 2**63 - 1) for name in names for ts in times]
     tables = write_tables(tmp_path / "in", price_bars=[*rows, *rows, ("X", START, 5e-324, 1e308, None, -0.0, None)])
@@ -42,8 +43,9 @@ def test_exported_files_are_headed_and_carry_the_utc_offset(spark, tmp_path):
 
 
 def test_a_single_series_file_is_read_with_its_offsets_and_its_header_is_checked(spark, tmp_path):
-    (tmp_path / "good.csv").write_text("Datetime,open,high,low,close,volume\n2024-06-26 01:00:00+01:00,1,2,0.5,1.5,7\n")
-    (tmp_path / "swapped.csv").write_text("Datetime,close,high,low,open,volume\n2024-06-26 01:00:00+01:00,1,2,0.5,1,7\n")
+    line = "2024-06-26 01:00:00+01:00,1,2,0.5,1.5,7"
+    (tmp_path / "good.csv").write_text(f"Datetime,open,high,low,close,volume\n{line}\n")
+    (tmp_path / "swapped.csv").write_text(f"Datetime,close,high,low,open,volume\n{line}\n")
     expected = bars_frame(spark, [("X", START, 1.0, 2.0, 0.5, 1.5, 7)])
     assert_same(read_series_csv(spark, f"{tmp_path}/good.csv", symbol="X"), expected)
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):

@@ -67,5 +67,5 @@ def test_the_network_gradient_equals_finite_differences():
         return np.mean(-weight * np.log(predicted[np.arange(5), target])), gradient
 
     nudges = 1e-6 * np.eye(len(weights))
-    slopes = [(loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-6 for nudge in nudges]
+    slopes = [(loss_and_gradient(weights + by)[0] - loss_and_gradient(weights - by)[0]) / 2e-6 for by in nudges]
     np.testing.assert_allclose(loss_and_gradient(weights)[1], slopes, atol=1e-8)

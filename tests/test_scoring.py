@@ -44,7 +44,8 @@ def test_evaluation_report(spark, tables):
     network, expected = brute_force.saved_networks(tables)["full81"], []
     scored = brute_force.held_out_signals(network, brute_force.feature_table(tables), horizon=1, threshold=0.0005)
     for symbol, rows in scored.groupby("symbol"):
-        cells, f1 = np.bincount(3 * rows.target + rows.prediction, minlength=9).reshape(3, 3), brute_force.f1_scores(rows)
+        cells = np.bincount(3 * rows.target + rows.prediction, minlength=9).reshape(3, 3)
+        f1 = brute_force.f1_scores(rows)
         support, predicted, hits = cells.sum(axis=1), cells.sum(axis=0), np.diag(cells)
         report = {"symbol": symbol, "target": [0, 1, 2], "class_name": ["Sell", "Hold", "Buy"], "support": support}
         report |= dict(zip(["pred_sell", "pred_hold", "pred_buy"], cells.T))
@@ -62,7 +63,8 @@ def test_each_saved_model_is_judged_under_its_own_settings(spark, tables):
         expected.append({"model_name": name, "n_test": len(scored), "n_right": right.sum()})
         if len(scored):
             loss = np.clip(brute_force.losses(scored), -np.log(1 - 1e-7), -np.log(1e-7)).mean()
-            expected[-1] |= {"accuracy": right.mean(), "macro_f1": np.mean(brute_force.f1_scores(scored)), "log_loss": loss}
+            macro_f1 = np.mean(brute_force.f1_scores(scored))
+            expected[-1] |= {"accuracy": right.mean(), "macro_f1": macro_f1, "log_loss": loss}
     assert_same(models.compare_saved_models(spark, tables), pd.DataFrame(expected))
 
 

@@ -1,3 +1,4 @@
+import re
 from datetime import timedelta
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.market import START, bars_frame, odd_bars, walk
 from tests.support import physical_plan, settings, to_pandas
-from wickline.operators.lookup import BROADCAST_CELLS_SETTING, attach
+from wickline.operators.lookup import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING, attach
 from wickline.operators.segments import OWN, SEGMENT, SEGMENT_ROWS_SETTING, segment
 
 
@@ -26,7 +27,8 @@ def test_windows_over_segments_equal_windows_over_whole_series(spark, size, look
 
 def test_segments_stay_small_when_a_series_comes_in_bursts(spark):
     steps = [timedelta(days=1), timedelta(seconds=1), timedelta(microseconds=1)]
-    bursts = [bar for i, step in enumerate(steps) for bar in walk("X", 1000, start=START + timedelta(2000 * i), step=step)]
+    starts = [START + timedelta(days=2000 * i) for i in range(3)]
+    bursts = [bar for start, step in zip(starts, steps) for bar in walk("X", 1000, start=start, step=step)]
     with settings(spark, {SEGMENT_ROWS_SETTING: 100}):
         rows = to_pandas(segment(bars_frame(spark, bursts), lookback=5).frame)
     assert rows[rows[OWN]].groupby(SEGMENT).size().tolist() == [100] * 30
@@ -61,9 +63,8 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, how, n_rows):
     bars = bars_frame(spark, walk("X", 200) + walk("Y", 3))
     facts = bars.where("symbol = 'X'").groupBy("symbol").count()
     small = attach(bars, facts, ["symbol"], how)
-    with settings(spark, {BROADCAST_CELLS_SETTING: 1}):
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1, SALT_ROWS_SETTING: 10}):
         large = attach(bars, facts, ["symbol"], how)
-    assert "Broadcast" in physical_plan(small)
-    assert "Broadcast" not in physical_plan(large)
-    assert "_salt" in physical_plan(large)
+    assert "BroadcastHashJoin" in physical_plan(small) and "SortMergeJoin" not in physical_plan(small)
+    assert re.search(r"SortMergeJoin \[symbol#\d+, _salt#", physical_plan(large))
     assert small.count() == large.count() == n_rows

@@ -75,7 +75,8 @@ def test_a_stream_ends_with_the_batch_result(spark, odd_dir, tmp_path, monkeypat
 
 def test_an_older_update_that_arrives_later_changes_nothing(spark, odd_dir, tmp_path, monkeypatch):
     def run(source):
-        return bars.stream_bar_upserts(spark, PRICE_BARS.path_in(odd_dir), source, f"{tmp_path}/out", ONE_FILE_AT_A_TIME)
+        stored = PRICE_BARS.path_in(odd_dir)
+        return bars.stream_bar_upserts(spark, stored, source, f"{tmp_path}/out", ONE_FILE_AT_A_TIME)
 
     updates = market.odd_updates()
     parts = [market.table("bar_updates", rows) for rows in (updates[:60], updates[-3:], updates[50:])]

@@ -43,7 +43,7 @@ def tables(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def wave_samples(spark):
-    return bar_samples(bars_frame(spark, WAVES)).scaled()
+    return bar_samples(bars_frame(spark, WAVES))
 
 
 def stop_after(monkeypatch, n_passes):
@@ -104,7 +104,7 @@ def test_nothing_is_saved_without_input_or_train_samples(spark, tmp_path):
     assert not (tmp_path / "model").exists()
 
 
-def test_a_stopped_run_goes_on_from_its_last_pass_and_replaces_the_earlier_model(spark, tiny_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_goes_on_from_its_last_pass_and_replaces_the_model(spark, tiny_dir, tmp_path, monkeypatch):
     bars, path = PRICE_BARS.path_in(tiny_dir), str(tmp_path)
     uninterrupted = models.training_history(spark, tiny_dir)
     training.train_bar_model(spark, bars, path, Labelling(2, 0.001))
@@ -120,15 +120,16 @@ def test_a_stopped_run_goes_on_from_its_last_pass_and_replaces_the_earlier_model
 
 
 def test_test_targets_and_the_shape_of_the_sum_do_not_matter(wave_samples, monkeypatch):
-    honest = fit_model(Blocks.of(wave_samples).stored())
+    honest = fit_model(Blocks.scaled(wave_samples).stored())
     forged = wave_samples.rows.withColumn("target", F.expr("if(split = 'test', 0, target)"))
     monkeypatch.setattr(blocks_module, "_FAN_IN", 2)
-    np.testing.assert_allclose(fit_model(Blocks.of(replace(wave_samples, rows=forged)).stored()).best, honest.best)
+    np.testing.assert_allclose(fit_model(Blocks.scaled(replace(wave_samples, rows=forged)).stored()).best, honest.best)
 
 
 def test_the_network_learns_and_can_be_resumed(spark, wave_samples, tmp_path, monkeypatch):
-    blocks = Blocks.of(wave_samples).stored()
-    plan = TrainingPlan(Architecture(8, 4, 8), max_passes=6, batch_size=8, learning_rate=0.02, batches_between_averages=30)
+    blocks = Blocks.scaled(wave_samples).stored()
+    small = Architecture(lstm1=8, lstm2=4, dense=8)
+    plan = TrainingPlan(small, max_passes=6, batch_size=8, learning_rate=0.02, batches_between_averages=30)
     matrices, history = fit_network(blocks, plan)
     assert history.best.val_accuracy > 0.75
 
@@ -162,7 +163,7 @@ def test_every_symbol_with_a_train_sample_gets_its_own_model(spark, tables):
 @pytest.mark.usefixtures("large_scale")
 def test_a_symbol_model_is_the_same_in_one_task_or_many_and_whatever_the_other_symbols(spark):
     def fitted(bars, **options):
-        return fit_symbol_models(Blocks.of(bar_samples(bars_frame(spark, bars)).scaled()).stored(), **options)
+        return fit_symbol_models(Blocks.scaled(bar_samples(bars_frame(spark, bars))).stored(), **options)
 
     long_series = walk("X", 1200) + walk("Y", 700, seed=5)
     spread = fitted(long_series + walk("short", 40), local_fit_values=1000)
@@ -192,7 +193,8 @@ def test_walk_forward_knows_only_the_past(spark, tmp_path):
 
 
 def test_training_settings_are_compared_on_the_same_samples(spark, tiny_dir):
-    compared, features = to_pandas(models.compare_training_settings(spark, tiny_dir)), brute_force.feature_table(tiny_dir)
+    compared = to_pandas(models.compare_training_settings(spark, tiny_dir))
+    features = brute_force.feature_table(tiny_dir)
     assert (compared.train_loss < np.log(3)).all()
     for horizon, threshold in ((6, 0.002), (1, 0.0005)):
         rows, samples = compared[compared.horizon == horizon], brute_force.samples(features, horizon, threshold)

@@ -73,7 +73,7 @@ def _labelling(text: str) -> Labelling:
 _OPTIONS = {
     "labelling": ("--labels", _labelling, "HORIZON,THRESHOLD", "rows ahead and the return that is a move, as 6,0.002"),
     "plan": ("--max-passes", lambda text: TrainingPlan(max_passes=int(text)), "N", "the most passes to make"),
-    "pace": ("--every", lambda text: Pace(interval=text), "INTERVAL", "keep running, as '1 minute'; else stop when done"),
+    "pace": ("--every", lambda text: Pace(interval=text), "INTERVAL", "keep running, with a step every '1 minute'"),
 }
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import is_finite
 from wickline.columns import PRICES
 
 
 def is_priced() -> Column:
     """Whether a bar has four finite prices. Only such bars form a series."""
-    return is_finite(*PRICES)
+    return F.expr(" AND ".join(f"abs({price}) < double('inf')" for price in PRICES))
 
 
 def is_complete() -> Column:

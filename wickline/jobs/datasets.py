@@ -1,21 +1,27 @@
 """Jobs that store features and training samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.checks import require_path, require_rows
-from wickline.columns import BAR_KEY
 from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features
 from wickline.operators.labels import TRAINING_LABELS, Labelling
 from wickline.operators.samples import as_vectors, feature_rows, labelled_samples, sequences
 from wickline.sources.tables import PRICE_BARS
 from wickline.storage import write_table
-from collections.abc import Sequence
+
+# Neighbouring samples share all but one row. Zstandard finds these long repeats if no dictionary hides them.
+_SAMPLE_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false", "maxRecordsPerFile": "1000000"}
 
 
-def store_features(spark: SparkSession, bars: str, output: str) -> DataFrame:
-    """Store the feature table of the bars under `output`/features."""
-    stored = require_rows(PRICE_BARS.read(spark, bars), f"bars at {bars}")
-    return write_table(build_features(stored), f"{output}/features")
+def store_features(spark: SparkSession, bars: str, output: str, as_csv: bool = False) -> DataFrame:
+    """Store the feature table of the bars under `output`/features, as Parquet or as headed CSV, and read it back."""
+    features, path = build_features(require_rows(PRICE_BARS.read(spark, bars), f"bars at {bars}")), f"{output}/features"
+    if not as_csv:
+        return write_table(features, path)
+    write_series_csv(features, path)
+    return read_series_csv(spark, path, {name: kind for name, kind in features.dtypes if name in FEATURES})
 
 
 def read_vectors(spark: SparkSession, data: str, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -34,6 +40,6 @@ def store_dataset(
 
     Each sample has its full matrix in `x`; the order of the features is in that column's metadata.
     """
-    samples = labelled_samples(read_vectors(spark, data), FEATURES, labelling).scaled(scale_on_train)
-    samples.scaler.save(f"{output}/scaler")
-    return write_table(sequences(samples).select(*BAR_KEY, "seq_idx", "target", "split", "x"), f"{output}/samples")
+    samples, scaler = labelled_samples(read_vectors(spark, data), FEATURES, labelling).scaled(scale_on_train)
+    scaler.save(f"{output}/scaler")
+    return write_table(sequences(samples).drop("label_ts"), f"{output}/samples", _SAMPLE_FILES)

@@ -5,13 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.checks import require_rows
+from wickline.errors import EmptyInputError
 from wickline.operators.bars import distinct_bars
 from wickline.sources.bar_csv import accepted_lines, parse_lines, read_series_csv, rejected_lines, write_series_csv
 from wickline.sources.downloads import check_replies, downloaded_bars, requested_rows
 from wickline.sources.tables import BAR_CSV_LINES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
 from wickline.storage import checkpoint_measured, materialize, write_table
-from wickline.errors import EmptyInputError
-from pyspark.sql import functions as F
 
 _log = logging.getLogger(__name__)
 
@@ -24,7 +23,7 @@ def ingest_downloads(spark: SparkSession, downloads: str, download_rows: str, ou
     """
     requests = DOWNLOADS.read(spark, downloads)
     rows = materialize(requested_rows(requests, DOWNLOAD_ROWS.read(spark, download_rows)), "replies")
-    statuses = {status: F.count_if(F.col("status") == status) for status in ("ok", "empty", "missing_field")}
+    statuses = {status: f"count_if(status = '{status}')" for status in ("ok", "empty", "missing_field")}
     checks, counts = checkpoint_measured(check_replies(requests, rows), **statuses)
     summary = f"{counts['empty']} requested tickers have no data and {counts['missing_field']} lack a field"
     if counts["ok"] == 0:

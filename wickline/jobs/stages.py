@@ -30,7 +30,11 @@ STAGES = ("ingest", "features", "train", "evaluate")
 
 
 def run_stages(
-    spark: SparkSession, work: str, downloads: str | None = None, download_rows: str | None = None, only: str | None = None
+    spark: SparkSession,
+    work: str,
+    downloads: str | None = None,
+    download_rows: str | None = None,
+    only: str | None = None,
 ) -> None:
     """Run the stages that are not up to date, in turn, or just the stage `only`, whether it is or not."""
     if only not in (None, *STAGES):
@@ -104,8 +108,8 @@ class _Stages:
     def train(self, folder: str) -> None:
         run = train_trend_model(self.spark, f"{self.output('features')}/features", f"{folder}/model")
         splits = run.blocks.frame.select("symbol", F.explode("samples.split").alias("split"))
-        counts = splits.groupBy("symbol").agg(*(F.count_if(F.col("split") == name).alias(f"n_{name}") for name in (TRAIN, VAL)))
-        counts.write.mode("overwrite").parquet(f"{folder}/sample_counts")
+        sizes = [F.count_if(F.col("split") == split).alias(f"n_{split}") for split in (TRAIN, VAL)]
+        splits.groupBy("symbol").agg(*sizes).write.mode("overwrite").parquet(f"{folder}/sample_counts")
 
     def evaluate(self, folder: str) -> None:
         features, model = f"{self.output('features')}/features", f"{self.output('train')}/model"

@@ -5,26 +5,28 @@ into Python as one buffer. Training is a sum over blocks and scoring a map over
 """
 
 import math
+import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from wickline.errors import MissingColumnError
 from wickline.operators.arrow import ColumnValues, map_groups, sorted_by, to_lists, to_matrix
 from wickline.operators.samples import Samples
-from wickline.operators.scaling import VECTOR
+from wickline.operators.scaling import VECTOR, MinMaxScaler
 from wickline.operators.segments import OWN, ROW, SEGMENT, SERIES_ROWS
 from wickline.storage import checkpoint
 
 # Partial sums are merged this many at a time until as few are left to fetch.
-_FAN_IN = 64
+_FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,12 @@ class Block:
         """Which samples belong to a split."""
         return pc.equal(self.samples.field("split"), split).to_numpy(zero_copy_only=False)
 
+    def only(self, split: str) -> "Block":
+        """The samples of a split that the block holds, which are consecutive."""
+        wanted = np.flatnonzero(self.in_split(split))
+        first, last = wanted[0], wanted[-1]
+        return replace(self, values=self.values[first : last + self.length], samples=self.samples[first : last + 1])
+
     def with_features(self, positions: Sequence[int]) -> "Block":
         """The same samples with only some features, in the given order."""
         unchanged = list(positions) == list(range(self.values.shape[1]))
@@ -62,43 +70,49 @@ class Block:
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks in some rows of `Blocks.frame`."""
+    """The blocks in some rows of `Blocks.frame`, scaled if a scaler was joined to them."""
     for batch in batches:
         for i in range(len(batch)):
             values = np.frombuffer(batch["values"][i].as_buffer()).reshape(-1, batch["width"][i].as_py())
+            if "span" in batch.schema.names:
+                values = (values - batch["lowest"][i].values.to_numpy()) / batch["span"][i].values.to_numpy()
             yield Block(values, batch["samples"][i].values, batch.slice(i, 1))
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A frame with one row per block, and the order of the features in them."""
+    """A frame with one row per block, the order of the features in them, and the scaler that applies, if any."""
 
     frame: DataFrame
     features: tuple[str, ...]
     n_partitions: int
+    scaler: MinMaxScaler | None = None
+
+    @classmethod
+    def of(cls, samples: Samples, scaler: MinMaxScaler | None = None) -> "Blocks":
+        """Pack the samples, as they are or scaled by ranges that were fitted earlier."""
+        return cls._from_packed(_pack(samples, measured=F.lit(False)), samples, scaler)
+
+    @classmethod
+    def scaled(cls, samples: Samples, train_only: bool = False) -> "Blocks":
+        """Pack the samples and scale them to 0..1 by each symbol's ranges; with `train_only`, those before test.
+
+        The ranges come from each block's two extreme vectors, so the rows are read only once.
+        """
+        packed = checkpoint(_pack(samples, measured=samples.precedes_test if train_only else F.lit(True)))
+        extremes = packed.select("symbol", "ts", F.explode("extremes").alias(VECTOR))
+        return cls._from_packed(packed, samples, MinMaxScaler.fit(extremes, samples.features))
 
     @classmethod
-    def of(cls, samples: Samples) -> "Blocks":
-        """Pack the samples."""
-        columns, length = samples.sample_columns, samples.length
-        facts = ["symbol", SEGMENT, SERIES_ROWS]
-
-        def pack(rows: pa.Table) -> ColumnValues | None:
-            rows = sorted_by(rows, ROW)
-            ends = np.flatnonzero(pc.and_(rows[OWN], rows["seq_idx"].is_valid()))
-            if len(ends) == 0:
-                return None
-            values = to_matrix(rows[VECTOR])[ends[0] - length + 1 : ends[-1] + 1]
-            described = rows.select(columns).take(ends).to_struct_array().combine_chunks()
-            packed = {"values": [values.tobytes()], "width": [values.shape[1]]}
-            packed["samples"] = pa.ListArray.from_arrays([0, len(ends)], described)
-            return {name: rows[name][:1] for name in facts} | packed
-
-        segments = samples.in_blocks()
-        rows = segments.frame.select(*facts, ROW, OWN, VECTOR, *columns)
-        schema = StructType(rows.select(*facts).schema.fields[:]).add("values", "binary").add("width", "integer")
-        schema.add("samples", ArrayType(rows.select(*columns).schema))
-        return cls(map_groups(rows, segments.keys, pack, schema), samples.features, samples.n_tasks)
+    def _from_packed(cls, packed: DataFrame, samples: Samples, scaler: MinMaxScaler | None) -> "Blocks":
+        frame = packed.where("size(samples) > 0").drop("ts", "extremes")
+        if scaler is not None:
+            if scaler.features != samples.features:
+                raise ValueError("The scaler was fitted on other features.")
+            frame = scaler.steps.join_to(frame, ["symbol"], salt_by=SEGMENT)
+            if not scaler.steps.is_small:
+                frame = frame.repartition(samples.n_tasks, "symbol", SEGMENT)
+        return cls(frame, samples.features, samples.n_tasks, scaler)
 
     def stored(self) -> "Blocks":
         """The blocks computed once and kept in shared storage, for the many passes of training."""
@@ -114,8 +128,10 @@ class Blocks:
             raise MissingColumnError(f"Missing from the samples: {', '.join(missing)}.")
         return [self.features.index(name) for name in features]
 
-    def score(self, predict: Callable[[Block], np.ndarray], features: Sequence[str] | None = None) -> DataFrame:
-        """One row per sample with the `probability` array that `predict` gives it from the named features."""
+    def score(
+        self, predict: Callable[[Block], np.ndarray], features: Sequence[str] | None = None, split: str | None = None
+    ) -> DataFrame:
+        """Each sample, or each of one split, with the `probability` that `predict` gives it from the named features."""
         positions = self.positions(self.features if features is None else features)
         described = self.frame.schema["samples"].dataType.elementType
         schema = StructType([self.frame.schema["symbol"], *described]).add("probability", ArrayType(DoubleType()))
@@ -123,13 +139,23 @@ class Blocks:
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in unpack(batches):
+                block = block if split is None else block.only(split)
                 symbols = pa.repeat(block.record["symbol"][0], len(block))
                 probabilities = to_lists(predict(block.with_features(positions)))
                 yield pa.record_batch([symbols, *block.samples.flatten(), probabilities], names=names)
 
-        return self.frame.mapInArrow(score_blocks, schema)
+        return (self if split is None else self.holding(split)).frame.mapInArrow(score_blocks, schema)
+
+    def sum(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray | None:
+        """Add up the vectors that `measure` makes of the blocks; None without blocks."""
+
+        def add_up(blocks: Iterator[Block]) -> np.ndarray | None:
+            vectors = map(measure, blocks)
+            return reduce(operator.iadd, vectors, next(vectors, None))
+
+        return self.sum_partitions(add_up)
 
-    def sum(self, measure: Callable[[Iterator[Block]], np.ndarray | int | None]) -> np.ndarray | None:
+    def sum_partitions(self, measure: Callable[[Iterator[Block]], np.ndarray | None]) -> np.ndarray | None:
         """Add up the vectors that `measure` makes of each partition's blocks; None if it makes none.
 
         The vectors' size depends on the model alone, and they are merged in a tree before any is fetched.
@@ -137,21 +163,50 @@ class Blocks:
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector = measure(unpack(batches))
-            if isinstance(vector, np.ndarray):
+            if vector is not None:
                 yield pa.record_batch([pa.array([vector.astype(np.float64).tobytes()])], names=["vector"])
 
-        partials = self.frame.mapInArrow(measure_partition, "vector binary").withColumn("part", F.spark_partition_id())
-        n_partials = self.n_partitions
-        while n_partials > _FAN_IN:
-            n_partials = math.ceil(n_partials / _FAN_IN)
-            grouped = partials.withColumn("part", F.col("part") % n_partials)
-            partials = merge_vectors(grouped, ["part"])
-        vectors = [np.frombuffer(row.vector) for row in partials.select("vector").collect()]
+        partials = thin_vectors(self.frame.mapInArrow(measure_partition, "vector binary"), [], self.n_partitions)
+        vectors = [np.frombuffer(vector.as_buffer()) for vector in partials.toArrow()["vector"]]
         return np.sum(vectors, axis=0) if vectors else None
 
 
-def merge_vectors(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the sum of a bounded number of float vectors, which lie as bytes in the column `vector`."""
+def _pack(samples: Samples, measured: Column) -> DataFrame:
+    """One row per block, with the last `ts` and the two `extremes` of its own rows that satisfy `measured`."""
+    facts, columns, length = ["symbol", SEGMENT, SERIES_ROWS], samples.sample_columns, samples.length
+
+    def pack(rows: pa.Table) -> ColumnValues:
+        rows = sorted_by(rows, ROW)
+        values, ends = to_matrix(rows[VECTOR]), np.flatnonzero(rows["_ends_sample"])
+        in_range = values[rows["_measured"].to_numpy()]
+        described = rows.select(columns).take(ends).to_struct_array() if len(ends) else None
+        return {name: rows[name][-1:] for name in (*facts, "ts")} | {
+            "extremes": [[in_range.min(axis=0), in_range.max(axis=0)] if len(in_range) else []],
+            "values": [values[ends[0] - length + 1 : ends[-1] + 1].tobytes() if len(ends) else b""],
+            "width": [values.shape[1]],
+            "samples": pa.ListArray.from_arrays([0, len(ends)], described.combine_chunks()) if len(ends) else [[]],
+        }
+
+    segments, is_own = samples.in_blocks(), F.col(OWN)
+    marks = (is_own & F.col("seq_idx").isNotNull()).alias("_ends_sample"), (is_own & measured).alias("_measured")
+    rows = segments.frame.select(*facts, ROW, VECTOR, *columns, *marks)
+    kinds = dict(rows.dtypes)
+    schema = f"""{", ".join(f"{name} {kinds[name]}" for name in (*facts, "ts"))}, extremes array<array<double>>,
+        values binary, width int, samples array<struct<{", ".join(f"{name}: {kinds[name]}" for name in columns)}>>"""
+    return map_groups(rows, segments.keys, pack, schema)
+
+
+def thin_vectors(partials: DataFrame, keys: Sequence[str], n_partitions: int) -> DataFrame:
+    """Given a `vector` per key and partition, add them up in a tree until each key has only a few."""
+    partials = partials.withColumn("part", F.spark_partition_id())
+    while n_partitions > _FAN_IN:
+        n_partitions = math.ceil(n_partitions / _FAN_IN)
+        partials = add_vectors(partials.withColumn("part", F.col("part") % n_partitions), [*keys, "part"])
+    return partials.drop("part")
+
+
+def add_vectors(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum of a few float vectors, which lie as bytes in the column `vector`."""
 
     def add(group: pa.Table) -> ColumnValues:
         total = sum(np.frombuffer(vector.as_buffer()) for vector in group["vector"])

@@ -97,7 +97,9 @@ class History:
     def curve(self, spark: SparkSession) -> DataFrame:
         """One row per pass."""
         sizes, best = {"n_train": self.n_train, "n_val": self.n_val}, self.best_step
-        rows = [{"step": step, "is_best": step == best} | sizes | vars(scores) for step, scores in enumerate(self.passes, 1)]
+        rows = [
+            {"step": step, "is_best": step == best} | sizes | vars(scores) for step, scores in enumerate(self.passes, 1)
+        ]
         return local_frame(spark, rows, CURVE_SCHEMA)
 
     def to_state(self) -> State:

@@ -16,7 +16,7 @@ from wickline.models.linear import softmax
 from wickline.operators.labels import Labelling
 
 # Scoring takes as many samples at once as keep one step's gates within a core's cache.
-_GATE_VALUES_AT_ONCE = 40_000
+_GATE_VALUES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)

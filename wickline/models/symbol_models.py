@@ -1,6 +1,6 @@
 """A separate linear model for every symbol. The models stay in a DataFrame, however many symbols there are."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from itertools import groupby
 
@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.classes import CLASSES
-from wickline.models.blocks import Block, Blocks, merge_vectors, unpack
-from wickline.models.history import MAX_PASSES, count_classes, decode, encode
-from wickline.models.linear import Fit, pooled_inputs, probabilities, weight_count
+from wickline.models.blocks import Block, Blocks, add_vectors, thin_vectors, unpack
+from wickline.models.history import count_classes, decode, encode
+from wickline.models.linear import Fit, pooled_inputs, probabilities
 from wickline.models.linear_training import by_split
 from wickline.operators.arrow import ColumnValues, map_groups, sorted_by
 from wickline.operators.lookup import Lookup
 from wickline.operators.segments import SEGMENT, SERIES_ROWS
-from wickline.storage import checkpoint, checkpoint_measured
+from wickline.storage import checkpoint
 
-MODEL_SCHEMA = "symbol string, n_train bigint, n_passes int, best_step int, class_weights array<double>, weights array<double>"
+MODEL_SCHEMA = """symbol string, n_train bigint, n_passes int, best_step int,
+    class_weights array<double>, weights array<double>"""
 
 # A series of up to this many feature values, some tens of megabytes as model inputs, is fitted within one task.
 LOCAL_FIT_VALUES = 1_000_000
 
+_BLOCKS_PER_RUN = 32
 _FIT_SCHEMA = f"{MODEL_SCHEMA}, is_over boolean, state binary"
 
 
@@ -37,13 +39,13 @@ def fit_symbol_models(blocks: Blocks, local_fit_values: int = LOCAL_FIT_VALUES)
     fits = map_groups(blocks.frame.where(is_short), ["symbol"], _fit_in_task, _FIT_SCHEMA)
     long_series = blocks.frame.where(~is_short)
     if not long_series.isEmpty():
-        fits = fits.unionByName(_fit_across_tasks(long_series, len(blocks.features)))
+        fits = fits.unionByName(_fit_across_tasks(replace(blocks, frame=long_series)))
     return fits.drop("is_over", "state")
 
 
 def score_with_symbol_models(blocks: Blocks, models: DataFrame) -> DataFrame:
     """Score each sample with its own symbol's model. Symbols without a model give no rows."""
-    weights = Lookup.of(models.select("symbol", "weights"), width=weight_count(len(blocks.features)))
+    weights = Lookup.of(models.select("symbol", "weights"))
     paired = replace(blocks, frame=weights.join_to(blocks.frame, ["symbol"], salt_by=SEGMENT))
     return paired.score(lambda block: probabilities(np.array(block.fact("weights")), pooled_inputs(block)))
 
@@ -60,7 +62,9 @@ def _fit_in_task(series: pa.Table) -> ColumnValues | None:
     return _fit_row(series, fit)
 
 
-def _fit_across_tasks(blocks: DataFrame, n_features: int) -> DataFrame:
+def _fit_across_tasks(blocks: Blocks) -> DataFrame:
+    n_features = len(blocks.features)
+
     def count(series: Iterable[Block]) -> np.ndarray:
         return sum(count_classes(block["target"], *by_split(block)) for block in series)
 
@@ -79,31 +83,31 @@ def _fit_across_tasks(blocks: DataFrame, n_features: int) -> DataFrame:
         fit = Fit.from_state(decode(row["state"][0].as_py()))
         return _fit_row(row, fit if fit.is_over else fit.advance(np.frombuffer(row["vector"][0].as_buffer())))
 
-    blocks = checkpoint(blocks.sortWithinPartitions("symbol", SEGMENT))
-    fits = map_groups(_sum_per_symbol(blocks, count), ["symbol"], start, _FIT_SCHEMA)
+    # A task gets long runs of a symbol's blocks, so that it has few partial sums to send.
+    runs = blocks.frame.repartition(blocks.n_partitions, "symbol", F.expr(f"{SEGMENT} DIV {_BLOCKS_PER_RUN}"))
+    runs = checkpoint(runs.sortWithinPartitions("symbol", SEGMENT))
+    fits = map_groups(_sum_per_symbol(runs, count, blocks.n_partitions), ["symbol"], start, _FIT_SCHEMA)
     while True:
-        fits, measured = checkpoint_measured(fits, running=F.count_if(~F.col("is_over")))
-        if not measured["running"]:
+        fits = checkpoint(fits)
+        running = Lookup.of(fits.where("NOT is_over").select("symbol", "state"))
+        if running.is_empty:
             return fits
-        running = Lookup(fits.where("NOT is_over").select("symbol", "state"), measured["running"], _state_width(n_features))
-        sums = _sum_per_symbol(running.join_to(blocks, ["symbol"], salt_by=SEGMENT), measure)
-        fits = map_groups(fits.select("symbol", "state").join(sums, "symbol", "left"), ["symbol"], advance, _FIT_SCHEMA)
+        sums = _sum_per_symbol(running.join_to(runs, ["symbol"], salt_by=SEGMENT), measure, blocks.n_partitions)
+        pending = fits.select("symbol", "state").join(sums.hint("merge"), "symbol", "left")
+        fits = map_groups(pending, ["symbol"], advance, _FIT_SCHEMA)
 
 
-def _sum_per_symbol(blocks: DataFrame, measure) -> DataFrame:
-    """Per symbol, the sum of what `measure` makes of each task's run of its blocks, merged in two steps."""
+def _sum_per_symbol(
+    blocks: DataFrame, measure: Callable[[Iterable[Block]], np.ndarray], n_partitions: int
+) -> DataFrame:
+    """Per symbol, the sum of what `measure` makes of each task's run of its blocks."""
 
     def measure_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbol, series in groupby(unpack(batches), key=lambda block: block.fact("symbol")):
             yield pa.record_batch({"symbol": [symbol], "vector": [measure(series).astype(np.float64).tobytes()]})
 
     partials = blocks.mapInArrow(measure_runs, "symbol string, vector binary")
-    return merge_vectors(partials, ["symbol"])
-
-
-def _state_width(n_features: int) -> int:
-    """A bound on the numbers in a fit's state: three sets of weights, and the history."""
-    return 3 * weight_count(n_features) + 8 * MAX_PASSES
+    return add_vectors(thin_vectors(partials, ["symbol"], n_partitions), ["symbol"])
 
 
 def _fit_row(source: pa.Table, fit: Fit) -> ColumnValues:

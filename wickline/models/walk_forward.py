@@ -14,7 +14,6 @@ from wickline.models.linear import pooled_inputs, probabilities
 from wickline.models.linear_training import Task, fit_models
 from wickline.operators.arrow import local_frame
 from wickline.operators.labels import TRAINING_LABELS, Labelling
-from wickline.operators.lookup import Lookup
 from wickline.operators.samples import causal_bar_samples
 
 
@@ -40,8 +39,9 @@ def walk_forward(bars: DataFrame, labelling: Labelling = TRAINING_LABELS) -> Dat
         return predicted
 
     fitted = [{"fold_start": start, "n_train": fit.history.n_train} for start, fit in zip(starts, fits) if fit]
-    folds = Lookup(local_frame(bars.sparkSession, fitted, "fold_start date, n_train bigint"), len(fitted))
-    scored = folds.join_to(blocks.score(predict).select("*", quarter), ["fold_start"])
+    # One row per calendar quarter, whatever the size of the data.
+    folds = F.broadcast(local_frame(bars.sparkSession, fitted, "fold_start date, n_train bigint"))
+    scored = blocks.score(predict).select("*", quarter).join(folds, "fold_start")
     return scored.select(*BAR_KEY, "fold_start", "n_train", "target", "probability")
 
 

@@ -6,14 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.columns import BAR_KEY, OHLCV, PRICES
 from wickline.functions.bars import is_complete, is_impossible, is_priced
 from wickline.functions.numeric import nan_to_null
 from wickline.functions.times import HOUR, micros, utc_day
 from wickline.operators.lookup import attach
 from wickline.operators.segments import segment
-from wickline.columns import BAR_KEY, OHLCV, PRICES
 
 _DAYS_PER_BUCKET = 32
+_LANES = 256
 
 
 def normalize_names(frame: DataFrame) -> DataFrame:
@@ -43,18 +44,26 @@ def select_bars(bars: DataFrame, symbols: DataFrame | Sequence[str], start: date
 
 def head(bars: DataFrame, n: int = 5) -> DataFrame:
     """The `n` earliest distinct bars of each symbol, numbered from 1 in `row_no`."""
-    return _first_in_order(bars, n, newest=False)
+    return _first_times(bars, n, "ASC")
+
 
+def tail(bars: DataFrame, n: int, versions: Sequence[str] = ()) -> DataFrame:
+    """The distinct bars at each symbol's `n` newest times. Bars that differ in `versions` are not copies."""
+    return _first_times(bars, n, "DESC", versions).drop("row_no")
 
-def tail(bars: DataFrame, n: int) -> DataFrame:
-    """The `n` newest distinct bars of each symbol."""
-    return _first_in_order(bars, n, newest=True).drop("row_no")
 
+def _first_times(bars: DataFrame, n: int, direction: str, versions: Sequence[str] = ()) -> DataFrame:
+    """Spark applies a limit on a rank in every input task, so only a few rows per symbol and task are shuffled.
+
+    A busy symbol occurs in all input tasks, so their candidates are first thinned in lanes, and freed of copies.
+    """
+
+    def thinned(rows: DataFrame, *keys: str) -> DataFrame:
+        rank = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY ts {direction})")
+        return rows.withColumn("row_no", rank).where(f"row_no <= {n}").dropDuplicates([*keys, "ts", *versions])
 
-def _first_in_order(bars: DataFrame, n: int, newest: bool) -> DataFrame:
-    # Spark applies a limit on a rank in every input task, so only a few rows per symbol and task are shuffled.
-    in_order = Window.partitionBy("symbol").orderBy(F.desc("ts") if newest else F.asc("ts"))
-    return distinct_bars(bars.withColumn("row_no", F.dense_rank().over(in_order)).where(F.col("row_no") <= n))
+    in_lanes = bars.withColumn("_lane", F.expr(f"spark_partition_id() % {_LANES}"))
+    return thinned(thinned(in_lanes, "symbol", "_lane").drop("_lane"), "symbol")
 
 
 def covered_bars(bars: DataFrame, requests: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.columns import BAR_KEY
 from wickline.functions.candle_rules import (
     BAR_SIZES,
     CONFIRMATION_BARS,
@@ -18,7 +20,6 @@ from wickline.functions.candle_rules import (
 )
 from wickline.operators.indicators import Formulas, Indicator, with_indicators
 from wickline.operators.segments import ROW, Segments
-from wickline.columns import BAR_KEY
 
 ALL_PATTERNS = tuple(PATTERNS)
 
@@ -56,8 +57,7 @@ class Candles(Indicator):
         layers = [self.results()]
         for shapes in reversed(SHAPE_TERMS):
             layers.insert(0, _define(shapes, layers, _earlier))
-        lagged = _define(measures, layers, lambda sql, back: f"lag({sql}, {back}) {series.over()}" if back else sql)
-        return [totals, lagged, *layers[:-1]]
+        return [totals, _define(measures, layers, partial(_lagged, series)), *layers[:-1]]
 
     def results(self) -> Formulas:
         return {flag_column(name): _flag(PATTERNS[name]) for name in self.patterns}
@@ -83,7 +83,8 @@ def occurrences_in(
 ) -> DataFrame:
     """Like `occurrences`, from a `flag_array`."""
     name = F.get(F.split(F.lit(",".join(patterns)), ","), "position").alias("pattern")
-    return rows.select(*keep, F.posexplode(flags).alias("position", "flag")).where("flag != 0").select(*keep, name, "flag")
+    found = rows.select(*keep, F.posexplode(flags).alias("position", "flag")).where("flag != 0")
+    return found.select(*keep, name, "flag")
 
 
 def _define(terms: Formulas, users: Sequence[Formulas], shift: Callable[[str, int], str]) -> Formulas:
@@ -92,6 +93,15 @@ def _define(terms: Formulas, users: Sequence[Formulas], shift: Callable[[str, in
     return {term + back: shift(terms[term], int(back)) for term, back in sorted(set(mentions)) if term in terms}
 
 
+def _lagged(series: Segments, formula: str, bars: int) -> str:
+    """The formula's value that many rows back. No rule looks before a series' start, so 0 can stand in there.
+
+    Without nulls the generated code is half the size.
+    """
+    value = f"coalesce({formula}, 0D)"
+    return f"lag({value}, {bars}, 0D) {series.over()}" if bars else value
+
+
 def _earlier(formula: str, bars: int) -> str:
     """The formula as it reads for the bar that many rows back."""
     return _TERM.sub(lambda term: f"{term[1]}{int(term[2]) + bars}", formula)

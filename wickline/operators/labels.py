@@ -7,10 +7,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.columns import BAR_KEY
 from wickline.functions.bars import is_priced
 from wickline.functions.classes import CLASSES, class_counts, class_name, forward_return, trend_class
 from wickline.operators.segments import ROW, SERIES_ROWS, Segments, segment
-from wickline.columns import BAR_KEY
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ def with_labels(series: Segments, labelling: Labelling) -> Segments:
 def trend_labels(bars: DataFrame, labelling: Labelling = TRAINING_LABELS) -> DataFrame:
     """Every distinct priced bar with its label, which is null where no return is known."""
     rows = with_labels(segment(bars, is_priced(), lookahead=labelling.horizon), labelling).own_rows()
-    return rows.select(*BAR_KEY, "close", "future_close", "price_change", "target", class_name("target").alias("class_name"))
+    named = rows.withColumn("class_name", class_name("target"))
+    return named.select(*BAR_KEY, "close", "future_close", "price_change", "target", "class_name")
 
 
 def labelled_rows(rows: DataFrame, labelling: Labelling = TRAINING_LABELS, keep: Column | None = None) -> DataFrame:
@@ -65,11 +66,10 @@ def label_mismatch(
     """Per symbol and pair of classes, how many bars get the first in training and the second in evaluation."""
     series = segment(bars, is_priced(), lookahead=max(training.horizon, evaluation.horizon))
     targets = {
-        name: trend_class(F.col(f"{name}_return"), labelling.threshold)
-        for name, labelling in (("train", training), ("eval", evaluation))
+        "train": trend_class(return_ahead(series, training.horizon), training.threshold),
+        "eval": trend_class(return_ahead(series, evaluation.horizon), evaluation.threshold),
     }
-    returns = {"train_return": return_ahead(series, training.horizon), "eval_return": return_ahead(series, evaluation.horizon)}
-    both = series.with_columns(returns).own_rows().dropna(subset=list(returns)).withColumns(targets)
+    both = series.with_columns(targets).own_rows().dropna(subset=list(targets))
     cells = ", ".join(
         f"struct({first} AS train_target, {second} AS eval_target, count_if(train = {first} AND eval = {second}) AS n)"
         for first, second in product(CLASSES, CLASSES)

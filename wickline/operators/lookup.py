@@ -8,52 +8,72 @@ from pyspark.sql import functions as F
 
 from wickline.storage import checkpoint_measured
 
-BROADCAST_CELLS_SETTING = "spark.wickline.broadcastCells"
+BROADCAST_BYTES_SETTING = "spark.wickline.broadcastBytes"
+SALT_ROWS_SETTING = "spark.wickline.saltRows"
 
-# Lookups hold numbers and short names, so this many cells come to some tens of megabytes.
-_BROADCAST_CELLS = 4_000_000
-_SALTS = 64
-_SALT = "_salt"
+_BROADCAST_BYTES = 64 * 2**20
+_SALT_ROWS = 1_000_000
+_MAX_HOT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table of per-key facts, such as each symbol's price range, with at most `n_rows` rows."""
+    """A computed table of per-key facts, such as each symbol's price range, that takes about `n_bytes` at most."""
 
     frame: DataFrame
-    n_rows: int
-    width: int = 0
-    """The values per row that lie in arrays."""
+    n_bytes: int
 
     @classmethod
-    def of(cls, frame: DataFrame, width: int = 0) -> "Lookup":
-        """Compute the frame once and count it."""
-        frame, measured = checkpoint_measured(frame, n_rows=F.count("*"))
-        return cls(frame, measured["n_rows"], width)
+    def of(cls, frame: DataFrame) -> "Lookup":
+        """Compute and measure a frame of numbers, times, texts and flat arrays."""
+        frame, measured = checkpoint_measured(frame, n_bytes=f"sum({' + '.join(map(_bytes, *zip(*frame.dtypes)))})")
+        return cls(frame, measured["n_bytes"] or 0)
 
-    def select(self, *columns: Column | str) -> "Lookup":
-        """Some of the facts."""
-        return replace(self, frame=self.frame.select(*columns))
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.n_bytes == 0
 
     @property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
-        limit = int(self.frame.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(_BROADCAST_CELLS)))
-        return self.n_rows * (len(self.frame.columns) + self.width) <= limit
+        return self.n_bytes <= self._setting(BROADCAST_BYTES_SETTING, _BROADCAST_BYTES)
+
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Some of the facts."""
+        return replace(self, frame=self.frame.select(*columns))
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str | None = "ts") -> DataFrame:
-        """Join the facts to `rows`: by broadcast if they are few, else by a shuffle.
+        """Join the facts to `rows`: by broadcast if they are small, else by a shuffle.
 
-        The shuffle spreads each key's rows over many tasks by the column `salt_by`, because one key may hold
-        a large share of them. Pass None where the rows per key are known to be bounded.
+        One key may hold a large share of the rows, so before a shuffle the keys are counted and the hot ones are
+        spread over many tasks by the column `salt_by`. Pass None where the rows per key are known to be few.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.frame), list(on), how)
         if salt_by is None:
             return rows.join(self.frame.hint("merge"), list(on), how)
-        copies = self.frame.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(_SALTS)))
-        return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+        hot = F.broadcast(self._hot_keys(rows, on))
+
+        def with_salt(frame: DataFrame, salt: str) -> DataFrame:
+            return frame.join(hot, list(on), "left").fillna({"_salts": 1}).selectExpr("*", salt).drop("_salts")
+
+        salted = with_salt(rows, f"pmod(hash({salt_by}), _salts) AS _salt")
+        copies = with_salt(self.frame, "explode(sequence(0, _salts - 1)) AS _salt")
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+    def _hot_keys(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The keys with more rows than one task should get, and their number of `_salts`.
+
+        A task's share grows with the total, so there are never more than `_MAX_HOT_KEYS` of them to broadcast.
+        """
+        counts, measured = checkpoint_measured(rows.groupBy(*on).count(), total="sum(count)")
+        share = max(self._setting(SALT_ROWS_SETTING, _SALT_ROWS), (measured["total"] or 0) // _MAX_HOT_KEYS)
+        return counts.where(f"count > {share}").selectExpr(*on, f"int(ceil(count / {share})) AS _salts")
+
+    def _setting(self, name: str, default: int) -> int:
+        return int(self.frame.sparkSession.conf.get(name, str(default)))
 
 
 def attach(
@@ -61,3 +81,10 @@ def attach(
 ) -> DataFrame:
     """Measure `facts` and join them to `rows`; see `Lookup.join_to`."""
     return Lookup.of(facts).join_to(rows, on, how, salt_by)
+
+
+def _bytes(column: str, kind: str) -> str:
+    """What a value takes in a hash table, with a share of the overhead of its row."""
+    if kind in ("string", "binary"):
+        return f"16L + coalesce(octet_length({column}), 0)"
+    return f"16L + 8L * coalesce(array_size({column}), 0)" if kind.startswith("array") else "16L"

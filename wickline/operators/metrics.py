@@ -5,18 +5,10 @@ Each metric is one aggregation down to a few counts per group, so a group may be
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.classes import (
-    CLASS_NAMES,
-    CLASSES,
-    argmax_class,
-    class_name,
-    cross_entropy,
-    is_scored,
-    per_class,
-)
+from wickline.functions.classes import CLASSES, argmax_class, class_name, cross_entropy, is_scored, per_class
 from wickline.functions.numeric import ratio_or_zero
 from wickline.operators.splits import TRAIN, VAL
 
@@ -26,7 +18,8 @@ SCORES = ("precision", "recall", "f1")
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add `prediction`, its `class_name` and its `confidence`; all null unless there are three finite probabilities."""
     predicted = scored.withColumn("prediction", argmax_class(F.col("probability")))
-    return predicted.withColumns({"class_name": class_name("prediction"), "confidence": F.get("probability", "prediction")})
+    confidence = F.get("probability", "prediction")
+    return predicted.withColumns({"class_name": class_name("prediction"), "confidence": confidence})
 
 
 def with_outcome(scored: DataFrame) -> DataFrame:
@@ -48,17 +41,19 @@ def class_scores(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Classes that never occur are listed too, and a score with a zero denominator is 0.
     """
-
-    def class_row(code: int) -> str:
-        cells = (f"count_if(target = {code} AND prediction = {to}) AS {name}" for to, name in zip(CLASSES, per_class("pred")))
-        return f"""struct({code} AS target, '{CLASS_NAMES[code]}' AS class_name, {", ".join(cells)},
-            count_if(target = {code}) AS support, count_if(prediction = {code}) AS predicted,
-            count_if(target = {code} AND prediction = {code}) AS hits)"""
-
-    counts = outcomes.groupBy(*by).agg(F.expr(f"array({', '.join(map(class_row, CLASSES))})").alias("classes"))
+    cells = outcomes.groupBy(*by).agg(_confusion_cells().alias("cells"))
+    rows = cells.selectExpr(*by, "cells", "posexplode(cells) AS (target, row)").selectExpr(
+        *by,
+        "target",
+        *(f"row[{code}] AS {name}" for code, name in zip(CLASSES, per_class("pred"))),
+        "row[0] + row[1] + row[2] AS support",
+        "cells[0][target] + cells[1][target] + cells[2][target] AS predicted",
+        "row[target] AS hits",
+    )
     hits = F.col("hits")
-    return counts.select(*by, F.inline("classes")).withColumns(
+    return rows.withColumns(
         {
+            "class_name": class_name("target"),
             "precision": ratio_or_zero(hits, "predicted"),
             "recall": ratio_or_zero(hits, "support"),
             "f1": ratio_or_zero(2 * hits, F.col("predicted") + F.col("support")),
@@ -138,3 +133,9 @@ def log_loss(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     weighted = sum(ratio_or_zero(F.col(f"loss_{code}") * total, present * counts[code]) for code in CLASSES)
     weighted_loss = F.when(F.col("split") == TRAIN, weighted / F.col("n")).otherwise(F.col("loss"))
     return sums.select(*by, "split", "n", "loss", weighted_loss.alias("weighted_loss"))
+
+
+def _confusion_cells() -> Column:
+    """An aggregate: the confusion matrix as an array with one row per true class."""
+    rows = (", ".join(f"count_if(target = {true} AND prediction = {said})" for said in CLASSES) for true in CLASSES)
+    return F.array(*(F.expr(f"array({row})") for row in rows))

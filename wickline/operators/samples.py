@@ -16,11 +16,12 @@ from wickline.operators.features import FEATURES, build_features
 from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
 from wickline.operators.scaling import VECTOR, MinMaxScaler, feature_vector, with_trailing_scale
 from wickline.operators.segments import ROW, SERIES_ROWS, Segments, segment, segment_numbered, task_count
-from wickline.operators.splits import DEFAULT_HOLDOUT, TEST, Holdout
-from wickline.storage import checkpoint, materialize
+from wickline.operators.splits import DEFAULT_HOLDOUT, Holdout
+from wickline.storage import checkpoint
 
 SEQUENCE_LENGTH = 24
 
+_SUMS = ("first_sum", "last_sum", "total_sum")
 _ROWS_PER_BLOCK = 512
 _ROWS_PER_TASK = 50_000
 
@@ -36,7 +37,6 @@ class Samples:
     features: tuple[str, ...]
     n_rows: int
     length: int = SEQUENCE_LENGTH
-    scaler: MinMaxScaler | None = None
 
     @property
     def sample_columns(self) -> list[str]:
@@ -48,22 +48,16 @@ class Samples:
         """The tasks that share the work on the samples."""
         return task_count(self.rows.sparkSession, self.n_rows, _ROWS_PER_TASK)
 
-    def scaled(self, train_only: bool = False) -> "Samples":
-        """Scale the vectors to 0..1 by each symbol's ranges, which with `train_only` ignore the test period."""
-        rows = checkpoint(self.rows)
-        fit_on = rows.where(F.col(ROW) < F.col("_test_row")) if train_only else rows
-        return replace(self, rows=rows).scaled_by(MinMaxScaler.fit(fit_on, self.features))
-
-    def scaled_by(self, scaler: MinMaxScaler) -> "Samples":
-        """Scale the vectors by ranges that were fitted earlier."""
-        if scaler.features != self.features:
-            raise ValueError("The scaler was fitted on other features.")
-        return replace(self, rows=scaler.transform(self.rows), scaler=scaler)
+    @property
+    def precedes_test(self) -> Column:
+        """Whether a row comes before the end of its series' first test sample."""
+        return F.col(ROW) < F.col("_test_row")
 
-    def test_part(self) -> "Samples":
-        """Only the test samples, and the rows that they need."""
-        needed = self.rows.where(F.col(ROW) > F.col("_test_row") - self.length)
-        return replace(self, rows=needed).ending_where(F.col("split") == TEST)
+    def scaled(self, train_only: bool = False) -> tuple["Samples", MinMaxScaler]:
+        """The samples scaled to 0..1 by each symbol's ranges; with `train_only`, by those before the test period."""
+        rows = checkpoint(self.rows)
+        scaler = MinMaxScaler.fit(rows.where(self.precedes_test) if train_only else rows, self.features)
+        return replace(self, rows=scaler.transform(rows)), scaler
 
     def ending_where(self, wanted: Column) -> "Samples":
         """Only the samples whose last row satisfies the condition, which must pick a consecutive run per series."""
@@ -76,7 +70,7 @@ class Samples:
 
 def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Build the features of the bars once, as the input of `labelled_samples`."""
-    return materialize(as_vectors(build_features(bars, [*features, "close"]), features), "features")
+    return checkpoint(as_vectors(build_features(bars, [*features, "close"]), features))
 
 
 def as_vectors(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -121,11 +115,21 @@ def every_window(rows: DataFrame, features: Sequence[str], length: int = SEQUENC
 
 
 def sequences(samples: Samples) -> DataFrame:
-    """One row per sample, with its vectors in `x`, oldest first. Nothing is shuffled after they are spelt out."""
-    blocks = samples.in_blocks()
-    windows = blocks.with_formulas({"x": f"collect_list({VECTOR}) {blocks.over(samples.length)}"}).own_rows()
+    """One row per sample, with its vectors in `x`, oldest first. Nothing is shuffled after they are spelt out.
+
+    `first_sum`, `last_sum` and `total_sum` add up its oldest vector, its newest one and all of them, so that
+    stored samples can be checked and compared without reading the matrices.
+    """
+    blocks = samples.in_blocks().with_formulas({"last_sum": f"aggregate({VECTOR}, 0D, (total, x) -> total + x)"})
+    windows = blocks.with_formulas(
+        {
+            "x": f"collect_list({VECTOR}) {blocks.over(samples.length)}",
+            "first_sum": f"first(last_sum) {blocks.over(samples.length)}",
+            "total_sum": f"sum(last_sum) {blocks.over(samples.length)}",
+        }
+    )
     x = F.col("x").alias("x", metadata={"features": samples.features})
-    return windows.where("seq_idx IS NOT NULL").select("symbol", *samples.sample_columns, x)
+    return windows.own_rows().where("seq_idx IS NOT NULL").select("symbol", *samples.sample_columns, x, *_SUMS)
 
 
 def _cut(

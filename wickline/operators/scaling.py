@@ -33,7 +33,7 @@ class MinMaxScaler:
     @classmethod
     def fit(cls, vectors: DataFrame, features: Sequence[str]) -> "MinMaxScaler":
         """Measure the ranges of the rows of a `feature_vector` in one aggregation."""
-        return cls(tuple(features), Lookup.of(_ranges(vectors, len(features)), width=2 * len(features)))
+        return cls(tuple(features), Lookup.of(_ranges(vectors, len(features))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MinMaxScaler":
@@ -41,26 +41,32 @@ class MinMaxScaler:
         require_path(spark, path, "scaler")
         ranges = spark.read.parquet(path)
         features = tuple(ranges.schema["lowest"].metadata["features"])
-        return cls(features, Lookup(ranges, ranges.count(), width=2 * len(features)))
+        return cls(features, Lookup.of(ranges))
 
     def save(self, path: str) -> None:
         """Store the ranges as a table with one row per symbol and the feature order in its schema."""
         self.ranges.frame.withMetadata("lowest", {"features": self.features}).write.mode("overwrite").parquet(path)
 
+    @property
+    def steps(self) -> Lookup:
+        """Per symbol, what to subtract from a vector, `lowest`, and what to divide it by, `span`."""
+        span = F.expr("zip_with(lowest, highest, (low, high) -> if(high = low, 1, high - low)) AS span")
+        return self.ranges.select("symbol", "lowest", span)
+
     def transform(self, vectors: DataFrame, feature_range: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
         """Scale the vectors, without clipping. A zero range counts as 1. Rows of unknown symbols are dropped."""
         bottom, top = feature_range
-        share = "(x - lowest[i]) / if(highest[i] = lowest[i], 1, highest[i] - lowest[i])"
-        scaled = share if feature_range == (0, 1) else f"{bottom}D + {top - bottom}D * ({share})"
-        joined = self.ranges.join_to(vectors, ["symbol"])
-        return joined.withColumn(VECTOR, F.expr(f"transform({VECTOR}, (x, i) -> {scaled})")).select(*vectors.columns)
+        share = "x / s" if feature_range == (0, 1) else f"{bottom}D + {top - bottom}D * (x / s)"
+        scaled = F.expr(f"zip_with(zip_with({VECTOR}, lowest, (x, low) -> x - low), span, (x, s) -> {share})")
+        return self.steps.join_to(vectors, ["symbol"]).withColumn(VECTOR, scaled).select(*vectors.columns)
 
 
 def minmax_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """What a scaler learns from the rows, as one row per symbol and feature."""
     ranges = _ranges(feature_vector(rows, features, ["symbol", "ts"]), len(features))
     triples = ", ".join(f"'{name}', lowest[{i}], highest[{i}]" for i, name in enumerate(features))
-    return ranges.selectExpr("symbol", f"stack({len(features)}, {triples}) AS (feature, min_value, max_value)", "n_bars")
+    stacked = f"stack({len(features)}, {triples}) AS (feature, min_value, max_value)"
+    return ranges.selectExpr("symbol", stacked, "n_bars")
 
 
 def scale_minmax(

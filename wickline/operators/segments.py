@@ -1,21 +1,24 @@
 """Lay series out so that ordered, row-based windows never put a long series into one task.
 
 A window partitioned by symbol is as slow as the busiest symbol. `segment` therefore measures the series and
-cuts the long ones into runs of consecutive rows. Each run also receives copies of the few neighbouring rows
-that its windows reach, and every row knows its position in the whole series. Results are exactly those of
-one window per symbol, and the bars are shuffled once.
+cuts the long ones into runs of consecutive rows. Each run also receives copies of the neighbouring rows that its
+windows reach, and every row knows its position in the whole series. Results are exactly those of one window per
+symbol, and the rows are shuffled once.
+
+To find the cuts without sorting a series, its time span is divided into short slots whose distinct rows are
+counted. A running total over these few counts tells which segments need each slot.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.lookup import Lookup, attach
-from wickline.storage import checkpoint_measured
 from wickline.columns import BAR_KEY
+from wickline.operators.lookup import attach
+from wickline.storage import checkpoint_measured
 
 SEGMENT_ROWS_SETTING = "spark.wickline.segmentRows"
 
@@ -24,26 +27,29 @@ SERIES_ROWS = "series_rows"
 SEGMENT = "_segment"
 OWN = "_own"
 
-_WHOLE_SERIES = -1
+_SEGMENT_KEY = ("symbol", SEGMENT)
+_UNCUT = -1
 _MIN_SEGMENT_ROWS = 2**14
 _MAX_SEGMENT_ROWS = 2**18
-_SEGMENTS_PER_CORE = 4
+_SEGMENTS_PER_CORE = 8
 _SLOTS_PER_SEGMENT = 16
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 500_000
+
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Distinct rows of many series, partitioned by `keys` and numbered from 0 per series in `row_idx`.
+    """Distinct rows of many series, partitioned by `keys`, with their `row_idx` from 0 and their `series_rows`.
 
     A segment owns `size` consecutive rows, or a whole series if `size` is None. Rows that it only borrows from
-    its neighbours are false in the column `OWN`.
+    its neighbours are false in the column `OWN`. `n_rows` is roughly the number of rows, for sizing later stages.
     """
 
     frame: DataFrame
     size: int | None
     n_rows: int
-    """Roughly the number of rows, for sizing later stages."""
 
     @property
     def is_cut(self) -> bool:
@@ -51,9 +57,9 @@ class Segments:
         return self.size is not None
 
     @property
-    def keys(self) -> list[str]:
+    def keys(self) -> tuple[str, ...]:
         """The columns that identify one segment."""
-        return ["symbol", SEGMENT] if self.is_cut else ["symbol"]
+        return _SEGMENT_KEY if self.is_cut else ("symbol",)
 
     @property
     def window(self) -> WindowSpec:
@@ -62,8 +68,8 @@ class Segments:
 
     def over(self, rows: int | None = None, skip: int = 0) -> str:
         """`window` as a SQL clause, optionally narrowed to `rows` rows that end `skip` rows before the current one."""
-        frame = "" if rows is None else f" ROWS BETWEEN {rows + skip - 1} PRECEDING AND {skip} PRECEDING"
-        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY ts{frame})"
+        frame = "" if rows is None else f"ROWS BETWEEN {rows + skip - 1} PRECEDING AND {skip} PRECEDING"
+        return _over(self.keys, frame=frame)
 
     def with_formulas(self, formulas: Mapping[str, str]) -> "Segments":
         """Add columns that are given as SQL, keeping the layout."""
@@ -79,16 +85,15 @@ class Segments:
 
     def has_successor(self) -> Column:
         """Whether a row's segment is followed by another. Filtering on this skips short series before the shuffle."""
-        return F.expr(f"{SEGMENT} != {_WHOLE_SERIES} AND {SERIES_ROWS} > ({SEGMENT} + 1) * {self.size}")
+        return F.expr(f"{SEGMENT} != {_UNCUT} AND {SERIES_ROWS} > ({SEGMENT} + 1) * {self.size}")
 
-    def renumbered(self, keep: Column) -> DataFrame:
+    def renumbered(self, keep: Column | str) -> DataFrame:
         """The own rows that satisfy `keep`, with `row_idx` and `series_rows` counting only those."""
-        kept = self.own_rows().where(keep).drop(ROW, SERIES_ROWS)
+        kept = self.own_rows().where(keep).drop(ROW, SERIES_ROWS, OWN)
         if not self.is_cut:
-            return _number_whole_series(kept)
-        counts = kept.groupBy(*self.keys).agg(F.count("*").alias("_n"))
-        offsets = _with_offsets(counts, SEGMENT).drop("_n")
-        position = F.col("_offset") + F.row_number().over(self.window) - 1
+            return whole_series(kept).frame
+        offsets = _with_offsets(kept.groupBy(*self.keys).agg(F.expr("count(*) AS _n")), SEGMENT).drop("_n")
+        position = F.expr(f"_offset + row_number() {self.over()} - 1")
         return with_segment_facts(kept, offsets).withColumn(ROW, position).drop("_offset")
 
 
@@ -97,52 +102,63 @@ def segment(
 ) -> Segments:
     """Lay out the distinct rows that satisfy `keep` for windows that reach the given number of rows.
 
-    Rows that share a symbol and a time are copies of each other. A series that is cut has at least `min_rows`
-    rows in its first segment. This runs a small job at once, which reads only symbols and times.
+    Rows that share a symbol and a time are copies of each other, and rows that lack either are ignored. A segment
+    that has a successor owns at least `min_rows` rows. This runs a job at once that reads only symbols and times.
     """
     rows = rows.where("symbol IS NOT NULL AND ts IS NOT NULL")
-    extents, measured = checkpoint_measured(_extents(rows, ["symbol"]), total=F.sum("_copies"), longest=F.max("_copies"))
+    series, measured = checkpoint_measured(_extents(rows, ["symbol"], "count(*)"), total="sum(_n)", longest="max(_n)")
     total, longest = measured["total"] or 0, measured["longest"] or 0
-    size = max(segment_rows(rows.sparkSession, total), min_rows)
-    tasks = task_count(rows.sparkSession, total)
+    size, tasks = max(_segment_rows(rows.sparkSession, total), min_rows), task_count(rows.sparkSession, total)
     kept = rows if keep is None else rows.where(keep)
     if longest <= size:
-        return whole_series(_drop_copies(kept.repartition(tasks, "symbol"), ["symbol"]), total)
-
-    slotted, slots = _assign_slots(kept, extents.withColumn("_n", F.col("_copies")), size, total // size)
-    reach = _segments_reached(F.col("_offset"), F.col("_offset") + F.col("_n") - 1, size, lookback, lookahead)
-    routes = _with_offsets(slots, "_slot").withColumn(SEGMENT, reach).drop("_n")
-    routed = attach(slotted, routes, ["symbol", "_slot"], "left", salt_by=None).fillna({SEGMENT: _WHOLE_SERIES, "_offset": 0})
-
-    keys = ["symbol", SEGMENT]
-    in_time = Window.partitionBy(*keys).orderBy("ts")
-    entire = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = _drop_copies(routed.drop("_slot").repartition(tasks, *keys), keys).withColumns(
-        {
-            ROW: F.min("_offset").over(entire) + F.row_number().over(in_time) - 1,
-            SERIES_ROWS: F.coalesce(SERIES_ROWS, F.count("*").over(entire)),
-        }
+        return whole_series(_gather(kept, ["symbol"], tasks), total)
+
+    slotted, slots = _assign_slots(kept, series, size)
+    reached = _segments_reached("_offset", "_offset + _n - 1", size, lookback, lookahead)
+    routes = _with_offsets(slots, "_slot").withColumn(SEGMENT, reached).drop("_n")
+    routed = attach(slotted, routes, ["symbol", "_slot"], "left", salt_by=None).fillna({SEGMENT: _UNCUT, "_offset": 0})
+    in_time, entire = _over(_SEGMENT_KEY), _over(_SEGMENT_KEY, frame=_ALL_ROWS)
+    numbered = _gather(routed, _SEGMENT_KEY, tasks).selectExpr(
+        *rows.columns,
+        SEGMENT,
+        f"min(_offset) {entire} + row_number() {in_time} - 1 AS {ROW}",
+        f"coalesce({SERIES_ROWS}, count(*) {entire}) AS {SERIES_ROWS}",
     )
-    return _mark_own(numbered.drop("_offset"), size, total)
+    return _mark_own(numbered, size, total)
 
 
 def whole_series(rows: DataFrame, n_rows: int = 0) -> Segments:
     """Lay out distinct rows with one segment per series. This is only for series that are known to be short."""
-    return Segments(_number_whole_series(rows).withColumn(OWN, F.lit(True)), None, n_rows)
+    numbers = {
+        ROW: f"row_number() {_over(['symbol'])} - 1L",
+        SERIES_ROWS: f"count(*) {_over(['symbol'], frame=_ALL_ROWS)}",
+        OWN: "true",
+    }
+    return Segments(rows, None, n_rows).with_formulas(numbers)
 
 
 def segment_numbered(rows: DataFrame, n_rows: int, size: int, lookback: int, tasks: int) -> Segments:
     """Lay out rows that already carry `row_idx` and `series_rows`, in segments of `size` rows."""
-    routed = rows.withColumn(SEGMENT, _segments_reached(F.col(ROW), F.col(ROW), size, lookback, 0))
-    return _mark_own(routed.repartition(tasks, "symbol", SEGMENT), size, n_rows)
+    routed = rows.withColumn(SEGMENT, _segments_reached(ROW, ROW, size, lookback, 0))
+    return _mark_own(routed.repartition(tasks, *_SEGMENT_KEY), size, n_rows)
 
 
 def with_segment_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Join one row of facts to each segment. Only the facts move; the rows keep their place and their order."""
-    return rows.join(facts.hint("shuffle_hash"), ["symbol", SEGMENT], "left")
+    return rows.join(facts.hint("shuffle_hash"), list(_SEGMENT_KEY), "left")
+
+
+def task_count(spark: SparkSession, total_rows: int, rows_per_task: int = _ROWS_PER_TASK) -> int:
+    """The tasks for a compute-heavy stage, in whole waves over the cores.
+
+    Adaptive execution sizes tasks by bytes, which would leave most cores idle on such stages.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(total_rows / rows_per_task / cores))
+    return min(waves * cores, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 16 * cores))
 
 
-def segment_rows(spark: SparkSession, total_rows: int) -> int:
+def _segment_rows(spark: SparkSession, total_rows: int) -> int:
     """The rows per segment: few enough to keep every core busy and to fit a task's memory."""
     configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
     if configured is not None:
@@ -151,45 +167,34 @@ def segment_rows(spark: SparkSession, total_rows: int) -> int:
     return min(max(share, _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS)
 
 
-def task_count(spark: SparkSession, total_rows: int, rows_per_task: int = _ROWS_PER_TASK) -> int:
-    """The tasks for a compute-heavy stage, in whole waves over the cores.
-
-    Adaptive execution sizes tasks by bytes, which would leave most cores idle on such stages.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(total_rows / rows_per_task / cores))
-    return min(waves * cores, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * cores))
+def _over(keys: Sequence[str], order: str = "ts", frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
 
 
-def _extents(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-    """Each group's rows, copies included, and its first and last time in microseconds."""
-    instant = F.unix_micros("ts")
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("_copies"), F.min(instant).alias("_first"), F.max(instant).alias("_last"), *more
-    )
+def _extents(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Per group: the given count `_n`, the rows with their copies, and the first and last time in microseconds."""
+    aggregates = f"{count} AS _n", "count(*) AS _all", "unix_micros(min(ts)) AS _first", "unix_micros(max(ts)) AS _last"
+    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
-def _assign_slots(rows: DataFrame, slots: DataFrame, size: int, n_crowded: int) -> tuple[DataFrame, DataFrame]:
+def _assign_slots(rows: DataFrame, series: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Divide the time span of each long series into slots of at most `size` distinct rows.
 
     Slots are as wide as the series' density suggests, and one that turns out crowded is divided again, so
     bursts are handled too. Returns the rows with their `_slot`, null in short series, and each slot's count.
     """
-    rows = rows.withColumn("_slot", F.lit(None).cast("long"))
-    keys, is_crowded = ["symbol"], F.col("_n") > size
-    while n_crowded:
-        pieces = F.col("_n") * _SLOTS_PER_SEGMENT / size
-        width = F.ceil((F.col("_last") - F.col("_first") + 1) / pieces)
-        grid = Lookup(slots.where(is_crowded).select(*keys, "_first", width.alias("_width")), n_crowded)
-        instant = F.unix_micros("ts")
-        slot = F.coalesce(instant - (instant - F.col("_first")) % F.col("_width"), F.col("_slot"))
-        rows = grid.join_to(rows, keys, "left").withColumn("_slot", slot).drop("_first", "_width")
-
+    width = f"ceil((_last - _first + 1) / (_n * {_SLOTS_PER_SEGMENT} / {size})) AS _width"
+    slot = F.expr("coalesce(unix_micros(ts) - (unix_micros(ts) - _first) % _width, _slot)")
+    rows, slots, keys = rows.selectExpr("*", "bigint(NULL) AS _slot"), series, ["symbol"]
+    while True:
+        crowded = slots.where(f"_n > {size}").selectExpr(*keys, "_first", width)
+        rows = attach(rows, crowded, keys, "left").withColumn("_slot", slot).drop("_first", "_width")
         keys = ["symbol", "_slot"]
-        slots = _extents(rows.where(F.col("_slot").isNotNull()), keys, F.count_distinct("ts").alias("_n"))
-        slots, measured = checkpoint_measured(slots, crowded=F.count_if(is_crowded), copies=F.max("_copies"))
-        n_crowded = measured["crowded"]
-    if (measured["copies"] or 0) > size:
+        counted = _extents(rows.where("_slot IS NOT NULL"), keys, "count(DISTINCT ts)")
+        slots, fullest = checkpoint_measured(counted, distinct="max(_n)", with_copies="max(_all)")
+        if (fullest["distinct"] or 0) <= size:
+            break
+    if (fullest["with_copies"] or 0) > size:
         # No cut in time can divide a flood of copies, so they are merged before they meet in one task.
         rows = rows.dropDuplicates(list(BAR_KEY))
     return rows, slots.select(*keys, "_n")
@@ -197,32 +202,21 @@ def _assign_slots(rows: DataFrame, slots: DataFrame, size: int, n_crowded: int)
 
 def _with_offsets(parts: DataFrame, order: str) -> DataFrame:
     """Given the row count `_n` of each part of a series, add the rows before it and the series' total."""
-    in_order = Window.partitionBy("symbol").orderBy(order)
-    so_far = F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return parts.withColumns({"_offset": so_far - F.col("_n"), SERIES_ROWS: total})
+    so_far, entire = _over(["symbol"], order, _SO_FAR), _over(["symbol"], order, _ALL_ROWS)
+    return parts.selectExpr("*", f"sum(_n) {so_far} - _n AS _offset", f"sum(_n) {entire} AS {SERIES_ROWS}")
 
 
-def _segments_reached(first_row: Column, last_row: Column, size: int, lookback: int, lookahead: int) -> Column:
+def _segments_reached(first_row: str, last_row: str, size: int, lookback: int, lookahead: int) -> Column:
     """One output row per segment that owns or borrows any of the given rows."""
-    lowest = F.greatest(first_row - lookahead, F.lit(0))
-    highest = F.least(last_row + lookback, F.col(SERIES_ROWS) - 1)
-    return F.explode(F.sequence(F.floor(lowest / size), F.floor(highest / size)))
+    lowest, highest = f"greatest({first_row} - {lookahead}, 0)", f"least({last_row} + {lookback}, {SERIES_ROWS} - 1)"
+    return F.expr(f"explode(sequence({lowest} DIV {size}, {highest} DIV {size}))")
 
 
 def _mark_own(rows: DataFrame, size: int, n_rows: int) -> Segments:
-    is_own = F.expr(f"{SEGMENT} IN ({_WHOLE_SERIES}, {ROW} DIV {size})")
-    return Segments(rows.withColumn(OWN, is_own), size, n_rows)
-
-
-def _drop_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per time, using the sort that the later windows need anyway."""
-    previous = F.lag("ts").over(Window.partitionBy(*keys).orderBy("ts"))
-    return rows.withColumn("_copy", previous.eqNullSafe(F.col("ts"))).where("NOT _copy").drop("_copy")
+    return Segments(rows, size, n_rows).with_formulas({OWN: f"{SEGMENT} IN ({_UNCUT}, {ROW} DIV {size})"})
 
 
-def _number_whole_series(rows: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("symbol").orderBy("ts")
-    entire = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = F.row_number().over(in_time).cast("long") - 1
-    return rows.withColumns({ROW: position, SERIES_ROWS: F.count("*").over(entire)})
+def _gather(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Bring each segment's rows together and keep one per time, using the sort that later windows need anyway."""
+    marked = rows.repartition(tasks, *keys).selectExpr("*", f"lag(ts) {_over(keys)} <=> ts AS _copy")
+    return marked.where("NOT _copy").drop("_copy")

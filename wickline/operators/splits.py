@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.columns import BAR_KEY
 from wickline.functions.bars import is_priced
 from wickline.operators.labels import TRAINING_LABELS, Labelling, labelled_rows
 from wickline.operators.lookup import attach
 from wickline.operators.segments import ROW, SERIES_ROWS, segment
 from wickline.storage import materialize
-from wickline.columns import BAR_KEY
 
-SPLITS = (TRAIN, VAL, TEST) = ("train", "val", "test")
+TRAIN, VAL, TEST = "train", "val", "test"
 
 
 def _percent_of(count: Column, percent: int) -> Column:

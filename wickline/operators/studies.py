@@ -89,17 +89,17 @@ def feed_profile(ticks: DataFrame) -> DataFrame:
 def sample_funnel(bars: DataFrame, labelling: Labelling = TRAINING_LABELS) -> DataFrame:
     """Per symbol, the rows left after cleaning, warm-up, labelling and cutting into samples, and each split's."""
     stored = distinct_bars(bars.select(*BAR_KEY, is_priced().alias("priced")))
-    closes = materialize(build_features(bars, ["close"]), "features")
-    has_return = F.count_if(F.col("close") != 0)
+    closes = checkpoint(build_features(bars, ["close"]))
+    nonzero = F.count_if(F.col("close") != 0)
+    cleaned = stored.groupBy("symbol").agg(F.count("*").alias("n_bars"), F.count_if("priced").alias("n_priced"))
+    warmed_up = closes.groupBy("symbol").agg(F.count("*").alias("n_features"), nonzero.alias("_nonzero"))
+    too_recent = tail(closes, labelling.horizon).groupBy("symbol").agg(nonzero.alias("_too_recent"))
     counts = (
-        stored.groupBy("symbol")
-        .agg(F.count("*").alias("n_bars"), F.count_if("priced").alias("n_priced"))
-        .join(closes.groupBy("symbol").agg(F.count("*").alias("n_features"), has_return.alias("_all")), "symbol", "left")
-        .join(tail(closes, labelling.horizon).groupBy("symbol").agg(has_return.alias("_last")), "symbol", "left")
+        cleaned.join(warmed_up.join(too_recent, "symbol"), "symbol", "left")
         .fillna(0)
-        .withColumn("n_labelled", F.col("_all") - F.col("_last"))
+        .withColumn("n_labelled", F.col("_nonzero") - F.col("_too_recent"))
         .withColumn("n_samples", F.greatest(F.col("n_labelled") - SEQUENCE_LENGTH, F.lit(0)))
-        .drop("_all", "_last")
+        .drop("_nonzero", "_too_recent")
     )
     val_start, test_start = DEFAULT_HOLDOUT.boundaries(F.col("n_samples"))
     sizes = {"n_train": val_start, "n_val": test_start - val_start, "n_test": F.col("n_samples") - test_start}

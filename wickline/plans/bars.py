@@ -4,10 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.columns import BAR_KEY, OHLCV
 from wickline.jobs import ingest, store
 from wickline.operators import bars, resample
 from wickline.operators.studies import feed_profile
-from wickline.sources.downloads import check_replies, requested_rows, requests
+from wickline.sources import downloads
 from wickline.sources.tables import BAR_CSV_LINES, BAR_UPDATES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS, PRICE_TICKS
 from wickline.storage import scratch_folder
 
@@ -22,21 +23,27 @@ def ingest_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_downloads(spark, *inputs, scratch_folder(spark, "ingest"))
 
 
+def flatten_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reply row as one row per ticker, with its (field, ticker) cells as plain bar columns."""
+    flat = downloads.flatten_columns(DOWNLOAD_ROWS.load(spark, data_dir))
+    return flat.select("download_id", "row_no", *BAR_KEY, *OHLCV)
+
+
 def check_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per download and ticker, whether the reply was sound, empty or short of a field."""
-    downloads = DOWNLOADS.load(spark, data_dir)
-    return check_replies(downloads, requested_rows(downloads, DOWNLOAD_ROWS.load(spark, data_dir)))
+    asked = DOWNLOADS.load(spark, data_dir)
+    return downloads.check_replies(asked, downloads.requested_rows(asked, DOWNLOAD_ROWS.load(spark, data_dir)))
 
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars in the study period of every symbol that was ever asked for."""
-    wanted = requests(DOWNLOADS.load(spark, data_dir))
+    wanted = downloads.requests(DOWNLOADS.load(spark, data_dir))
     return bars.select_bars(PRICE_BARS.load(spark, data_dir), wanted, STUDY_START, STUDY_END)
 
 
 def requested_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that download requests cover, each with the number of such requests."""
-    return bars.covered_bars(PRICE_BARS.load(spark, data_dir), requests(DOWNLOADS.load(spark, data_dir)))
+    return bars.covered_bars(PRICE_BARS.load(spark, data_dir), downloads.requests(DOWNLOADS.load(spark, data_dir)))
 
 
 def read_bar_csv(spark: SparkSession, data_dir: str) -> DataFrame:

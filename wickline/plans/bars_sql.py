@@ -24,15 +24,30 @@ _REQUESTED_CELLS = """
 cells AS (
     SELECT r.download_id, symbol, fetched_at, row_no, ts, cell.field AS field,
         CASE WHEN isfinite(cell.amount) THEN cell.amount END AS amount
-    FROM (SELECT download_id, row_no, ts, unnest(cells) AS cell, generate_subscripts(cells, 1) AS k FROM download_rows) d
+    FROM (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS k FROM download_rows) d
     JOIN requests r ON r.download_id = d.download_id AND symbol = cell.ticker AND ts >= opens AND ts < closes
-    WHERE cell.field IN ('Open', 'High', 'Low', 'Close', 'Volume')
     QUALIFY row_number() OVER (PARTITION BY r.download_id, row_no, symbol, cell.field ORDER BY k) = 1
 )"""
 
+FLATTENED_REPLIES = """
+WITH cells AS (
+    SELECT download_id, row_no, cell.ticker AS symbol, ts, cell.field AS field,
+        CASE WHEN isfinite(cell.amount) THEN cell.amount END AS amount
+    FROM (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS k FROM download_rows)
+    QUALIFY row_number() OVER (PARTITION BY download_id, row_no, cell.ticker, cell.field ORDER BY k) = 1
+)
+SELECT download_id, row_no, symbol, ts,
+    max(amount) FILTER (field = 'Open') AS open, max(amount) FILTER (field = 'High') AS high,
+    max(amount) FILTER (field = 'Low') AS low, max(amount) FILTER (field = 'Close') AS close,
+    try_cast(trunc(max(amount) FILTER (field = 'Volume')) AS BIGINT) AS volume
+FROM cells WHERE symbol IS NOT NULL GROUP BY ALL"""
+
 DOWNLOADED_BARS = f"""
 WITH {_REQUESTS}, {_REQUESTED_CELLS},
-whole AS (SELECT download_id, symbol FROM cells GROUP BY ALL HAVING count(DISTINCT field) = 5),
+whole AS (
+    SELECT download_id, symbol FROM cells WHERE field IN ('Open', 'High', 'Low', 'Close', 'Volume')
+    GROUP BY ALL HAVING count(DISTINCT field) = 5
+),
 bars AS (
     SELECT download_id, symbol, fetched_at, row_no, ts,
         max(amount) FILTER (field = 'Open') AS open, max(amount) FILTER (field = 'High') AS high,
@@ -48,12 +63,13 @@ REPLY_CHECKS = f"""
 WITH {_REQUESTS}, {_REQUESTED_CELLS},
 found AS (
     SELECT download_id, symbol, count(DISTINCT row_no) AS n_rows, list(DISTINCT field) AS fields,
-        count(DISTINCT row_no) FILTER (field != 'Volume' AND amount IS NOT NULL) AS n_priced
+        count(DISTINCT row_no) FILTER (field IN ('Open', 'High', 'Low', 'Close') AND amount IS NOT NULL) AS n_priced
     FROM requests LEFT JOIN cells USING (download_id, symbol) GROUP BY ALL
 )
 SELECT download_id, symbol, n_rows, n_priced,
-    coalesce(array_to_string(list_filter(
-        ['Open', 'High', 'Low', 'Close', 'Volume'], lambda f: NOT list_contains(fields, f)), ','), '') AS missing_fields,
+    coalesce(array_to_string(
+        list_filter(['Open', 'High', 'Low', 'Close', 'Volume'], lambda f: NOT list_contains(fields, f)), ','
+    ), '') AS missing_fields,
     CASE WHEN n_priced = 0 THEN 'empty' WHEN missing_fields != '' THEN 'missing_field' ELSE 'ok' END AS status
 FROM found"""
 

@@ -233,8 +233,10 @@ FROM (UNPIVOT flags ON COLUMNS('^cdl_') INTO NAME name VALUE flag) WHERE flag !=
 PATTERN_OUTCOMES = f"""
 WITH {SERIES},
 returns AS (
-    SELECT symbol, ts, (lead(close, 6) OVER (PARTITION BY symbol ORDER BY ts) - close) / nullif(close, 0) AS r FROM series
+    SELECT symbol, ts, (lead(close, 6) OVER (PARTITION BY symbol ORDER BY ts) - close) / nullif(close, 0) AS r
+    FROM series
 )
-SELECT pattern, flag, count(*) AS n, count(*) FILTER (r < -0.002) AS n_sell, count(*) FILTER (abs(r) <= 0.002) AS n_hold,
+SELECT pattern, flag, count(*) AS n,
+    count(*) FILTER (r < -0.002) AS n_sell, count(*) FILTER (abs(r) <= 0.002) AS n_hold,
     count(*) FILTER (r > 0.002) AS n_buy, count(DISTINCT symbol) AS n_symbols, avg(r) AS mean_return
 FROM ({PATTERN_OCCURRENCES}) JOIN returns USING (symbol, ts) WHERE r IS NOT NULL GROUP BY pattern, flag"""

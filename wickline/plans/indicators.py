@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.columns import BAR_KEY
+from wickline.jobs.datasets import store_features
 from wickline.operators import features, screens, studies
 from wickline.operators.indicators import Atr, Bollinger, Ema, Indicator, Macd, Rsi, Sma, Stochastic, with_indicators
 from wickline.sources.tables import PRICE_BARS
+from wickline.storage import scratch_folder
 
 
 def _indicators(spark: SparkSession, data_dir: str, *indicators: Indicator) -> DataFrame:
@@ -58,6 +60,11 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_features(PRICE_BARS.load(spark, data_dir))
 
 
+def export_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after a trip through headed CSV files."""
+    return store_features(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "export"), as_csv=True)
+
+
 def moving_average_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple and exponential averages over 10, 20, 50 and 200 bars."""
     return screens.moving_average_sweep(PRICE_BARS.load(spark, data_dir))

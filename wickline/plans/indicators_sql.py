@@ -88,7 +88,8 @@ places AS (
     FROM series WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS 13 PRECEDING)
 ),
 smoothed AS (
-    SELECT *, if(i >= 15, avg(place) OVER (PARTITION BY symbol ORDER BY ts ROWS 2 PRECEDING), NULL) AS stoch_k FROM places
+    SELECT *, if(i >= 15, avg(place) OVER (PARTITION BY symbol ORDER BY ts ROWS 2 PRECEDING), NULL) AS stoch_k
+    FROM places
 )
 SELECT symbol, ts, stoch_k,
     if(i >= 17, avg(stoch_k) OVER (PARTITION BY symbol ORDER BY ts ROWS 2 PRECEDING), NULL) AS stoch_d

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs import scoring, stages, training
+from wickline.jobs import datasets, scoring, stages, training
 from wickline.models import evaluation
 from wickline.models.network_training import TrainingPlan
 from wickline.models.registry import load_model, load_networks
@@ -17,8 +17,8 @@ from wickline.storage import scratch_folder
 BAR_NETWORK = "bars5"
 FULL_NETWORK = "full81"
 
-# A short budget for a query that someone waits for. The training job's own default is 100 passes.
-_QUERY_PLAN = TrainingPlan(max_passes=3)
+# Fewer passes for a query that someone waits for. The training job's own default is up to 100.
+_QUERY_PLAN = TrainingPlan(max_passes=20, sample_budget=75_000)
 
 
 def train_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,14 @@ def train_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals(run.scored_samples(), "split", "target")
 
 
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the classifier, then evaluate it from storage alone, with its own label settings and scaler."""
+    work = scratch_folder(spark, "roundtrip")
+    datasets.store_features(spark, PRICE_BARS.path_in(data_dir), work)
+    training.train_trend_model(spark, f"{work}/features", f"{work}/model", scale_on_train=True)
+    return scoring.evaluate_model(spark, f"{work}/model", f"{work}/features", saved_scaler=True)
+
+
 def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the bidirectional LSTM network, and score the test samples with the saved network."""
     run = training.train_network(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"), plan=_QUERY_PLAN)

@@ -57,7 +57,8 @@ cells AS (
     FROM pairs GROUP BY symbol
 )
 SELECT symbol, train_target, eval_target, count(r1) AS n, count(r1) / total AS share
-FROM cells LEFT JOIN pairs USING (symbol, train_target, eval_target) GROUP BY symbol, train_target, eval_target, total"""
+FROM cells LEFT JOIN pairs USING (symbol, train_target, eval_target)
+GROUP BY symbol, train_target, eval_target, total"""
 
 LABEL_BALANCE = f"""
 WITH {SERIES},
@@ -132,7 +133,9 @@ FROM counts"""
 SAMPLE_SUMS = f"""
 WITH features AS ({FEATURE_TABLE}), {_LABELS.format(rows="features")},
 feature_values AS (
-    UNPIVOT (SELECT symbol, ts, COLUMNS(* EXCLUDE (symbol, ts))::DOUBLE FROM features SEMI JOIN labelled USING (symbol, ts))
+    UNPIVOT (
+        SELECT symbol, ts, COLUMNS(* EXCLUDE (symbol, ts))::DOUBLE FROM features SEMI JOIN labelled USING (symbol, ts)
+    )
     ON COLUMNS(* EXCLUDE (symbol, ts)) INTO NAME feature VALUE x
 ),
 scaled AS (

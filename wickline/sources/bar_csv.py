@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import nan_to_null
-from wickline.operators.lookup import attach
 from wickline.checks import require_path
 from wickline.columns import BAR_KEY, OHLCV, PRICES
+from wickline.functions.numeric import nan_to_null
+from wickline.operators.lookup import attach
 from wickline.sources.tables import PRICE_BARS
 
 TIME_COLUMN = "Datetime"
@@ -113,7 +113,8 @@ def _headers(split: DataFrame) -> DataFrame:
     """Per file: its number of fields, the position of each bar column, and whether each is named exactly once."""
     once = " AND ".join(f"size(fields) - size(array_remove(fields, '{name}')) = 1" for name in _HEADER_NAMES)
     positions = (f"int(array_position(fields, '{name}')) - 1 AS at_{name}" for name in _HEADER_NAMES)
-    return split.where("line_no = 1").selectExpr("file_id", "size(fields) AS n_fields", f"{once} AS is_sound", *positions)
+    first_lines = split.where("line_no = 1")
+    return first_lines.selectExpr("file_id", "size(fields) AS n_fields", f"{once} AS is_sound", *positions)
 
 
 def _matching(text: Column, pattern: str) -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.columns import BAR_KEY, OHLCV, PRICES
 from wickline.functions.numeric import finite_or_null, truncate_to_long
 from wickline.functions.times import utc_midnight
 from wickline.operators.latest import latest_per_key
 from wickline.operators.lookup import attach
-from wickline.columns import BAR_KEY, OHLCV, PRICES
 
 # The provider's label for each bar column.
 FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
@@ -26,16 +26,16 @@ def flatten_columns(download_rows: DataFrame) -> DataFrame:
     Of equally labelled cells the first counts. Amounts that are not finite become null.
     """
     cells = download_rows.select("download_id", "row_no", "ts", F.posexplode("cells").alias("position", "cell"))
-    known = cells.where(F.col("cell.field").isin(list(FIELDS.values())))
     aggregates = [
         F.expr(sql)
         for column, field in FIELDS.items()
         for sql in (
             f"min_by(cell.amount, if(cell.field = '{field}', position, NULL)) AS {column}",
-            f"bool_or(cell.field = '{field}') AS has_{column}",
+            f"bool_or(cell.field <=> '{field}') AS has_{column}",
         )
     ]
-    flat = known.groupBy("download_id", "row_no", F.col("cell.ticker").alias("symbol"), "ts").agg(*aggregates)
+    named = cells.withColumn("symbol", F.col("cell.ticker")).where("symbol IS NOT NULL")
+    flat = named.groupBy("download_id", "row_no", *BAR_KEY).agg(*aggregates)
     prices = {price: finite_or_null(F.col(price)) for price in PRICES}
     return flat.withColumns(prices | {"volume": truncate_to_long(F.col("volume"))})
 

@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.errors import MissingInputError, WicklineError
 
@@ -74,16 +75,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpoint`, and in the same job evaluate aggregates over the frame."""
+def checkpoint_measured(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `checkpoint`, and in the same job evaluate SQL aggregates over the frame."""
     observation = Observation()
-    observed = frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    observed = frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in metrics.items()))
     return checkpoint(observed), observation.get
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a frame as Parquet and return a scan of what was written."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").options(**options or {}).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -10,12 +10,13 @@ past in tables instead leaves the executors stateless, and a step reads only the
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.columns import BAR_KEY
 from wickline.errors import MissingInputError
 from wickline.functions.times import utc_day
+from wickline.operators.bars import tail
 from wickline.operators.latest import latest_per_key
 from wickline.operators.lookup import Lookup
 from wickline.storage import Versions, checkpoint
@@ -111,30 +112,24 @@ class Past:
         return self._combined(self.rows.join(symbols.select("symbol"), "symbol", "left_semi"))
 
     def around(self, starts: DataFrame, n_earlier: int) -> tuple[DataFrame, DataFrame]:
-        """For each symbol and `ts` in `starts`: its last `n_earlier` rows before that time, and its rows from then on."""
+        """Per symbol and `ts` in `starts`: its last `n_earlier` rows before that time, and its rows from then on."""
         marks = Lookup.of(starts.select("symbol", F.col("ts").alias("_start")))
         first_day = marks.frame.agg(F.min(_day_number("_start"))).first()[0] or 0
         is_recent = F.col(_DAY) >= first_day - _USUAL_LOOKBACK_DAYS
         recent = marks.join_to(self.rows.where(is_recent), ["symbol"])
 
-        earlier = checkpoint(_newest(recent.where("ts < _start").drop("_start"), n_earlier))
+        earlier = checkpoint(tail(recent.where("ts < _start").drop("_start"), n_earlier, versions=[_STEP]))
         served = earlier.groupBy("symbol").agg(F.count_distinct("ts").alias("n")).where(F.col("n") >= n_earlier)
         lacking = Lookup.of(marks.frame.select("symbol").join(served, "symbol", "left_anti"))
-        if lacking.n_rows:
+        if not lacking.is_empty:
             older = lacking.join_to(self.rows.where(~is_recent), ["symbol"], "left_semi")
-            earlier = _newest(earlier.unionByName(older), n_earlier)
+            earlier = tail(earlier.unionByName(older), n_earlier, versions=[_STEP])
         return self._combined(earlier), self._combined(recent.where("ts >= _start").drop("_start"))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows).drop(_STEP, _DAY)
 
 
-def _newest(rows: DataFrame, n: int) -> DataFrame:
-    """All stored versions of each symbol's `n` newest times."""
-    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
-    return rows.withColumn("_age", age).where(F.col("_age") <= n).drop("_age")
-
-
 def _day_number(ts: str) -> Column:
     # Parquet keeps statistics for integers whatever type the session writes timestamps in.
     return F.unix_date(utc_day(ts))

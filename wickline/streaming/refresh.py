@@ -4,8 +4,8 @@ Earlier samples are never read again. They live on as a quadratic approximation
 holds the weights in place as firmly as those samples would (a Laplace approximation, updated step by step).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -96,15 +96,15 @@ class _Refresh:
     def _newly_labelled(self, arrived: DataFrame, step: int) -> Samples:
         spans = arrived.groupBy("symbol").agg(F.min("ts").alias("earliest"), F.max("ts").alias("newest"))
         learnt = self.frontiers.before(step).of_symbols(spans).withColumnRenamed("ts", "frontier")
-        grown = spans.join(learnt, "symbol", "left").selectExpr("symbol", "newest", "nvl(frontier, earliest) AS frontier")
-        frontiers = Lookup.of(grown.where("newest > frontier").drop("newest"))
+        dated = spans.join(learnt, "symbol", "left").withColumn("frontier", F.coalesce("frontier", "earliest"))
+        frontiers = Lookup.of(dated.where("newest > frontier").select("symbol", "frontier"))
 
         # The first new label's bar lies a horizon back; its sequence, and that sequence's scaling, reach further.
         reach = self.labelling.horizon + 2 * (SEQUENCE_LENGTH - 1)
         earlier, later = self.store.before(step + 1).around(frontiers.frame.withColumnRenamed("frontier", "ts"), reach)
         samples = causal_bar_samples(checkpoint(earlier.unionByName(later)), self.labelling, keep_last=True)
-        dated = replace(samples, rows=frontiers.join_to(samples.rows, ["symbol"]))
-        return dated.ending_where(F.col("label_ts") > F.col("frontier"))
+        samples = replace(samples, rows=frontiers.join_to(samples.rows, ["symbol"]))
+        return samples.ending_where(F.col("label_ts") > F.col("frontier"))
 
     def _learn(self, step: int, samples: Samples) -> None:
         """Save the version of this step, unless that has been done or there is nothing to learn."""
@@ -114,7 +114,7 @@ class _Refresh:
         (fit,) = fit_models(blocks, [Task(OHLCV, _all_train, prior)])
         if fit is None:
             return
-        before, gained = np.split(blocks.sum(lambda partition: _review(partition, prior, fit)), [TALLY_SIZE])
+        before, gained = np.split(blocks.sum(partial(_assess, prior, fit)), [TALLY_SIZE])
         posterior = Prior(fit.best, prior.curvature + gained.reshape(prior.curvature.shape))
         history, earlier = fit.history, Scores.of(before, np.zeros(TALLY_SIZE))
         report = {
@@ -150,13 +150,9 @@ def _all_train(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.ones(len(block), dtype=bool), np.zeros(len(block), dtype=bool)
 
 
-def _review(blocks: Iterator[Block], prior: Prior, fit: Fit) -> np.ndarray:
-    """The `tally` of the earlier weights on the new samples, then the curvature that these samples add."""
-
-    def measure(block: Block) -> np.ndarray:
-        inputs, target = pooled_inputs(block), block["target"]
-        weight = fit.history.class_weights[target]
-        before = tally(probabilities(prior.weights, inputs), target, weight)
-        return np.concatenate([before, curvature(inputs, probabilities(fit.best, inputs), weight).ravel()])
-
-    return sum(map(measure, blocks))
+def _assess(prior: Prior, fit: Fit, block: Block) -> np.ndarray:
+    """The `tally` of the earlier weights on new samples, then the curvature that these samples add."""
+    inputs, target = pooled_inputs(block), block["target"]
+    weight = fit.history.class_weights[target]
+    before = tally(probabilities(prior.weights, inputs), target, weight)
+    return np.concatenate([before, curvature(inputs, probabilities(fit.best, inputs), weight).ravel()])

@@ -76,7 +76,8 @@ def stream_trend_labels(
 
     def process(batch: DataFrame, step: int) -> None:
         series = segment(_with_neighbours(spark, output, batch, step, labelling.horizon), lookahead=labelling.horizon)
-        series = series.with_columns({"changed": F.bool_or("is_new").over(series.window.rowsBetween(0, labelling.horizon))})
+        ahead = series.window.rowsBetween(0, labelling.horizon)
+        series = series.with_columns({"changed": F.bool_or("is_new").over(ahead)})
         changed = with_labels(series, labelling).own_rows().where("changed AND target IS NOT NULL")
         _results(spark, output).append(step, changed.select(*BAR_KEY, "label_ts", "price_change", "target"))
 
@@ -112,7 +113,7 @@ def _resumed(arrived: DataFrame, past: Past) -> Segments:
     """The bars from each symbol's earliest unseen one, laid out to go on from the stored row before them."""
     fresh = checkpoint(past.unseen(arrived.dropDuplicates(list(BAR_KEY)), BAR_KEY))
     last_kept, later = past.around(_earliest(fresh), n_earlier=1)
-    anchors = Lookup.of(last_kept, width=len(recurrences_of(RUNNING_INDICATORS)))
+    anchors = Lookup.of(last_kept)
     bars = fresh.unionByName(later.select(*_BAR)).unionByName(anchors.frame.select(*_BAR))
     resume_from = anchors.select("symbol", F.col(ROW).alias("anchor_row"), "state")
     series = segment_for(checkpoint(resume_from.join_to(bars, ["symbol"], "left")), RUNNING_INDICATORS)
