@@ -71,7 +71,8 @@ def test_ingest_replaces_earlier_output_and_reports_problems(spark, odd_dir, tmp
 
 def test_every_archived_line_is_a_header_a_bar_or_set_aside_with_a_reason(spark, odd_dir, tmp_path):
     accepted = import_csv_archive(spark, BAR_CSV_LINES.path_in(odd_dir), str(tmp_path))
-    reasons = {(row.file_id, row.line): row.reason for row in spark.read.parquet(f"{tmp_path}/rejected").collect()}
+    rejected = spark.read.parquet(f"{tmp_path}/lines/accepted=false")
+    reasons = {(row.file_id, row.line): row.reason for row in rejected.collect()}
     sound_headers = 3
     assert accepted.count() + len(reasons) + sound_headers == len(market.odd_csv_lines())
     assert reasons[0, ""] == "wrong number of fields"

@@ -8,6 +8,7 @@ from wickline.checks import require_path, require_rows
 from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features
 from wickline.operators.labels import TRAINING_LABELS, Labelling
 from wickline.operators.samples import as_vectors, feature_rows, labelled_samples, sequences
+from wickline.sources.bar_csv import read_series_csv, write_series_csv
 from wickline.sources.tables import PRICE_BARS
 from wickline.storage import write_table
 

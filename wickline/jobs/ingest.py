@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.checks import require_rows
 from wickline.errors import EmptyInputError
 from wickline.operators.bars import distinct_bars
-from wickline.sources.bar_csv import accepted_lines, parse_lines, read_series_csv, rejected_lines, write_series_csv
+from wickline.sources.bar_csv import accepted_lines, parse_lines, read_series_csv, write_series_csv
 from wickline.sources.downloads import check_replies, downloaded_bars, requested_rows
 from wickline.sources.tables import BAR_CSV_LINES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
-from wickline.storage import checkpoint_measured, materialize, write_table
+from wickline.storage import checkpoint_measured, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -36,10 +36,13 @@ def ingest_downloads(spark: SparkSession, downloads: str, download_rows: str, ou
 
 
 def import_csv_archive(spark: SparkSession, lines: str, output: str) -> DataFrame:
-    """Parse an archive of CSV lines into `output`/bars, and set the rest aside, with reasons, in `output`/rejected."""
-    parsed = parse_lines(BAR_CSV_LINES.read(spark, lines))
-    rejected_lines(parsed).write.mode("overwrite").parquet(f"{output}/rejected")
-    return write_table(accepted_lines(parsed), f"{output}/bars")
+    """Parse an archive of CSV lines and return its bars, which are stored under `output`/lines/accepted=true.
+
+    Rejected files and lines are set aside, with their text and a reason, under `output`/lines/accepted=false.
+    """
+    parsed, path = parse_lines(BAR_CSV_LINES.read(spark, lines)), f"{output}/lines"
+    parsed.write.mode("overwrite").partitionBy("accepted").option("partitionOverwriteMode", "static").parquet(path)
+    return accepted_lines(spark.read.schema(parsed.schema).parquet(path))
 
 
 def export_csv(spark: SparkSession, bars: str, output: str) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
@@ -49,6 +50,11 @@ class Block:
         """The rows per sample."""
         return len(self.values) - len(self) + 1
 
+    @property
+    def windows(self) -> np.ndarray:
+        """The sequences as a view (sample, row, feature) in which neighbouring samples are adjacent in memory."""
+        return sliding_window_view(np.asfortranarray(self.values), self.length, axis=0).transpose(0, 2, 1)
+
     def fact(self, column: str) -> Any:
         """A column of the block's own row, such as its symbol or something joined to it."""
         return self.record[column][0].as_py()

@@ -6,7 +6,7 @@ Activations are laid out with one column per sample, which keeps each gate conti
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -16,7 +16,7 @@ from wickline.models.linear import softmax
 from wickline.operators.labels import Labelling
 
 # Scoring takes as many samples at once as keep one step's gates within a core's cache.
-_GATE_VALUES_AT_ONCE = 100_000
+_GATE_VALUES_AT_ONCE = 51_200
 
 
 @dataclass(frozen=True)
@@ -31,97 +31,65 @@ class Network:
 
     def predict(self, block: Block) -> np.ndarray:
         """Class probabilities for a block whose features are in the model's order."""
-        return predict_overlapping(self.matrices, block.values, block.length)
+        return predict_windows(self.matrices, block.windows)
 
-    def predict_windows(self, windows: np.ndarray) -> np.ndarray:
-        """Class probabilities for separate sequences, given as an array (sample, row, feature)."""
-        result, at_once = np.empty((len(windows), len(CLASSES))), _samples_at_once(self.matrices)
-        for first in range(0, len(windows), at_once):
-            part = slice(first, first + at_once)
-            result[part] = ForwardPass(self.matrices, *side_by_side(windows[part])).probabilities
-        return result
 
+def predict_windows(matrices: Sequence[np.ndarray], windows: np.ndarray) -> np.ndarray:
+    """Class probabilities for sequences that are given as an array (sample, row, feature)."""
+    result = np.empty((len(windows), len(CLASSES)))
+    at_once = max(1, _GATE_VALUES_AT_ONCE // matrices[0].shape[1])
+    for first in range(0, len(windows), at_once):
+        result[first : first + at_once] = ForwardPass(matrices, windows[first : first + at_once]).probabilities
+    return result
 
-def predict_overlapping(matrices: Sequence[np.ndarray], values: np.ndarray, length: int) -> np.ndarray:
-    """Class probabilities for every window of `length` consecutive rows. Each row is projected only once."""
-    n_windows, at_once = len(values) - length + 1, _samples_at_once(matrices)
-    parts = []
-    for first in range(0, n_windows, at_once):
-        n = min(at_once, n_windows - first)
-        steps = [slice(row, row + n) for row in range(length)]
-        parts.append(ForwardPass(matrices, values[first : first + n + length - 1].T, steps).probabilities)
-    return np.concatenate(parts)
-
-
-def side_by_side(windows: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """Sequences (sample, row, feature) as one input matrix, and the columns of it that each step reads."""
-    n, length, width = windows.shape
-    return windows.transpose(2, 1, 0).reshape(width, length * n), _adjacent_steps(length, n)
-
-
-def _samples_at_once(matrices: Sequence[np.ndarray]) -> int:
-    return max(1, _GATE_VALUES_AT_ONCE // matrices[0].shape[1])
 
+class LstmRun:
+    """One direction of one LSTM layer, run over inputs (step, feature, sample).
 
-def _adjacent_steps(length: int, n: int) -> list[slice]:
-    return [slice(row * n, (row + 1) * n) for row in range(length)]
+    With `training` it keeps a `tape` of each step: what the matrix read, the four gates, the cell before the step
+    and the squashed cell after it.
+    """
 
+    def __init__(self, matrix: np.ndarray, inputs: np.ndarray, training: bool) -> None:
+        units, (length, _, n) = matrix.shape[1] // 4, inputs.shape
+        self.matrix, self.tape = matrix, []
+        self.outputs = np.empty((length, units, n), matrix.dtype)
 
-@dataclass
-class LstmRun:
-    """One direction of one LSTM layer, run over the columns `steps` of `inputs` in that order."""
-
-    matrix: np.ndarray
-    inputs: np.ndarray
-    steps: Sequence[slice]
-    keep_gates: bool
-    outputs: list[np.ndarray] = field(default_factory=list)
-    gates: list[tuple[np.ndarray, ...]] = field(default_factory=list)
-    """Per step, for training: the four gates, the cell before the step and the squashed cell after it."""
-
-    def __post_init__(self) -> None:
-        width, units = len(self.inputs), self.matrix.shape[1] // 4
         # sigmoid(x) = (1 + tanh(x/2)) / 2, so with halved weights one tanh serves all four gates.
-        halved = self.matrix * np.repeat(np.array([0.5, 0.5, 1, 0.5], self.matrix.dtype), units)
-        projected = halved[:width].T @ self.inputs
-        projected += halved[-1:].T
-        output = cell = np.zeros_like(projected[:units, self.steps[0]])
-        for step in self.steps:
-            gates = halved[width:-1].T @ output
-            gates += projected[:, step]
-            admit, retain, candidate, emit = np.tanh(gates, out=gates).reshape(4, units, -1)
+        halved = np.ascontiguousarray((matrix * np.repeat(np.array([0.5, 0.5, 1, 0.5], matrix.dtype), units)).T)
+        output = cell = np.zeros((units, n), matrix.dtype)
+        ones = np.ones((1, n), matrix.dtype)
+        for step, values in enumerate(inputs):
+            read = np.concatenate([values, output, ones], dtype=matrix.dtype)
+            gates = halved @ read
+            admit, retain, candidate, emit = np.tanh(gates, out=gates).reshape(4, units, n)
             for sigmoid in (gates[: 2 * units], emit):
                 sigmoid *= 0.5
                 sigmoid += 0.5
             previous, cell = cell, retain * cell + admit * candidate
             squashed = np.tanh(cell)
-            output = emit * squashed
-            self.outputs.append(output)
-            if self.keep_gates:
-                self.gates.append((admit, retain, candidate, emit, previous, squashed))
+            output = np.multiply(emit, squashed, out=self.outputs[step])
+            if training:
+                self.tape.append((read, admit, retain, candidate, emit, previous, squashed))
 
 
 class ForwardPass:
-    """The network applied to a batch. Dropout `masks`, one per LSTM layer, make it a training pass."""
+    """The network applied to a batch of sequences. Dropout `masks`, one per LSTM layer, make it a training pass."""
 
     def __init__(
-        self,
-        matrices: Sequence[np.ndarray],
-        inputs: np.ndarray,
-        steps: Sequence[slice],
-        masks: Sequence[np.ndarray] | None = None,
+        self, matrices: Sequence[np.ndarray], windows: np.ndarray, masks: Sequence[np.ndarray] | None = None
     ) -> None:
         *lstms, dense1, dense2 = matrices
         training = masks is not None
 
-        self.layer1 = [LstmRun(lstms[0], inputs, steps, training), LstmRun(lstms[1], inputs, steps[::-1], training)]
-        per_row = np.block([self.layer1[0].outputs, self.layer1[1].outputs[::-1]])
+        rows = windows.transpose(1, 2, 0)
+        self.layer1 = LstmRun(lstms[0], rows, training), LstmRun(lstms[1], rows[::-1], training)
+        rows = np.concatenate([self.layer1[0].outputs, self.layer1[1].outputs[::-1]], axis=1)
         if training:
-            per_row *= masks[0]
+            rows *= masks[0]
 
-        steps = _adjacent_steps(len(steps), per_row.shape[1] // len(steps))
-        self.layer2 = [LstmRun(lstms[2], per_row, steps, training), LstmRun(lstms[3], per_row, steps[::-1], training)]
-        self.summary = np.vstack([run.outputs[-1] for run in self.layer2])
+        self.layer2 = LstmRun(lstms[2], rows, training), LstmRun(lstms[3], rows[::-1], training)
+        self.summary = np.concatenate([run.outputs[-1] for run in self.layer2])
         if training:
             self.summary *= masks[1]
 

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from wickline.columns import BAR_KEY, OHLCV
 from wickline.errors import MissingColumnError
 from wickline.operators.candles import ALL_PATTERNS, Candles, flag_column
-from wickline.operators.indicators import Atr, Bollinger, Ema, Macd, Rsi, Sma, Stochastic, with_indicators
+from wickline.operators.indicators import Atr, Bollinger, Ema, Macd, Rsi, Sma, Stochastic, apply_indicators, segment_for
+from wickline.operators.segments import ROW
 
 INDICATORS = (Sma(20), Ema(50), Rsi(14), Macd(12, 26, 9), Bollinger(20, 2.0), Atr(14), Stochastic(14, 3, 3))
 INDICATOR_COLUMNS = tuple(name for indicator in INDICATORS for name in indicator.names)
 FEATURES = (*OHLCV, *INDICATOR_COLUMNS, *map(flag_column, ALL_PATTERNS))
 
+# The slowest indicator, the exponential average, starts on this row. From there on only these features can be
+# missing: the RSI until the close has moved, and the band width where the mean close is zero.
+WARM_UP_ROWS = 49
+_UNDEFINED_AT_TIMES = ("volume", "rsi_14", "bb_width")
+
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any of the columns, by default all. Infinities stay."""
@@ -27,7 +33,8 @@ def build_features(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     unknown = [name for name in features if name not in FEATURES]
     if unknown:
         raise MissingColumnError(f"Missing from the feature table: {', '.join(unknown)}.")
-    patterns = tuple(pattern for pattern in ALL_PATTERNS if flag_column(pattern) in features)
-    indicators = [*INDICATORS, Candles(patterns)] if patterns else INDICATORS
-    rows = with_indicators(bars, indicators)
-    return drop_incomplete(rows, ["volume", *INDICATOR_COLUMNS]).select(*BAR_KEY, *dict.fromkeys(features))
+    indicators = [indicator for indicator in INDICATORS if {*features, *_UNDEFINED_AT_TIMES} & {*indicator.names}]
+    if patterns := tuple(pattern for pattern in ALL_PATTERNS if flag_column(pattern) in features):
+        indicators.append(Candles(patterns))
+    rows = apply_indicators(segment_for(bars, indicators), indicators).own_rows().where(f"{ROW} >= {WARM_UP_ROWS}")
+    return drop_incomplete(rows, _UNDEFINED_AT_TIMES).selectExpr(*BAR_KEY, *dict.fromkeys(features))

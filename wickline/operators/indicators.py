@@ -6,6 +6,7 @@ Any number of indicators share one shuffle and one sort. Lengths count rows, not
 A value is null until its series has enough rows, and never depends on later bars or on other symbols.
 """
 
+import math
 from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from wickline.operators.smoothing import Average, Held, Recurrence, smooth
 Formulas = dict[str, str]
 """Spark SQL expressions by column name."""
 
+_LONGEST_PLAIN_SUM = 32
+
 
 class Indicator:
     """An indicator in three steps: working columns, recurrences, and the results that follow from them."""
@@ -89,8 +92,19 @@ def _previous_close(series: Segments) -> Formulas:
     return {"_previous_close": f"lag(close) {series.over()}"}
 
 
-def _moving_sum(series: Segments, column: str, length: int) -> Formulas:
-    return {f"_sum_{column}_{length}": f"sum({column}) {series.over(length)}"}
+def _moving_sum(series: Segments, column: str, length: int) -> list[Formulas]:
+    """The two layers that give the column `_sum_<column>_<length>`.
+
+    Spark adds a frame up anew for every row, so a long sum is put together from shorter ones. A difference of
+    running totals would be cheaper still, but loses small prices after large ones.
+    """
+    if length <= _LONGEST_PLAIN_SUM:
+        return [{f"_sum_{column}_{length}": f"sum({column}) {series.over(length)}"}, {}]
+    size = math.isqrt(length)
+    pieces = {back: min(size, length - back) for back in range(0, length, size)}
+    total = " + ".join(f"lag(_part_{column}_{rows}, {back}) {series.over()}" for back, rows in pieces.items())
+    parts = {f"_part_{column}_{rows}": f"sum({column}) {series.over(rows)}" for rows in pieces.values()}
+    return [parts, {f"_sum_{column}_{length}": total}]
 
 
 def _exponential(name: str, source: str, length: int, first_row: int = 0, minus: str | None = None) -> Average:
@@ -114,7 +128,7 @@ class Sma(Indicator):
         return self.length - 1
 
     def layers(self, series: Segments) -> list[Formulas]:
-        return [_moving_sum(series, self.column, self.length)]
+        return _moving_sum(series, self.column, self.length)
 
     def results(self) -> Formulas:
         return {f"sma_{self.length}": _from_row(self.lookback, f"_sum_{self.column}_{self.length} / {self.length}")}
@@ -212,7 +226,8 @@ class Bollinger(Indicator):
 
     def layers(self, series: Segments) -> list[Formulas]:
         reach = f"{self.deviations}D * stddev_pop(close) {series.over(self.length)}"
-        return [_moving_sum(series, "close", self.length) | {"_reach": reach}]
+        first, second = _moving_sum(series, "close", self.length)
+        return [first | {"_reach": reach}, second]
 
     def results(self) -> Formulas:
         mid = f"(_sum_close_{self.length} / {self.length})"

@@ -75,7 +75,8 @@ def read_series_csv(
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type the lines (file_id, line_no, symbol, line) of single-symbol files, binding fields by header name.
 
-    Every line but a sound header is returned. Its `reason` is null if it is a bar, and else says what is wrong.
+    Every line but a sound header is returned. One that is not `accepted` keeps its text and has a `reason`; in a file
+    without a sound header that goes for all lines.
     """
     split = lines.withColumn("fields", F.split(F.regexp_replace("line", r"\r\z", ""), ","))
     bound = attach(split, _headers(split), ["file_id"], "left", salt_by="line_no")
@@ -95,18 +96,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     for name in OHLCV:
         reason = reason.when(F.col(name).isNull() & ~F.col(f"text_{name}").isin(*_MISSING), f"bad {name}")
-    body = typed.where("line_no != 1 OR NOT is_sound")
-    return body.select(*lines.columns, "ts", *OHLCV, reason.alias("reason"))
+    judged = typed.where("line_no != 1 OR NOT is_sound").withColumn("reason", reason)
+    verdict = "reason", "if(reason IS NULL, NULL, line) AS line", "reason IS NULL AS accepted"
+    return judged.selectExpr("file_id", "line_no", *BAR_KEY, *OHLCV, *verdict)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The bars among the result of `parse_lines`."""
-    return parsed.where("reason IS NULL").select("file_id", "line_no", *BAR_KEY, *OHLCV)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines, as they came, with their reason. A rejected file has all its lines here."""
-    return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "symbol", "line", "reason")
+    return parsed.where("accepted").drop("reason", "line", "accepted")
 
 
 def _headers(split: DataFrame) -> DataFrame:

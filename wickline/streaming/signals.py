@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.columns import BAR_KEY
 from wickline.functions.bars import is_complete
 from wickline.functions.classes import CLASSES, class_name
-from wickline.models.network import Network
+from wickline.models.network import Network, predict_windows
 from wickline.models.registry import load_model
 from wickline.models.scoring import fit_bar_scaler, signals
 from wickline.operators.arrow import to_lists
@@ -77,7 +77,8 @@ def _probability(network: Network, window: Column) -> Column:
     def probability(windows: pa.Array) -> pa.Array:
         is_full = windows.value_lengths().to_numpy() == np.prod(shape)
         result = np.full((len(windows), len(CLASSES)), np.nan)
-        result[is_full] = network.predict_windows(windows.filter(is_full).flatten().to_numpy().reshape(-1, *shape))
+        full = windows.filter(is_full).flatten().to_numpy().reshape(-1, *shape)
+        result[is_full] = predict_windows(network.matrices, full)
         return to_lists(result)
 
     return probability(window)
