@@ -3,7 +3,6 @@ import os
 import pytest
 
 from tests import market
-from tests.support import settings
 from wickline.operators.lookup import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING
 from wickline.operators.segments import SEGMENT_ROWS_SETTING
 from wickline.session import build_session
@@ -11,11 +10,30 @@ from wickline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "3"})
+    # The tests run many short jobs, for which the JVM's optimizing compiler only costs time.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "3", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def large_scale(spark):
+    """A session in which small data takes the ways of large data: cut series, salted joins and many Arrow batches.
+
+    Its time zone is odd too, since no result may depend on that.
+    """
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, "57")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set(SALT_ROWS_SETTING, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -30,21 +48,3 @@ def data_dir():
 def odd_dir(tmp_path_factory):
     """A small market in which every table is full of awkward rows."""
     return market.write_tables(tmp_path_factory.mktemp("odd"), **market.odd_tables())
-
-
-@pytest.fixture
-def large_scale(spark):
-    """Make small data take the ways of large data: cut series, salted joins and many Arrow batches.
-
-    The session's time zone is odd too, since no result may depend on it.
-    """
-    values = {
-        SEGMENT_ROWS_SETTING: "57",
-        BROADCAST_BYTES_SETTING: "0",
-        SALT_ROWS_SETTING: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with settings(spark, values):
-        yield

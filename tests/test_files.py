@@ -11,7 +11,7 @@ from tests.market import INF, NAN, START, bars_frame, walk, write_tables
 from tests.support import assert_same, run_sql
 from wickline.errors import EmptyInputError, MissingColumnError, MissingInputError
 from wickline.jobs import store
-from wickline.jobs.ingest import export_csv, import_csv_archive, ingest_downloads
+from wickline.jobs.ingest import export_csv, import_csv, import_csv_archive, ingest_downloads
 from wickline.operators.bars import normalize_names, select_bars, select_ohlcv
 from wickline.plans.bars_sql import DISTINCT_BARS, DOWNLOADED_BARS, MERGED_BARS
 from wickline.sources.bar_csv import read_series_csv
@@ -47,7 +47,7 @@ def test_a_single_series_file_is_read_with_its_offsets_and_its_header_is_checked
     (tmp_path / "good.csv").write_text(f"Datetime,open,high,low,close,volume\n{line}\n")
     (tmp_path / "swapped.csv").write_text(f"Datetime,close,high,low,open,volume\n{line}\n")
     expected = bars_frame(spark, [("X", START, 1.0, 2.0, 0.5, 1.5, 7)])
-    assert_same(read_series_csv(spark, f"{tmp_path}/good.csv", symbol="X"), expected)
+    assert_same(import_csv(spark, f"{tmp_path}/good.csv", f"{tmp_path}/out", symbol="X"), expected)
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
         read_series_csv(spark, f"{tmp_path}/swapped.csv", symbol="X").collect()
 
@@ -85,6 +85,9 @@ def test_every_archived_line_is_a_header_a_bar_or_set_aside_with_a_reason(spark,
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         PRICE_BARS.read(spark, f"{tmp_path}/nowhere")
+    with pytest.raises(MissingInputError, match="no files"):
+        PRICE_BARS.read(spark, str(tmp_path))
+    assert PRICE_BARS.stream(spark, str(tmp_path), files_per_batch=1).isStreaming
     bars_frame(spark, walk("X", 2)).drop("low").write.parquet(f"{tmp_path}/narrow")
     with pytest.raises(MissingColumnError, match="low"):
         PRICE_BARS.read(spark, f"{tmp_path}/narrow")

@@ -49,7 +49,8 @@ def test_the_final_window_is_kept_only_on_request(spark, keep_last, firsts):
 
 def test_scaling_on_the_training_period_lets_test_values_leave_the_range(spark):
     samples = labelled_samples(as_vectors(closing_at(spark, range(1, 15)), ["close"]), ["close"], Labelling(1, 0.0), 3)
-    windows = to_pandas(sequences(samples.scaled(train_only=True)), "ts")
+    scaled, _ = samples.scaled(train_only=True)
+    windows = to_pandas(sequences(scaled), "ts")
     newest = windows.x.map(lambda x: x[-1][0])
     assert newest[windows.split != "test"].max() == 1
     assert newest[windows.split == "test"].min() > 1

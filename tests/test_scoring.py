@@ -13,22 +13,22 @@ from wickline.plans.bars_sql import MERGED_BARS
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
 
 
-@pytest.fixture(params=["sample tables", "odd rows at large scale"])
-def tables(request):
-    if request.param == "sample tables":
-        return request.getfixturevalue("tiny_dir")
-    request.getfixturevalue("large_scale")
-    return request.getfixturevalue("odd_dir")
+@pytest.fixture(params=[("spark", "tiny_dir"), ("large_scale", "odd_dir")], ids=["sample tables", "odd rows"])
+def setting(request):
+    """A session and a folder of tables."""
+    return tuple(map(request.getfixturevalue, request.param))
 
 
-def test_every_window_is_scored(spark, tables):
+def test_every_window_is_scored(setting):
+    spark, tables = setting
     network, expected = brute_force.saved_networks(tables)["bars5"], []
     for _, rows in brute_force.complete_bars(tables).groupby("symbol"):
         expected += brute_force.signals(network, rows, brute_force.scale(rows, network["features"]), range(len(rows)))
     assert_same(models.score_sequences(spark, tables), pd.DataFrame(expected), atol=1e-12)
 
 
-def test_new_bars_are_scored_with_the_earlier_scaler(spark, tables):
+def test_new_bars_are_scored_with_the_earlier_scaler(setting):
+    spark, tables = setting
     network, expected = brute_force.saved_networks(tables)["bars5"], []
     merged = to_pandas(run_sql(MERGED_BARS, tables), "ts")
     merged = merged[np.isfinite(merged[network["features"]]).all(axis=1)]
@@ -40,7 +40,8 @@ def test_new_bars_are_scored_with_the_earlier_scaler(spark, tables):
     assert_same(models.score_new_bars(spark, tables), pd.DataFrame(expected), atol=1e-12)
 
 
-def test_evaluation_report(spark, tables):
+def test_evaluation_report(setting):
+    spark, tables = setting
     network, expected = brute_force.saved_networks(tables)["full81"], []
     scored = brute_force.held_out_signals(network, brute_force.feature_table(tables), horizon=1, threshold=0.0005)
     for symbol, rows in scored.groupby("symbol"):
@@ -55,7 +56,8 @@ def test_evaluation_report(spark, tables):
     assert_same(models.evaluate_saved_model(spark, tables), pd.concat(expected))
 
 
-def test_each_saved_model_is_judged_under_its_own_settings(spark, tables):
+def test_each_saved_model_is_judged_under_its_own_settings(setting):
+    spark, tables = setting
     features, expected = brute_force.feature_table(tables), []
     for name, network in brute_force.saved_networks(tables).items():
         scored = brute_force.held_out_signals(network, features, network["horizon"], network["threshold"])

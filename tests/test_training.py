@@ -160,10 +160,9 @@ def test_every_symbol_with_a_train_sample_gets_its_own_model(spark, tables):
     assert accuracy_on_waves(scored[scored.split == "test"]) > 0.75
 
 
-@pytest.mark.usefixtures("large_scale")
-def test_a_symbol_model_is_the_same_in_one_task_or_many_and_whatever_the_other_symbols(spark):
+def test_a_symbol_model_is_the_same_in_one_task_or_many_and_whatever_the_other_symbols(large_scale):
     def fitted(bars, **options):
-        return fit_symbol_models(Blocks.scaled(bar_samples(bars_frame(spark, bars))).stored(), **options)
+        return fit_symbol_models(Blocks.scaled(bar_samples(bars_frame(large_scale, bars))).stored(), **options)
 
     long_series = walk("X", 1200) + walk("Y", 700, seed=5)
     spread = fitted(long_series + walk("short", 40), local_fit_values=1000)

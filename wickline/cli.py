@@ -41,7 +41,8 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "stages": stages.run_stages,
     "ingest": ingest.ingest_downloads,
-    "import-csv": ingest.import_csv_archive,
+    "import-csv": ingest.import_csv,
+    "import-archive": ingest.import_csv_archive,
     "export-csv": ingest.export_csv,
     "upsert": store.upsert_bars,
     "features": datasets.store_features,

@@ -10,7 +10,7 @@ from wickline.operators.bars import distinct_bars
 from wickline.sources.bar_csv import accepted_lines, parse_lines, read_series_csv, write_series_csv
 from wickline.sources.downloads import check_replies, downloaded_bars, requested_rows
 from wickline.sources.tables import BAR_CSV_LINES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
-from wickline.storage import checkpoint_measured, materialize
+from wickline.storage import checkpoint_measured, materialize, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -45,6 +45,11 @@ def import_csv_archive(spark: SparkSession, lines: str, output: str) -> DataFram
     return accepted_lines(spark.read.schema(parsed.schema).parquet(path))
 
 
+def import_csv(spark: SparkSession, files: str, output: str, symbol: str | None = None) -> DataFrame:
+    """Store sound, headed CSV bar files as a bar table under `output`/bars. Files of one series need its `symbol`."""
+    return write_table(require_rows(read_series_csv(spark, files, symbol=symbol), f"bars at {files}"), f"{output}/bars")
+
+
 def export_csv(spark: SparkSession, bars: str, output: str) -> DataFrame:
     """Export the distinct bars as CSV under `output`/bars, replacing earlier ones, and read them back.
 

@@ -178,27 +178,32 @@ class Blocks:
 
 
 def _pack(samples: Samples, measured: Column) -> DataFrame:
-    """One row per block, with the last `ts` and the two `extremes` of its own rows that satisfy `measured`."""
-    facts, columns, length = ["symbol", SEGMENT, SERIES_ROWS], samples.sample_columns, samples.length
+    """One row per block, with its last `ts` and the two `extremes` of those own rows that satisfy `measured`."""
+    facts, columns, length = ["symbol", "ts", SEGMENT, SERIES_ROWS], samples.sample_columns, samples.length
 
     def pack(rows: pa.Table) -> ColumnValues:
         rows = sorted_by(rows, ROW)
         values, ends = to_matrix(rows[VECTOR]), np.flatnonzero(rows["_ends_sample"])
-        in_range = values[rows["_measured"].to_numpy()]
-        described = rows.select(columns).take(ends).to_struct_array() if len(ends) else None
-        return {name: rows[name][-1:] for name in (*facts, "ts")} | {
-            "extremes": [[in_range.min(axis=0), in_range.max(axis=0)] if len(in_range) else []],
-            "values": [values[ends[0] - length + 1 : ends[-1] + 1].tobytes() if len(ends) else b""],
-            "width": [values.shape[1]],
-            "samples": pa.ListArray.from_arrays([0, len(ends)], described.combine_chunks()) if len(ends) else [[]],
-        }
+        block = {name: rows[name][-1:] for name in facts}
+        block |= {"width": [values.shape[1]], "values": [b""], "samples": [[]], "extremes": [[]]}
+        if len(in_range := values[rows["_measured"].to_numpy()]):
+            block["extremes"] = [[in_range.min(axis=0), in_range.max(axis=0)]]
+        if len(ends):
+            described = rows.select(columns).take(ends).to_struct_array().combine_chunks()
+            block["samples"] = pa.ListArray.from_arrays([0, len(ends)], described)
+            block["values"] = [values[ends[0] - length + 1 : ends[-1] + 1].tobytes()]
+        return block
 
     segments, is_own = samples.in_blocks(), F.col(OWN)
     marks = (is_own & F.col("seq_idx").isNotNull()).alias("_ends_sample"), (is_own & measured).alias("_measured")
-    rows = segments.frame.select(*facts, ROW, VECTOR, *columns, *marks)
-    kinds = dict(rows.dtypes)
-    schema = f"""{", ".join(f"{name} {kinds[name]}" for name in (*facts, "ts"))}, extremes array<array<double>>,
-        values binary, width int, samples array<struct<{", ".join(f"{name}: {kinds[name]}" for name in columns)}>>"""
+    rows = segments.frame.select(*dict.fromkeys([*facts, *columns]), ROW, VECTOR, *marks)
+    schema = (
+        StructType([rows.schema[name] for name in facts])
+        .add("width", "integer")
+        .add("values", "binary")
+        .add("samples", ArrayType(StructType([rows.schema[name] for name in columns])))
+        .add("extremes", ArrayType(ArrayType(DoubleType())))
+    )
     return map_groups(rows, segments.keys, pack, schema)
 
 

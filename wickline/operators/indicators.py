@@ -118,7 +118,7 @@ def _running(source: str, length: int, wilder: bool) -> Average:
 
 @dataclass(frozen=True)
 class Sma(Indicator):
-    """Simple moving average: the mean of the last `length` values."""
+    """Simple moving average: the mean of the last `length` values of a column without nulls."""
 
     length: int = 20
     column: str = "close"
@@ -136,7 +136,7 @@ class Sma(Indicator):
 
 @dataclass(frozen=True)
 class Ema(Indicator):
-    """Exponential moving average that starts as the mean of the first `length` values and never restarts."""
+    """Exponential moving average of a column without nulls, which starts as the mean of its first `length` values."""
 
     length: int = 50
     column: str = "close"

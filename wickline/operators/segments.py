@@ -33,7 +33,7 @@ _MIN_SEGMENT_ROWS = 2**14
 _MAX_SEGMENT_ROWS = 2**18
 _SEGMENTS_PER_CORE = 8
 _SLOTS_PER_SEGMENT = 16
-_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK = 100_000
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -108,9 +108,10 @@ def segment(
     rows = rows.where("symbol IS NOT NULL AND ts IS NOT NULL")
     series, measured = checkpoint_measured(_extents(rows, ["symbol"], "count(*)"), total="sum(_n)", longest="max(_n)")
     total, longest = measured["total"] or 0, measured["longest"] or 0
-    size, tasks = max(_segment_rows(rows.sparkSession, total), min_rows), task_count(rows.sparkSession, total)
+    tolerated, size = (max(limit, min_rows) for limit in _size_limits(rows.sparkSession, total))
+    tasks = task_count(rows.sparkSession, total)
     kept = rows if keep is None else rows.where(keep)
-    if longest <= size:
+    if longest <= tolerated:
         return whole_series(_gather(kept, ["symbol"], tasks), total)
 
     slotted, slots = _assign_slots(kept, series, size)
@@ -158,13 +159,17 @@ def task_count(spark: SparkSession, total_rows: int, rows_per_task: int = _ROWS_
     return min(waves * cores, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 16 * cores))
 
 
-def _segment_rows(spark: SparkSession, total_rows: int) -> int:
-    """The rows per segment: few enough to keep every core busy and to fit a task's memory."""
+def _size_limits(spark: SparkSession, total_rows: int) -> tuple[int, int]:
+    """The longest series that is tolerated whole, and the rows per segment once there is a longer one.
+
+    Cutting costs extra passes. It starts when a series exceeds one core's share of the rows or a task's memory.
+    """
     configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
     if configured is not None:
-        return int(configured)
-    share = total_rows // (_SEGMENTS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return min(max(share, _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS)
+        return int(configured), int(configured)
+    share = total_rows // spark.sparkContext.defaultParallelism
+    tolerated, size = share, share // _SEGMENTS_PER_CORE
+    return tuple(min(max(rows, _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS) for rows in (tolerated, size))
 
 
 def _over(keys: Sequence[str], order: str = "ts", frame: str = "") -> str:

@@ -122,8 +122,6 @@ def _input_columns(recurrences: Sequence[Recurrence]) -> list[str]:
 
 def _run(arrays: Arrays, recurrences: Sequence[Recurrence], state: Sequence[float]) -> np.ndarray:
     """Evaluate the recurrences over consecutive rows of one series: a row of values for each."""
-    if np.any(np.diff(arrays[ROW]) != 1):
-        raise RuntimeError("The rows of a segment did not arrive whole and in order.")
     arrays = dict(arrays)
     for recurrence, previous in zip(recurrences, state, strict=True):
         arrays[recurrence.name] = recurrence.run(arrays, previous)
@@ -139,11 +137,14 @@ def _running_values(recurrences: Sequence[Recurrence]) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def running_values(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        state = []
+        state, last_row = [], -1
         for states, *columns in batches:
             arrays = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(inputs, columns)}
-            values = np.empty((len(names), len(states)))
-            for start, end in pairwise(np.union1d(np.flatnonzero(states.value_lengths()), [0, len(states)])):
+            starts_afresh = states.value_lengths().to_numpy() > 0
+            if not np.all(starts_afresh | (np.diff(arrays[ROW], prepend=last_row) == 1)):
+                raise RuntimeError("The rows of a segment did not arrive whole and in order.")
+            values, last_row = np.empty((len(names), len(states))), arrays[ROW][-1]
+            for start, end in pairwise(np.union1d(np.flatnonzero(starts_afresh), [0, len(states)])):
                 run = {name: array[start:end] for name, array in arrays.items()}
                 values[:, start:end] = _run(run, recurrences, states[start].as_py() or state)
                 state = values[:, end - 1]

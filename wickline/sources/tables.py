@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.checks import require_columns, require_path
 from wickline.columns import PRICES
+from wickline.errors import MissingInputError
 from wickline.storage import is_file
 
 
@@ -28,7 +30,10 @@ class Table:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Scan the declared columns. A missing table or column is an error, never a column of nulls."""
         require_path(spark, path, f"{self.name} table")
-        return self.conform(spark.read.parquet(path), path)
+        stored = _scan(spark, path)
+        if stored is None:
+            raise MissingInputError(f"The {self.name} table at {path} has no files.")
+        return self.conform(stored, path)
 
     def conform(self, frame: DataFrame, what: str) -> DataFrame:
         """The frame's declared columns in their declared types; `what` names it if one is missing."""
@@ -41,12 +46,24 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
         """Read the table as a stream that picks up files as they are added to its folder."""
-        self.read(spark, path)
+        require_path(spark, path, f"{self.name} table")
+        if (present := _scan(spark, path)) is not None:
+            require_columns(present, self.columns, path)
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files at a path, with their own schema; None if the folder has none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 _BAR_COLUMNS = {"symbol": "string", "ts": "timestamp", **dict.fromkeys(PRICES, "double"), "volume": "bigint"}
 
 PRICE_BARS = Table("price_bars", _BAR_COLUMNS)

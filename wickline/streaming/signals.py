@@ -26,8 +26,8 @@ def stream_latest_signals(
 ) -> DataFrame:
     """Score the 24 newest complete bars of every symbol that a micro-batch touches, with the network `name`.
 
-    The scaler is fitted on the bars that are present at the first start, and kept. Only these 24 bars are
-    stored per symbol, so late and repeated bars need no other history.
+    The scaler is fitted on the bars that are present at the first start, and kept; a symbol that it does not know
+    gets no signal. Only the 24 bars are stored per symbol, so late and repeated bars need no other history.
     """
     network = load_model(spark, models, name)
     scaler = _lasting_scaler(spark, bars, network, f"{output}/scaler")
