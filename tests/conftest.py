@@ -22,12 +22,14 @@ def spark():
 def large_scale(spark):
     """A session in which small data takes the ways of large data: cut series, salted joins and many Arrow batches.
 
-    Its time zone is odd too, since no result may depend on that.
+    Its time zone is odd and adaptive execution is off, since no result may depend on either.
     """
     session = spark.newSession()
     session.conf.set(SEGMENT_ROWS_SETTING, "57")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set(SALT_ROWS_SETTING, "5")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -1,5 +1,6 @@
 """Comparing results, and running SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -26,6 +27,14 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(run, cases):
+    """Start `run` for each case and yield the futures by case. Chains of tiny Spark jobs leave most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(run, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:

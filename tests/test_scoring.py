@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force, market
-from tests.support import assert_same, run_sql, to_pandas
+from tests.support import assert_same, run_sql, side_by_side, to_pandas
 from wickline.errors import MissingColumnError, MissingInputError
 from wickline.jobs.scoring import evaluate_model
 from wickline.plans import models, streams
@@ -13,22 +13,25 @@ from wickline.plans.bars_sql import MERGED_BARS
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
 
 
-@pytest.fixture(params=[("spark", "tiny_dir"), ("large_scale", "odd_dir")], ids=["sample tables", "odd rows"])
-def setting(request):
-    """A session and a folder of tables."""
-    return tuple(map(request.getfixturevalue, request.param))
+@pytest.fixture(scope="module", params=[("spark", "tiny_dir"), ("large_scale", "odd_dir")], ids=["samples", "odd rows"])
+def scored_tables(request):
+    """A folder of tables, and the pending result of each query on it."""
+    spark, tables = map(request.getfixturevalue, request.param)
+    queries = models.score_sequences, models.score_new_bars, models.evaluate_saved_model, models.compare_saved_models
+    with side_by_side(lambda query: query(spark, tables).toArrow(), queries) as results:
+        yield tables, results
 
 
-def test_every_window_is_scored(setting):
-    spark, tables = setting
+def test_every_window_is_scored(scored_tables):
+    tables, results = scored_tables
     network, expected = brute_force.saved_networks(tables)["bars5"], []
     for _, rows in brute_force.complete_bars(tables).groupby("symbol"):
         expected += brute_force.signals(network, rows, brute_force.scale(rows, network["features"]), range(len(rows)))
-    assert_same(models.score_sequences(spark, tables), pd.DataFrame(expected), atol=1e-12)
+    assert_same(results[models.score_sequences].result(), pd.DataFrame(expected), atol=1e-12)
 
 
-def test_new_bars_are_scored_with_the_earlier_scaler(setting):
-    spark, tables = setting
+def test_new_bars_are_scored_with_the_earlier_scaler(scored_tables):
+    tables, results = scored_tables
     network, expected = brute_force.saved_networks(tables)["bars5"], []
     merged = to_pandas(run_sql(MERGED_BARS, tables), "ts")
     merged = merged[np.isfinite(merged[network["features"]]).all(axis=1)]
@@ -37,11 +40,11 @@ def test_new_bars_are_scored_with_the_earlier_scaler(setting):
         scaled = brute_force.scale(rows, network["features"], fitted_on=stored)
         expected += brute_force.signals(network, rows, scaled, np.flatnonzero(rows.ts > stored.ts.max()))
     assert expected
-    assert_same(models.score_new_bars(spark, tables), pd.DataFrame(expected), atol=1e-12)
+    assert_same(results[models.score_new_bars].result(), pd.DataFrame(expected), atol=1e-12)
 
 
-def test_evaluation_report(setting):
-    spark, tables = setting
+def test_evaluation_report(scored_tables):
+    tables, results = scored_tables
     network, expected = brute_force.saved_networks(tables)["full81"], []
     scored = brute_force.held_out_signals(network, brute_force.feature_table(tables), horizon=1, threshold=0.0005)
     for symbol, rows in scored.groupby("symbol"):
@@ -53,11 +56,11 @@ def test_evaluation_report(setting):
         report |= {"precision": hits / np.maximum(predicted, 1), "recall": hits / np.maximum(support, 1), "f1": f1}
         report |= {"accuracy": hits.sum() / len(rows), "macro_f1": np.mean(f1), "weighted_f1": support @ f1 / len(rows)}
         expected.append(pd.DataFrame(report))
-    assert_same(models.evaluate_saved_model(spark, tables), pd.concat(expected))
+    assert_same(results[models.evaluate_saved_model].result(), pd.concat(expected))
 
 
-def test_each_saved_model_is_judged_under_its_own_settings(setting):
-    spark, tables = setting
+def test_each_saved_model_is_judged_under_its_own_settings(scored_tables):
+    tables, results = scored_tables
     features, expected = brute_force.feature_table(tables), []
     for name, network in brute_force.saved_networks(tables).items():
         scored = brute_force.held_out_signals(network, features, network["horizon"], network["threshold"])
@@ -67,7 +70,7 @@ def test_each_saved_model_is_judged_under_its_own_settings(setting):
             loss = np.clip(brute_force.losses(scored), -np.log(1 - 1e-7), -np.log(1e-7)).mean()
             macro_f1 = np.mean(brute_force.f1_scores(scored))
             expected[-1] |= {"accuracy": right.mean(), "macro_f1": macro_f1, "log_loss": loss}
-    assert_same(models.compare_saved_models(spark, tables), pd.DataFrame(expected))
+    assert_same(results[models.compare_saved_models].result(), pd.DataFrame(expected))
 
 
 def test_a_missing_model_input_or_feature_is_named(spark, tmp_path):

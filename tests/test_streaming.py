@@ -1,5 +1,7 @@
 """Streams end with the batch result, however rows are ordered, repeated and cut into batches, and across stops."""
 
+import os
+from concurrent.futures import wait
 from pathlib import Path
 
 import numpy as np
@@ -10,21 +12,33 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force, market
-from tests.support import assert_same, run_sql, settings, to_pandas
+from tests.support import assert_same, run_sql, side_by_side, to_pandas
 from wickline.models.registry import load_model
 from wickline.operators.segments import SEGMENT_ROWS_SETTING
 from wickline.plans import bars_sql, candles_sql, samples_sql, streams_sql
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
-from wickline.streaming import bars, log, monitoring, refresh, series, signals
+from wickline.streaming import log
+from wickline.streaming.bars import read_rejected_updates, stream_bar_upserts, stream_hourly_bars
 from wickline.streaming.log import Log, newest_per_bar
+from wickline.streaming.monitoring import stream_daily_confusion
+from wickline.streaming.refresh import stream_model_refresh
 from wickline.streaming.runner import Pace
-
-ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
-
-
-def deliveries(name, rows):
-    """The rows in three parts: roughly in time order, but some much too late, and some twice."""
-    table = market.table(name, rows).sort_by([("symbol", "ascending"), ("ts", "ascending")])
+from wickline.streaming.series import stream_indicators, stream_pattern_alerts, stream_trend_labels
+from wickline.streaming.signals import stream_latest_signals
+
+SQL = {
+    stream_hourly_bars: bars_sql.HOURLY_BARS,
+    stream_bar_upserts: streams_sql.UPDATED_BARS,
+    stream_indicators: streams_sql.RUNNING_INDICATORS,
+    stream_pattern_alerts: candles_sql.PATTERN_OCCURRENCES,
+    stream_trend_labels: samples_sql.KNOWN_LABELS,
+    stream_daily_confusion: streams_sql.DAILY_CONFUSION,
+}
+
+
+def deliveries(name):
+    """An odd table in three parts: roughly in time order, but with some rows much too late, and some twice."""
+    table = market.table(name, market.odd_tables()[name]).sort_by([("symbol", "ascending"), ("ts", "ascending")])
     symbols = table["symbol"].to_pandas().fillna("").to_frame().groupby("symbol").symbol
     on_time = (3 * symbols.cumcount() // symbols.transform("size")).to_numpy()
     luck = np.random.default_rng(0).random(len(table))
@@ -32,90 +46,97 @@ def deliveries(name, rows):
     return [table.filter((part == i) | ((part < i) & (luck > 0.9))) for i in range(3)]
 
 
-def run_with_stops(job, parts, folder, monkeypatch):
-    """Run the job on the first part. Then let it break off halfway through the second, and run it to the end."""
-    Path(folder).mkdir()
-    pq.write_table(parts[0], f"{folder}/0.parquet")
-    job(str(folder))
-    for i, part in enumerate(parts[1:], 1):
-        pq.write_table(part, f"{folder}/{i}.parquet")
-
-    append = Log.append
+def scenarios(odd_dir, folder):
+    """Per job: the name of its streamed input, the files that arrive there, and its other arguments."""
+    updates = market.odd_updates()
+    update_files = [market.table("bar_updates", rows) for rows in (updates[:60], updates[-3:], updates[50:])]
 
-    def append_then_stop(self, step, rows):
-        append(self, step, rows)
-        if step == 2:
+    old, new = market.wave("A", 500), market.wave("B", 120, seed=1)
+    growth = [old[200:300] + new[:10], old[290:400] + new[10:], old[50:60], old[400:]]
+    growth_files = [market.table("bar_updates", [(0, market.START, *bar) for bar in bars]) for bars in growth]
+    store = PRICE_BARS.path_in(market.write_tables(folder, price_bars=old[:200]))
+
+    bars = deliveries("price_bars")
+    return {
+        stream_indicators: ("bars", bars, {}),
+        stream_pattern_alerts: ("bars", bars, {}),
+        stream_model_refresh: ("updates", growth_files, {"bars": store}),
+        stream_trend_labels: ("bars", bars, {}),
+        stream_latest_signals: ("bars", bars, {"models": SAVED_MODELS.path_in(odd_dir), "name": "bars5"}),
+        stream_hourly_bars: ("ticks", deliveries("price_ticks"), {}),
+        stream_bar_upserts: ("updates", update_files, {"bars": PRICE_BARS.path_in(odd_dir)}),
+        stream_daily_confusion: ("scored", deliveries("scored_samples"), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def finished(spark, odd_dir, tmp_path_factory):
+    """Per job, its final result and output folder.
+
+    Each job first runs on one file. Then the others arrive, it breaks off in the midst of its second step, and it
+    is started again.
+    """
+    session, cases = spark.newSession(), scenarios(odd_dir, tmp_path_factory.mktemp("store"))
+    session.conf.set(SEGMENT_ROWS_SETTING, "150")
+    folders = {job: (tmp_path_factory.mktemp("in"), str(tmp_path_factory.mktemp("out"))) for job in cases}
+    append, stopped = Log.append, set()
+
+    def append_then_stop_once(table, step, rows):
+        append(table, step, rows)
+        if step == 2 and Path(table.path).parent not in stopped:
+            stopped.add(Path(table.path).parent)
             raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(Log, "append", append_then_stop)
-        job(str(folder))
-    return job(str(folder))
-
-
-@pytest.mark.parametrize(
-    ("job", "table", "sql"),
-    [
-        (bars.stream_hourly_bars, "price_ticks", bars_sql.HOURLY_BARS),
-        (series.stream_indicators, "price_bars", streams_sql.RUNNING_INDICATORS),
-        (series.stream_pattern_alerts, "price_bars", candles_sql.PATTERN_OCCURRENCES),
-        (series.stream_trend_labels, "price_bars", samples_sql.KNOWN_LABELS),
-        (monitoring.stream_daily_confusion, "scored_samples", streams_sql.DAILY_CONFUSION),
-    ],
-    ids=["hourly bars", "indicators", "alerts", "labels", "confusion"],
-)
-def test_a_stream_ends_with_the_batch_result(spark, odd_dir, tmp_path, monkeypatch, job, table, sql):
-    def run(source):
-        return job(spark, source, f"{tmp_path}/out", pace=ONE_FILE_AT_A_TIME)
-
-    with settings(spark, {SEGMENT_ROWS_SETTING: 57}):
-        result = run_with_stops(run, deliveries(table, market.odd_tables()[table]), tmp_path / "in", monkeypatch)
-    assert_same(result, run_sql(sql, odd_dir))
-
-
-def test_an_older_update_that_arrives_later_changes_nothing(spark, odd_dir, tmp_path, monkeypatch):
-    def run(source):
-        stored = PRICE_BARS.path_in(odd_dir)
-        return bars.stream_bar_upserts(spark, stored, source, f"{tmp_path}/out", ONE_FILE_AT_A_TIME)
+    def run(job):
+        (streamed, files, arguments), (source, output) = cases[job], folders[job]
+        arguments = arguments | {streamed: str(source), "output": output, "pace": Pace(files_per_batch=1)}
+        for i, table in enumerate(files):
+            pq.write_table(table, source / f"{i}.parquet")
+            os.utime(source / f"{i}.parquet", (1e9 + i, 1e9 + i))
+            if i == 0:
+                job(session, **arguments)
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            job(session, **arguments)
+        return job(session, **arguments).toArrow(), output
 
-    updates = market.odd_updates()
-    parts = [market.table("bar_updates", rows) for rows in (updates[:60], updates[-3:], updates[50:])]
-    assert_same(run_with_stops(run, parts, tmp_path / "in", monkeypatch), run_sql(streams_sql.UPDATED_BARS, odd_dir))
-    assert sorted(row.update_id for row in bars.read_rejected_updates(spark, f"{tmp_path}/out").collect()) == [503, 504]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Log, "append", append_then_stop_once)
+        with side_by_side(run, cases) as results:
+            wait(results.values())
+    return results
 
 
-def test_signals_follow_the_newest_bars_under_the_first_scaler(spark, odd_dir, tmp_path, monkeypatch):
-    def run(source):
-        models = SAVED_MODELS.path_in(odd_dir)
-        return signals.stream_latest_signals(spark, source, models, "bars5", f"{tmp_path}/out", ONE_FILE_AT_A_TIME)
+@pytest.mark.parametrize("job", SQL)
+def test_a_stream_ends_with_the_batch_result(finished, odd_dir, job):
+    result, _ = finished[job].result()
+    assert_same(result, run_sql(SQL[job], odd_dir))
 
-    parts = deliveries("price_bars", market.odd_bars())
-    network, first, expected = brute_force.saved_networks(odd_dir)["bars5"], parts[0].to_pandas(), []
+
+def test_updates_without_a_bar_are_set_aside_once(spark, finished):
+    _, output = finished[stream_bar_upserts].result()
+    assert sorted(row.update_id for row in read_rejected_updates(spark, output).collect()) == [503, 504]
+
+
+def test_signals_follow_the_newest_bars_under_the_first_scaler(finished, odd_dir):
+    network, first, expected = brute_force.saved_networks(odd_dir)["bars5"], deliveries("price_bars")[0].to_pandas(), []
     for symbol, rows in brute_force.complete_bars(odd_dir).groupby("symbol"):
         scaled = brute_force.scale(rows, network["features"], rows[rows.ts.isin(first.ts[first.symbol == symbol])])
         expected += brute_force.signals(network, rows, scaled, [len(rows) - 1])
     expected = pd.DataFrame(expected)
     expected["class_name"] = np.array(["Sell", "Hold", "Buy"])[expected.pop("prediction")]
-    assert_same(run_with_stops(run, parts, tmp_path / "in", monkeypatch), expected)
-
-
-def test_the_refreshed_model_learns_each_label_once(spark, tmp_path, monkeypatch):
-    old, new = market.wave("A", 500), market.wave("B", 120, seed=1)
-    tables = market.write_tables(tmp_path / "store", price_bars=old[:200])
+    result, _ = finished[stream_latest_signals].result()
+    assert_same(result, expected)
 
-    def run(source):
-        output = f"{tmp_path}/out"
-        return refresh.stream_model_refresh(spark, PRICE_BARS.path_in(tables), source, output, pace=ONE_FILE_AT_A_TIME)
 
-    arrivals = [old[200:300] + new[:10], old[290:400] + new[10:], old[50:60], old[400:]]
-    parts = [market.table("bar_updates", [(i, market.START, *bar) for i, bar in enumerate(rows)]) for rows in arrivals]
-    versions = to_pandas(run_with_stops(run, parts, tmp_path / "in", monkeypatch), "version")
+def test_the_refreshed_model_learns_each_label_once(spark, finished):
+    result, output = finished[stream_model_refresh].result()
+    versions = to_pandas(result, "version")
     assert versions.version.tolist() == [0, 1, 2, 4]
     assert versions.n_samples.tolist() == [200 - 29, 100, 100 + 120 - 29, 100]
     assert versions.loss_before[0] == pytest.approx(np.log(3))
     assert (versions.loss <= versions.loss_before).all()
     assert (versions.accuracy_before[1:] > 0.7).all()
-    assert load_model(spark, f"{tmp_path}/out/model").weights.any()
+    assert load_model(spark, f"{output}/model").weights.any()
 
 
 def test_a_log_merges_its_versions_so_that_readers_open_few(spark, tmp_path, monkeypatch):

@@ -72,7 +72,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in shared storage, where it survives lost executors."""
     _checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities let the result be joined to its own source even with adaptive execution off.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def checkpoint_measured(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
