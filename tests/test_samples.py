@@ -61,7 +61,7 @@ def test_a_stored_sample_holds_its_whole_matrix_and_the_feature_order(spark, tmp
     store_features(spark, PRICE_BARS.path_in(tables), str(tmp_path))
     store_dataset(spark, f"{tmp_path}/features", str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/samples")
-    assert stored.schema["x"].metadata["features"] == list(FEATURES)
+    assert to_pandas(spark.read.parquet(f"{tmp_path}/feature_order"), "position").feature.tolist() == list(FEATURES)
 
     (sample,) = stored.collect()
     rows = brute_force.labelled(brute_force.feature_table(tables).query("symbol == 'enough'"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.checks import require_path, require_rows
+from wickline.operators.arrow import local_frame
 from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features
 from wickline.operators.labels import TRAINING_LABELS, Labelling
 from wickline.operators.samples import as_vectors, feature_rows, labelled_samples, sequences
@@ -37,10 +38,12 @@ def read_vectors(spark: SparkSession, data: str, features: Sequence[str] = FEATU
 def store_dataset(
     spark: SparkSession, data: str, output: str, labelling: Labelling = TRAINING_LABELS, scale_on_train: bool = False
 ) -> DataFrame:
-    """Store labelled, scaled and split 24-bar samples under `output`/samples, and their scaler beside them.
+    """Store labelled, scaled and split 24-bar samples under `output`/samples, each with its full matrix in `x`.
 
-    Each sample has its full matrix in `x`; the order of the features is in that column's metadata.
+    Beside them lie the tables `feature_order` and `scaler`. The look-ahead that made a label is never a feature.
     """
     samples, scaler = labelled_samples(read_vectors(spark, data), FEATURES, labelling).scaled(scale_on_train)
+    order = [{"position": position, "feature": name} for position, name in enumerate(samples.features)]
+    write_table(local_frame(spark, order, "position int, feature string"), f"{output}/feature_order")
     scaler.save(f"{output}/scaler")
     return write_table(sequences(samples).drop("label_ts"), f"{output}/samples", _SAMPLE_FILES)

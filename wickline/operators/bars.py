@@ -14,7 +14,7 @@ from wickline.operators.lookup import attach
 from wickline.operators.segments import segment
 
 _DAYS_PER_BUCKET = 32
-_LANES = 256
+_LANES = 4096
 
 
 def normalize_names(frame: DataFrame) -> DataFrame:

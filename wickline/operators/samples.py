@@ -128,8 +128,7 @@ def sequences(samples: Samples) -> DataFrame:
             "total_sum": f"sum(last_sum) {blocks.over(samples.length)}",
         }
     )
-    x = F.col("x").alias("x", metadata={"features": samples.features})
-    return windows.own_rows().where("seq_idx IS NOT NULL").select("symbol", *samples.sample_columns, x, *_SUMS)
+    return windows.own_rows().where("seq_idx IS NOT NULL").select("symbol", *samples.sample_columns, "x", *_SUMS)
 
 
 def _cut(

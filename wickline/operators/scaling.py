@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.checks import require_columns, require_path
+from wickline.columns import BAR_KEY
 from wickline.operators.lookup import Lookup
 from wickline.operators.segments import Segments
 
@@ -32,8 +33,11 @@ class MinMaxScaler:
 
     @classmethod
     def fit(cls, vectors: DataFrame, features: Sequence[str]) -> "MinMaxScaler":
-        """Measure the ranges of the rows of a `feature_vector` in one aggregation."""
-        return cls(tuple(features), Lookup.of(_ranges(vectors, len(features))))
+        """Measure the ranges of the rows of a `feature_vector`."""
+        in_order = F.expr("sort_array(collect_list(struct(position, min_value, max_value))) AS ranges")
+        per_symbol = _ranges(vectors).groupBy("symbol").agg(in_order, F.max("last_ts").alias("fitted_until"))
+        ranges = "ranges.min_value AS lowest", "ranges.max_value AS highest"
+        return cls(tuple(features), Lookup.of(per_symbol.selectExpr("symbol", *ranges, "fitted_until")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MinMaxScaler":
@@ -63,10 +67,9 @@ class MinMaxScaler:
 
 def minmax_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """What a scaler learns from the rows, as one row per symbol and feature."""
-    ranges = _ranges(feature_vector(rows, features, ["symbol", "ts"]), len(features))
-    triples = ", ".join(f"'{name}', lowest[{i}], highest[{i}]" for i, name in enumerate(features))
-    stacked = f"stack({len(features)}, {triples}) AS (feature, min_value, max_value)"
-    return ranges.selectExpr("symbol", stacked, "n_bars")
+    ranges = _ranges(feature_vector(rows, features, BAR_KEY))
+    name = F.get(F.lit(list(features)), "position").alias("feature")
+    return ranges.select("symbol", name, "min_value", "max_value", "n_bars")
 
 
 def scale_minmax(
@@ -77,7 +80,7 @@ def scale_minmax(
 ) -> DataFrame:
     """Scale feature columns in place by their ranges in `fit_on`, by default in the rows themselves."""
     others = [name for name in rows.columns if name not in features]
-    scaler = MinMaxScaler.fit(feature_vector(rows if fit_on is None else fit_on, features, ["symbol", "ts"]), features)
+    scaler = MinMaxScaler.fit(feature_vector(rows if fit_on is None else fit_on, features, BAR_KEY), features)
     scaled = scaler.transform(feature_vector(rows, features, others), feature_range)
     return scaled.selectExpr(*others, *(f"{VECTOR}[{i}] AS {name}" for i, name in enumerate(features)))
 
@@ -96,11 +99,8 @@ def with_trailing_scale(series: Segments, features: Sequence[str], rows: int) ->
     return series.with_formulas(extremes).with_formulas({VECTOR: f"array({', '.join(shares)})"})
 
 
-def _ranges(vectors: DataFrame, width: int) -> DataFrame:
-    lowest, highest = (", ".join(f"{extreme}({VECTOR}[{i}])" for i in range(width)) for extreme in ("min", "max"))
-    return vectors.groupBy("symbol").agg(
-        F.expr(f"array({lowest}) AS lowest"),
-        F.expr(f"array({highest}) AS highest"),
-        F.count("*").alias("n_bars"),
-        F.max("ts").alias("fitted_until"),
-    )
+def _ranges(vectors: DataFrame) -> DataFrame:
+    """One row per symbol and position in the vector. Each input task reduces its rows before the shuffle."""
+    values = vectors.selectExpr(*BAR_KEY, f"posexplode({VECTOR}) AS (position, value)")
+    aggregates = "min(value) AS min_value", "max(value) AS max_value", "count(*) AS n_bars", "max(ts) AS last_ts"
+    return values.groupBy("symbol", "position").agg(*map(F.expr, aggregates))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -115,13 +115,12 @@ class Versions:
 
     def numbers(self) -> list[int]:
         """The finished versions, oldest first."""
-        file_system, pattern = _file_system(self.spark, f"{self.root}/v[0-9]*/{_FINISHED}")
-        markers = file_system.globStatus(pattern) or []
-        return sorted(int(marker.getPath().getParent().getName()[1:]) for marker in markers)
+        return [_version_number(marker) for marker in self._markers()]
 
     def newest(self) -> int | None:
         """The number of the newest finished version, if there is one."""
-        return max(self.numbers(), default=None)
+        markers = self._markers()
+        return _version_number(markers[-1]) if markers else None
 
     def next_path(self) -> str:
         """The folder of the version that follows the newest finished one."""
@@ -140,3 +139,12 @@ class Versions:
         path = self.next_path() if number is None else self.path(number)
         yield path
         write_bytes(self.spark, f"{path}/{_FINISHED}", b"")
+
+    def _markers(self) -> Sequence:
+        """The files that mark versions as finished. Hadoop sorts them by name, which is by number."""
+        file_system, pattern = _file_system(self.spark, f"{self.root}/v[0-9]*/{_FINISHED}")
+        return file_system.globStatus(pattern) or []
+
+
+def _version_number(marker) -> int:
+    return int(marker.getPath().getParent().getName().removeprefix("v"))
