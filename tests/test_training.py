@@ -120,14 +120,14 @@ def test_a_stopped_run_goes_on_from_its_last_pass_and_replaces_the_model(spark,
 
 
 def test_test_targets_and_the_shape_of_the_sum_do_not_matter(wave_samples, monkeypatch):
-    honest = fit_model(Blocks.scaled(wave_samples).stored())
+    honest = fit_model(Blocks.scaled(wave_samples))
     forged = wave_samples.rows.withColumn("target", F.expr("if(split = 'test', 0, target)"))
     monkeypatch.setattr(blocks_module, "_FAN_IN", 2)
-    np.testing.assert_allclose(fit_model(Blocks.scaled(replace(wave_samples, rows=forged)).stored()).best, honest.best)
+    np.testing.assert_allclose(fit_model(Blocks.scaled(replace(wave_samples, rows=forged))).best, honest.best)
 
 
 def test_the_network_learns_and_can_be_resumed(spark, wave_samples, tmp_path, monkeypatch):
-    blocks = Blocks.scaled(wave_samples).stored()
+    blocks = Blocks.scaled(wave_samples)
     small = Architecture(lstm1=8, lstm2=4, dense=8)
     plan = TrainingPlan(small, max_passes=6, batch_size=8, learning_rate=0.02, batches_between_averages=30)
     matrices, history = fit_network(blocks, plan)
@@ -162,7 +162,7 @@ def test_every_symbol_with_a_train_sample_gets_its_own_model(spark, tables):
 
 def test_a_symbol_model_is_the_same_in_one_task_or_many_and_whatever_the_other_symbols(large_scale):
     def fitted(bars, **options):
-        return fit_symbol_models(Blocks.scaled(bar_samples(bars_frame(large_scale, bars))).stored(), **options)
+        return fit_symbol_models(Blocks.scaled(bar_samples(bars_frame(large_scale, bars))), **options)
 
     long_series = walk("X", 1200) + walk("Y", 700, seed=5)
     spread = fitted(long_series + walk("short", 40), local_fit_values=1000)

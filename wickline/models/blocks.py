@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from wickline.errors import MissingColumnError
 from wickline.operators.arrow import ColumnValues, map_groups, sorted_by, to_lists, to_matrix
-from wickline.operators.samples import Samples
+from wickline.operators.samples import ROWS_PER_BLOCK, Samples
 from wickline.operators.scaling import VECTOR, MinMaxScaler
 from wickline.operators.segments import OWN, ROW, SEGMENT, SERIES_ROWS
 from wickline.storage import checkpoint
@@ -103,11 +103,12 @@ class Blocks:
     def scaled(cls, samples: Samples, train_only: bool = False) -> "Blocks":
         """Pack the samples and scale them to 0..1 by each symbol's ranges; with `train_only`, those before test.
 
-        The ranges come from each block's two extreme vectors, so the rows are read only once.
+        The ranges come from each block's two extreme vectors, so the rows are read only once. The result is `stored`.
         """
         packed = checkpoint(_pack(samples, measured=samples.precedes_test if train_only else F.lit(True)))
-        extremes = packed.select("symbol", "ts", F.explode("extremes").alias(VECTOR))
-        return cls._from_packed(packed, samples, MinMaxScaler.fit(extremes, samples.features))
+        scaler = MinMaxScaler.fit(packed.select("symbol", "ts", F.explode("extremes").alias(VECTOR)), samples.features)
+        blocks = cls._from_packed(packed, samples, scaler)
+        return blocks if scaler.ranges.is_small else blocks.stored()
 
     @classmethod
     def _from_packed(cls, packed: DataFrame, samples: Samples, scaler: MinMaxScaler | None) -> "Blocks":
@@ -115,8 +116,8 @@ class Blocks:
         if scaler is not None:
             if scaler.features != samples.features:
                 raise ValueError("The scaler was fitted on other features.")
-            frame = scaler.steps.join_to(frame, ["symbol"], salt_by=SEGMENT)
-            if not scaler.steps.is_small:
+            frame = scaler.steps.join_to(frame, ["symbol"], salt_by=SEGMENT, row_weight=ROWS_PER_BLOCK)
+            if not scaler.ranges.is_small:
                 frame = frame.repartition(samples.n_tasks, "symbol", SEGMENT)
         return cls(frame, samples.features, samples.n_tasks, scaler)
 

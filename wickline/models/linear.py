@@ -98,9 +98,9 @@ class Fit:
         return cls(History(class_counts), weights, weights, weights)
 
     @property
-    def is_over(self) -> bool:
-        """Whether to stop: early, by the validation loss, or without validation once the weights have settled."""
-        return self.history.is_over() or (self.converged and self.history.n_val == 0)
+    def is_decided(self) -> bool:
+        """Whether further passes could not change the best model: training has stopped or the weights have settled."""
+        return self.history.is_over() or self.converged
 
     @property
     def n_sums(self) -> int:

@@ -16,6 +16,7 @@ from wickline.models.linear import Fit, pooled_inputs, probabilities
 from wickline.models.linear_training import by_split
 from wickline.operators.arrow import ColumnValues, map_groups, sorted_by
 from wickline.operators.lookup import Lookup
+from wickline.operators.samples import ROWS_PER_BLOCK
 from wickline.operators.segments import SEGMENT, SERIES_ROWS
 from wickline.storage import checkpoint
 
@@ -26,7 +27,7 @@ MODEL_SCHEMA = """symbol string, n_train bigint, n_passes int, best_step int,
 LOCAL_FIT_VALUES = 1_000_000
 
 _BLOCKS_PER_RUN = 32
-_FIT_SCHEMA = f"{MODEL_SCHEMA}, is_over boolean, state binary"
+_FIT_SCHEMA = f"{MODEL_SCHEMA}, is_decided boolean, state binary"
 
 
 def fit_symbol_models(blocks: Blocks, local_fit_values: int = LOCAL_FIT_VALUES) -> DataFrame:
@@ -40,16 +41,20 @@ def fit_symbol_models(blocks: Blocks, local_fit_values: int = LOCAL_FIT_VALUES)
     long_series = blocks.frame.where(~is_short)
     if not long_series.isEmpty():
         fits = fits.unionByName(_fit_across_tasks(replace(blocks, frame=long_series)))
-    return fits.drop("is_over", "state")
+    return fits.drop("is_decided", "state")
 
 
 def score_with_symbol_models(blocks: Blocks, models: DataFrame) -> DataFrame:
     """Score each sample with its own symbol's model. Symbols without a model give no rows."""
     weights = Lookup.of(models.select("symbol", "weights"))
-    paired = replace(blocks, frame=weights.join_to(blocks.frame, ["symbol"], salt_by=SEGMENT))
+    paired = replace(blocks, frame=_paired(blocks.frame, weights))
     return paired.score(lambda block: probabilities(np.array(block.fact("weights")), pooled_inputs(block)))
 
 
+def _paired(blocks: DataFrame, per_symbol: Lookup) -> DataFrame:
+    return per_symbol.join_to(blocks, ["symbol"], salt_by=SEGMENT, row_weight=ROWS_PER_BLOCK)
+
+
 def _fit_in_task(series: pa.Table) -> ColumnValues | None:
     blocks = list(unpack(sorted_by(series, SEGMENT).to_batches()))
     parts = [(pooled_inputs(block), block["target"], *by_split(block)) for block in blocks]
@@ -57,12 +62,13 @@ def _fit_in_task(series: pa.Table) -> ColumnValues | None:
     if not train.any():
         return None
     fit = Fit.start(count_classes(target, train, val), blocks[0].values.shape[1])
-    while not fit.is_over:
+    while not fit.is_decided:
         fit = fit.advance(fit.measure(inputs, target, train, val))
     return _fit_row(series, fit)
 
 
 def _fit_across_tasks(blocks: Blocks) -> DataFrame:
+    """Each pass joins the running fits to their blocks, adds up the measures per symbol and advances the fits."""
     n_features = len(blocks.features)
 
     def count(series: Iterable[Block]) -> np.ndarray:
@@ -81,7 +87,7 @@ def _fit_across_tasks(blocks: Blocks) -> DataFrame:
 
     def advance(row: pa.Table) -> ColumnValues:
         fit = Fit.from_state(decode(row["state"][0].as_py()))
-        return _fit_row(row, fit if fit.is_over else fit.advance(np.frombuffer(row["vector"][0].as_buffer())))
+        return _fit_row(row, fit if fit.is_decided else fit.advance(np.frombuffer(row["vector"][0].as_buffer())))
 
     # A task gets long runs of a symbol's blocks, so that it has few partial sums to send.
     runs = blocks.frame.repartition(blocks.n_partitions, "symbol", F.expr(f"{SEGMENT} DIV {_BLOCKS_PER_RUN}"))
@@ -89,10 +95,10 @@ def _fit_across_tasks(blocks: Blocks) -> DataFrame:
     fits = map_groups(_sum_per_symbol(runs, count, blocks.n_partitions), ["symbol"], start, _FIT_SCHEMA)
     while True:
         fits = checkpoint(fits)
-        running = Lookup.of(fits.where("NOT is_over").select("symbol", "state"))
+        running = Lookup.of(fits.where("NOT is_decided").select("symbol", "state"))
         if running.is_empty:
             return fits
-        sums = _sum_per_symbol(running.join_to(runs, ["symbol"], salt_by=SEGMENT), measure, blocks.n_partitions)
+        sums = _sum_per_symbol(_paired(runs, running), measure, blocks.n_partitions)
         pending = fits.select("symbol", "state").join(sums.hint("merge"), "symbol", "left")
         fits = map_groups(pending, ["symbol"], advance, _FIT_SCHEMA)
 
@@ -119,6 +125,6 @@ def _fit_row(source: pa.Table, fit: Fit) -> ColumnValues:
         "best_step": [history.best_step],
         "class_weights": [history.class_weights],
         "weights": [fit.best],
-        "is_over": [fit.is_over],
+        "is_decided": [fit.is_decided],
         "state": [encode(fit.to_state())],
     }

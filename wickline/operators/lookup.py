@@ -43,18 +43,21 @@ class Lookup:
         """Some of the facts."""
         return replace(self, frame=self.frame.select(*columns))
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str | None = "ts") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str | None = "ts", row_weight: int = 1
+    ) -> DataFrame:
         """Join the facts to `rows`: by broadcast if they are small, else by a shuffle.
 
         One key may hold a large share of the rows, so before a shuffle the keys are counted and the hot ones are
         spread over many tasks by the column `salt_by`. Pass None where the rows per key are known to be few.
+        Rows that pack many others count as `row_weight` each.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.frame), list(on), how)
         if salt_by is None:
             return rows.join(self.frame.hint("merge"), list(on), how)
 
-        hot = F.broadcast(self._hot_keys(rows, on))
+        hot = F.broadcast(self._hot_keys(rows, on, row_weight))
 
         def with_salt(frame: DataFrame, salt: str) -> DataFrame:
             return frame.join(hot, list(on), "left").fillna({"_salts": 1}).selectExpr("*", salt).drop("_salts")
@@ -63,14 +66,15 @@ class Lookup:
         copies = with_salt(self.frame, "explode(sequence(0, _salts - 1)) AS _salt")
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    def _hot_keys(self, rows: DataFrame, on: Sequence[str], row_weight: int) -> DataFrame:
         """The keys with more rows than one task should get, and their number of `_salts`.
 
         A task's share grows with the total, so there are never more than `_MAX_HOT_KEYS` of them to broadcast.
         """
-        counts, measured = checkpoint_measured(rows.groupBy(*on).count(), total="sum(count)")
+        counts = rows.groupBy(*on).agg(F.expr(f"count(*) * {row_weight} AS _n"))
+        counts, measured = checkpoint_measured(counts, total="sum(_n)")
         share = max(self._setting(SALT_ROWS_SETTING, _SALT_ROWS), (measured["total"] or 0) // _MAX_HOT_KEYS)
-        return counts.where(f"count > {share}").selectExpr(*on, f"int(ceil(count / {share})) AS _salts")
+        return counts.where(f"_n > {share}").selectExpr(*on, f"int(ceil(_n / {share})) AS _salts")
 
     def _setting(self, name: str, default: int) -> int:
         return int(self.frame.sparkSession.conf.get(name, str(default)))

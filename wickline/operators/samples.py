@@ -20,9 +20,9 @@ from wickline.operators.splits import DEFAULT_HOLDOUT, Holdout
 from wickline.storage import checkpoint
 
 SEQUENCE_LENGTH = 24
+ROWS_PER_BLOCK = 512
 
 _SUMS = ("first_sum", "last_sum", "total_sum")
-_ROWS_PER_BLOCK = 512
 _ROWS_PER_TASK = 50_000
 
 
@@ -65,7 +65,7 @@ class Samples:
 
     def in_blocks(self) -> Segments:
         """The rows in short, evenly spread segments, each with the earlier rows that its samples reach."""
-        return segment_numbered(self.rows, self.n_rows, _ROWS_PER_BLOCK, self.length - 1, self.n_tasks)
+        return segment_numbered(self.rows, self.n_rows, ROWS_PER_BLOCK, self.length - 1, self.n_tasks)
 
 
 def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -134,7 +134,7 @@ def sequences(samples: Samples) -> DataFrame:
 def _cut(
     series: Segments, features: Sequence[str], labelling: Labelling, length: int, holdout: Holdout, keep_last: bool
 ) -> Samples:
-    labelled = with_labels(series, labelling).renumbered(F.col("target").isNotNull())
+    labelled = with_labels(series, labelling).renumbered("target IS NOT NULL")
     position = F.col(ROW) - (length - 1)
     n_samples = F.col(SERIES_ROWS) - (length - 1 if keep_last else length)
     ends_sample = position.between(0, n_samples - 1)

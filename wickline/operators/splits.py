@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from wickline.columns import BAR_KEY
 from wickline.functions.bars import is_priced
-from wickline.operators.labels import TRAINING_LABELS, Labelling, labelled_rows
-from wickline.operators.lookup import attach
+from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
 from wickline.operators.segments import ROW, SERIES_ROWS, segment
-from wickline.storage import materialize
 
 TRAIN, VAL, TEST = "train", "val", "test"
 
@@ -56,25 +54,24 @@ def chronological_split(rows: DataFrame, keep: Column | None = None, holdout: Ho
 def purged_split(
     bars: DataFrame, labelling: Labelling = TRAINING_LABELS, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
-    """Split the labelled bars, and mark as `purged` those whose label was decided during a later split."""
-    labelled = with_split(labelled_rows(bars, labelling, is_priced()), holdout)
-    rows = materialize(labelled.select(*BAR_KEY, "label_ts", "split"), "splits")
-    starts = rows.groupBy("symbol").agg(
-        F.min(F.when(F.col("split") != TRAIN, F.col("ts"))).alias("train_end"),
-        F.min(F.when(F.col("split") == TEST, F.col("ts"))).alias("val_end"),
-    )
-    split_end = F.when(F.col("split") == TRAIN, F.col("train_end")).when(F.col("split") == VAL, F.col("val_end"))
-    purged = F.coalesce(F.col("label_ts") >= split_end, F.lit(False))
-    return attach(rows, starts, ["symbol"]).select(*rows.columns, purged.alias("purged"))
-
-
-def balanced_weight(count: Column, by: Sequence[str]) -> Column:
-    """Over one row per group and class: total / (classes present * count), so that all classes weigh alike."""
-    group = Window.partitionBy(*by)
-    return F.try_divide(F.sum(count).over(group), F.count_if(count > 0).over(group) * count)
+    """Split the labelled bars, and mark as `purged` those whose label was decided during a later split.
+
+    That is so if the label looks past at least as many labelled bars as are left until the next split begins.
+    """
+    series = segment(bars, is_priced(), lookahead=labelling.horizon)
+    looked_at = F.count_if(F.col("close") != 0).over(series.window.rowsBetween(1, labelling.horizon))
+    labelled = with_labels(series.with_columns({"_looked_at": looked_at}), labelling).renumbered("target IS NOT NULL")
+    val_start, test_start = holdout.boundaries(F.col(SERIES_ROWS))
+    reach, split = F.col(ROW) + F.col("_looked_at"), F.col("split")
+    purged = ((split == TRAIN) & (reach >= val_start)) | ((split == VAL) & (reach >= test_start))
+    return with_split(labelled, holdout).select(*BAR_KEY, "label_ts", "split", purged.alias("purged"))
 
 
 def class_weights(labelled: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """The classes present outside the test split of each group, with their counts and balanced weights."""
+    """The classes present outside the test split of each group, with their counts and balanced weights.
+
+    A weight is total / (classes present * count), so that every class weighs the same in all.
+    """
     counts = labelled.where(F.col("split") != TEST).groupBy(*by, "target").agg(F.count("*").alias("n"))
-    return counts.withColumn("weight", balanced_weight(F.col("n"), by))
+    group = Window.partitionBy(*by)
+    return counts.withColumn("weight", F.sum("n").over(group) / (F.count("*").over(group) * F.col("n")))
