@@ -44,7 +44,7 @@ def test_exported_files_are_headed_and_carry_the_utc_offset(spark, tmp_path):
 
 def test_a_single_series_file_is_read_with_its_offsets_and_its_header_is_checked(spark, tmp_path):
     line = "2024-06-26 01:00:00+01:00,1,2,0.5,1.5,7"
-    (tmp_path / "good.csv").write_text(f"Datetime,open,high,low,close,volume\n{line}\n")
+    (tmp_path / "good.csv").write_text(f"Datetime,open,high,low,close,volume\r\n{line}\r\n")
     (tmp_path / "swapped.csv").write_text(f"Datetime,close,high,low,open,volume\n{line}\n")
     expected = bars_frame(spark, [("X", START, 1.0, 2.0, 0.5, 1.5, 7)])
     assert_same(import_csv(spark, f"{tmp_path}/good.csv", f"{tmp_path}/out", symbol="X"), expected)

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.market import NAN, bars_frame, from_closes, series, walk
 from tests.support import assert_same, settings, to_pandas
@@ -84,6 +85,12 @@ def test_later_bars_and_other_symbols_change_nothing(spark):
     assert_same(computed(spark, bars[:80], *INDICATORS), longer[:80], atol=0)
 
 
+def test_a_later_filter_does_not_shorten_the_history(spark):
+    bars = walk("X", 120)
+    late = with_indicators(bars_frame(spark, bars), [Ema(), Rsi()]).where(F.col("ts") >= bars[100][1]).orderBy("volume")
+    assert_same(late, computed(spark, bars, Ema(), Rsi())[100:], atol=0)
+
+
 def test_the_feature_table_starts_after_the_warm_up(spark):
     features = build_features(bars_frame(spark, walk("X", 60) + walk("Y", 49)))
     assert features.columns == ["symbol", "ts", *FEATURES]

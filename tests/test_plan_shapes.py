@@ -33,6 +33,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
         assert "volume" not in physical_plan(indicators.ema(spark, tiny_dir))
 
 
+def test_the_first_pass_of_a_recurrence_scans_only_the_long_series(spark, tiny_dir):
+    with settings(spark, {SEGMENT_ROWS_SETTING: 145, "spark.sql.maxMetadataStringLength": 1000}):
+        scans = re.findall(r"PushedFilters: (.*)", physical_plan(indicators.ema(spark, tiny_dir)))
+    assert sorted("LessThanOrEqual(symbol" in scan for scan in scans) == [False, True]
+
+
 @pytest.mark.parametrize("query", [bars.series_head, indicators.latest_indicators_approx])
 def test_the_ends_of_series_are_cut_before_the_shuffle(spark, tiny_dir, query):
     before_shuffle = physical_plan(query(spark, tiny_dir)).split("Exchange")[-1]

@@ -31,7 +31,7 @@ _SEGMENT_KEY = ("symbol", SEGMENT)
 _UNCUT = -1
 _MIN_SEGMENT_ROWS = 2**14
 _MAX_SEGMENT_ROWS = 2**18
-_SEGMENTS_PER_CORE = 8
+_SEGMENTS_PER_TASK = 4
 _SLOTS_PER_SEGMENT = 16
 _ROWS_PER_TASK = 100_000
 
@@ -50,6 +50,8 @@ class Segments:
     frame: DataFrame
     size: int | None
     n_rows: int
+    may_be_long: Column | None = None
+    """A condition on the symbol that holds for all cut series, and that lets a scan skip most of the others."""
 
     @property
     def is_cut(self) -> bool:
@@ -85,7 +87,7 @@ class Segments:
 
     def has_successor(self) -> Column:
         """Whether a row's segment is followed by another. Filtering on this skips short series before the shuffle."""
-        return F.expr(f"{SEGMENT} != {_UNCUT} AND {SERIES_ROWS} > ({SEGMENT} + 1) * {self.size}")
+        return self.may_be_long & F.expr(f"{SEGMENT} != {_UNCUT} AND {SERIES_ROWS} > ({SEGMENT} + 1) * {self.size}")
 
     def renumbered(self, keep: Column | str) -> DataFrame:
         """The own rows that satisfy `keep`, with `row_idx` and `series_rows` counting only those."""
@@ -108,13 +110,14 @@ def segment(
     rows = rows.where("symbol IS NOT NULL AND ts IS NOT NULL")
     series, measured = checkpoint_measured(_extents(rows, ["symbol"], "count(*)"), total="sum(_n)", longest="max(_n)")
     total, longest = measured["total"] or 0, measured["longest"] or 0
-    tolerated, size = (max(limit, min_rows) for limit in _size_limits(rows.sparkSession, total))
     tasks = task_count(rows.sparkSession, total)
+    tolerated, size = (max(limit, min_rows) for limit in _size_limits(rows.sparkSession, total, tasks))
     kept = rows if keep is None else rows.where(keep)
     if longest <= tolerated:
         return whole_series(_gather(kept, ["symbol"], tasks), total)
 
-    slotted, slots = _assign_slots(kept, series, size)
+    may_be_long = F.col("symbol").between(*series.where(f"_n > {size}").agg(F.min("symbol"), F.max("symbol")).first())
+    slotted, slots = _assign_slots(kept, series, size, may_be_long)
     reached = _segments_reached("_offset", "_offset + _n - 1", size, lookback, lookahead)
     routes = _with_offsets(slots, "_slot").withColumn(SEGMENT, reached).drop("_n")
     routed = attach(slotted, routes, ["symbol", "_slot"], "left", salt_by=None).fillna({SEGMENT: _UNCUT, "_offset": 0})
@@ -125,7 +128,7 @@ def segment(
         f"min(_offset) {entire} + row_number() {in_time} - 1 AS {ROW}",
         f"coalesce({SERIES_ROWS}, count(*) {entire}) AS {SERIES_ROWS}",
     )
-    return _mark_own(numbered, size, total)
+    return replace(_mark_own(numbered, size, total), may_be_long=may_be_long)
 
 
 def whole_series(rows: DataFrame, n_rows: int = 0) -> Segments:
@@ -159,7 +162,7 @@ def task_count(spark: SparkSession, total_rows: int, rows_per_task: int = _ROWS_
     return min(waves * cores, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 16 * cores))
 
 
-def _size_limits(spark: SparkSession, total_rows: int) -> tuple[int, int]:
+def _size_limits(spark: SparkSession, total_rows: int, tasks: int) -> tuple[int, int]:
     """The longest series that is tolerated whole, and the rows per segment once there is a longer one.
 
     Cutting costs extra passes. It starts when a series exceeds one core's share of the rows or a task's memory.
@@ -167,8 +170,7 @@ def _size_limits(spark: SparkSession, total_rows: int) -> tuple[int, int]:
     configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
     if configured is not None:
         return int(configured), int(configured)
-    share = total_rows // spark.sparkContext.defaultParallelism
-    tolerated, size = share, share // _SEGMENTS_PER_CORE
+    tolerated, size = total_rows // spark.sparkContext.defaultParallelism, total_rows // (tasks * _SEGMENTS_PER_TASK)
     return tuple(min(max(rows, _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS) for rows in (tolerated, size))
 
 
@@ -182,7 +184,7 @@ def _extents(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
-def _assign_slots(rows: DataFrame, series: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def _assign_slots(rows: DataFrame, series: DataFrame, size: int, may_be_long: Column) -> tuple[DataFrame, DataFrame]:
     """Divide the time span of each long series into slots of at most `size` distinct rows.
 
     Slots are as wide as the series' density suggests, and one that turns out crowded is divided again, so
@@ -195,7 +197,7 @@ def _assign_slots(rows: DataFrame, series: DataFrame, size: int) -> tuple[DataFr
         crowded = slots.where(f"_n > {size}").selectExpr(*keys, "_first", width)
         rows = attach(rows, crowded, keys, "left").withColumn("_slot", slot).drop("_first", "_width")
         keys = ["symbol", "_slot"]
-        counted = _extents(rows.where("_slot IS NOT NULL"), keys, "count(DISTINCT ts)")
+        counted = _extents(rows.where(may_be_long).where("_slot IS NOT NULL"), keys, "count(DISTINCT ts)")
         slots, fullest = checkpoint_measured(counted, distinct="max(_n)", with_copies="max(_all)")
         if (fullest["distinct"] or 0) <= size:
             break

@@ -16,15 +16,19 @@ BAR_VALUES = {column: PRICE_BARS.columns[column] for column in OHLCV}
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
-_WRITTEN_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
-_READ_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 # A file that may hold quoted line breaks is read by one task, so files are kept short.
-_ROWS_PER_FILE = 1_000_000
+_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx", "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
+_READ_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX",
+    "positiveInf": "Infinity",
+    "negativeInf": "-Infinity",
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
 
 # What the fields of an archived line must look like.
 _TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]([01]\d|2[0-3]):[0-5]\d"
@@ -44,7 +48,7 @@ def write_series_csv(rows: DataFrame, path: str) -> None:
         nan_to_null(name).alias(name) if kind == "double" else name for name, kind in rows.dtypes if name not in BAR_KEY
     ]
     writer = rows.select(F.col("ts").alias(TIME_COLUMN), *values, "symbol").write.mode("overwrite")
-    writer.options(**_CSV_OPTIONS, timestampFormat=_WRITTEN_TIME, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    writer.options(**_CSV_OPTIONS, **_WRITE_OPTIONS).csv(path)
 
 
 def read_series_csv(
@@ -58,15 +62,9 @@ def read_series_csv(
     require_path(spark, path, "CSV files")
     columns = {TIME_COLUMN: "timestamp", **values} | ({"symbol": "string"} if symbol is None else {})
     reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    rows = reader.options(
-        **_CSV_OPTIONS,
-        timestampFormat=_READ_TIME,
-        positiveInf="Infinity",
-        negativeInf="-Infinity",
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-    ).csv(path)
+    reader = reader.options(**_CSV_OPTIONS, **_READ_OPTIONS)
+    # Only a symbol can hold a line break. Files without one may be split between tasks and end lines in any way.
+    rows = (reader.options(multiLine=True, lineSep="\n") if symbol is None else reader).csv(path)
     # Spark reads an empty text as null, and a stored symbol is never null.
     name = F.coalesce("symbol", F.lit("")) if symbol is None else F.lit(symbol)
     return rows.select(name.alias("symbol"), F.col(TIME_COLUMN).alias("ts"), *values)
