@@ -2,7 +2,7 @@
 
     work/ingest/vN     bars as CSV, and the tickers that gave none
     work/features/vN   the feature table
-    work/train/vN      a model location
+    work/train/vN      a model location, and the samples per symbol and split
     work/evaluate/vN   the test metrics per symbol and class
 
 Version numbers rise across all stages. A stage is up to date if its version is higher than that of the stage
@@ -19,7 +19,7 @@ from wickline.errors import MissingInputError
 from wickline.functions.classes import CLASSES, per_class
 from wickline.jobs.ingest import ingest_downloads
 from wickline.jobs.scoring import evaluate_model
-from wickline.jobs.training import train_trend_model
+from wickline.jobs.training import train_network, train_trend_model
 from wickline.operators.features import build_features
 from wickline.operators.labels import EVALUATION_LABELS
 from wickline.operators.splits import TRAIN, VAL
@@ -35,11 +35,15 @@ def run_stages(
     downloads: str | None = None,
     download_rows: str | None = None,
     only: str | None = None,
+    network: bool = False,
 ) -> None:
-    """Run the stages that are not up to date, in turn, or just the stage `only`, whether it is or not."""
+    """Run the stages that are not up to date, in turn, or just the stage `only`, whether it is or not.
+
+    The train stage fits the linear classifier or, with `network`, the far costlier LSTM network.
+    """
     if only not in (None, *STAGES):
         raise ValueError(f"Unknown stage {only}; the stages are {', '.join(STAGES)}.")
-    stages = _Stages(spark, work, downloads, download_rows)
+    stages = _Stages(spark, work, downloads, download_rows, network)
     actions: dict[str, Callable[[str], None]] = {
         "ingest": stages.ingest,
         "features": stages.features,
@@ -81,6 +85,7 @@ class _Stages:
     work: str
     downloads: str | None = None
     download_rows: str | None = None
+    network: bool = False
 
     def versions(self, stage: str) -> Versions:
         return Versions(self.spark, f"{self.work}/{stage}")
@@ -106,7 +111,8 @@ class _Stages:
         build_features(self.bars()).write.mode("overwrite").parquet(f"{folder}/features")
 
     def train(self, folder: str) -> None:
-        run = train_trend_model(self.spark, f"{self.output('features')}/features", f"{folder}/model")
+        job = train_network if self.network else train_trend_model
+        run = job(self.spark, f"{self.output('features')}/features", f"{folder}/model")
         splits = run.blocks.frame.select("symbol", F.explode("samples.split").alias("split"))
         sizes = [F.count_if(F.col("split") == split).alias(f"n_{split}") for split in (TRAIN, VAL)]
         splits.groupBy("symbol").agg(*sizes).write.mode("overwrite").parquet(f"{folder}/sample_counts")

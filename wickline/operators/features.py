@@ -10,6 +10,7 @@ from wickline.operators.candles import ALL_PATTERNS, Candles, flag_column
 from wickline.operators.indicators import Atr, Bollinger, Ema, Macd, Rsi, Sma, Stochastic, apply_indicators, segment_for
 from wickline.operators.segments import ROW
 
+# The indicators of the feature table, with their customary lengths, in the order of its columns.
 INDICATORS = (Sma(20), Ema(50), Rsi(14), Macd(12, 26, 9), Bollinger(20, 2.0), Atr(14), Stochastic(14, 3, 3))
 INDICATOR_COLUMNS = tuple(name for indicator in INDICATORS for name in indicator.names)
 FEATURES = (*OHLCV, *INDICATOR_COLUMNS, *map(flag_column, ALL_PATTERNS))

@@ -25,6 +25,7 @@ class Labelling:
             raise ValueError(f"A label must look at least one row ahead, not {self.horizon}.")
 
 
+# Models learn a move of 0.2% within six bars. The staged evaluation asks for 0.05% within one bar instead.
 TRAINING_LABELS = Labelling(horizon=6, threshold=0.002)
 EVALUATION_LABELS = Labelling(horizon=1, threshold=0.0005)
 
@@ -56,7 +57,7 @@ def trend_labels(bars: DataFrame, labelling: Labelling = TRAINING_LABELS) -> Dat
 def labelled_rows(rows: DataFrame, labelling: Labelling = TRAINING_LABELS, keep: Column | None = None) -> DataFrame:
     """The distinct rows that satisfy `keep` and get a label, numbered afresh in `row_idx` and `series_rows`."""
     series = with_labels(segment(rows, keep, lookahead=labelling.horizon), labelling)
-    labelled = series.renumbered(F.col("target").isNotNull())
+    labelled = series.renumbered("target IS NOT NULL")
     return labelled.selectExpr(*rows.columns, "label_ts", "price_change", "target", ROW, SERIES_ROWS)
 
 

@@ -29,7 +29,8 @@ OWN = "_own"
 
 _SEGMENT_KEY = ("symbol", SEGMENT)
 _UNCUT = -1
-_MIN_SEGMENT_ROWS = 2**14
+_ALWAYS_TOLERATED_ROWS = 2**14
+_MIN_SEGMENT_ROWS = 2**12
 _MAX_SEGMENT_ROWS = 2**18
 _SEGMENTS_PER_TASK = 4
 _SLOTS_PER_SEGMENT = 16
@@ -170,8 +171,9 @@ def _size_limits(spark: SparkSession, total_rows: int, tasks: int) -> tuple[int,
     configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
     if configured is not None:
         return int(configured), int(configured)
-    tolerated, size = total_rows // spark.sparkContext.defaultParallelism, total_rows // (tasks * _SEGMENTS_PER_TASK)
-    return tuple(min(max(rows, _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS) for rows in (tolerated, size))
+    tolerated = max(total_rows // spark.sparkContext.defaultParallelism, _ALWAYS_TOLERATED_ROWS)
+    size = max(total_rows // (tasks * _SEGMENTS_PER_TASK), _MIN_SEGMENT_ROWS)
+    return min(tolerated, _MAX_SEGMENT_ROWS), min(size, _MAX_SEGMENT_ROWS)
 
 
 def _over(keys: Sequence[str], order: str = "ts", frame: str = "") -> str:

@@ -31,7 +31,7 @@ _READ_OPTIONS = {
 }
 
 # What the fields of an archived line must look like.
-_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]([01]\d|2[0-3]):[0-5]\d"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]([01]\d|2[0-3]):[0-5]\d"
 _DECIMAL = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
 _INTEGER = r"[+-]?\d++(\.0)?"
 _MISSING = ("", "NaN")
