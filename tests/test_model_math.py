@@ -46,6 +46,11 @@ def test_a_linear_fit_always_beats_equal_probabilities(seed, n, n_classes, scale
     assert all(scores.loss < np.log(3) for scores in history.passes)
 
 
+def test_a_fit_ends_when_there_is_nothing_to_learn():
+    history = fitted(np.full((33, 4), 0.1), np.arange(33) % 3, np.arange(33) >= 30).history
+    assert len(history.passes) == 6
+
+
 def test_learning_in_two_steps_comes_close_to_learning_at_once():
     random = np.random.default_rng(0)
     target, no_val = np.arange(3000) % 3, np.zeros(3000, dtype=bool)

@@ -70,7 +70,7 @@ def test_the_command_line_names_the_stage_to_run_first(spark, tmp_path, capsys):
 
 
 def test_the_command_line_runs_jobs_and_queries(spark, tables, tmp_path):
-    assert cli.main(["query", "series_head", tables, "--output", f"{tmp_path}/head"]) == 0
+    assert cli.main(["query", "series_head", tables, "--save", f"{tmp_path}/head"]) == 0
     assert spark.read.parquet(f"{tmp_path}/head").count() == 11
     assert cli.main(["stream-labels", f"{tables}/price_bars.parquet", str(tmp_path), "--labels", "100,0.01"]) == 0
     assert spark.read.parquet(f"{tmp_path}/results/*/rows").count() == 300

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, market
 from tests.support import assert_same, run_sql, side_by_side, to_pandas
+from wickline.errors import WicklineError
 from wickline.models.registry import load_model
+from wickline.models.scoring import fit_bar_scaler, score_series, signals
+from wickline.operators.labels import trend_labels
 from wickline.operators.segments import SEGMENT_ROWS_SETTING
 from wickline.plans import bars_sql, candles_sql, samples_sql, streams_sql
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
@@ -136,7 +139,15 @@ def test_the_refreshed_model_learns_each_label_once(spark, finished):
     assert versions.loss_before[0] == pytest.approx(np.log(3))
     assert (versions.loss <= versions.loss_before).all()
     assert (versions.accuracy_before[1:] > 0.7).all()
-    assert load_model(spark, f"{output}/model").weights.any()
+
+
+def test_the_refreshed_model_scores_an_unseen_series_with_the_scaling_it_learnt(spark, finished):
+    _, output = finished[stream_model_refresh].result()
+    model, bars = load_model(spark, f"{output}/model"), market.bars_frame(spark, market.wave("C", 200, seed=2))
+    scored = to_pandas(signals(score_series(bars, model)).join(trend_labels(bars), ["symbol", "ts"])).dropna()
+    assert (scored.prediction == scored.target).mean() > 0.7
+    with pytest.raises(WicklineError, match="own past"):
+        fit_bar_scaler(bars, model)
 
 
 def test_a_log_merges_its_versions_so_that_readers_open_few(spark, tmp_path, monkeypatch):

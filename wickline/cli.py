@@ -29,12 +29,11 @@ QUERIES = {
 }
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> DataFrame | None:
-    """Run a ready-made query on a folder of tables, and show its result or write it to a new Parquet folder."""
+def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
     if query not in QUERIES:
         raise WicklineError(f"No query named {query}. The queries are: {', '.join(sorted(QUERIES))}.")
-    result = QUERIES[query](spark, data_dir)
-    return result if output is None else result.write.parquet(output)
+    return QUERIES[query](spark, data_dir)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -52,6 +51,7 @@ COMMANDS: dict[str, Callable] = {
     "train-network": training.train_network,
     "train-per-symbol": training.train_symbol_models,
     "evaluate": scoring.evaluate_model,
+    "score": scoring.score_bars,
     "fit-scaler": scoring.store_scaler,
     "score-updates": scoring.score_updates,
     "stream-bars": stream_hourly_bars,
@@ -90,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
+        command.add_argument("--save", metavar="PATH", default=None, help="write the result to a new Parquet folder")
     return parser
 
 
@@ -105,11 +106,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command, show the first rows of its result or save all of them, and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wickline").setLevel(logging.INFO)
-    job = COMMANDS[arguments.pop("command")]
+    job, save_to = COMMANDS[arguments.pop("command")], arguments.pop("save")
     try:
         result = job(build_session(arguments.pop("master")), **arguments)
     except WicklineError as error:
@@ -117,6 +118,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, training.TrainingRun):
         result = result.learning_curve()
-    if result is not None:
+    if result is not None and save_to is not None:
+        result.write.parquet(save_to)
+    elif result is not None:
         result.show()
     return 0

@@ -23,6 +23,7 @@ _MOVES = [SELL, BUY]
 _RIDGE_PER_SAMPLE = 1e-5
 # The weights stay as they are once a step promises to lower the mean loss by less than this.
 _SMALLEST_GAIN = 1e-5
+_SUMMING_NOISE = 1e-12
 
 
 def weight_count(n_features: int) -> int:
@@ -57,6 +58,8 @@ class LinearModel:
     features: tuple[str, ...]
     labelling: Labelling
     weights: np.ndarray
+    trailing_scale: bool = False
+    """Whether it reads bars that are scaled by their own recent past, and not by fitted ranges."""
 
     def predict(self, block: Block) -> np.ndarray:
         """Class probabilities for a block whose features are in the model's order."""
@@ -131,7 +134,7 @@ class Fit:
         objective = train[0] + offset @ stiffness @ offset / 2
         is_first = np.isinf(self.objective)
 
-        if objective > self.objective and not self.converged:
+        if objective > self.objective * (1 + _SUMMING_NOISE) and not self.converged:
             # The step overshot. The model stays as it was, and half the step is tried.
             history = self.history.after(self.history.passes[-1]) if self.history.passes else self.history
             return replace(self, history=history, trial=(self.accepted + self.trial) / 2)

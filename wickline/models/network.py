@@ -28,6 +28,7 @@ class Network:
     labelling: Labelling
     matrices: tuple[np.ndarray, ...]
     """Layer by layer, the forward direction before the backward one."""
+    trailing_scale = False
 
     def predict(self, block: Block) -> np.ndarray:
         """Class probabilities for a block whose features are in the model's order."""

@@ -25,7 +25,7 @@ from wickline.storage import Versions, exists
 
 Model = LinearModel | Network
 
-_LINEAR_SCHEMA = "horizon int, threshold double, features array<string>, weights array<double>"
+_LINEAR_SCHEMA = "horizon int, threshold double, features array<string>, weights array<double>, trailing_scale boolean"
 
 _log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def write_model(spark: SparkSession, folder: str, model: Model, history: History
         matrices = {name: list(matrix) for name, matrix in zip(NETWORK_MATRICES, model.matrices)}
         described = local_frame(spark, [row | matrices | {"model_name": model.name}], SAVED_MODELS.schema)
     else:
-        described = local_frame(spark, [row | {"weights": model.weights}], _LINEAR_SCHEMA)
+        row |= {"weights": model.weights, "trailing_scale": model.trailing_scale}
+        described = local_frame(spark, [row], _LINEAR_SCHEMA)
     weights = [
         {"target": code, "class_name": CLASS_NAMES[code], "n": int(n), "weight": float(weight)}
         for code, n, weight in zip(CLASSES, history.class_counts.sum(axis=0), history.class_weights)
@@ -97,6 +98,6 @@ def _as_model(row: pa.Table) -> Model:
     features = tuple(row["features"][0].as_py())
     labelling = Labelling(row["horizon"][0].as_py(), row["threshold"][0].as_py())
     if "weights" in row.column_names:
-        return LinearModel(features, labelling, row["weights"][0].values.to_numpy())
+        return LinearModel(features, labelling, row["weights"][0].values.to_numpy(), row["trailing_scale"][0].as_py())
     matrices = tuple(np.stack(row[name][0].values.to_numpy(zero_copy_only=False)) for name in NETWORK_MATRICES)
     return Network(row["model_name"][0].as_py(), features, labelling, matrices)

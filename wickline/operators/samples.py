@@ -106,9 +106,17 @@ def causal_bar_samples(bars: DataFrame, labelling: Labelling = TRAINING_LABELS,
     return _cut(scaled, OHLCV, labelling, SEQUENCE_LENGTH, DEFAULT_HOLDOUT, keep_last)
 
 
-def every_window(rows: DataFrame, features: Sequence[str], length: int = SEQUENCE_LENGTH) -> Samples:
-    """Unscaled, unlabelled samples for scoring: every window of consecutive rows, the final one included."""
-    series = segment(feature_vector(rows, features, BAR_KEY))
+def every_window(
+    rows: DataFrame, features: Sequence[str], length: int = SEQUENCE_LENGTH, trailing_scale: bool = False
+) -> Samples:
+    """Unlabelled samples for scoring: every window of consecutive rows, the final one included.
+
+    They are unscaled, or with `trailing_scale` scaled like `causal_bar_samples`.
+    """
+    if trailing_scale:
+        series = with_trailing_scale(segment(rows, lookback=length - 1), features, length)
+    else:
+        series = segment(feature_vector(rows, features, BAR_KEY))
     seq_idx = F.when(F.col(ROW) >= length - 1, F.col(ROW) - (length - 1)).alias("seq_idx")
     windows = series.own_rows().select(*BAR_KEY, VECTOR, ROW, SERIES_ROWS, seq_idx)
     return Samples(windows, tuple(features), series.n_rows, length)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.jobs import datasets, scoring, stages, training
 from wickline.models import evaluation
 from wickline.models.network_training import TrainingPlan
-from wickline.models.registry import load_model, load_networks
-from wickline.models.scoring import score_series, signals
+from wickline.models.registry import load_networks
+from wickline.models.scoring import signals
 from wickline.models.walk_forward import walk_forward
 from wickline.operators.labels import EVALUATION_LABELS
 from wickline.operators.splits import TEST
@@ -65,8 +65,7 @@ def compare_training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 24-bar window scored by the saved network for plain bars."""
-    network = load_model(spark, SAVED_MODELS.path_in(data_dir), BAR_NETWORK)
-    return signals(score_series(PRICE_BARS.load(spark, data_dir), network))
+    return scoring.score_bars(spark, PRICE_BARS.path_in(data_dir), SAVED_MODELS.path_in(data_dir), BAR_NETWORK)
 
 
 def score_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Fit version 0 on the stored bars, then a new version for each micro-batch of updates that completes labels.
 
-    `output`/model is a model location, so its newest version can be loaded while the job runs. A label is learnt
+    `output`/model is a model location, so its newest version can score bars while the job runs. A label is learnt
     once, when a series grows far enough to decide it; corrections to older bars change the inputs of later samples.
     """
     refresh = _Refresh(spark, output, labelling)
@@ -127,7 +127,7 @@ class _Refresh:
             "accuracy": history.best.accuracy,
         }
         with self.models.writing(step) as folder:
-            write_model(self.spark, folder, LinearModel(OHLCV, self.labelling, fit.best), history)
+            write_model(self.spark, folder, LinearModel(OHLCV, self.labelling, fit.best, trailing_scale=True), history)
             write_bytes(self.spark, f"{folder}/prior.npz", encode(vars(posterior)))
             local_frame(self.spark, [report], _REPORT).write.mode("overwrite").parquet(f"{folder}/report")
 
