@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same to every process."""
+    file_system, location = _file_system(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file, such as the state of a training run."""
     file_system, location = _file_system(spark, path)
