@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     " Two\twords\n",
-    "ÉCOLE école Straße 😀 汉字 no break em space \x00 \x1c",
+    "ÉCOLE école Straße 😀 汉字 no\xa0break em\u2003space \x00 \x1c",
     "a " * 80,
     "x" * 3000,
 ]

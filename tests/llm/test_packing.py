@@ -32,7 +32,7 @@ DOCS = [
     (None, "no id"),
 ]
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85    　", "  ", "'s", "'", "a", "é", "1", "…", "😀", "<", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", *"'.,aé1…😀<", "  ", "'s", "'r", "e", "<|endoftext|>"]
 
 
 def ids_of(one):

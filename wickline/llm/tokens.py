@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ _TEXTS_PER_CALL = 64
 
 # The bytes with which white space can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_MARKS = frozenset(f"{punctuation}\n".encode())
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,8 @@ class Encoder:
     """Gives exactly the ids of the `tokenizers` library, but encodes each distinct word only once where that is safe.
 
     A plain byte-level BPE tokenizer always begins a new token at a space that comes before something other than white
-    space, and what follows such a place never affects what precedes it. Other tokenizers get whole texts.
+    space, and at a punctuation mark or line break after a letter. What follows such a place never affects what precedes
+    it. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -118,6 +122,7 @@ class Encoder:
             self._token_bytes[list(spelling)] = list(map(len, spelling.values()))
             self._begins_word = np.ones(256, bool)
             self._begins_word[_SPACE_LEADS + [content[0] for content in added.values()]] = False
+            self._ends_word = np.isin(np.arange(256), list(_MARKS.difference(*added.values())))
 
     def encode(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of texts, their ids as values and offsets."""
@@ -129,8 +134,7 @@ class Encoder:
         encoded = pa.chunked_array([*words, [b""]], pa.large_binary()).dictionary_encode().combine_chunks()
         table, codes = to_list(*self._encode_words(encoded.dictionary)), encoded.indices.to_numpy()
         for part, firsts in zip(np.split(codes, np.cumsum(list(map(len, words)))), first_words):
-            ids = table.take(part)
-            yield ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
+            yield _gather(table, part, firsts)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether it is a space that surely begins a token within its own item."""
@@ -142,12 +146,18 @@ class Encoder:
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts' words, each with the space before it, and which of them belong to each text."""
         data, offsets = from_binary(texts)
-        is_cut = self._word_starts(data, offsets)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return to_binary(data, cuts), np.searchsorted(cuts, offsets)
+        return _cut(data, offsets, self._word_starts(data, offsets))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Part distinct words from their punctuation, which leaves fewer still, and encode these."""
+        data, offsets = from_binary(words)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = _IS_LETTER[data[:-1]] & self._ends_word[data[1:]]
+        fragments, firsts = _cut(data, offsets, is_cut)
+        encoded = fragments.dictionary_encode()
+        return _gather(to_list(*self._encode_strung(encoded.dictionary)), encoded.indices.to_numpy(), firsts)
+
+    def _encode_strung(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, strung together, and tell their ids apart by the bytes that they spell."""
         data, offsets = from_binary(words)
         is_cut = ~self._word_starts(data, offsets)[offsets]
@@ -164,6 +174,19 @@ class Encoder:
         return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
 
 
+def _cut(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Items cut before the marked bytes, and which of the fragments belong to each item."""
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binary(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def _gather(table: pa.ListArray, codes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of items, given the rows of the table that their fragments stand for."""
+    ids = table.take(codes)
+    return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
+
+
 def _splits_before_spaces(config: dict) -> bool:
     """Whether a definition is plain byte-level BPE that keeps every byte."""
     splitter, model = config["pre_tokenizer"] or {}, config["model"]
@@ -175,5 +198,6 @@ def _splits_before_spaces(config: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in config["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in config["added_tokens"])
+        and not any(" " in token["content"] for token in config["added_tokens"])
     )
