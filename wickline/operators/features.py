@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wickline.columns import BAR_KEY, OHLCV
 from wickline.errors import MissingColumnError
-from wickline.operators.candles import ALL_PATTERNS, Candles, flag_column
+from wickline.operators.candles import ALL_PATTERNS, Candles, flag_array, flag_column
 from wickline.operators.indicators import Atr, Bollinger, Ema, Macd, Rsi, Sma, Stochastic, apply_indicators, segment_for
 from wickline.operators.segments import ROW
 
@@ -39,3 +39,8 @@ def build_features(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataF
         indicators.append(Candles(patterns))
     rows = apply_indicators(segment_for(bars, indicators), indicators).own_rows().where(f"{ROW} >= {WARM_UP_ROWS}")
     return drop_incomplete(rows, _UNDEFINED_AT_TIMES).selectExpr(*BAR_KEY, *dict.fromkeys(features))
+
+
+def with_flag_array(features: DataFrame) -> DataFrame:
+    """A feature table with its 62 pattern columns folded, in order, into the array `flags`."""
+    return features.withColumn("flags", flag_array()).drop(*map(flag_column, ALL_PATTERNS))

@@ -1,12 +1,14 @@
 """Queries for technical indicators. A series is a symbol's distinct bars with four finite prices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.columns import BAR_KEY
+from wickline.jobs import store
 from wickline.jobs.datasets import store_features
 from wickline.operators import features, screens, studies
 from wickline.operators.indicators import Atr, Bollinger, Ema, Indicator, Macd, Rsi, Sma, Stochastic, with_indicators
-from wickline.sources.tables import PRICE_BARS
+from wickline.sources.tables import BAR_UPDATES, PRICE_BARS
 from wickline.storage import scratch_folder
 
 
@@ -65,6 +67,15 @@ def export_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_features(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "export"), as_csv=True)
 
 
+def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored feature table after the pending bar updates; `is_new` marks the rows that it did not have before."""
+    location = scratch_folder(spark, "features")
+    earlier = store.start_feature_store(spark, PRICE_BARS.path_in(data_dir), location)
+    refreshed = features.with_flag_array(store.refresh_features(spark, BAR_UPDATES.path_in(data_dir), location))
+    known = earlier.select(*BAR_KEY, F.lit(False).alias("is_new"))
+    return refreshed.join(known, list(BAR_KEY), "left").fillna({"is_new": True})
+
+
 def moving_average_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple and exponential averages over 10, 20, 50 and 200 bars."""
     return screens.moving_average_sweep(PRICE_BARS.load(spark, data_dir))

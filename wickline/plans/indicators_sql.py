@@ -1,6 +1,7 @@
 """DuckDB SQL for the indicator queries. Recurrences step through each whole series, row by row."""
 
-from wickline.plans.bars_sql import SERIES
+from wickline.operators.candles import ALL_PATTERNS, flag_column
+from wickline.plans.bars_sql import MERGED_BARS, SERIES
 from wickline.plans.candles_sql import FLAGS
 
 # From {inputs}(symbol, name, i, x, n, a): each average starts as the mean of its first n inputs, then weighs x by a.
@@ -156,3 +157,18 @@ WITH returns AS (
 SELECT symbol, feature, count(*) AS n,
     if(max(x) - min(x) > 1e-9 * max(abs(x)) AND max(r) - min(r) > 1e-9 * max(abs(r)), corr(x, r), NULL) AS correlation
 FROM (UNPIVOT returns ON COLUMNS(* EXCLUDE (symbol, r)) INTO NAME feature VALUE x) GROUP BY symbol, feature"""
+
+
+def compact_features_of(bars: str) -> str:
+    """The feature table of the bars that some SQL gives, with the pattern columns as one list."""
+    flags = ", ".join(map(flag_column, ALL_PATTERNS))
+    features = FEATURE_TABLE.replace("price_bars", "given_bars")
+    return f"""
+WITH given_bars AS MATERIALIZED (SELECT symbol, ts, open, high, low, close, volume FROM ({bars}))
+SELECT * EXCLUDE ({flags}), [{flags}] AS flags FROM ({features})"""
+
+
+REFRESHED_FEATURES = f"""
+SELECT fresh.*, earlier.ts IS NULL AS is_new
+FROM ({compact_features_of(MERGED_BARS)}) fresh
+LEFT JOIN ({COMPLETE_INDICATOR_ROWS}) earlier ON earlier.symbol = fresh.symbol AND earlier.ts = fresh.ts"""

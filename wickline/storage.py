@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    file_system, location = _file_system(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     file_system, location = _file_system(spark, path)
@@ -62,17 +68,21 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise WicklineError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wickline-"))
+        context.setCheckpointDir(folder or _until_exit(spark, tempfile.mkdtemp(prefix="wickline-")))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    path = f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _file_system(spark, path)
+    return _until_exit(spark, f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    """Make a folder under a name that this run has just invented, and have it removed when the run ends."""
+    file_system, location = _file_system(spark, new_folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return new_folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -132,12 +142,16 @@ class Versions:
         """The folder of the version that follows the newest finished one."""
         return self.path((self.newest() or 0) + 1)
 
-    def current_path(self, what: str) -> str:
-        """The folder of the newest finished version; `what` names it in the error if there is none."""
+    def current(self, what: str) -> int:
+        """The number of the newest finished version; `what` names it in the error if there is none."""
         number = self.newest()
         if number is None:
             raise MissingInputError(f"No {what} at {self.root}.")
-        return self.path(number)
+        return number
+
+    def current_path(self, what: str) -> str:
+        """The folder of the `current` version."""
+        return self.path(self.current(what))
 
     @contextmanager
     def writing(self, number: int | None = None) -> Iterator[str]:
