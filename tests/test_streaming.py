@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import wait
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -17,17 +18,18 @@ from wickline.errors import WicklineError
 from wickline.models.registry import load_model
 from wickline.models.scoring import fit_bar_scaler, score_series, signals
 from wickline.operators.labels import trend_labels
+from wickline.operators.samples import causal_bar_samples, sequences
 from wickline.operators.segments import SEGMENT_ROWS_SETTING
 from wickline.plans import bars_sql, candles_sql, samples_sql, streams_sql
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
-from wickline.streaming import log
-from wickline.streaming.bars import read_rejected_updates, stream_bar_upserts, stream_hourly_bars
+from wickline.streaming import log, refresh
+from wickline.streaming.bars import read_bar_store, read_rejected_updates, stream_bar_upserts, stream_hourly_bars
 from wickline.streaming.log import Log, newest_per_bar
 from wickline.streaming.monitoring import stream_daily_confusion
 from wickline.streaming.refresh import stream_model_refresh
 from wickline.streaming.runner import Pace
 from wickline.streaming.series import stream_indicators, stream_pattern_alerts, stream_trend_labels
-from wickline.streaming.signals import stream_latest_signals
+from wickline.streaming.signals import read_unscored_bars, stream_latest_signals
 
 SQL = {
     stream_hourly_bars: bars_sql.HOURLY_BARS,
@@ -156,5 +158,78 @@ def test_a_log_merges_its_versions_so_that_readers_open_few(spark, tmp_path, mon
     for step in range(8):
         table.append(step, market.bars_frame(spark, rows[step : step + 2]).withColumn("volume", F.lit(step)))
         assert to_pandas(table.read(), "ts").volume.tolist() == [*range(step + 1), step]
-    opened = {Path(file).parts[-3] for file in table.read().inputFiles()}
+    opened = {Path(file).parts[-4] for file in table.read().inputFiles()}
     assert opened == {f"v{number:08d}" for number in (0, 4, 6, 7)}
+
+
+def deliver(folder, name, batches):
+    """Write each batch of rows as a file of its own, in order of arrival."""
+    folder.mkdir(exist_ok=True)
+    for i, rows in enumerate(batches, len(list(folder.iterdir()))):
+        pq.write_table(market.table(name, rows), folder / f"{i}.parquet")
+        os.utime(folder / f"{i}.parquet", (1e9 + i, 1e9 + i))
+    return str(folder)
+
+
+def test_backfills_voided_bars_and_zero_closes_give_each_true_sample_once(spark, tmp_path, monkeypatch):
+    bars = market.wave("A", 440, step=timedelta(hours=20))
+    for i in (100, 410):
+        bars[i] = market.changed(bars[i], close=0.0)
+    voided = [market.changed(bar, close=None) for bar in bars[350:395]]
+    batches = [bars[30:200] + voided, bars[:30] + bars[400:]]
+    updates = [[(1000 * step + i, market.START, *bar) for i, bar in enumerate(rows)] for step, rows in enumerate(batches)]
+    tables = market.write_tables(tmp_path / "all", price_bars=bars[200:400], bar_updates=updates[0] + updates[1])
+    learn, learnt = refresh._Refresh._learn, {}
+
+    def note_and_learn(job, step, samples):
+        learnt[step] = sequences(samples).where("split = 'train'").select("ts", "target", "total_sum").toPandas()
+        learn(job, step, samples)
+
+    monkeypatch.setattr(refresh._Refresh, "_learn", note_and_learn)
+    feed, output = deliver(tmp_path / "feed", "bar_updates", updates), f"{tmp_path}/out"
+    versions = stream_model_refresh(spark, PRICE_BARS.path_in(tables), feed, output, pace=Pace(files_per_batch=1))
+    ends = [range(223, 394), range(53, 223), [*range(23, 53), *range(395, 434)]]
+    assert to_pandas(versions, "version").n_samples.tolist() == [len(set(new) - {100, 410}) for new in ends]
+
+    stored = read_bar_store(spark, output)
+    assert_same(stored, run_sql(streams_sql.UPDATED_BARS, tables))
+    final = sequences(causal_bar_samples(stored, keep_last=True)).select("ts", "target", "total_sum").toPandas()
+    assert pd.concat(learnt.values()).ts.is_unique
+    assert_same(learnt[2], final[~final.ts.isin(learnt[0].ts) & ~final.ts.isin(learnt[1].ts)])
+
+
+@pytest.mark.parametrize("job", [stream_trend_labels, stream_indicators])
+def test_a_step_opens_only_the_periods_near_its_rows(spark, tmp_path, monkeypatch, job):
+    step = timedelta(hours=8)
+    year, newcomer = market.walk("X", 1095, step=step), market.walk("Y", 9, start=market.START + 1090 * step, step=step)
+    batches = [year[:1000] + year[1001:-3], year[-3:], [year[1000]], newcomer]
+    read_periods, opened = log.read_periods, set()
+
+    def note_and_read(session, schema_path, parts):
+        if Path(tmp_path, "out/checkpoint/commits/0").exists():
+            opened.update(period for _, period in parts)
+        return read_periods(session, schema_path, parts)
+
+    monkeypatch.setattr(log, "read_periods", note_and_read)
+    monkeypatch.setattr(Log, "read", lambda table, read=Log.read: monkeypatch.undo() or read(table))
+    result = job(spark, deliver(tmp_path / "feed", "price_bars", batches), f"{tmp_path}/out", pace=Pace(1))
+    assert 2 <= len(opened) <= 4 and max(opened) - min(opened) <= 3
+    assert_same(result, run_sql(SQL[job], market.write_tables(tmp_path / "all", price_bars=year + newcomer)))
+
+
+def test_a_late_bar_pulls_few_rows_however_many_follow_it(spark, tmp_path):
+    table, rows = Log(spark, str(tmp_path), is_neighbour=F.lit(True)), market.walk("X", 9000)
+    table.append(1, market.bars_frame(spark, rows[:500] + rows[501:]))
+    nearby = table.before(2).around(market.bars_frame(spark, [rows[500]]), reach=6)
+    times = set(to_pandas(nearby).ts)
+    assert {bar[1] for bar in rows[494:500] + rows[501:507]} <= times and len(times) <= 8 * 6
+    assert len({Path(file).parent for file in nearby.inputFiles()}) == 3
+
+
+def test_bars_of_a_symbol_that_the_scaler_lacks_are_set_aside(spark, odd_dir, tmp_path):
+    for bars in (market.walk("old", 30), market.walk("new", 30) * 2):
+        feed = deliver(tmp_path / "feed", "price_bars", [bars])
+        current = stream_latest_signals(spark, feed, SAVED_MODELS.path_in(odd_dir), "bars5", f"{tmp_path}/out")
+    assert [row.symbol for row in current.collect()] == ["old"]
+    aside = read_unscored_bars(spark, f"{tmp_path}/out").groupBy("symbol", "reason").count()
+    assert aside.collect() == [("new", "the scaler lacks the symbol", 30)]

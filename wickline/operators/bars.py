@@ -19,7 +19,8 @@ _LANES = 4096
 
 def normalize_names(frame: DataFrame) -> DataFrame:
     """Rename a provider's Open, High, Low, Close and Volume to lower case. Other columns stay as they are."""
-    return frame.withColumnsRenamed({name.capitalize(): name for name in OHLCV})
+    lowered = {name.capitalize(): name for name in OHLCV}
+    return frame.toDF(*(lowered.get(name, name) for name in frame.columns))
 
 
 def select_ohlcv(bars: DataFrame, *more: str) -> DataFrame:
@@ -44,26 +45,27 @@ def select_bars(bars: DataFrame, symbols: DataFrame | Sequence[str], start: date
 
 def head(bars: DataFrame, n: int = 5) -> DataFrame:
     """The `n` earliest distinct bars of each symbol, numbered from 1 in `row_no`."""
-    return _first_times(bars, n, "ASC")
+    return first_times(bars, n, "ASC")
 
 
-def tail(bars: DataFrame, n: int, versions: Sequence[str] = ()) -> DataFrame:
-    """The distinct bars at each symbol's `n` newest times. Bars that differ in `versions` are not copies."""
-    return _first_times(bars, n, "DESC", versions).drop("row_no")
+def tail(bars: DataFrame, n: int) -> DataFrame:
+    """The distinct bars at each symbol's `n` newest times."""
+    return first_times(bars, n, "DESC").drop("row_no")
 
 
-def _first_times(bars: DataFrame, n: int, direction: str, versions: Sequence[str] = ()) -> DataFrame:
-    """Spark applies a limit on a rank in every input task, so only a few rows per symbol and task are shuffled.
+def first_times(bars: DataFrame, n: int, direction: str, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The distinct bars at the first `n` times of each group, in the direction ASC or DESC, with their `row_no`.
 
+    Spark applies a limit on a rank in every input task, so only a few rows per group and task are shuffled.
     A busy symbol occurs in all input tasks, so their candidates are first thinned in lanes, and freed of copies.
     """
 
     def thinned(rows: DataFrame, *keys: str) -> DataFrame:
         rank = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY ts {direction})")
-        return rows.withColumn("row_no", rank).where(f"row_no <= {n}").dropDuplicates([*keys, "ts", *versions])
+        return rows.withColumn("row_no", rank).where(f"row_no <= {n}").dropDuplicates([*keys, "ts"])
 
     in_lanes = bars.withColumn("_lane", F.expr(f"spark_partition_id() % {_LANES}"))
-    return thinned(thinned(in_lanes, "symbol", "_lane").drop("_lane"), "symbol")
+    return thinned(thinned(in_lanes, *by, "_lane").drop("_lane"), *by)
 
 
 def covered_bars(bars: DataFrame, requests: DataFrame) -> DataFrame:

@@ -4,31 +4,32 @@ Step N of a job writes version N, from its input and the versions before N alone
 a stop therefore finds its version finished or writes the same rows again, and nothing is lost or doubled.
 
 Rows may be late without limit, so no watermark could ever let Spark's state store forget anything. Keeping the
-past in tables instead leaves the executors stateless, and a step reads only the days that its rows touch.
+past in tables instead leaves the executors stateless. The tables are stored by period, and a step opens only the
+periods that its rows fall in and, by an index of each symbol's periods, those that hold their neighbours.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.columns import BAR_KEY
 from wickline.errors import MissingInputError
-from wickline.functions.times import utc_day
-from wickline.operators.bars import tail
+from wickline.operators.bars import first_times
 from wickline.operators.latest import latest_per_key
 from wickline.operators.lookup import Lookup
+from wickline.periods import PERIOD, day_number, list_periods, period_number, read_periods, write_periods
 from wickline.storage import Versions, checkpoint
 
 _STEP = "_step"
 _DAY = "_day"
+_SYMBOL_PERIOD = ["symbol", PERIOD]
 
 # Every 16th version takes in the 15 before it, every 256th the 255 before it, and so on. A reader then opens a
-# few dozen folders however long the job has run, and a row is rewritten only a few times.
+# few dozen versions however long the job has run, and a row is rewritten only a few times.
 _MERGE_EVERY = 16
-# Earlier rows of a series are first sought this many days back; only a series that lacks them is read in full.
-_USUAL_LOOKBACK_DAYS = 21
 
 
 def newest_per_bar(rows: DataFrame) -> DataFrame:
@@ -43,12 +44,14 @@ def newest_per_symbol(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Log:
-    """Rows with a `ts` that the steps 1, 2, ... append. Step 0 may hold what was there before the stream began."""
+    """Rows with a `symbol` and a `ts` that the steps 1, 2, ... append. Step 0 may hold what was there before."""
 
     spark: SparkSession
     path: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     """Reduces the rows of several steps to what they amount to. It may be applied to its own results."""
+    is_neighbour: Column | None = None
+    """Which rows count when `Past.near` looks for neighbours. Only a log that says so keeps an index for that."""
 
     @property
     def versions(self) -> Versions:
@@ -60,79 +63,102 @@ class Log:
             return
         rows = rows.withColumn(_STEP, F.lit(step))
         if taken_in := list(_covering(step - _span(step) + 1, step - 1)):
-            rows = self.combine(rows.unionByName(self._scan(taken_in).drop(_DAY)))
+            rows = self.combine(rows.unionByName(Past(self, taken_in).scan().drop(_DAY)))
             rows = rows if _STEP in rows.columns else rows.withColumn(_STEP, F.lit(step))
         with self.versions.writing(step) as folder:
-            rows.withColumn(_DAY, _day_number("ts")).write.mode("overwrite").parquet(f"{folder}/rows")
+            # Parquet keeps statistics for the day, an integer, whatever type the session writes timestamps in.
+            write_periods(rows.withColumn(_DAY, day_number()), f"{folder}/rows")
+            if self.is_neighbour is not None:
+                stored = Past(self, [step]).scan().groupBy("symbol", period_number().alias(PERIOD))
+                index = stored.agg(F.count("*").alias("n_rows"), F.count_if(self.is_neighbour).alias("n_neighbours"))
+                index.write.mode("overwrite").parquet(f"{folder}/index")
 
     def read(self) -> DataFrame:
         """The table as of the newest finished step."""
         step = self.versions.newest()
         if step is None:
             raise MissingInputError(f"No streaming result at {self.path}.")
-        numbers = self._versions_until(step)
-        rows = self._scan(numbers)
-        return (self.combine(rows) if len(numbers) > 1 else rows).drop(_STEP, _DAY)
+        past = self.before(step + 1)
+        return (self.combine(past.scan()) if len(past.numbers) > 1 else past.scan()).drop(_STEP, _DAY)
 
     def before(self, step: int) -> "Past | None":
         """What the earlier steps stored; None for the first."""
-        numbers = self._versions_until(step - 1)
-        return Past(self._scan(numbers), self.combine) if numbers else None
+        numbers = list(_covering(0 if self.versions.has(0) else 1, step - 1))
+        return Past(self, numbers) if numbers else None
 
     def admit(self, step: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store and return those rows, each once, whose keys no earlier step has stored."""
         past = self.before(step)
         distinct = rows.dropDuplicates(list(keys))
         self.append(step, distinct if past is None else past.unseen(distinct, keys))
-        return self._scan([step]).where(F.col(_STEP) == step).drop(_STEP, _DAY)
-
-    def _versions_until(self, step: int) -> list[int]:
-        return list(_covering(0 if self.versions.has(0) else 1, step))
-
-    def _scan(self, numbers: Iterable[int]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.versions.path(number)}/rows" for number in numbers))
+        return Past(self, [step]).scan().where(F.col(_STEP) == step).drop(_STEP, _DAY)
 
 
 @dataclass(frozen=True)
 class Past:
-    """The uncombined rows of a log's earlier steps, and ways to read little of them."""
+    """Some versions of a log, and ways to read little of them."""
+
+    log: Log
+    numbers: Sequence[int]
 
-    rows: DataFrame
-    combine: Callable[[DataFrame], DataFrame]
+    def scan(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The uncombined rows of all periods, or of some."""
+        spark, paths = self.log.spark, self._paths("rows")
+        parts = [(path, period) for path in paths for period in list_periods(spark, path)]
+        return read_periods(spark, paths[0], [part for part in parts if periods is None or part[1] in periods])
 
     def unseen(self, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The arrived rows whose keys are not stored. A copy has the time of its original, so few days are read."""
         arrived = checkpoint(arrived)
-        days = arrived.agg(F.collect_set(_day_number("ts"))).first()[0]
-        same_days = self.rows.where(f"{_DAY} IN ({', '.join(map(str, days)) or 'NULL'})")
+        days, periods = arrived.agg(F.collect_set(day_number()), F.collect_set(period_number())).first()
+        same_days = self.scan(periods).where(f"{_DAY} IN ({', '.join(map(str, days)) or 'NULL'})")
         return arrived.join(same_days.select(*keys), list(keys), "left_anti")
 
     def of_symbols(self, symbols: DataFrame) -> DataFrame:
         """The combined rows of some symbols."""
-        return self._combined(self.rows.join(symbols.select("symbol"), "symbol", "left_semi"))
-
-    def around(self, starts: DataFrame, n_earlier: int) -> tuple[DataFrame, DataFrame]:
-        """Per symbol and `ts` in `starts`: its last `n_earlier` rows before that time, and its rows from then on."""
-        marks = Lookup.of(starts.select("symbol", F.col("ts").alias("_start")))
-        first_day = marks.frame.agg(F.min(_day_number("_start"))).first()[0] or 0
-        is_recent = F.col(_DAY) >= first_day - _USUAL_LOOKBACK_DAYS
-        recent = marks.join_to(self.rows.where(is_recent), ["symbol"])
-
-        earlier = checkpoint(tail(recent.where("ts < _start").drop("_start"), n_earlier, versions=[_STEP]))
-        served = earlier.groupBy("symbol").agg(F.count_distinct("ts").alias("n")).where(F.col("n") >= n_earlier)
-        lacking = Lookup.of(marks.frame.select("symbol").join(served, "symbol", "left_anti"))
-        if not lacking.is_empty:
-            older = lacking.join_to(self.rows.where(~is_recent), ["symbol"], "left_semi")
-            earlier = tail(earlier.unionByName(older), n_earlier, versions=[_STEP])
-        return self._combined(earlier), self._combined(recent.where("ts >= _start").drop("_start"))
+        return self._combined(self.scan().join(symbols.select("symbol"), "symbol", "left_semi"))
+
+    def near(self, marks: DataFrame, n_earlier: int, n_later: int | None) -> DataFrame:
+        """The combined rows of the whole periods that hold so many neighbours of each `symbol` and `ts` in `marks`.
+
+        None stands for all later rows. Between marks that lie far apart, a series has a gap.
+        """
+        wanted = Lookup.of(self._periods_near(marks, n_earlier, n_later))
+        periods = wanted.frame.agg(F.collect_set(PERIOD)).first()[0]
+        rows = wanted.join_to(self.scan(periods).withColumn(PERIOD, period_number()), _SYMBOL_PERIOD, "left_semi")
+        return self._combined(rows.drop(PERIOD))
+
+    def around(self, marks: DataFrame, reach: int) -> DataFrame:
+        """Like `near`, but of the rows before, after or away from a period's marks only `reach` at either end."""
+        spans = marks.groupBy("symbol", period_number().alias(PERIOD))
+        spans = Lookup.of(spans.agg(F.min("ts").alias("_first"), F.max("ts").alias("_last")))
+        nearby = self.near(marks, reach, reach)
+        rows = spans.join_to(nearby.withColumn(PERIOD, period_number()), _SYMBOL_PERIOD, "left")
+        outside = rows.where("(ts BETWEEN _first AND _last) IS NOT TRUE").withColumn("_side", F.expr("ts > _last"))
+        ends = [first_times(outside, reach, direction, by=[*_SYMBOL_PERIOD, "_side"]) for direction in ("ASC", "DESC")]
+        parts = (part.select(*nearby.columns) for part in (*ends, rows.where("ts BETWEEN _first AND _last")))
+        return reduce(DataFrame.union, parts).dropDuplicates(list(BAR_KEY))
+
+    def _periods_near(self, marks: DataFrame, n_earlier: int, n_later: int | None) -> DataFrame:
+        """Each symbol's marked periods, and those with too few neighbours between them and a marked one."""
+        marked = marks.select("symbol", period_number().alias(PERIOD), F.lit(True).alias("is_marked")).distinct()
+        index = self.log.spark.read.parquet(*self._paths("index")).join(marked.select("symbol"), "symbol", "left_semi")
+        # Versions may repeat or void each other's rows, so this is the least that a period can hold.
+        least = F.expr("greatest(max(n_neighbours) - sum(n_rows - n_neighbours), 0) AS n")
+        periods = index.unionByName(marked, allowMissingColumns=True).groupBy(*_SYMBOL_PERIOD)
+        forward, backward = (Window.partitionBy("symbol").orderBy(order(PERIOD)) for order in (F.asc, F.desc))
+        counted = periods.agg(least, F.bool_or("is_marked").alias("is_marked"))
+        placed = counted.withColumn("end", F.sum("n").over(forward)).withColumn("start", F.expr("end - n"))
+        until_next = F.min(F.expr("if(is_marked, start, NULL)")).over(backward) - F.col("end")
+        since_last = F.col("start") - F.max(F.expr("if(is_marked, end, NULL)")).over(forward)
+        is_near = (until_next < n_earlier) | (since_last.isNotNull() if n_later is None else since_last < n_later)
+        return placed.withColumn("is_near", is_near).where("is_near OR is_marked").select(*_SYMBOL_PERIOD)
+
+    def _paths(self, table: str) -> list[str]:
+        return [f"{self.log.versions.path(number)}/{table}" for number in self.numbers]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows).drop(_STEP, _DAY)
-
-
-def _day_number(ts: str) -> Column:
-    # Parquet keeps statistics for integers whatever type the session writes timestamps in.
-    return F.unix_date(utc_day(ts))
+        return self.log.combine(rows).drop(_STEP, _DAY)
 
 
 def _span(step: int) -> int:

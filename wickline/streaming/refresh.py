@@ -8,10 +8,10 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.columns import OHLCV
+from wickline.columns import BAR_KEY, OHLCV
 from wickline.functions.bars import is_complete
 from wickline.models.blocks import Block, Blocks
 from wickline.models.history import TALLY_SIZE, Scores, decode, encode, tally
@@ -21,8 +21,9 @@ from wickline.models.registry import write_model
 from wickline.operators.arrow import local_frame
 from wickline.operators.bars import distinct_bars
 from wickline.operators.labels import TRAINING_LABELS, Labelling
-from wickline.operators.lookup import Lookup
+from wickline.operators.lookup import attach
 from wickline.operators.samples import SEQUENCE_LENGTH, Samples, causal_bar_samples
+from wickline.operators.splits import TEST, TRAIN
 from wickline.operators.upsert import accepted_updates, unversioned, winning_versions
 from wickline.sources.tables import BAR_UPDATES, PRICE_BARS
 from wickline.storage import Versions, checkpoint, read_bytes, write_bytes
@@ -43,8 +44,12 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Fit version 0 on the stored bars, then a new version for each micro-batch of updates that completes labels.
 
-    `output`/model is a model location, so its newest version can score bars while the job runs. A label is learnt
-    once, when a series grows far enough to decide it; corrections to older bars change the inputs of later samples.
+    `output`/model is a model location, so its newest version can score bars while the job runs, and `read_bar_store`
+    gives the updated bars. A sample is learnt once, as soon as new or backfilled bars complete its sequence and its
+    label. Corrections change the samples that are learnt after them.
+
+    The model reads the five bar columns, each scaled by its own recent past. Fitted ranges, and indicators that
+    depend on a whole history, would change under samples that have already been learnt.
     """
     refresh = _Refresh(spark, output, labelling)
     refresh.start(PRICE_BARS.read(spark, bars))
@@ -69,49 +74,46 @@ class _Refresh:
 
     @property
     def store(self) -> Log:
-        return Log(self.spark, f"{self.output}/bars", winning_versions)
+        # A bar with a zero close stays in its series but gets no label, so it does not fill a sequence.
+        return Log(self.spark, f"{self.output}/store", winning_versions, is_complete() & (F.col("close") != 0))
 
     @property
-    def frontiers(self) -> Log:
-        """Per symbol, the time up to which labels have been learnt."""
-        return Log(self.spark, f"{self.output}/frontiers", _newest_times)
+    def learnt(self) -> Log:
+        """The symbol and time of each sample, under the step that learnt it."""
+        return Log(self.spark, f"{self.output}/learnt")
 
     @property
     def models(self) -> Versions:
         return Versions(self.spark, f"{self.output}/model")
 
     def start(self, bars: DataFrame) -> None:
-        if not self.frontiers.versions.has(0):
-            self.store.append(0, unversioned(distinct_bars(_usable(bars))))
-            stored = self.store.read()
-            self._learn(0, causal_bar_samples(stored, self.labelling, keep_last=True))
-            self.frontiers.append(0, _newest_times(stored))
+        if not self.learnt.versions.has(0):
+            self.store.append(0, unversioned(distinct_bars(bars)))
+            samples = causal_bar_samples(self.store.read(), self.labelling, keep_last=True)
+            self._learn(0, _to_train(samples, samples.rows, F.lit(True)))
+            self.learnt.append(0, _sample_keys(samples))
 
     def process(self, batch: DataFrame, step: int) -> None:
-        arrived = checkpoint(winning_versions(_usable(accepted_updates(batch))))
+        arrived = checkpoint(winning_versions(accepted_updates(batch)))
         self.store.append(step, arrived)
         self._learn(step, self._newly_labelled(arrived, step))
-        self.frontiers.append(step, _newest_times(arrived))
 
     def _newly_labelled(self, arrived: DataFrame, step: int) -> Samples:
-        spans = arrived.groupBy("symbol").agg(F.min("ts").alias("earliest"), F.max("ts").alias("newest"))
-        learnt = self.frontiers.before(step).of_symbols(spans).withColumnRenamed("ts", "frontier")
-        dated = spans.join(learnt, "symbol", "left").withColumn("frontier", F.coalesce("frontier", "earliest"))
-        frontiers = Lookup.of(dated.where("newest > frontier").select("symbol", "frontier"))
-
-        # The first new label's bar lies a horizon back; its sequence, and that sequence's scaling, reach further.
-        reach = self.labelling.horizon + 2 * (SEQUENCE_LENGTH - 1)
-        earlier, later = self.store.before(step + 1).around(frontiers.frame.withColumnRenamed("frontier", "ts"), reach)
-        samples = causal_bar_samples(checkpoint(earlier.unionByName(later)), self.labelling, keep_last=True)
-        samples = replace(samples, rows=frontiers.join_to(samples.rows, ["symbol"]))
-        return samples.ending_where(F.col("label_ts") > F.col("frontier"))
+        """The samples near the arrived bars, of which those that no earlier step has learnt are to be trained on."""
+        # A bar can complete a label a horizon back, whose sequence and its scaling reach further. It can also complete
+        # a sequence that ends after it, whose label lies further still.
+        horizon, rest = self.labelling.horizon, SEQUENCE_LENGTH - 1
+        nearby = self.store.before(step + 1).near(arrived, n_earlier=horizon + 2 * rest, n_later=rest + horizon)
+        samples = causal_bar_samples(checkpoint(nearby), self.labelling, keep_last=True)
+        fresh = self.learnt.admit(step, _sample_keys(samples), BAR_KEY).withColumn("is_new", F.lit(True))
+        return _to_train(samples, attach(samples.rows, fresh, BAR_KEY, "left", salt_by=None), F.col("is_new"))
 
     def _learn(self, step: int, samples: Samples) -> None:
         """Save the version of this step, unless that has been done or there is nothing to learn."""
         if self.models.has(step):
             return
-        prior, blocks = self._prior(), Blocks.of(samples).stored()
-        (fit,) = fit_models(blocks, [Task(OHLCV, _all_train, prior)])
+        prior, blocks = self._prior(), Blocks.of(samples).holding(TRAIN).stored()
+        (fit,) = fit_models(blocks, [Task(OHLCV, prior=prior)])
         if fit is None:
             return
         before, gained = np.split(blocks.sum(partial(_assess, prior, fit)), [TALLY_SIZE])
@@ -138,21 +140,20 @@ class _Refresh:
         return Prior(**decode(read_bytes(self.spark, f"{self.models.path(newest)}/prior.npz")))
 
 
-def _usable(bars: DataFrame) -> DataFrame:
-    return bars.where(is_complete() & (F.col("close") != 0))
-
-
-def _newest_times(bars: DataFrame) -> DataFrame:
-    return bars.groupBy("symbol").agg(F.max("ts").alias("ts"))
+def _sample_keys(samples: Samples) -> DataFrame:
+    return samples.rows.where("seq_idx IS NOT NULL").select(*BAR_KEY)
 
 
-def _all_train(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    return np.ones(len(block), dtype=bool), np.zeros(len(block), dtype=bool)
+def _to_train(samples: Samples, rows: DataFrame, is_wanted: Column) -> Samples:
+    """The samples with the wanted ones among their `rows` as the train split. No fit looks at the others."""
+    marked = rows.withColumn("split", F.when(is_wanted, TRAIN).otherwise(TEST))
+    return replace(samples, rows=marked.select(*samples.rows.columns))
 
 
 def _assess(prior: Prior, fit: Fit, block: Block) -> np.ndarray:
     """The `tally` of the earlier weights on new samples, then the curvature that these samples add."""
-    inputs, target = pooled_inputs(block), block["target"]
+    is_new = block.in_split(TRAIN)
+    inputs, target = pooled_inputs(block)[is_new], block["target"][is_new]
     weight = fit.history.class_weights[target]
     before = tally(probabilities(prior.weights, inputs), target, weight)
     return np.concatenate([before, curvature(inputs, probabilities(fit.best, inputs), weight).ravel()])

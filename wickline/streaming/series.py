@@ -4,15 +4,18 @@ Each step runs the batch operator on the new bars and the stored bars around the
 new bars can have changed. The result therefore equals the batch result wherever the batch boundaries fall.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.columns import BAR_KEY, PRICES
 from wickline.functions.bars import is_priced
+from wickline.operators.bars import tail
 from wickline.operators.candles import Candles, flag_array, occurrences_in
 from wickline.operators.indicators import Atr, Ema, Macd, Rsi, apply_indicators, recurrences_of, segment_for
 from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
-from wickline.operators.lookup import Lookup
+from wickline.operators.lookup import Lookup, attach
 from wickline.operators.segments import OWN, ROW, Segments, segment
 from wickline.operators.smoothing import RESUME_STATE
 from wickline.sources.tables import PRICE_BARS
@@ -31,7 +34,7 @@ def stream_indicators(spark: SparkSession, bars: str, output: str, pace: Pace =
 
     Every stored row carries the state of the averages, so a series is recomputed only from its earliest new bar.
     """
-    results = _results(spark, output)
+    results = replace(_results(spark, output), is_neighbour=F.lit(True))
     state = F.array(*(recurrence.name for recurrence in recurrences_of(RUNNING_INDICATORS))).alias("state")
 
     def process(batch: DataFrame, step: int) -> None:
@@ -94,25 +97,22 @@ def _results(spark: SparkSession, output: str) -> Log:
     return Log(spark, f"{output}/results", newest_per_bar)
 
 
-def _earliest(bars: DataFrame) -> DataFrame:
-    return bars.groupBy("symbol").agg(F.min("ts").alias("ts"))
-
-
-def _with_neighbours(spark: SparkSession, output: str, batch: DataFrame, step: int, n_earlier: int) -> DataFrame:
-    """The batch's unseen bars, marked `is_new`, and the stored bars from `n_earlier` before a symbol's first."""
-    seen = Log(spark, f"{output}/bars")
+def _with_neighbours(spark: SparkSession, output: str, batch: DataFrame, step: int, reach: int) -> DataFrame:
+    """The batch's unseen bars, marked `is_new`, and at least `reach` stored bars on either side of each."""
+    seen = Log(spark, f"{output}/bars", is_neighbour=F.lit(True))
     fresh = seen.admit(step, batch.where(is_priced()).select(*_BAR), BAR_KEY).withColumn("is_new", F.lit(True))
     past = seen.before(step)
     if past is None:
         return fresh
-    earlier, later = past.around(_earliest(fresh), n_earlier)
-    return checkpoint(fresh.unionByName(earlier.unionByName(later).withColumn("is_new", F.lit(False))))
+    return checkpoint(fresh.unionByName(past.around(fresh, reach).withColumn("is_new", F.lit(False))))
 
 
 def _resumed(arrived: DataFrame, past: Past) -> Segments:
     """The bars from each symbol's earliest unseen one, laid out to go on from the stored row before them."""
     fresh = checkpoint(past.unseen(arrived.dropDuplicates(list(BAR_KEY)), BAR_KEY))
-    last_kept, later = past.around(_earliest(fresh), n_earlier=1)
+    starts = fresh.groupBy("symbol").agg(F.min("ts").alias("_start"))
+    stored = attach(past.near(fresh, n_earlier=1, n_later=None), starts, ["symbol"])
+    last_kept, later = tail(stored.where("ts < _start"), 1), stored.where("ts > _start")
     anchors = Lookup.of(last_kept)
     bars = fresh.unionByName(later.select(*_BAR)).unionByName(anchors.frame.select(*_BAR))
     resume_from = anchors.select("symbol", F.col(ROW).alias("anchor_row"), "state")

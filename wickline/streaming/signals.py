@@ -12,12 +12,12 @@ from wickline.models.network import Network, predict_windows
 from wickline.models.registry import load_model
 from wickline.models.scoring import fit_bar_scaler, signals
 from wickline.operators.arrow import to_lists
-from wickline.operators.bars import tail
+from wickline.operators.bars import distinct_bars, tail
 from wickline.operators.samples import SEQUENCE_LENGTH
 from wickline.operators.scaling import VECTOR, MinMaxScaler, feature_vector
 from wickline.sources.tables import PRICE_BARS
 from wickline.storage import Versions, checkpoint
-from wickline.streaming.log import Log, newest_per_symbol
+from wickline.streaming.log import Log, newest_per_bar, newest_per_symbol
 from wickline.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -26,15 +26,20 @@ def stream_latest_signals(
 ) -> DataFrame:
     """Score the 24 newest complete bars of every symbol that a micro-batch touches, with the network `name`.
 
-    The scaler is fitted on the bars that are present at the first start, and kept; a symbol that it does not know
-    gets no signal. Only the 24 bars are stored per symbol, so late and repeated bars need no other history.
+    The scaler is fitted on the bars that are present at the first start, and kept. The bars of a symbol that it does
+    not know are set aside; see `read_unscored_bars`. Only the 24 bars are stored per symbol, so late and repeated bars
+    need no other history.
     """
     network = load_model(spark, models, name)
     scaler = _lasting_scaler(spark, bars, network, f"{output}/scaler")
     current = _signals(spark, output)
 
     def process(batch: DataFrame, step: int) -> None:
-        vectors = feature_vector(batch.where(is_complete()), network.features, BAR_KEY)
+        complete = batch.where(is_complete())
+        unknown = distinct_bars(scaler.ranges.select("symbol").join_to(complete, ["symbol"], "left_anti"))
+        _unscored(spark, output).append(step, unknown.withColumn("reason", F.lit("the scaler lacks the symbol")))
+
+        vectors = feature_vector(complete, network.features, BAR_KEY)
         newest = scaler.transform(tail(vectors, SEQUENCE_LENGTH))
         if (past := current.before(step)) is not None:
             newest = checkpoint(newest)
@@ -55,6 +60,15 @@ def read_latest_signals(spark: SparkSession, output: str) -> DataFrame:
     return scored.withColumn("class_name", class_name("prediction")).drop("prediction")
 
 
+def read_unscored_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The complete bars that `stream_latest_signals` set aside, with a reason."""
+    return _unscored(spark, output).read()
+
+
+def _unscored(spark: SparkSession, output: str) -> Log:
+    return Log(spark, f"{output}/unscored", newest_per_bar)
+
+
 def _signals(spark: SparkSession, output: str) -> Log:
     return Log(spark, f"{output}/signals", newest_per_symbol)
 
