@@ -43,3 +43,9 @@ def test_the_first_pass_of_a_recurrence_scans_only_the_long_series(spark, tiny_d
 def test_the_ends_of_series_are_cut_before_the_shuffle(spark, tiny_dir, query):
     before_shuffle = physical_plan(query(spark, tiny_dir)).split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_unwanted_download_rows_and_cells_go_before_the_explode(spark, tiny_dir):
+    _, before_explode = physical_plan(bars.check_downloads(spark, tiny_dir)).split("Generate posexplode")
+    assert re.search(r"filter\(cells.*array_contains\(tickers", before_explode)
+    assert re.search(r"Join \[download_id.*ts#\d+ >= ", before_explode)

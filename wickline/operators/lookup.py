@@ -91,4 +91,6 @@ def _bytes(column: str, kind: str) -> str:
     """What a value takes in a hash table, with a share of the overhead of its row."""
     if kind in ("string", "binary"):
         return f"16L + coalesce(octet_length({column}), 0)"
+    if kind == "array<string>":
+        return f"16L + 16L * coalesce(array_size({column}), 0) + octet_length(concat_ws('', {column}))"
     return f"16L + 8L * coalesce(array_size({column}), 0)" if kind.startswith("array") else "16L"

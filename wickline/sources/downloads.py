@@ -20,12 +20,12 @@ def requests(downloads: DataFrame) -> DataFrame:
     return downloads.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("tickers")))).drop("tickers")
 
 
-def flatten_columns(download_rows: DataFrame) -> DataFrame:
+def flatten_columns(download_rows: DataFrame, *keep: str) -> DataFrame:
     """One row per reply row and ticker, with a column per field. `has_open` and so on tell which had a cell.
 
-    Of equally labelled cells the first counts. Amounts that are not finite become null.
+    Of equally labelled cells the first counts. Amounts that are not finite become null. The columns `keep` stay.
     """
-    cells = download_rows.select("download_id", "row_no", "ts", F.posexplode("cells").alias("position", "cell"))
+    cells = download_rows.select("download_id", "row_no", "ts", *keep, F.posexplode("cells").alias("position", "cell"))
     aggregates = [
         F.expr(sql)
         for column, field in FIELDS.items()
@@ -35,16 +35,20 @@ def flatten_columns(download_rows: DataFrame) -> DataFrame:
         )
     ]
     named = cells.withColumn("symbol", F.col("cell.ticker")).where("symbol IS NOT NULL")
-    flat = named.groupBy("download_id", "row_no", *BAR_KEY).agg(*aggregates)
+    flat = named.groupBy("download_id", "row_no", *BAR_KEY, *keep).agg(*aggregates)
     prices = {price: finite_or_null(F.col(price)) for price in PRICES}
     return flat.withColumns(prices | {"volume": truncate_to_long(F.col("volume"))})
 
 
 def requested_rows(downloads: DataFrame, download_rows: DataFrame) -> DataFrame:
-    """The flattened reply rows whose ticker and time were asked for, with their download's `fetched_at`."""
-    joined = attach(flatten_columns(download_rows), requests(downloads), _REQUEST_KEY, salt_by="row_no")
+    """The flattened reply rows whose ticker and time were asked for, with their download's `fetched_at`.
+
+    Rows and cells that were not asked for are dropped before any cell is exploded or shuffled.
+    """
+    joined = attach(download_rows, downloads, ["download_id"], salt_by="row_no")
     in_range = (F.col("ts") >= utc_midnight("start_date")) & (F.col("ts") < utc_midnight("end_date"))
-    return joined.where(in_range).drop("start_date", "end_date")
+    wanted = F.expr("filter(cells, cell -> array_contains(tickers, cell.ticker))")
+    return flatten_columns(joined.where(in_range).withColumn("cells", wanted), "fetched_at")
 
 
 def check_replies(downloads: DataFrame, rows: DataFrame) -> DataFrame:
