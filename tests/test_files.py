@@ -8,15 +8,15 @@ from pyspark.errors import PySparkException
 
 from tests import market
 from tests.market import INF, NAN, START, bars_frame, walk, write_tables
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, settings
 from wickline.errors import EmptyInputError, MissingColumnError, MissingInputError
-from wickline.jobs import store
-from wickline.jobs.ingest import export_csv, import_csv, import_csv_archive, ingest_downloads
+from wickline.jobs.ingest import export_csv, import_csv, import_csv_archive, ingest_downloads, process_bar_files
 from wickline.operators.bars import normalize_names, select_bars, select_ohlcv
-from wickline.plans.bars_sql import DISTINCT_BARS, DOWNLOADED_BARS, MERGED_BARS
+from wickline.operators.features import build_features
+from wickline.plans.bars_sql import DISTINCT_BARS, DOWNLOADED_BARS
 from wickline.sources.bar_csv import read_series_csv
-from wickline.sources.tables import BAR_CSV_LINES, BAR_UPDATES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
-from wickline.storage import CHECKPOINT_SETTING, Versions, scratch_folder
+from wickline.sources.tables import BAR_CSV_LINES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
+from wickline.storage import CHECKPOINT_SETTING, scratch_folder
 
 
 def csv_lines(folder):
@@ -42,14 +42,44 @@ def test_exported_files_are_headed_and_carry_the_utc_offset(spark, tmp_path):
     assert lines == ["Datetime,open,high,low,close,volume,symbol", "2024-06-26 00:00:00.000000+00:00,1.0,2.0,,1.5,,X"]
 
 
-def test_a_single_series_file_is_read_with_its_offsets_and_its_header_is_checked(spark, tmp_path):
-    line = "2024-06-26 01:00:00+01:00,1,2,0.5,1.5,7"
-    (tmp_path / "good.csv").write_text(f"Datetime,open,high,low,close,volume\r\n{line}\r\n")
-    (tmp_path / "swapped.csv").write_text(f"Datetime,close,high,low,open,volume\n{line}\n")
+def test_a_single_series_file_is_bound_by_its_header_and_read_with_its_offsets(spark, tmp_path):
+    time, folder = "2024-06-26 01:00:00+01:00", tmp_path / "in"
+    folder.mkdir()
+    (folder / "plain.csv").write_text(f"Datetime,open,high,low,close,volume\r\n{time},1,2,0.5,1.5,7\r\n")
+    (folder / "swapped.csv").write_text(f"Datetime,close,high,low,open,volume\n{time},1.5,2,0.5,1,7\n")
+    (tmp_path / "provider.csv").write_text(f"Volume,Adj Close,Close,Low,High,Open,Datetime\n7,x,1.5,0.5,2,1,{time}\n")
+    (tmp_path / "short.csv").write_text(f"Datetime,open,high,close,volume\n{time},1,2,1.5,7\n")
     expected = bars_frame(spark, [("X", START, 1.0, 2.0, 0.5, 1.5, 7)])
-    assert_same(import_csv(spark, f"{tmp_path}/good.csv", f"{tmp_path}/out", symbol="X"), expected)
+    for name in ("in/plain", "in/swapped", "provider"):
+        assert_same(import_csv(spark, f"{tmp_path}/{name}.csv", f"{tmp_path}/out", symbol="X"), expected)
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
-        read_series_csv(spark, f"{tmp_path}/swapped.csv", symbol="X").collect()
+        read_series_csv(spark, str(folder), symbol="X").collect()
+    with pytest.raises(MissingColumnError, match="low"):
+        read_series_csv(spark, f"{tmp_path}/short.csv", symbol="X")
+
+
+def test_files_with_different_headers_form_one_history(spark, tmp_path):
+    def write(number, names, bars, *junk):
+        rows = [dict(zip(("note", "Datetime", "open", "high", "low", "close", "volume"), bar)) for bar in bars]
+        lines = [names, *(",".join(str(row[name]) for name in names.split(",")) for row in rows), *junk]
+        folder = tmp_path / "in/symbol=X%2F1" / f"file_id={number}"
+        folder.mkdir(parents=True)
+        (folder / "bars.csv").write_text("\r\n".join(lines))
+
+    bars, outdated = walk("X/1", 150), walk("X/1", 150, seed=9)
+    write(9, "Datetime,open,high,low,close,volume", bars[:80] + outdated[80:100], "cut,off")
+    write(10, "volume,close,note,low,high,open,Datetime", outdated[100:] + bars[80:])
+    write(11, "Datetime,open,close", outdated[:1])
+    with pytest.raises(MissingInputError, match="nowhere"):
+        process_bar_files(spark, f"{tmp_path}/nowhere", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        features = process_bar_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_same(features, build_features(bars_frame(spark, bars)))
+    rejected = spark.read.parquet(f"{tmp_path}/out/lines/accepted=false").select("line_no", "reason")
+    unsound = "header does not name each bar column once"
+    assert sorted(rejected.collect()) == [(1, unsound), (2, unsound), (102, "wrong number of fields")]
 
 
 def test_nothing_is_written_without_bars(spark, tmp_path):
@@ -100,29 +130,6 @@ def test_provider_names_are_normalized_and_a_period_excludes_its_end(spark):
     assert_same(select_bars(bars, ["X"], start=rows[1][1], end=rows[3][1]), bars_frame(spark, rows[1:3]))
 
 
-def test_updates_may_come_twice_in_any_order_and_a_stopped_merge_harms_nothing(spark, odd_dir, tmp_path, monkeypatch):
-    updates, target = market.odd_updates(), f"{tmp_path}/store"
-    batches = [write_tables(tmp_path / str(i), bar_updates=updates[i::2]) for i in range(2)]
-
-    def merge(batch):
-        return store.upsert_bars(spark, PRICE_BARS.path_in(odd_dir), BAR_UPDATES.path_in(batch), target)
-
-    def stop_halfway(frame, path):
-        frame.limit(3).write.parquet(path)
-        raise InterruptedError
-
-    first = merge(batches[1]).toArrow()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "write_table", stop_halfway)
-        merge(batches[0])
-    assert_same(store.read_store(spark, target), first)
-
-    merge(batches[0])
-    assert_same(merge(odd_dir).drop("received_at"), run_sql(MERGED_BARS, odd_dir))
-    rejected = spark.read.parquet(f"{Versions(spark, target).current_path('store')}/rejected")
-    assert sorted(rejected.select("update_id", "reason").collect()) == [(503, "no symbol"), (504, "no time")]
-
-
 def test_scratch_space_lies_under_the_checkpoint_folder_of_the_session(spark):
     folders = {scratch_folder(spark, "trial") for _ in range(2)}
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

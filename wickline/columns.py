@@ -3,3 +3,8 @@
 BAR_KEY = ("symbol", "ts")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
+
+
+def quoted(name: str) -> str:
+    """A column name of a user's choosing, in the form that Spark takes literally."""
+    return "`" + name.replace("`", "``") + "`"

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.checks import require_path, require_rows
+from wickline.checks import require_columns, require_path, require_rows
+from wickline.columns import BAR_KEY
 from wickline.operators.arrow import local_frame
-from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features
+from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features, drop_incomplete
 from wickline.operators.labels import TRAINING_LABELS, Labelling
-from wickline.operators.samples import as_vectors, feature_rows, labelled_samples, sequences
+from wickline.operators.samples import Samples, as_vectors, feature_rows, labelled_samples, sequences
+from wickline.operators.scaling import VECTOR
 from wickline.sources.bar_csv import read_series_csv, write_series_csv
 from wickline.sources.tables import PRICE_BARS
-from wickline.storage import write_table
+from wickline.storage import exists, write_table
 
 # Neighbouring samples share all but one row. Zstandard finds these long repeats if no dictionary hides them.
 _SAMPLE_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false", "maxRecordsPerFile": "1000000"}
@@ -20,19 +22,39 @@ _SAMPLE_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false", "m
 def store_features(spark: SparkSession, bars: str, output: str, as_csv: bool = False) -> DataFrame:
     """Store the feature table of the bars under `output`/features, as Parquet or as headed CSV, and read it back."""
     features, path = build_features(require_rows(PRICE_BARS.read(spark, bars), f"bars at {bars}")), f"{output}/features"
-    if not as_csv:
-        return write_table(features, path)
+    return write_feature_csv(features, path) if as_csv else write_table(features, path)
+
+
+def write_feature_csv(features: DataFrame, path: str) -> DataFrame:
+    """Write a feature table as headed CSV, replacing earlier output, and read it back."""
     write_series_csv(features, path)
-    return read_series_csv(spark, path, {name: kind for name, kind in features.dtypes if name in FEATURES})
+    values = {name: kind for name, kind in features.dtypes if name not in BAR_KEY}
+    return read_series_csv(features.sparkSession, path, values)
+
+
+def stored_features(spark: SparkSession, data: str) -> tuple[str, ...]:
+    """The features that `data` offers: every column of a feature table but its key, or all 81 for plain bars."""
+    table = _feature_table(spark, data)
+    return FEATURES if table is None else tuple(name for name in table.columns if name not in BAR_KEY)
 
 
 def read_vectors(spark: SparkSession, data: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Feature vectors from a stored feature table or, if `data` holds only bars, from features built of them."""
-    require_path(spark, data, "bars or features")
-    table = spark.read.parquet(data)
-    if any(name in table.columns for name in INDICATOR_COLUMNS):
-        return as_vectors(table, features)
-    return feature_rows(PRICE_BARS.conform(table, data), features)
+    """Feature vectors from a feature table, in Parquet or CSV, or from features built of plain Parquet bars.
+
+    Rows of a feature table that lack the close or one of the features are left out.
+    """
+    table = _feature_table(spark, data)
+    if table is None:
+        return feature_rows(PRICE_BARS.read(spark, data), features)
+    vectors = as_vectors(require_columns(table, ["close"], data), features)
+    # The test is unknown, and so fails, for a vector that holds a null.
+    return drop_incomplete(vectors, ["close"]).where(f"NOT array_contains({VECTOR}, double('NaN'))")
+
+
+def read_samples(spark: SparkSession, data: str, labelling: Labelling) -> Samples:
+    """Unscaled, labelled samples of all the `stored_features`."""
+    features = stored_features(spark, data)
+    return labelled_samples(read_vectors(spark, data, features), features, labelling)
 
 
 def store_dataset(
@@ -42,8 +64,17 @@ def store_dataset(
 
     Beside them lie the tables `feature_order` and `scaler`. The look-ahead that made a label is never a feature.
     """
-    samples, scaler = labelled_samples(read_vectors(spark, data), FEATURES, labelling).scaled(scale_on_train)
+    samples, scaler = read_samples(spark, data, labelling).scaled(scale_on_train)
     order = [{"position": position, "feature": name} for position, name in enumerate(samples.features)]
     write_table(local_frame(spark, order, "position int, feature string"), f"{output}/feature_order")
     scaler.save(f"{output}/scaler")
     return write_table(sequences(samples).drop("label_ts"), f"{output}/samples", _SAMPLE_FILES)
+
+
+def _feature_table(spark: SparkSession, data: str) -> DataFrame | None:
+    """The feature table at a location; None if it holds Parquet bars without any indicator."""
+    require_path(spark, data, "bars or features")
+    if data.endswith(".csv") or exists(spark, f"{data}/*.csv"):
+        return read_series_csv(spark, data, values=None)
+    table = spark.read.parquet(data)
+    return table if any(name in table.columns for name in INDICATOR_COLUMNS) else None

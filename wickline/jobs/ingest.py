@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.checks import require_rows
 from wickline.errors import EmptyInputError
+from wickline.jobs.datasets import write_feature_csv
 from wickline.operators.bars import distinct_bars
-from wickline.sources.bar_csv import accepted_lines, parse_lines, read_series_csv, write_series_csv
+from wickline.operators.features import build_features
+from wickline.sources.bar_csv import (
+    accepted_lines,
+    parse_lines,
+    read_file_lines,
+    read_series_csv,
+    winning_lines,
+    write_series_csv,
+)
 from wickline.sources.downloads import check_replies, downloaded_bars, requested_rows
 from wickline.sources.tables import BAR_CSV_LINES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
 from wickline.storage import checkpoint_measured, materialize, write_table
@@ -40,9 +49,18 @@ def import_csv_archive(spark: SparkSession, lines: str, output: str) -> DataFram
 
     Rejected files and lines are set aside, with their text and a reason, under `output`/lines/accepted=false.
     """
-    parsed, path = parse_lines(BAR_CSV_LINES.read(spark, lines)), f"{output}/lines"
-    parsed.write.mode("overwrite").partitionBy("accepted").option("partitionOverwriteMode", "static").parquet(path)
-    return accepted_lines(spark.read.schema(parsed.schema).parquet(path))
+    return _sort_out(BAR_CSV_LINES.read(spark, lines), f"{output}/lines")
+
+
+def process_bar_files(spark: SparkSession, files: str, output: str, symbol: str | None = None) -> DataFrame:
+    """Turn single-symbol bar CSV files into feature CSV under `output`/features, replacing earlier output.
+
+    Each file's columns are bound by its own header. Files lie in folders `symbol=NAME`, or all belong to `symbol`. A
+    symbol's files form one history; see `winning_lines`. Rejected files and lines are set aside, with their text and a
+    reason, under `output`/lines/accepted=false.
+    """
+    accepted = _sort_out(require_rows(read_file_lines(spark, files, symbol), f"lines at {files}"), f"{output}/lines")
+    return write_feature_csv(build_features(materialize(winning_lines(accepted), "bars")), f"{output}/features")
 
 
 def import_csv(spark: SparkSession, files: str, output: str, symbol: str | None = None) -> DataFrame:
@@ -58,3 +76,10 @@ def export_csv(spark: SparkSession, bars: str, output: str) -> DataFrame:
     stored = require_rows(PRICE_BARS.read(spark, bars), f"bars at {bars}")
     write_series_csv(distinct_bars(stored), f"{output}/bars")
     return read_series_csv(spark, f"{output}/bars")
+
+
+def _sort_out(lines: DataFrame, path: str) -> DataFrame:
+    """Parse lines, store the accepted and the rejected ones apart, and return the accepted."""
+    parsed = parse_lines(lines)
+    parsed.write.mode("overwrite").partitionBy("accepted").option("partitionOverwriteMode", "static").parquet(path)
+    return accepted_lines(lines.sparkSession.read.schema(parsed.schema).parquet(path))

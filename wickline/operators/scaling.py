@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.checks import require_columns, require_path
-from wickline.columns import BAR_KEY
+from wickline.columns import BAR_KEY, quoted
 from wickline.operators.lookup import Lookup
 from wickline.operators.segments import Segments
 
@@ -21,7 +21,7 @@ VECTOR = "features"
 def feature_vector(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, and the features packed in order into one array of doubles."""
     require_columns(rows, features, "the feature table")
-    return rows.selectExpr(*keep, f"array({', '.join(f'double({name})' for name in features)}) AS {VECTOR}")
+    return rows.selectExpr(*keep, f"array({', '.join(f'double({quoted(name)})' for name in features)}) AS {VECTOR}")
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,17 @@
 """Headed CSV files of bars: a lossless export, and a strict reader for archives of uneven quality."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wickline.checks import require_path
-from wickline.columns import BAR_KEY, OHLCV, PRICES
+from wickline.checks import require_columns, require_path
+from wickline.columns import BAR_KEY, OHLCV, PRICES, quoted
 from wickline.functions.numeric import nan_to_null
+from wickline.operators.bars import normalize_names
+from wickline.operators.latest import latest_per_key
 from wickline.operators.lookup import attach
 from wickline.sources.tables import PRICE_BARS
+from wickline.storage import materialize
 
 TIME_COLUMN = "Datetime"
 BAR_VALUES = {column: PRICE_BARS.columns[column] for column in OHLCV}
@@ -45,29 +49,70 @@ def write_series_csv(rows: DataFrame, path: str) -> None:
     Null and NaN become empty fields.
     """
     values = [
-        nan_to_null(name).alias(name) if kind == "double" else name for name, kind in rows.dtypes if name not in BAR_KEY
+        (nan_to_null(F.col(quoted(name))) if kind == "double" else F.col(quoted(name))).alias(name)
+        for name, kind in rows.dtypes
+        if name not in BAR_KEY
     ]
     writer = rows.select(F.col("ts").alias(TIME_COLUMN), *values, "symbol").write.mode("overwrite")
     writer.options(**_CSV_OPTIONS, **_WRITE_OPTIONS).csv(path)
 
 
 def read_series_csv(
-    spark: SparkSession, path: str, values: dict[str, str] = BAR_VALUES, symbol: str | None = None
+    spark: SparkSession, path: str, values: dict[str, str] | None = BAR_VALUES, symbol: str | None = None
 ) -> DataFrame:
-    """Read what `write_series_csv` wrote; `values` gives the types of the value columns, in file order.
+    """Read sound files with a common header, such as those of `write_series_csv`, binding their columns by name.
 
-    For files of one series without a symbol column, pass its `symbol`. A header that disagrees with the
-    declared columns, or a field that does not parse, is an error.
+    `values` gives the wanted columns and their types; None stands for all, in header order, as doubles. Files without
+    a symbol column are one series, named `symbol`. A missing column, a file whose header differs from the others, or a
+    field that does not parse is an error.
     """
     require_path(spark, path, "CSV files")
-    columns = {TIME_COLUMN: "timestamp", **values} | ({"symbol": "string"} if symbol is None else {})
-    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    reader = reader.options(**_CSV_OPTIONS, **_READ_OPTIONS)
+    written = spark.read.options(**_CSV_OPTIONS).csv(path)
+    header = require_columns(normalize_names(written), [TIME_COLUMN, *(values or ())], path).columns
+    values = values or {name: "double" for name in header if name not in (TIME_COLUMN, "symbol")}
+    kinds = {TIME_COLUMN: "timestamp", **values}
+    fields = StructType.fromDDL(", ".join(f"c{i} {kinds.get(name, 'string')}" for i, name in enumerate(header)))
+    schema = StructType([StructField(name, field.dataType) for name, field in zip(written.columns, fields)])
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, **_READ_OPTIONS)
     # Only a symbol can hold a line break. Files without one may be split between tasks and end lines in any way.
-    rows = (reader.options(multiLine=True, lineSep="\n") if symbol is None else reader).csv(path)
+    rows = (reader.options(multiLine=True, lineSep="\n") if "symbol" in header else reader).csv(path).toDF(*fields.names)
+    columns = dict(zip(header, map(F.col, fields.names)))
     # Spark reads an empty text as null, and a stored symbol is never null.
-    name = F.coalesce("symbol", F.lit("")) if symbol is None else F.lit(symbol)
-    return rows.select(name.alias("symbol"), F.col(TIME_COLUMN).alias("ts"), *values)
+    name = F.coalesce(columns.get("symbol", F.lit(symbol)), F.lit(""))
+    return rows.select(name.alias("symbol"), columns[TIME_COLUMN].alias("ts"), *(columns[v].alias(v) for v in values))
+
+
+def read_file_lines(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Single-symbol text files as the input of `parse_lines`, with their path as `file_id`.
+
+    A file's symbol is named by a folder `symbol=NAME` above it, or else by `symbol`. Long files are read by many
+    tasks: each numbers its own lines, and the counts of the parts before it are added.
+    """
+    require_path(spark, path, "CSV files")
+    is_filed = "symbol" in spark.read.text(path).columns
+    texts = spark.read.schema("value string, symbol string" if is_filed else "value string").text(path, lineSep="\n")
+    numbered = texts.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("number"),
+        F.coalesce(F.col("symbol") if is_filed else F.lit(symbol), F.lit("")).alias("symbol"),
+        F.col("value").alias("line"),
+    )
+    lines = materialize(numbered, "lines")
+    parts = lines.groupBy("file_id", "part").agg(F.count("*").alias("n"), F.max("number").alias("last"))
+    shift = F.sum("n").over(Window.partitionBy("file_id").orderBy("part")) - F.col("last")
+    placed = attach(lines, parts.select("file_id", "part", shift.alias("shift")), ["file_id", "part"], salt_by=None)
+    return placed.selectExpr("file_id", "number + shift AS line_no", "symbol", "line")
+
+
+def winning_lines(accepted: DataFrame) -> DataFrame:
+    """One bar per symbol and time from the accepted lines of files on disk: the last line of the last file wins.
+
+    Files go by the number of a folder `file_id=N` above them, and then by path.
+    """
+    number = F.regexp_extract("file_id", r"/file_id=(-?\d+)/", 1).try_cast("long")
+    ranked = accepted.withColumn("file_no", number)
+    return latest_per_key(ranked, BAR_KEY, ["file_no", "file_id", "line_no"]).select(*BAR_KEY, *OHLCV)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
