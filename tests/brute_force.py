@@ -104,6 +104,28 @@ def f1_scores(scored):
     return [f1(code) for code in range(3)]
 
 
+def evaluation_report(scored):
+    """Per symbol and class, the row of the confusion matrix and the scores."""
+    reports = []
+    for symbol, rows in scored.groupby("symbol"):
+        cells = np.bincount(3 * rows.target + rows.prediction, minlength=9).reshape(3, 3)
+        f1 = f1_scores(rows)
+        support, predicted, hits = cells.sum(axis=1), cells.sum(axis=0), np.diag(cells)
+        report = {"symbol": symbol, "target": [0, 1, 2], "class_name": ["Sell", "Hold", "Buy"], "support": support}
+        report |= dict(zip(["pred_sell", "pred_hold", "pred_buy"], cells.T))
+        report |= {"precision": hits / np.maximum(predicted, 1), "recall": hits / np.maximum(support, 1), "f1": f1}
+        report |= {"accuracy": hits.sum() / len(rows), "macro_f1": np.mean(f1), "weighted_f1": support @ f1 / len(rows)}
+        reports.append(pd.DataFrame(report))
+    return pd.concat(reports)
+
+
+def linear_prediction(weights, window):
+    """The class that a linear model picks from a window's newest row and its means over 6 and 24 rows."""
+    inputs = np.concatenate([window[-1], window[-6:].mean(axis=0), window.mean(axis=0), [1]])
+    sell, buy = weights.reshape(2, -1) @ inputs
+    return np.argmax([sell, 0, buy])
+
+
 def losses(scored):
     return -np.log(scored[PROBABILITIES].to_numpy(float)[np.arange(len(scored)), scored.target.to_numpy(int)])
 

@@ -19,7 +19,7 @@ def fitted(inputs, target, is_val, prior=None):
     fit = Fit.start(count_classes(target, ~is_val, is_val), n_features=1, prior=prior)
     while not (fit.history.is_over() if is_val.any() else fit.is_decided):
         fit = Fit.from_state(decode(encode(fit.to_state())))
-        fit = fit.advance(fit.measure(inputs, target, ~is_val, is_val), prior)
+        fit = fit.repeated() if fit.converged else fit.advance(fit.measure(inputs, target, ~is_val, is_val), prior)
     return fit
 
 

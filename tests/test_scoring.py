@@ -8,6 +8,9 @@ from tests import brute_force, market
 from tests.support import assert_same, run_sql, side_by_side, to_pandas
 from wickline.errors import MissingColumnError, MissingInputError
 from wickline.jobs.scoring import evaluate_model
+from wickline.models.evaluation import held_out_blocks
+from wickline.operators.labels import TRAINING_LABELS
+from wickline.operators.samples import as_vectors
 from wickline.plans import models, streams
 from wickline.plans.bars_sql import MERGED_BARS
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
@@ -45,18 +48,16 @@ def test_new_bars_are_scored_with_the_earlier_scaler(scored_tables):
 
 def test_evaluation_report(scored_tables):
     tables, results = scored_tables
-    network, expected = brute_force.saved_networks(tables)["full81"], []
+    network = brute_force.saved_networks(tables)["full81"]
     scored = brute_force.held_out_signals(network, brute_force.feature_table(tables), horizon=1, threshold=0.0005)
-    for symbol, rows in scored.groupby("symbol"):
-        cells = np.bincount(3 * rows.target + rows.prediction, minlength=9).reshape(3, 3)
-        f1 = brute_force.f1_scores(rows)
-        support, predicted, hits = cells.sum(axis=1), cells.sum(axis=0), np.diag(cells)
-        report = {"symbol": symbol, "target": [0, 1, 2], "class_name": ["Sell", "Hold", "Buy"], "support": support}
-        report |= dict(zip(["pred_sell", "pred_hold", "pred_buy"], cells.T))
-        report |= {"precision": hits / np.maximum(predicted, 1), "recall": hits / np.maximum(support, 1), "f1": f1}
-        report |= {"accuracy": hits.sum() / len(rows), "macro_f1": np.mean(f1), "weighted_f1": support @ f1 / len(rows)}
-        expected.append(pd.DataFrame(report))
-    assert_same(results[models.evaluate_saved_model].result(), pd.concat(expected))
+    assert_same(results[models.evaluate_saved_model].result(), brute_force.evaluation_report(scored))
+
+
+def test_evaluation_packs_only_the_test_rows_and_their_context(spark):
+    vectors = as_vectors(market.bars_frame(spark, market.walk("X", 430)), ["close"])
+    (block,) = held_out_blocks(vectors, ["close"], TRAINING_LABELS).frame.collect()
+    assert [sample.seq_idx for sample in block.samples] == list(range(320, 400))
+    assert len(np.frombuffer(block["values"])) == 80 + 23
 
 
 def test_each_saved_model_is_judged_under_its_own_settings(scored_tables):

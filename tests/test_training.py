@@ -6,28 +6,31 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import PROBABILITIES
 from tests.market import bars_frame, changed, odd_bars, walk, wave, write_tables
-from tests.support import assert_same, to_pandas
-from wickline.errors import EmptyInputError, MissingInputError
+from tests.support import assert_same, physical_plan, settings, to_pandas
+from wickline.errors import EmptyInputError, MissingColumnError, MissingInputError
 from wickline.jobs import training
 from wickline.jobs.scoring import evaluate_model
 from wickline.models import blocks as blocks_module
+from wickline.models import linear_training
 from wickline.models.backprop import Architecture
-from wickline.models.blocks import Blocks
+from wickline.models.blocks import Blocks, unpack
 from wickline.models.history import Progress
 from wickline.models.linear_training import fit_model
-from wickline.models.network_training import TrainingPlan, fit_network
-from wickline.models.registry import load_model, model_folder
+from wickline.models.network_training import TrainingPlan, fit_network, training_rounds
+from wickline.models.registry import load_model, load_scaler, model_folder
 from wickline.models.scoring import signals
 from wickline.models.symbol_models import fit_symbol_models
-from wickline.operators.features import FEATURES
+from wickline.operators.features import FEATURES, build_features
 from wickline.operators.labels import TRAINING_LABELS, Labelling
 from wickline.operators.samples import bar_samples
 from wickline.plans import models
+from wickline.sources.bar_csv import write_series_csv
 from wickline.sources.tables import PRICE_BARS
 from wickline.storage import Versions
 
@@ -129,7 +132,7 @@ def test_test_targets_and_the_shape_of_the_sum_do_not_matter(wave_samples, monke
 def test_the_network_learns_and_can_be_resumed(spark, wave_samples, tmp_path, monkeypatch):
     blocks = Blocks.scaled(wave_samples)
     small = Architecture(lstm1=8, lstm2=4, dense=8)
-    plan = TrainingPlan(small, max_passes=6, batch_size=8, learning_rate=0.02, batches_between_averages=30)
+    plan = TrainingPlan(small, max_passes=6, batch_size=8, learning_rate=0.02, replicas=3)
     matrices, history = fit_network(blocks, plan)
     assert history.best.val_accuracy > 0.75
 
@@ -141,6 +144,102 @@ def test_the_network_learns_and_can_be_resumed(spark, wave_samples, tmp_path, mo
     np.testing.assert_allclose(resumed[0], matrices[0], atol=1e-4)
 
 
+def test_the_network_is_the_same_on_any_cluster(spark, wave_samples, monkeypatch):
+    plan, fits = TrainingPlan(Architecture(4, 3, 4), max_passes=2, replicas=3), []
+    for cores in (2, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            fits.append(fit_network(Blocks.scaled(wave_samples), plan)[0])
+    for one, other in zip(*fits):
+        np.testing.assert_allclose(one, other, atol=1e-6)
+
+
+def test_the_stored_rounds_hold_every_train_sample_once(wave_samples):
+    def train_windows(frames):
+        blocks = [block.only("train") for frame in frames for block in unpack(frame.toArrow().to_batches())]
+        return sorted(window.tobytes() for block in blocks for window in block.windows)
+
+    blocks = Blocks.scaled(wave_samples)
+    rounds = [shares.frame for shares in training_rounds(blocks, TrainingPlan(replicas=4, rounds_per_pass=3))]
+    assert len(rounds) == 3 and not any("Exchange" in physical_plan(frame) for frame in rounds)
+    assert train_windows(rounds) == train_windows([blocks.holding("train").frame])
+
+
+def test_the_network_query_stops_by_patience_and_reports_its_best_pass(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "scratch_folder", lambda *_: str(tmp_path))
+    report = to_pandas(models.train_and_evaluate_network(spark, tiny_dir))
+    folder = model_folder(spark, str(tmp_path))
+    history, best = to_pandas(spark.read.parquet(f"{folder}/history"), "step"), report.best_step[0]
+    assert list(report.val_losses[0]) == list(history.val_loss)
+    assert best == history.val_loss.argmin() + 1 and len(history) == min(100, best + 5)
+
+    train, val = (report[(report.split == split) & (report.support > 0)] for split in ("train", "val"))
+    assert np.average(val.loss, weights=val.support) == pytest.approx(history.val_loss.min(), abs=1e-4)
+    counts = pd.concat([train, val]).groupby("target").support.sum()
+    assert np.average(train.loss, weights=train.support / counts[train.target].to_numpy()) < np.log(3)
+
+    spark.read.parquet(f"{folder}/model").write.parquet(f"{tmp_path}/saved_models.parquet")
+    (network,) = brute_force.saved_networks(tmp_path).values()
+    scored = brute_force.held_out_signals(network, brute_force.feature_table(tiny_dir), horizon=1, threshold=0.0005)
+    expected = brute_force.evaluation_report(scored)
+    assert_same(report[report.split == "test"][expected.columns], expected)
+
+
+def test_only_passes_that_move_the_weights_scan_the_samples(wave_samples, monkeypatch):
+    blocks, make_pass, tried = Blocks.scaled(wave_samples), linear_training._make_pass, []
+
+    def noting_pass(blocks, tasks, fits, step_share):
+        tried.append(fits[0].trial.tobytes())
+        return make_pass(blocks, tasks, fits, step_share)
+
+    monkeypatch.setattr(linear_training, "_make_pass", noting_pass)
+    for step_share in (1.0, 0.5):
+        tried.clear()
+        passes = fit_model(blocks, step_share=step_share).history.passes
+        assert len(set(tried)) == len(tried)
+    assert len(tried) == len(passes) + 1
+
+
+def test_a_roundtrip_keeps_the_test_period_out_of_the_saved_scaler(spark, tmp_path, monkeypatch):
+    spiked = [changed(bar, high=500.0, close=400.0) if i == 680 else bar for i, bar in enumerate(WAVES)]
+    tables = write_tables(tmp_path / "in", price_bars=spiked)
+    monkeypatch.setattr(models, "scratch_folder", lambda *_: str(tmp_path))
+    report = models.model_roundtrip(spark, tables)
+    weights = load_model(spark, f"{tmp_path}/model").weights
+    ranges = {row.symbol: row for row in load_scaler(spark, f"{tmp_path}/model").ranges.frame.collect()}
+    assert ranges["A"].highest[FEATURES.index("close")] < 103
+
+    scored = []
+    for symbol, rows in brute_force.feature_table(tables).groupby("symbol"):
+        rows, features = brute_force.labelled(rows), list(FEATURES)
+        ends = np.flatnonzero(rows.split == "test")
+        earlier = rows[: ends[0]]
+        extremes = earlier[features].agg(["min", "max"])
+        np.testing.assert_allclose([ranges[symbol].lowest, ranges[symbol].highest], extremes, rtol=1e-6, atol=1e-9)
+        scaled = brute_force.scale(rows, features, fitted_on=earlier)
+        predictions = [brute_force.linear_prediction(weights, scaled[end - 23 : end + 1]) for end in ends]
+        scored.append(rows.iloc[ends].assign(prediction=predictions))
+    assert_same(report, brute_force.evaluation_report(pd.concat(scored)))
+
+
+def test_training_uses_the_columns_that_a_table_has_in_parquet_or_csv(spark, tmp_path):
+    names = (*FEATURES[:21], "my `range` 1.5")
+    features = build_features(bars_frame(spark, WAVES), names[:-1])
+    features.withColumn(names[-1], F.expr("if(volume > 10, high - low, NULL)")).write.parquet(f"{tmp_path}/parquet")
+    stored = spark.read.parquet(f"{tmp_path}/parquet")
+    write_series_csv(stored, f"{tmp_path}/csv")
+    write_series_csv(stored.drop("atr_14"), f"{tmp_path}/narrow")
+
+    for kind in ("parquet", "csv"):
+        training.train_trend_model(spark, f"{tmp_path}/{kind}", f"{tmp_path}/{kind}-model")
+    from_parquet, from_csv = (load_model(spark, f"{tmp_path}/{kind}-model") for kind in ("parquet", "csv"))
+    assert from_parquet.features == from_csv.features == names
+    np.testing.assert_allclose(from_csv.weights, from_parquet.weights)
+    assert to_pandas(evaluate_model(spark, f"{tmp_path}/csv-model", f"{tmp_path}/csv")).accuracy.min() > 0.7
+    with pytest.raises(MissingColumnError, match="atr_14"):
+        evaluate_model(spark, f"{tmp_path}/csv-model", f"{tmp_path}/narrow")
+
+
 def test_the_full_network_is_saved_like_any_other_and_scores_the_test_samples(spark, tables, tmp_path):
     run = training.train_network(spark, PRICE_BARS.path_in(tables), str(tmp_path), plan=TrainingPlan(max_passes=1))
     saved = spark.read.parquet(f"{model_folder(spark, str(tmp_path))}/model")

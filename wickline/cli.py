@@ -42,13 +42,17 @@ COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_downloads,
     "import-csv": ingest.import_csv,
     "import-archive": ingest.import_csv_archive,
+    "process-csv": ingest.process_bar_files,
     "export-csv": ingest.export_csv,
     "upsert": store.upsert_bars,
     "features": datasets.store_features,
+    "start-features": store.start_feature_store,
+    "refresh-features": store.refresh_features,
     "dataset": datasets.store_dataset,
     "train": training.train_trend_model,
     "train-on-bars": training.train_bar_model,
     "train-network": training.train_network,
+    "train-and-evaluate-network": training.train_and_evaluate_network,
     "train-per-symbol": training.train_symbol_models,
     "evaluate": scoring.evaluate_model,
     "score": scoring.score_bars,
@@ -70,10 +74,14 @@ def _labelling(text: str) -> Labelling:
     return Labelling(int(horizon), float(threshold))
 
 
+def _plan(text: str) -> TrainingPlan:
+    return TrainingPlan(**dict(zip(("max_passes", "replicas", "rounds_per_pass"), map(int, text.split(",")))))
+
+
 # The options that stand for a job's structured parameters.
 _OPTIONS = {
     "labelling": ("--labels", _labelling, "HORIZON,THRESHOLD", "rows ahead and the return that is a move, as 6,0.002"),
-    "plan": ("--max-passes", lambda text: TrainingPlan(max_passes=int(text)), "N", "the most passes to make"),
+    "plan": ("--plan", _plan, "PASSES[,REPLICAS[,ROUNDS]]", "the most passes, the tasks that learn, averages per pass"),
     "pace": ("--every", lambda text: Pace(interval=text), "INTERVAL", "keep running, with a step every '1 minute'"),
 }
 

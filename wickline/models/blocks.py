@@ -129,6 +129,18 @@ class Blocks:
         """The blocks with a sample of the given split."""
         return replace(self, frame=self.frame.where(F.array_contains("samples.split", split)))
 
+    def divided(self, n_samples: int) -> "Blocks":
+        """The same samples in blocks of at most so many."""
+        row_bytes = F.col("width") * np.float64().itemsize
+        context = F.octet_length("values") - F.size("samples") * row_bytes
+        first = F.col("_first")
+        parts = self.frame.withColumn("_first", F.explode(F.sequence(F.lit(0), F.size("samples") - 1, F.lit(n_samples))))
+        cut = {
+            "values": F.substring("values", first * row_bytes + 1, n_samples * row_bytes + context),
+            "samples": F.slice("samples", first + 1, n_samples),
+        }
+        return replace(self, frame=parts.withColumns(cut).drop("_first"))
+
     def positions(self, features: Sequence[str]) -> list[int]:
         """Where the given features lie in the blocks."""
         if missing := [name for name in features if name not in self.features]:
@@ -136,20 +148,28 @@ class Blocks:
         return [self.features.index(name) for name in features]
 
     def score(
-        self, predict: Callable[[Block], np.ndarray], features: Sequence[str] | None = None, split: str | None = None
+        self,
+        predict: Callable[[Block], np.ndarray],
+        features: Sequence[str] | None = None,
+        split: str | None = None,
+        with_last_sum: bool = False,
     ) -> DataFrame:
-        """Each sample, or each of one split, with the `probability` that `predict` gives it from the named features."""
+        """Each sample, or each of one split, with the `probability` that `predict` gives it from the named features.
+
+        `last_sum` adds up the newest row that the model read, so that its inputs can be checked.
+        """
         positions = self.positions(self.features if features is None else features)
         described = self.frame.schema["samples"].dataType.elementType
         schema = StructType([self.frame.schema["symbol"], *described]).add("probability", ArrayType(DoubleType()))
+        schema = schema.add("last_sum", DoubleType()) if with_last_sum else schema
         names = schema.names
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in unpack(batches):
-                block = block if split is None else block.only(split)
+                block = (block if split is None else block.only(split)).with_features(positions)
                 symbols = pa.repeat(block.record["symbol"][0], len(block))
-                probabilities = to_lists(predict(block.with_features(positions)))
-                yield pa.record_batch([symbols, *block.samples.flatten(), probabilities], names=names)
+                sums = [block.values[block.length - 1 :].sum(axis=1)] if with_last_sum else []
+                yield pa.record_batch([symbols, *block.samples.flatten(), to_lists(predict(block)), *sums], names=names)
 
         return (self if split is None else self.holding(split)).frame.mapInArrow(score_blocks, schema)
 

@@ -14,6 +14,9 @@ from wickline.storage import Versions, read_bytes, write_bytes
 MAX_PASSES = 100
 TALLY_SIZE = 4
 
+# Scores are kept to this many decimals, so that the order in which tasks were added up never decides which pass is best.
+_SCORE_DECIMALS = 8
+
 CURVE_SCHEMA = """step int, n_train bigint, n_val bigint, loss double, accuracy double,
     val_loss double, val_accuracy double, is_best boolean"""
 
@@ -45,7 +48,8 @@ class Scores:
     def of(cls, train: np.ndarray, val: np.ndarray) -> "Scores":
         """From the `tally` of each split; NaN for a split without samples."""
         sums, counts = np.concatenate([train, val]).reshape(-1, 2).T
-        return cls(*(float(total / count) if count else np.nan for total, count in zip(sums, counts)))
+        means = (float(total / count) if count else np.nan for total, count in zip(sums, counts))
+        return cls(*(round(mean, _SCORE_DECIMALS) for mean in means))
 
 
 @dataclass(frozen=True)

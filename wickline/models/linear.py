@@ -108,7 +108,7 @@ class Fit:
     @property
     def n_sums(self) -> int:
         """The length of what `measure` returns."""
-        return 2 * TALLY_SIZE + (0 if self.converged else len(self.trial) * (len(self.trial) + 1))
+        return 2 * TALLY_SIZE + len(self.trial) * (len(self.trial) + 1)
 
     def measure(self, inputs: np.ndarray, target: np.ndarray, train: np.ndarray, val: np.ndarray) -> np.ndarray:
         """For some samples: the tallies of both splits, then the gradient and curvature of the train loss."""
@@ -116,15 +116,20 @@ class Fit:
         validation = tally(predicted[val], target[val])
         predicted, target = predicted[train], target[train]
         weight = self.history.class_weights[target]
-        sums = [tally(predicted, target, weight), validation]
-        if not self.converged:
-            inputs = inputs[train]
-            errors = (predicted[:, _MOVES] - (target[:, None] == _MOVES)) * weight[:, None]
-            sums += [(errors.T @ inputs).ravel(), curvature(inputs, predicted, weight).ravel()]
-        return np.concatenate(sums)
-
-    def advance(self, sums: np.ndarray, prior: Prior | None = None) -> "Fit":
-        """Record the pass that measured `trial` and choose the next weights to try."""
+        inputs = inputs[train]
+        errors = (predicted[:, _MOVES] - (target[:, None] == _MOVES)) * weight[:, None]
+        derivatives = (errors.T @ inputs).ravel(), curvature(inputs, predicted, weight).ravel()
+        return np.concatenate([tally(predicted, target, weight), validation, *derivatives])
+
+    def repeated(self) -> "Fit":
+        """Record a pass of a converged fit. Its weights stay as they are, so its scores are known without a scan."""
+        return replace(self, history=self.history.after(self.history.passes[-1]))
+
+    def advance(self, sums: np.ndarray, prior: Prior | None = None, step_share: float = 1.0) -> "Fit":
+        """Record the pass that measured `trial` and choose the next weights to try.
+
+        With a `step_share` below 1 only that part of each step is taken, and the weights never stop moving.
+        """
         size = len(self.trial)
         train, val, gradient, hessian = np.split(sums, [TALLY_SIZE, 2 * TALLY_SIZE, 2 * TALLY_SIZE + size])
         stiffness = (1 + _RIDGE_PER_SAMPLE * self.history.n_train) * np.eye(size)
@@ -134,7 +139,7 @@ class Fit:
         objective = train[0] + offset @ stiffness @ offset / 2
         is_first = np.isinf(self.objective)
 
-        if objective > self.objective * (1 + _SUMMING_NOISE) and not self.converged:
+        if objective > self.objective * (1 + _SUMMING_NOISE):
             # The step overshot. The model stays as it was, and half the step is tried.
             history = self.history.after(self.history.passes[-1]) if self.history.passes else self.history
             return replace(self, history=history, trial=(self.accepted + self.trial) / 2)
@@ -142,13 +147,11 @@ class Fit:
         history = self.history if is_first else self.history.after(Scores.of(train, val))
         best = self.trial if history.just_improved else self.best
         fit = replace(self, history=history, accepted=self.trial, best=best, objective=objective)
-        if self.converged:
-            return fit
         gradient = gradient + stiffness @ offset
         step = np.linalg.solve(hessian.reshape(size, size) + stiffness, gradient)
-        if not is_first and gradient @ step / 2 < _SMALLEST_GAIN * history.n_train:
+        if step_share == 1 and not is_first and gradient @ step / 2 < _SMALLEST_GAIN * history.n_train:
             return replace(fit, converged=True)
-        return replace(fit, trial=self.trial - step)
+        return replace(fit, trial=self.trial - step_share * step)
 
     def to_state(self) -> State:
         values = {name: np.asarray(value) for name, value in vars(self).items() if name != "history"}

@@ -36,15 +36,20 @@ def accuracy(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.withColumn("accuracy", F.try_divide("n_right", "n"))
 
 
-def class_scores(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+def class_scores(outcomes: DataFrame, by: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
     """Three rows per group, one per true class: its row of the confusion matrix, its support and its scores.
 
-    Classes that never occur are listed too, and a score with a zero denominator is 0.
+    Classes that never occur are listed too, and a score with a zero denominator is 0. The columns `means` are
+    averaged over each class's rows.
     """
-    cells = outcomes.groupBy(*by).agg(_confusion_cells().alias("cells"))
-    rows = cells.selectExpr(*by, "cells", "posexplode(cells) AS (target, row)").selectExpr(
+    averages = [
+        F.array(*(F.avg(F.when(F.col("target") == code, F.col(name))) for code in CLASSES)).alias(name) for name in means
+    ]
+    cells = outcomes.groupBy(*by).agg(_confusion_cells().alias("cells"), *averages)
+    rows = cells.selectExpr("*", "posexplode(cells) AS (target, row)").selectExpr(
         *by,
         "target",
+        *(f"{name}[target] AS {name}" for name in means),
         *(f"row[{code}] AS {name}" for code, name in zip(CLASSES, per_class("pred"))),
         "row[0] + row[1] + row[2] AS support",
         "cells[0][target] + cells[1][target] + cells[2][target] AS predicted",
@@ -80,11 +85,15 @@ def report_averages(report: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.select(*by, F.inline("averages"), "support")
 
 
-def evaluation_report(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The confusion matrix and the class scores, with the group's accuracy and mean F1 scores on each row."""
+def evaluation_report(outcomes: DataFrame, by: Sequence[str], with_loss: bool = False) -> DataFrame:
+    """The confusion matrix and the class scores, with the group's accuracy and mean F1 scores on each row.
+
+    `with_loss` adds the mean loss of each class's rows.
+    """
+    means = ["loss"] if with_loss else []
     group = Window.partitionBy(*by)
     total = F.sum("support").over(group)
-    return class_scores(outcomes, by).select(
+    return class_scores(outcomes, by, means).select(
         *by,
         "target",
         "class_name",
@@ -94,6 +103,7 @@ def evaluation_report(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
         F.try_divide(F.sum("hits").over(group), total).alias("accuracy"),
         F.avg("f1").over(group).alias("macro_f1"),
         F.try_divide(F.sum(F.col("f1") * F.col("support")).over(group), total).alias("weighted_f1"),
+        *means,
     )
 
 

@@ -14,9 +14,10 @@ from wickline.columns import BAR_KEY, OHLCV
 from wickline.functions.bars import is_complete
 from wickline.operators.features import FEATURES, build_features
 from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
+from wickline.operators.lookup import attach
 from wickline.operators.scaling import VECTOR, MinMaxScaler, feature_vector, with_trailing_scale
 from wickline.operators.segments import ROW, SERIES_ROWS, Segments, segment, segment_numbered, task_count
-from wickline.operators.splits import DEFAULT_HOLDOUT, Holdout
+from wickline.operators.splits import DEFAULT_HOLDOUT, TEST, Holdout
 from wickline.storage import checkpoint
 
 SEQUENCE_LENGTH = 24
@@ -94,6 +95,20 @@ def labelled_samples(
     return _cut(series, features, labelling, length, holdout, keep_last)
 
 
+def held_out_samples(vectors: DataFrame, features: Sequence[str], labelling: Labelling) -> tuple[Samples, DataFrame]:
+    """The test split of `labelled_samples`, and all labelled vectors, to fit a scaler on.
+
+    Rows are labelled and numbered without their vectors. Only those that a test sample reads are then shuffled.
+    """
+    outline = labelled_samples(vectors.withColumn(VECTOR, F.lit(None)), features, labelling)
+    tests = outline.ending_where(F.col("split") == TEST)
+    needed = checkpoint(tests.rows.where(F.col(ROW) > F.col("_test_row") - tests.length).drop(VECTOR))
+    spans = needed.groupBy("symbol").agg(F.min("ts").alias("_first_needed"), F.max("ts").alias("_last_labelled"))
+    labelled = attach(vectors, spans, ["symbol"]).where("ts <= _last_labelled AND close != 0")
+    wanted = labelled.where("ts >= _first_needed").select(*BAR_KEY, VECTOR).dropDuplicates(list(BAR_KEY))
+    return replace(tests, rows=needed.join(wanted, list(BAR_KEY))), labelled
+
+
 def bar_samples(bars: DataFrame, labelling: Labelling = TRAINING_LABELS) -> Samples:
     """Unscaled samples of the plain prices and volumes of the complete bars."""
     return labelled_samples(as_vectors(bars.where(is_complete()), OHLCV), OHLCV, labelling)

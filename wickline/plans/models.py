@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs import datasets, scoring, stages, training
 from wickline.models import evaluation
-from wickline.models.network_training import TrainingPlan
 from wickline.models.registry import load_networks
 from wickline.models.scoring import signals
 from wickline.models.walk_forward import walk_forward
@@ -17,9 +16,6 @@ from wickline.storage import scratch_folder
 BAR_NETWORK = "bars5"
 FULL_NETWORK = "full81"
 
-# Fewer passes for a query that someone waits for. The training job's own default is up to 100.
-_QUERY_PLAN = TrainingPlan(max_passes=20, sample_budget=75_000)
-
 
 def train_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier on all features, and score every sample with the saved model."""
@@ -37,10 +33,15 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the bidirectional LSTM network, and score the test samples with the saved network."""
-    run = training.train_network(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"), plan=_QUERY_PLAN)
+    run = training.train_network(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"))
     return signals(run.scored_samples(TEST), "target")
 
 
+def train_and_evaluate_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and reload the bidirectional LSTM network, and report its scores on every split."""
+    return training.train_and_evaluate_network(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"))
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a classifier on plain bars, pass by pass until it stops early."""
     run = training.train_bar_model(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"))
