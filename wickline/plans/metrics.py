@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators import metrics, runs
+from wickline.functions.classes import class_name
+from wickline.operators import backtest, metrics, runs
 from wickline.operators.splits import TEST
 from wickline.sources.tables import EPOCH_LOGS, PRICE_BARS, SCORED_SAMPLES, TRAINING_RUNS
 
@@ -20,8 +21,9 @@ def _test_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored sample as a named signal with its confidence."""
-    predicted = metrics.with_prediction(runs.distinct_samples(SCORED_SAMPLES.load(spark, data_dir)))
-    return predicted.select(*runs.SAMPLE_KEY, "prediction", "class_name", "confidence")
+    predicted = metrics.with_prediction(SCORED_SAMPLES.load(spark, data_dir))
+    distinct = runs.distinct_samples(predicted.select(*runs.SAMPLE_KEY, "split", "prediction", "confidence"))
+    return distinct.select(*runs.SAMPLE_KEY, "prediction", class_name("prediction").alias("class_name"), "confidence")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,9 @@ def realized_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged test predictions against what the stored prices did, under each run's own label settings."""
     tables = (table.load(spark, data_dir) for table in (SCORED_SAMPLES, TRAINING_RUNS, PRICE_BARS))
     return runs.realized_outcomes(*tables)
+
+
+def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each run's test signals would have earned and risked, beside simply holding."""
+    signals = backtest.traded_signals(SCORED_SAMPLES.load(spark, data_dir), PRICE_BARS.load(spark, data_dir))
+    return backtest.backtest(signals)

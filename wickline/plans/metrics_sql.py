@@ -97,3 +97,25 @@ SELECT run_id, prediction, count(*) AS n,
     count(*) FILTER (prediction = CASE WHEN r > threshold THEN 2 WHEN r < -threshold THEN 0 ELSE 1 END) AS n_right,
     avg(r) AS mean_return
 FROM returns GROUP BY run_id, prediction"""
+
+BACKTEST_RESULTS = f"""
+WITH {SERIES}, {_PREDICTIONS},
+returns AS (
+    SELECT symbol, ts, (lead(close) OVER (PARTITION BY symbol ORDER BY ts) - close) / close AS r
+    FROM series WHERE close > 0
+),
+equities AS (
+    SELECT run_id, symbol, ts, prediction != lag(prediction, 1, 1) OVER so_far AS is_trade,
+        product(greatest(0, 1 + (prediction - 1) * r)) OVER so_far AS traded,
+        product(greatest(0, 1 + r)) OVER so_far AS held
+    FROM predictions JOIN returns USING (symbol, ts) WHERE split = 'test' AND prediction IS NOT NULL AND r IS NOT NULL
+    WINDOW so_far AS (PARTITION BY run_id, symbol ORDER BY ts)
+),
+peaks AS (
+    SELECT *, greatest(1, max(traded) OVER so_far) AS traded_peak, greatest(1, max(held) OVER so_far) AS held_peak
+    FROM equities WINDOW so_far AS (PARTITION BY run_id, symbol ORDER BY ts)
+)
+SELECT run_id, symbol, count(*) AS n_signals, count(*) FILTER (is_trade) AS n_trades,
+    arg_max(traded, ts) AS final_equity, max(1 - traded / traded_peak) AS max_drawdown,
+    arg_max(held, ts) AS long_equity, max(1 - held / held_peak) AS long_drawdown
+FROM peaks GROUP BY run_id, symbol"""
