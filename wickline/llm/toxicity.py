@@ -25,6 +25,9 @@ from wickline.llm.word_features import SparseRows, word_features
 from wickline.operators.arrow import ColumnValues
 from wickline.storage import checkpoint_measured
 
+# A feature must be this many times as common in toxic texts. That leaves out everyday words, and keeps examples sparse.
+_MIN_LIFT = 3
+
 _SCORING_BYTES = 8 * 2**20
 _TRAINING_BYTES = 2 * 2**20
 _EXAMPLE_SCHEMA = "digest bigint, variant int, toxic int, columns array<int>, values array<double>"
@@ -107,12 +110,13 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
-    """The features that occur in a larger share of the toxic texts than of the clean ones, the most surely first."""
-    counts = map_batches(sample, _count_features, "feature string, in_toxic bigint, in_all bigint").groupBy("feature")
-    share = n_toxic / (n_toxic + n_clean)
-    excess = (F.sum("in_toxic") - share * F.sum("in_all")) / F.sqrt(F.sum("in_all"))
-    ranked = counts.agg(excess.alias("excess"), F.sum("in_toxic").alias("n")).where("excess > 0 AND n > 1")
-    return [row.feature for row in ranked.orderBy(F.desc("excess"), "feature").limit(limit).collect()]
+    """The features that are far more common in toxic texts than in clean ones, the most surely so first."""
+    counts = map_batches(sample, _count_features, "feature string, in_toxic bigint, in_all bigint")
+    totals = counts.groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
+    in_toxic, in_all = F.col("in_toxic"), F.col("in_all")
+    telling = totals.where((in_toxic > 1) & (in_toxic / n_toxic >= _MIN_LIFT * (in_all - in_toxic) / n_clean))
+    certainty = (in_toxic - in_all * n_toxic / (n_toxic + n_clean)) / F.sqrt(in_all)
+    return [row.feature for row in telling.orderBy(certainty.desc(), "feature").limit(limit).collect()]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[ColumnValues]:
