@@ -10,6 +10,7 @@ from wickline.functions.numeric import finite_or_null
 from wickline.operators.lookup import attach
 from wickline.operators.segments import ROW, segment
 from wickline.operators.splits import TEST
+from wickline.storage import checkpoint
 
 PATIENCE = 5
 SAMPLE_KEY = ("run_id", *BAR_KEY)
@@ -63,7 +64,7 @@ def realized_outcomes(scored: DataFrame, runs: DataFrame, bars: DataFrame) -> Da
     tests = scored.where(F.col("split") == TEST).withColumn("prediction", argmax_class(F.col("probability")))
     predictions = distinct_samples(tests.select(*SAMPLE_KEY, "split", "prediction").dropna(subset="prediction"))
     settings = runs.where("horizon >= 1").select("run_id", "horizon", "threshold")
-    closes = segment(bars, is_priced()).own_rows().select(*BAR_KEY, ROW, "close")
+    closes = checkpoint(segment(bars, is_priced()).own_rows().select(*BAR_KEY, ROW, "close"))
     later = closes.select("symbol", F.col(ROW).alias("later_row"), F.col("close").alias("future_close"))
     realized = (
         attach(predictions, settings, ["run_id"])
