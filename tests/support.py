@@ -57,7 +57,7 @@ def assert_same(actual, expected, atol=1e-9):
     actual, expected = _as_table(actual), _as_table(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert len(actual) == len(expected)
-    exact = [field for field in actual.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    exact = [field for field in actual.schema if not (_holds_doubles(field.type) or pa.types.is_list(field.type))]
     order = [(field.name, "ascending") for field in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:

@@ -177,7 +177,7 @@ def test_backfills_voided_bars_and_zero_closes_give_each_true_sample_once(spark,
         bars[i] = market.changed(bars[i], close=0.0)
     voided = [market.changed(bar, close=None) for bar in bars[350:395]]
     batches = [bars[30:200] + voided, bars[:30] + bars[400:]]
-    updates = [[(1000 * step + i, market.START, *bar) for i, bar in enumerate(rows)] for step, rows in enumerate(batches)]
+    updates = [[(i, market.START, *bar) for i, bar in enumerate(rows, 1000 * n)] for n, rows in enumerate(batches)]
     tables = market.write_tables(tmp_path / "all", price_bars=bars[200:400], bar_updates=updates[0] + updates[1])
     learn, learnt = refresh._Refresh._learn, {}
 

@@ -133,8 +133,8 @@ class Blocks:
         """The same samples in blocks of at most so many."""
         row_bytes = F.col("width") * np.float64().itemsize
         context = F.octet_length("values") - F.size("samples") * row_bytes
+        parts = self.frame.withColumn("_first", F.expr(f"explode(sequence(0, size(samples) - 1, {n_samples}))"))
         first = F.col("_first")
-        parts = self.frame.withColumn("_first", F.explode(F.sequence(F.lit(0), F.size("samples") - 1, F.lit(n_samples))))
         cut = {
             "values": F.substring("values", first * row_bytes + 1, n_samples * row_bytes + context),
             "samples": F.slice("samples", first + 1, n_samples),

@@ -14,7 +14,7 @@ from wickline.storage import Versions, read_bytes, write_bytes
 MAX_PASSES = 100
 TALLY_SIZE = 4
 
-# Scores are kept to this many decimals, so that the order in which tasks were added up never decides which pass is best.
+# Scores are kept to this many decimals, so that the order of adding up does not decide which pass is best.
 _SCORE_DECIMALS = 8
 
 CURVE_SCHEMA = """step int, n_train bigint, n_val bigint, loss double, accuracy double,

@@ -43,7 +43,8 @@ def class_scores(outcomes: DataFrame, by: Sequence[str], means: Sequence[str] =
     averaged over each class's rows.
     """
     averages = [
-        F.array(*(F.avg(F.when(F.col("target") == code, F.col(name))) for code in CLASSES)).alias(name) for name in means
+        F.array(*(F.expr(f"avg({name}) FILTER (WHERE target = {code})") for code in CLASSES)).alias(name)
+        for name in means
     ]
     cells = outcomes.groupBy(*by).agg(_confusion_cells().alias("cells"), *averages)
     rows = cells.selectExpr("*", "posexplode(cells) AS (target, row)").selectExpr(

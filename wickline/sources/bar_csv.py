@@ -75,7 +75,8 @@ def read_series_csv(
     schema = StructType([StructField(name, field.dataType) for name, field in zip(written.columns, fields)])
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS, **_READ_OPTIONS)
     # Only a symbol can hold a line break. Files without one may be split between tasks and end lines in any way.
-    rows = (reader.options(multiLine=True, lineSep="\n") if "symbol" in header else reader).csv(path).toDF(*fields.names)
+    reader = reader.options(multiLine=True, lineSep="\n") if "symbol" in header else reader
+    rows = reader.csv(path).toDF(*fields.names)
     columns = dict(zip(header, map(F.col, fields.names)))
     # Spark reads an empty text as null, and a stored symbol is never null.
     name = F.coalesce(columns.get("symbol", F.lit(symbol)), F.lit(""))
