@@ -35,6 +35,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{text(8, 6)}<tr><td>All rights reserved.</table>",
     "title apart": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div>{PARAGRAPHS}</div></div>",
     "comments": f"<article>{BODY}<section id='comments'><article>{CHATTER}</article></section></article>",
+    "unnamed comments": f"<div><div>{BODY}</div><div>{f'<div><p>{text(3, 150)}.</div>' * 3}</div></div>",
+    "tagged": f"""<article class="post tag-social"><div class="post-header"><h1>{TITLE}</h1></div>{PARAGRAPHS}</article>
+        <div class="comments">{CHATTER}</div>""",
     "interrupted": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class="ad">{text(9, 40)}.</div>
         <p>{SHORT}<form><p>Sign up.<button>Go</button></form><p>{LAST}{LINKS}</article>""",
     "in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",

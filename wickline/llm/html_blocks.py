@@ -53,6 +53,7 @@ class Element:
     """Its tag or role says that it is no part of the article."""
     seems_furniture: bool = False
     """It is a form, or its class or id suggests furniture. Such elements may also wrap a whole page."""
+    is_header: bool = False
 
 
 @dataclass(frozen=True)
@@ -160,10 +161,12 @@ def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
 def _element(tag: str, parent: int, attributes: dict[str, str]) -> Element:
     role = attributes.get("role", "").lower()
     names = "" if tag in _ROOTS else f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
     return Element(
         tag,
         parent,
         landmark=role or ("article" if attributes.get("itemprop") == "articleBody" else tag),
         is_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        seems_furniture=tag == "form" or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names))),
+        seems_furniture=tag == "form" or not _FURNITURE_WORDS.isdisjoint(words),
+        is_header=tag == "header" or _FURNITURE_WORDS & words == {"header"},
     )

@@ -30,7 +30,14 @@ SAMPLE_PAGES = 2_000
 
 # The weights before any page is seen, and how firmly a fit is held to them.
 _PRIOR = Looks(
-    constant=-3.5, length=2.5, links=-6.0, ends_sentence=0.5, is_paragraph=0.7, is_title=4.0, is_notice=-3.0, in_densest=3.0
+    constant=-5.5,
+    length=2.5,
+    links=-6.0,
+    ends_sentence=0.5,
+    is_paragraph=0.7,
+    is_title=6.0,
+    is_notice=-3.0,
+    in_densest=5.0,
 )
 _PRIOR_STRENGTH = 0.05
 _FIT_STEPS = 50

@@ -15,6 +15,7 @@ _SENTENCE_ENDS = tuple(".!?:…。\"'”’»)")
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)|advertisement|subscribe")
 _MAX_NOTICE_CHARS = 300
 _MAX_LENGTH_LEVEL = 8
+_TITLE_BONUS = 3
 
 # Elements that are further apart than this many steps up or down the tree are just far apart.
 _MAX_STEPS = 4
@@ -126,19 +127,19 @@ def _running_text(page: Page) -> list[float]:
 
 
 def _furniture(page: Page) -> list[bool]:
-    """Which elements are furniture. A wrapper around the title and most of the text is not, whatever it is called.
+    """Which elements are furniture.
 
-    Nor are the headings in an article's own header.
+    An element around the title is not, whatever it is called, if it is an article or holds most of the text. Nor are
+    the headings in an article's own header.
     """
     elements = page.elements
     text = _totals(elements, _running_text(page))
     titles = _totals(elements, [element.landmark in ("h1", "main") for element in elements])
-    in_article = _inherited(elements, [element.landmark in ("article", "main") for element in elements])
-    marks = [
-        element.is_furniture or (element.seems_furniture and not (titles[i] and 2 * text[i] > text[0]))
-        for i, element in enumerate(elements)
-    ]
-    is_own_header = [inside and element.tag == "header" for element, inside in zip(elements, in_article)]
+    is_article = [element.landmark in ("article", "main") for element in elements]
+    wraps = [titles[i] > 0 and (is_article[i] or 2 * text[i] > text[0]) for i in range(len(elements))]
+    marks = [element.is_furniture or (element.seems_furniture and not wraps[i]) for i, element in enumerate(elements)]
+    in_article = _inherited(elements, is_article)
+    is_own_header = [inside and element.is_header for element, inside in zip(elements, in_article)]
     for_headings = _inherited(elements, [mark and not own for mark, own in zip(marks, is_own_header)])
     for_others = _inherited(elements, marks)
     return [(for_headings if element.tag in HEADINGS else for_others)[i] for i, element in enumerate(elements)]
@@ -154,7 +155,10 @@ def _article(page: Page, is_furniture: list[bool]) -> list[bool]:
 
 
 def _densest(page: Page, is_furniture: list[bool]) -> int:
-    """The element with the most running text in its own paragraphs and lists. Text one level down counts half."""
+    """The element with the most running text in its own paragraphs and lists.
+
+    Text one level down counts half, and text beside the title counts several times.
+    """
     holders, scores = list(range(len(page.elements))), [0.0] * len(page.elements)
     for number, (element, amount) in enumerate(zip(page.elements, _running_text(page))):
         if element.tag in _TEXT_HOLDERS:
@@ -162,4 +166,7 @@ def _densest(page: Page, is_furniture: list[bool]) -> int:
         if not is_furniture[number]:
             scores[holders[number]] += amount
             scores[page.elements[holders[number]].parent] += amount / 2
+    titled = {holders[i] for i, element in enumerate(page.elements) if element.tag == "h1"}
+    for number in titled & {holders[i] for i, element in enumerate(page.elements) if element.tag in _PARAGRAPHS}:
+        scores[number] *= _TITLE_BONUS
     return scores.index(max(scores))
