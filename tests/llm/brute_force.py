@@ -72,7 +72,7 @@ def overlap_positions(text, items, window=13, substitutions=3):
     for item in items:
         other = re.findall(r"[^\W_]+", (item or "").lower())
         for shift in range(-len(other), len(own)):
-            agreeing = [shift + j for j, word in enumerate(other) if 0 <= shift + j < len(own) and own[shift + j] == word]
+            agreeing = [i for i, word in enumerate(other, shift) if 0 <= i < len(own) and own[i] == word]
             for first in agreeing:
                 inside = [i for i in agreeing if first <= i < first + window]
                 if len(inside) >= window - substitutions:

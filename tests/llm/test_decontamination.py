@@ -37,7 +37,8 @@ def test_passages_match_brute_force(session):
         passage = replaced(prose("a", 40)[rng.randrange(20) :], rng.sample(range(40), seed // 3))
         texts.append(f"{text(seed, seed % 7)} {passage} {text(-seed, seed % 5)} {ITEMS[seed % 4]}")
     found = {}
-    for row in benchmark_overlaps(cluttered(session, enumerate(texts)), frame(session, enumerate(ITEMS), BENCHMARK)).collect():
+    docs, benchmark = cluttered(session, enumerate(texts)), frame(session, enumerate(ITEMS), BENCHMARK)
+    for row in benchmark_overlaps(docs, benchmark).collect():
         found.setdefault(row.doc_id, []).extend(range(row.start, row.end))
     for doc_id, one in enumerate(texts):
         assert sorted(found.get(doc_id, [])) == sorted(brute_force.overlap_positions(one, ITEMS))

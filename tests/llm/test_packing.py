@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -63,7 +64,7 @@ def unpacked(sequences):
     pieces = sorted(
         (doc_id, piece, start, row.input_ids[begin:end])
         for row in sequences
-        for doc_id, piece, start, begin, end in zip(row.doc_ids, row.pieces, row.starts, row.cu_seqlens, row.cu_seqlens[1:])
+        for doc_id, piece, start, (begin, end) in zip(row.doc_ids, row.pieces, row.starts, pairwise(row.cu_seqlens))
     )
     docs = defaultdict(list)
     for doc_id, _, start, ids in pieces:
@@ -99,8 +100,9 @@ def test_packing_keeps_every_token_and_every_limit(crowded, packing):
 
 
 def test_packing_does_not_depend_on_order_or_partitions(spark, crowded):
-    one, other = frame(spark, DOCS).coalesce(1), frame(crowded, DOCS[::-1])
-    assert bag(pack_documents(one, TOKENIZER, Packing(64), 150)) == bag(pack_documents(other, TOKENIZER, Packing(64), 150))
+    orders = frame(spark, DOCS).coalesce(1), frame(crowded, DOCS[::-1])
+    one, other = (bag(pack_documents(docs, TOKENIZER, Packing(64), 150)) for docs in orders)
+    assert one == other
 
 
 def test_the_weights_choose_among_the_sequences_that_fit():

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same, physical_plan, run_sql
 from wickline.llm import queries, queries_sql
+from wickline.llm.__main__ import main
 
 WITH_SQL = {
     queries.url_verdicts: queries_sql.URL_VERDICTS,
@@ -40,3 +41,11 @@ def test_counting_windows_shuffles_the_texts_once(spark, tiny_dir):
     assert plan.count("ReusedExchange") == 1
     assert plan.count("FileScan") == 1
     assert "hashpartitioning" not in plan
+
+
+def test_the_command_line_saves_a_result_and_names_a_missing_table(spark, tiny_dir, tmp_path, capsys):
+    main(["page_texts", tiny_dir, "--save", f"{tmp_path}/texts"])
+    assert_same(spark.read.parquet(f"{tmp_path}/texts"), queries.page_texts(spark, tiny_dir))
+    with pytest.raises(SystemExit):
+        main(["page_texts", str(tmp_path)])
+    assert "No pages table" in capsys.readouterr().err

@@ -1,6 +1,7 @@
 """The labelled sentences here are made up for the tests, with invented words in place of insults."""
 
 import math
+import os
 import random
 
 import pytest
@@ -79,8 +80,8 @@ def test_without_labels_or_telling_words_every_text_scores_alike(spark):
     assert max(scores(spark, blank, [None, "zarfle"])) < 0.5
 
 
-def test_held_out_documents_are_classified_well(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_classified_well(spark):
+    larger = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     scored = toxicity_scores(spark, larger).where("held_out").join(LABELS.load(spark, larger), "doc_id")
     # Junk may keep a toxic label although none of its words is left.
     counts = bag(scored.where("quality = 1 OR toxic = 0"), "toxic", "predicted")

@@ -37,7 +37,7 @@ class Packing:
     max_attention: int | None = None
     """The most that the squares of the lengths may add up to; by default, as much as one full piece takes."""
     weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
-    """How much the unused shares of tokens, documents and attention count. Tokens decide how many sequences there are."""
+    """How much the unused shares of tokens, documents and attention count. Density depends on the first."""
     rule: Literal["norm", "dot"] = "norm"
 
     def __post_init__(self) -> None:
