@@ -33,6 +33,8 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(dict(columns), schema=arrow_schema).to_batches()
+        # A worker outlives its task, and should not hold on to memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

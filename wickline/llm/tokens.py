@@ -29,7 +29,7 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32
 _SHARED_BYTES = 48 * 2**20
 _SLICE_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 512
-_TEXTS_PER_CALL = 64
+_TEXTS_PER_CALL = 32
 
 # The bytes with which white space can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -129,12 +129,18 @@ class Encoder:
         if not self._works_by_word:
             yield from (self._encode_whole(texts.fill_null("").to_pylist()) for texts in parts)
             return
+        distinct, codes, first_words = self._distinct_words(parts)
+        # Arrow would otherwise keep the memory of its hash table while the tokenizer takes its own.
+        pa.default_memory_pool().release_unused()
+        table = to_list(*self._encode_words(distinct))
+        yield from map(partial(_gather, table), codes, first_words)
+
+    def _distinct_words(self, parts: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray], tuple[np.ndarray, ...]]:
+        """The distinct words, and for each part its words' places among them and which belong to each text."""
         words, first_words = zip(*map(self._split, parts))
         # The empty word at the end gives Arrow something to encode even if all texts are empty.
         encoded = pa.chunked_array([*words, [b""]], pa.large_binary()).dictionary_encode().combine_chunks()
-        table, codes = to_list(*self._encode_words(encoded.dictionary)), encoded.indices.to_numpy()
-        for part, firsts in zip(np.split(codes, np.cumsum(list(map(len, words)))), first_words):
-            yield _gather(table, part, firsts)
+        return encoded.dictionary, np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, words)))), first_words
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether it is a space that surely begins a token within its own item."""
