@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_passed_on, bag, cluttered, edited, frame, prose, text
@@ -63,7 +64,7 @@ def test_the_boundary_moves_up_when_lists_are_long(spark):
 def test_one_row_of_each_group_stays(session):
     near = " ".join(edited(prose(1, 200), 0, 2))
     rows = [(5, text(1, 200)), (3, near), (3, near), (9, text(2, 50)), (7, None), (8, ""), (None, near), (None, near)]
-    docs = cluttered(session, rows)
+    docs = cluttered(session, rows).withColumn("meta.tags", F.create_map(F.lit("kind"), F.lit("unordered")))
     kept = drop_near_duplicates(docs)
     assert bag(kept, "doc_id") == {(3,): 1, (9,): 1, (7,): 1, (8,): 1, (None,): 2}
     assert_passed_on(kept, docs)

@@ -74,7 +74,7 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`: that with the smallest id. Rows without an id stay.
 
-    If that id has several rows, the first in the order of their values stays.
+    If that id has several rows, the one that comes first when written as JSON stays.
     """
     groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
     decided = groups.groupBy("doc_id", F.expr("doc_id = component_id AS stays")).count()
@@ -84,8 +84,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     repeated = Lookup.of(affected.frame.where("stays"))
     if repeated.is_empty:
         return kept
-    firsts = filter_by(docs, repeated, key, "left_semi").groupBy("doc_id").agg(F.min(F.struct("*")).alias("row"))
-    return kept.union(firsts.select("row.*"))
+    first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")
+    return kept.union(filter_by(docs, repeated, key, "left_semi").groupBy("doc_id").agg(first).select("row.*"))
 
 
 def cheapest_boundary(sets: DataFrame) -> int:

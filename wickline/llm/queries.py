@@ -8,7 +8,7 @@ from wickline.llm.expressions import split_words
 from wickline.llm.jaccard import near_duplicate_groups
 from wickline.llm.main_text import extract_main_text
 from wickline.llm.quality import Cascade
-from wickline.llm.secrets import PATTERNS, find_secrets
+from wickline.llm.secret_scan import PATTERNS, find_secrets
 from wickline.llm.substrings import remove_repeated_passages
 from wickline.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from wickline.llm.token_shards import read_sequences, write_token_shards
