@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickline.llm.decontamination import drop_contaminated
 from wickline.llm.jaccard import drop_near_duplicates
 from wickline.llm.quality import Cascade
-from wickline.llm.secrets import redact_secrets
+from wickline.llm.secret_scan import redact_secrets
 from wickline.llm.tables import BENCHMARK, DOCUMENTS
 from wickline.llm.tokens import Tokenizer
 from wickline.llm.vector_packing import pack_documents
