@@ -18,7 +18,7 @@ from wickline.operators.lookup import attach
 from wickline.operators.scaling import VECTOR, MinMaxScaler, feature_vector, with_trailing_scale
 from wickline.operators.segments import ROW, SERIES_ROWS, Segments, segment, segment_numbered, task_count
 from wickline.operators.splits import DEFAULT_HOLDOUT, TEST, Holdout
-from wickline.storage import checkpoint
+from wickline.storage import checkpoint, materialize
 
 SEQUENCE_LENGTH = 24
 ROWS_PER_BLOCK = 512
@@ -70,8 +70,11 @@ class Samples:
 
 
 def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Build the features of the bars once, as the input of `labelled_samples`."""
-    return checkpoint(as_vectors(build_features(bars, [*features, "close"]), features))
+    """Build the features of the bars once, as the input of `labelled_samples`.
+
+    They are stored by column, so pattern flags take a few bits each, and labelling alone reads only the closes.
+    """
+    return as_vectors(materialize(build_features(bars, [*features, "close"]), "features"), features)
 
 
 def as_vectors(table: DataFrame, features: Sequence[str]) -> DataFrame:
