@@ -3,6 +3,8 @@
 Ragged data is held as values and offsets: item `i` is `values[offsets[i]:offsets[i + 1]]`.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,6 +26,20 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would each stay as large as their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def releasing[T](function: Callable[..., T], *arguments: object) -> T:
+    """Call a function that needs much memory for a moment, and then `release_memory`."""
+    result = function(*arguments)
+    release_memory()
+    return result
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[ColumnValues]], schema: str
 ) -> DataFrame:
@@ -33,8 +49,7 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(dict(columns), schema=arrow_schema).to_batches()
-        # A worker outlives its task, and should not hold on to memory while it is idle.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 

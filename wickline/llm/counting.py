@@ -13,7 +13,6 @@ The texts are shuffled once; steps 2 and 4 read the same shuffle files. Blocks a
 
 import math
 from collections.abc import Callable
-from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickline.llm.buffers import from_binary, offsets_of, owners, text_size, to_binary
+from wickline.llm.buffers import from_binary, offsets_of, owners, releasing, text_size, to_binary
 from wickline.llm.joins import shuffle_partitions
 from wickline.operators.arrow import ColumnValues, map_groups
 
@@ -59,9 +58,9 @@ def map_with_counts[T: Fingerprints](
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = docs.select(block.alias("block"), "doc_id", "text").repartitionById(n_tasks, "block")
-    sent = map_groups(blocks, ["block"], partial(_send, fingerprint, n_blocks), _MESSAGE_SCHEMA)
+    sent = map_groups(blocks, ["block"], lambda rows: releasing(_send, fingerprint, n_blocks, rows), _MESSAGE_SCHEMA)
     buckets = sent.repartitionById(n_tasks, "bucket")
-    answers = map_groups(buckets, ["bucket"], partial(_answer, key_type), _MESSAGE_SCHEMA)
+    answers = map_groups(buckets, ["bucket"], lambda rows: releasing(_answer, key_type, rows), _MESSAGE_SCHEMA)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(rows: pa.Table, received: pa.Table) -> pa.Table:
@@ -70,7 +69,8 @@ def map_with_counts[T: Fingerprints](
         return pa.table(dict(finish(rows["doc_id"], prints, counts)), schema=arrow_schema)
 
     by_block = answers.repartitionById(n_tasks, "block").groupBy("block")
-    return blocks.groupBy("block").cogroup(by_block).applyInArrow(apply, schema)
+    paired = blocks.groupBy("block").cogroup(by_block)
+    return paired.applyInArrow(lambda rows, received: releasing(apply, rows, received), schema)
 
 
 def _identities(keys: np.ndarray, buckets: np.ndarray) -> np.ndarray:

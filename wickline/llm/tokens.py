@@ -16,7 +16,17 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from wickline.errors import MissingInputError
-from wickline.llm.buffers import from_binary, map_batches, offsets_of, owners, ranges, slices, to_binary, to_list
+from wickline.llm.buffers import (
+    from_binary,
+    map_batches,
+    offsets_of,
+    owners,
+    ranges,
+    releasing,
+    slices,
+    to_binary,
+    to_list,
+)
 from wickline.operators.arrow import ColumnValues
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -129,10 +139,8 @@ class Encoder:
         if not self._works_by_word:
             yield from (self._encode_whole(texts.fill_null("").to_pylist()) for texts in parts)
             return
-        distinct, codes, first_words = self._distinct_words(parts)
-        # Arrow would otherwise keep the memory of its hash table while the tokenizer takes its own.
-        pa.default_memory_pool().release_unused()
-        table = to_list(*self._encode_words(distinct))
+        distinct, codes, first_words = releasing(self._distinct_words, parts)
+        table = to_list(*releasing(self._encode_words, distinct))
         yield from map(partial(_gather, table), codes, first_words)
 
     def _distinct_words(self, parts: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray], tuple[np.ndarray, ...]]:
