@@ -43,5 +43,11 @@ def test_repeated_rows_and_null_ids_are_copies(spark):
     assert result == {(1, 40, 40): 2, (None, 40, 0): 1, (None, 0, 0): 1}
 
 
+def test_a_flood_of_one_row_loses_its_words_and_spares_the_others(crowded):
+    docs = frame(crowded, [(1, text(1, 40))] * 600 + [(2, text(2, 40)), (3, f"{text(3, 5)} {text(1, 40)}")])
+    result = bag(remove_repeated_passages(docs), "doc_id", "n_words", "n_removed")
+    assert result == {(1, 40, 40): 600, (2, 40, 0): 1, (3, 45, 40): 1}
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0

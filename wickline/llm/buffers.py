@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,9 +54,14 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def row_size() -> Column:
+    """The bytes of a row's text, and some for the row itself, so that empty texts count too."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+
+
 def text_size(docs: DataFrame) -> int:
-    """The bytes of text in a table, and some for each row, so that empty texts count too."""
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    """The `row_size` of a whole table."""
+    return docs.agg(F.sum(row_size())).first()[0] or 0
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 A corpus has about as many fingerprints as words, so a row for each would outweigh the text many times. Instead:
 
-1. Documents are dealt into blocks of a few megabytes.
+1. Documents are dealt into blocks of a few megabytes, even if most of them are the same row.
 2. Each block counts its own fingerprints and sends every bucket one packed row. A fingerprint travels once per block,
    however common it is, and without its position.
 3. Each bucket adds up its fingerprints and answers every block with those that occur more than once.
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickline.llm.buffers import from_binary, offsets_of, owners, releasing, text_size, to_binary
+from wickline.llm.buffers import from_binary, offsets_of, owners, releasing, row_size, to_binary
 from wickline.llm.joins import shuffle_partitions
 from wickline.operators.arrow import ColumnValues, map_groups
+from wickline.storage import materialize
 
 BLOCK_BYTES_SETTING = "spark.wickline.textBlockBytes"
 
@@ -52,12 +53,14 @@ def map_with_counts[T: Fingerprints](
 ) -> DataFrame:
     """Call `finish` with each block's ids, its fingerprints, and how often each of them occurs in all of `docs`."""
     spark = docs.sparkSession
-    needed = max(1, math.ceil(text_size(docs) / int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))))
+    block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
+    texts, total_bytes = _with_tickets(docs, block_bytes)
+    needed = max(1, math.ceil(total_bytes / block_bytes))
     n_tasks = max(shuffle_partitions(spark), math.ceil(needed / _MAX_BLOCKS_PER_TASK))
     n_blocks = n_tasks * math.ceil(needed / n_tasks)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    blocks = docs.select(block.alias("block"), "doc_id", "text").repartitionById(n_tasks, "block")
+    block = F.pmod("ticket", F.lit(n_blocks)).cast("int")
+    blocks = texts.select(block.alias("block"), "doc_id", "text").repartitionById(n_tasks, "block")
     sent = map_groups(blocks, ["block"], lambda rows: releasing(_send, fingerprint, n_blocks, rows), _MESSAGE_SCHEMA)
     buckets = sent.repartitionById(n_tasks, "bucket")
     answers = map_groups(buckets, ["bucket"], lambda rows: releasing(_answer, key_type, rows), _MESSAGE_SCHEMA)
@@ -73,6 +76,20 @@ def map_with_counts[T: Fingerprints](
     return paired.applyInArrow(lambda rows, received: releasing(apply, rows, received), schema)
 
 
+def _with_tickets(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each `doc_id` and `text` with the `ticket` that chooses its block, and the size of all rows.
+
+    A ticket is the hash of its row, so a retried task deals as before. If the repeats of one row would fill a block,
+    rows are numbered instead, and stored so that their numbers hold.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("ticket"))
+    sizes = texts.groupBy("ticket").agg(F.sum(row_size()).alias("together"), F.max(row_size()).alias("once"))
+    total, repeats = sizes.agg(F.sum("together"), F.expr("max(together - once)")).first()
+    if (repeats or 0) > block_bytes:
+        texts = materialize(texts.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id())), "numbered-texts")
+    return texts, total or 0
+
+
 def _identities(keys: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """One number for a key and its bucket."""
     return keys.astype(np.uint64) ^ (buckets.astype(np.uint64) << 32)
