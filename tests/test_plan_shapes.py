@@ -36,7 +36,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
 def test_the_first_pass_of_a_recurrence_scans_only_the_long_series(spark, tiny_dir):
     with settings(spark, {SEGMENT_ROWS_SETTING: 145, "spark.sql.maxMetadataStringLength": 1000}):
         scans = re.findall(r"PushedFilters: (.*)", physical_plan(indicators.ema(spark, tiny_dir)))
-    assert sorted("LessThanOrEqual(symbol" in scan for scan in scans) == [False, True]
+    assert sorted("EqualTo(symbol,QAAZAA=X)" in scan for scan in scans) == [False, True]
 
 
 @pytest.mark.parametrize("query", [bars.series_head, indicators.latest_indicators_approx])

@@ -44,6 +44,19 @@ def test_a_flood_of_copies_is_merged_before_the_shuffle(spark):
     assert flooded.own_rows().count() == 150
 
 
+def test_long_series_at_both_ends_of_the_alphabet_leave_out_the_short_ones_between(spark):
+    with settings(spark, {SEGMENT_ROWS_SETTING: 40}):
+        series = segment(bars_frame(spark, walk("A", 100) + walk("M", 10) + walk("Z", 100)))
+    assert set(to_pandas(series.frame.where(series.may_be_long)).symbol) == {"A", "Z"}
+    assert series.own_rows().count() == 210
+
+
+def test_more_long_series_than_can_be_listed_are_all_cut(spark):
+    with settings(spark, {SEGMENT_ROWS_SETTING: 2}):
+        series = segment(bars_frame(spark, [bar for i in range(300) for bar in walk(f"S{i}", 4)]))
+    assert to_pandas(series.own_rows()).groupby(["symbol", SEGMENT]).size().tolist() == [2] * 600
+
+
 def test_renumbering_counts_across_segments_that_lose_all_their_rows(spark):
     with settings(spark, {SEGMENT_ROWS_SETTING: 10}):
         series = segment(bars_frame(spark, walk("X", 100) + walk("Y", 3)))

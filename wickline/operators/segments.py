@@ -35,6 +35,7 @@ _MAX_SEGMENT_ROWS = 2**18
 _SEGMENTS_PER_TASK = 4
 _SLOTS_PER_SEGMENT = 16
 _ROWS_PER_TASK = 100_000
+_MAX_LISTED_SYMBOLS = 256
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -117,7 +118,7 @@ def segment(
     if longest <= tolerated:
         return whole_series(_gather(kept, ["symbol"], tasks), total)
 
-    may_be_long = F.col("symbol").between(*series.where(f"_n > {size}").agg(F.min("symbol"), F.max("symbol")).first())
+    may_be_long = _symbol_filter(series.where(f"_n > {size}"))
     slotted, slots = _assign_slots(kept, series, size, may_be_long)
     reached = _segments_reached("_offset", "_offset + _n - 1", size, lookback, lookahead)
     routes = _with_offsets(slots, "_slot").withColumn(SEGMENT, reached).drop("_n")
@@ -186,6 +187,14 @@ def _extents(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
+def _symbol_filter(series: DataFrame) -> Column:
+    """A condition that reaches the scan and holds for these series: their range, and their names if they are few."""
+    names = sorted(row.symbol for row in series.select("symbol").take(_MAX_LISTED_SYMBOLS + 1))
+    if len(names) > _MAX_LISTED_SYMBOLS:
+        return F.col("symbol").between(*series.agg(F.min("symbol"), F.max("symbol")).first())
+    return F.col("symbol").between(names[0], names[-1]) & F.col("symbol").isin(names)
+
+
 def _assign_slots(rows: DataFrame, series: DataFrame, size: int, may_be_long: Column) -> tuple[DataFrame, DataFrame]:
     """Divide the time span of each long series into slots of at most `size` distinct rows.
 
