@@ -22,6 +22,8 @@ TITLE, FIRST, SHORT, LAST = "A title", text(1, 60) + ".", "Yes", text(2, 45) + "
 ARTICLE = "\n\n".join([TITLE, FIRST, SHORT, LAST])
 PARAGRAPHS = f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
 BODY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
+MINOR_BODY = f"<h2>{TITLE}</h2>{PARAGRAPHS}"
+TEASERS = f"<article><h3>{text(10, 4)}</h3><p>{text(11, 30)}.</p></article>" * 3
 LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>{text(i, 3)}</a>" for i in range(6)) + "</ul>"
 CHATTER = f"<p>{text(3, 150)}.</p>" * 3
 
@@ -41,6 +43,12 @@ LAYOUTS = {
     "interrupted": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class="ad">{text(9, 40)}.</div>
         <p>{SHORT}<form><p>Sign up.<button>Go</button></form><p>{LAST}{LINKS}</article>""",
     "in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
+    "article in a form": f"<form><nav>{LINKS}</nav><article>{MINOR_BODY}</article></form>",
+    "described": f'<div class="page-with-sidebar no-ads">{MINOR_BODY}</div><div class="sidebar">{text(5, 20)}</div>',
+    "filed": f'<article class="post has-comments category-social tag-cookies">{MINOR_BODY}</article>',
+    "teasers after the main part": f"<main>{BODY}</main><section>{TEASERS}</section>",
+    "teasers after the article": f"<main><article>{BODY}</article><section>{TEASERS}</section></main>",
+    "in two parts": f"<article><h1>{TITLE}</h1><p>{FIRST}</article><article><p>{SHORT}<p>{LAST}</article>",
     "unseen": f"""<title>Tab</title><style>p {{}}</style><article><script>a = "</p><p>no";</script><!-- <p>no -->
         {BODY}<p hidden>no</p><div style="display: none">no</div><noscript><p>no</p></noscript></article>""",
     "unclosed": f"<article></span><H1>{TITLE}</h2><p><b>{FIRST}<br><p>Y<i>es</b></div><p>{LAST}",
@@ -62,6 +70,11 @@ def test_references_are_decoded_once_and_white_space_is_collapsed(classifier):
     assert main_text(page, classifier) == "a &lt; bé 😀 c <p>\n\nd\n\ne"
 
 
+def test_a_heading_is_not_judged_by_an_id_made_from_its_text(classifier):
+    page = f"<article><h2 id='share-prices'>Share prices</h2><p>{FIRST}<h2 id='comments-title'>Replies</h2></article>"
+    assert main_text(page, classifier) == f"Share prices\n\n{FIRST}"
+
+
 def test_neighbours_keep_a_block_that_would_go_on_its_own(classifier):
     link = "<p><a href='/x'>source</a></p>"
     assert main_text(f"<article>{link}</article>", classifier) == ""

@@ -36,6 +36,11 @@ _FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+_HEADING_WORDS = frozenset("heading title".split())
+
+# Classes such as `has-sidebar` and `tag-social` say what an element holds or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![A-Za-z])(has|with|without|no)[-_]\S*")
+_SUBJECT = re.compile(r"(?<!\S)(tag|category)-\S*")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -158,10 +163,20 @@ def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
+def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of a class and an id that say what the element is. A heading's id mostly just repeats its text."""
+    if not attributes or tag in _ROOTS:
+        return set()
+    classes = _QUALIFIER.sub("", attributes.get("class", ""))
+    classes = _SUBJECT.sub("", classes) if tag == "article" else classes
+    of_class, of_id = (set(map(str.lower, _NAME_WORD.findall(name))) for name in (classes, attributes.get("id", "")))
+    is_anchor = tag in HEADINGS and of_id - _FURNITURE_WORDS - _HEADING_WORDS
+    return of_class if is_anchor else of_class | of_id
+
+
 def _element(tag: str, parent: int, attributes: dict[str, str]) -> Element:
     role = attributes.get("role", "").lower()
-    names = "" if tag in _ROOTS else f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    words = _naming_words(tag, attributes)
     return Element(
         tag,
         parent,

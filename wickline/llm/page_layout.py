@@ -4,7 +4,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
-from itertools import pairwise
+from itertools import compress, pairwise
+from operator import or_
 from typing import NamedTuple
 
 from wickline.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -129,14 +130,18 @@ def _running_text(page: Page) -> list[float]:
 def _furniture(page: Page) -> list[bool]:
     """Which elements are furniture.
 
-    An element around the title is not, whatever it is called, if it is an article or holds most of the text. Nor are
-    the headings in an article's own header.
+    An element around the title is not, whatever it is called, if it is an article or holds most of the text. Nor is a
+    form around an article and most of the text, nor are the headings in an article's own header.
     """
     elements = page.elements
     text = _totals(elements, _running_text(page))
     titles = _totals(elements, [element.landmark in ("h1", "main") for element in elements])
     is_article = [element.landmark in ("article", "main") for element in elements]
-    wraps = [titles[i] > 0 and (is_article[i] or 2 * text[i] > text[0]) for i in range(len(elements))]
+    articles = _totals(elements, is_article)
+    wraps = [
+        (titles[i] > 0 or (element.tag == "form" and articles[i] > 0)) and (is_article[i] or 2 * text[i] > text[0])
+        for i, element in enumerate(elements)
+    ]
     marks = [element.is_furniture or (element.seems_furniture and not wraps[i]) for i, element in enumerate(elements)]
     in_article = _inherited(elements, is_article)
     is_own_header = [inside and element.is_header for element, inside in zip(elements, in_article)]
@@ -147,11 +152,32 @@ def _furniture(page: Page) -> list[bool]:
 
 def _article(page: Page, is_furniture: list[bool]) -> list[bool]:
     """Which elements lie in an article, or else in the main part of the page."""
+    is_apart = list(map(or_, is_furniture, _teasers(page.elements, is_furniture)))
+    return _inherited(page.elements, _landmarks(page.elements, is_apart))
+
+
+def _landmarks(elements: list[Element], is_apart: list[bool]) -> list[bool]:
+    """Of the elements that are not set apart, the articles; without any, the main parts."""
     for landmark in ("article", "main"):
-        marks = [element.landmark == landmark and not apart for element, apart in zip(page.elements, is_furniture)]
+        marks = [element.landmark == landmark and not apart for element, apart in zip(elements, is_apart)]
         if any(marks):
             break
-    return _inherited(page.elements, marks)
+    return marks
+
+
+def _teasers(elements: list[Element], is_furniture: list[bool]) -> list[bool]:
+    """If a landmark has both the title and paragraphs: the articles that are neither in it nor its next parts."""
+    tags = [None if apart else element.tag for element, apart in zip(elements, is_furniture)]
+    titles = _totals(elements, [tag == "h1" for tag in tags])
+    paragraphs = _totals(elements, [tag in _PARAGRAPHS for tag in tags])
+    leads = _landmarks(elements, [not all(held) for held in zip(titles, paragraphs)])
+    if not any(leads):
+        return leads
+    homes = {element.parent for element in compress(elements, leads) if element.landmark == "article"}
+    return [
+        element.tag == "article" and not inside and element.parent not in homes
+        for element, inside in zip(elements, _inherited(elements, leads))
+    ]
 
 
 def _densest(page: Page, is_furniture: list[bool]) -> int:
