@@ -66,7 +66,7 @@ class Rule:
 TOO_SHORT = Rule("too_short", lambda text: text.n_words < 20)
 REPETITIVE = Rule("repetitive", lambda text: 100 * text.n_repeat_words > 30 * text.n_words)
 
-# None of the rules depends on the language.
+# The rules suit any language that puts spaces between its words.
 RULES = (
     TOO_SHORT,
     REPETITIVE,
