@@ -45,6 +45,10 @@ def test_the_ends_of_series_are_cut_before_the_shuffle(spark, tiny_dir, query):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_ticks_become_bars_without_a_sort(spark, tiny_dir):
+    assert "Sort" not in physical_plan(bars.resample_ticks(spark, tiny_dir))
+
+
 def test_unwanted_download_rows_and_cells_go_before_the_explode(spark, tiny_dir):
     _, before_explode = physical_plan(bars.check_downloads(spark, tiny_dir)).split("Generate posexplode")
     assert re.search(r"filter\(cells.*array_contains\(tickers", before_explode)

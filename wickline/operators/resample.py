@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,16 @@ def resample_ticks(ticks: DataFrame, interval: timedelta = HOUR) -> DataFrame:
 
 
 def partial_bars(ticks: DataFrame, interval: timedelta = HOUR) -> DataFrame:
-    """Each tick as a bar of its own, which remembers where its open and close came from."""
-    place = F.struct("ts", "tick_id")
+    """Each tick as a bar of its own, which remembers where its open and close came from.
+
+    That place is one number, ordered by time and then by id. With a struct, Spark would sort all ticks to merge them.
+    """
+    start = period_start("ts", interval)
+    elapsed = (F.unix_micros("ts") - F.unix_micros(start)).cast("decimal(16, 0)")
+    place = elapsed * F.lit(Decimal(2**64)) + F.col("tick_id")
     return ticks.select(
         "symbol",
-        period_start("ts", interval).alias("ts"),
+        start.alias("ts"),
         *(F.col("price").alias(name) for name in ("open", "high", "low", "close")),
         F.coalesce("quantity", F.lit(0)).alias("volume"),
         F.lit(1).cast("long").alias("n_ticks"),
