@@ -8,7 +8,7 @@ from wickline.jobs.datasets import store_dataset, store_features
 from wickline.operators.features import FEATURES
 from wickline.operators.labels import Labelling, trend_labels
 from wickline.operators.samples import as_vectors, labelled_samples, sequences
-from wickline.operators.scaling import scale_minmax
+from wickline.operators.scaling import VECTOR, scale_minmax
 from wickline.operators.splits import chronological_split
 from wickline.sources.tables import PRICE_BARS
 
@@ -56,6 +56,14 @@ def test_scaling_on_the_training_period_lets_test_values_leave_the_range(spark):
     assert newest[windows.split == "test"].min() > 1
 
 
+def test_small_integers_travel_narrow_and_arrive_as_doubles_in_order(spark):
+    features = ["close", "up", "down", "open"]
+    table = closing_at(spark, range(1, 6)).selectExpr("*", "200S AS up", "-100S AS down")
+    samples = labelled_samples(as_vectors(table, features), features, Labelling(1, 0.0), length=3)
+    assert "array<smallint>" in dict(samples.rows.dtypes)[VECTOR]
+    assert [row.x for row in sequences(samples).collect()] == [[[price, 200, -100, price] for price in (1, 2, 3)]]
+
+
 def test_a_stored_sample_holds_its_whole_matrix_and_the_feature_order(spark, tmp_path):
     tables = write_tables(tmp_path / "in", price_bars=walk("enough", 80) + walk("too short", 79))
     store_features(spark, PRICE_BARS.path_in(tables), str(tmp_path))

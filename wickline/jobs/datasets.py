@@ -1,8 +1,10 @@
 """Jobs that store features and training samples."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.checks import require_columns, require_path, require_rows
 from wickline.columns import BAR_KEY
@@ -10,7 +12,7 @@ from wickline.operators.arrow import local_frame
 from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features, drop_incomplete
 from wickline.operators.labels import TRAINING_LABELS, Labelling
 from wickline.operators.samples import Samples, as_vectors, feature_rows, labelled_samples, sequences
-from wickline.operators.scaling import VECTOR
+from wickline.operators.scaling import doubles
 from wickline.sources.bar_csv import read_series_csv, write_series_csv
 from wickline.sources.tables import PRICE_BARS
 from wickline.storage import exists, write_table
@@ -48,7 +50,7 @@ def read_vectors(spark: SparkSession, data: str, features: Sequence[str] = FEATU
         return feature_rows(PRICE_BARS.read(spark, data), features)
     vectors = as_vectors(require_columns(table, ["close"], data), features)
     # The test is unknown, and so fails, for a vector that holds a null.
-    return drop_incomplete(vectors, ["close"]).where(f"NOT array_contains({VECTOR}, double('NaN'))")
+    return drop_incomplete(vectors, ["close"]).where(~F.array_contains(doubles(vectors), math.nan))
 
 
 def read_samples(spark: SparkSession, data: str, labelling: Labelling) -> Samples:

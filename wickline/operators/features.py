@@ -13,7 +13,8 @@ from wickline.operators.segments import ROW
 # The indicators of the feature table, with their customary lengths, in the order of its columns.
 INDICATORS = (Sma(20), Ema(50), Rsi(14), Macd(12, 26, 9), Bollinger(20, 2.0), Atr(14), Stochastic(14, 3, 3))
 INDICATOR_COLUMNS = tuple(name for indicator in INDICATORS for name in indicator.names)
-FEATURES = (*OHLCV, *INDICATOR_COLUMNS, *map(flag_column, ALL_PATTERNS))
+FLAG_COLUMNS = tuple(map(flag_column, ALL_PATTERNS))
+FEATURES = (*OHLCV, *INDICATOR_COLUMNS, *FLAG_COLUMNS)
 
 # The slowest indicator, the exponential average, starts on this row. From there on only these features can be
 # missing: the RSI until the close has moved, and the band width where the mean close is zero.
@@ -43,4 +44,4 @@ def build_features(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataF
 
 def with_flag_array(features: DataFrame) -> DataFrame:
     """A feature table with its 62 pattern columns folded, in order, into the array `flags`."""
-    return features.withColumn("flags", flag_array()).drop(*map(flag_column, ALL_PATTERNS))
+    return features.withColumn("flags", flag_array()).drop(*FLAG_COLUMNS)

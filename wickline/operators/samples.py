@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from wickline.columns import BAR_KEY, OHLCV
 from wickline.functions.bars import is_complete
-from wickline.operators.features import FEATURES, build_features
+from wickline.operators.features import FEATURES, FLAG_COLUMNS, build_features
 from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
 from wickline.operators.lookup import attach
-from wickline.operators.scaling import VECTOR, MinMaxScaler, feature_vector, with_trailing_scale
+from wickline.operators.scaling import (
+    VECTOR,
+    MinMaxScaler,
+    compact_vector,
+    feature_vector,
+    widened,
+    with_trailing_scale,
+)
 from wickline.operators.segments import ROW, SERIES_ROWS, Segments, segment, segment_numbered, task_count
 from wickline.operators.splits import DEFAULT_HOLDOUT, TEST, Holdout
 from wickline.storage import checkpoint, materialize
@@ -65,8 +72,12 @@ class Samples:
         return replace(self, rows=self.rows.withColumn("seq_idx", F.when(wanted, F.col("seq_idx"))))
 
     def in_blocks(self) -> Segments:
-        """The rows in short, evenly spread segments, each with the earlier rows that its samples reach."""
-        return segment_numbered(self.rows, self.n_rows, ROWS_PER_BLOCK, self.length - 1, self.n_tasks)
+        """The rows in short, evenly spread segments, each with the earlier rows that its samples reach.
+
+        This is their last shuffle, and only after it do all features become doubles.
+        """
+        blocks = segment_numbered(self.rows, self.n_rows, ROWS_PER_BLOCK, self.length - 1, self.n_tasks)
+        return replace(blocks, frame=widened(blocks.frame))
 
 
 def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -74,12 +85,14 @@ def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 
     They are stored by column, so pattern flags take a few bits each, and labelling alone reads only the closes.
     """
-    return as_vectors(materialize(build_features(bars, [*features, "close"]), "features"), features)
+    table = materialize(build_features(bars, [*features, "close"]), "features")
+    narrowed = (f"smallint({name}) AS {name}" if name in FLAG_COLUMNS else name for name in table.columns)
+    return as_vectors(table.selectExpr(*narrowed), features)
 
 
 def as_vectors(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """A stored feature table as the input of `labelled_samples`. Only the named columns become features."""
-    return feature_vector(table, features, [*BAR_KEY, "close"])
+    return compact_vector(table, features, [*BAR_KEY, "close"])
 
 
 def labelled_samples(

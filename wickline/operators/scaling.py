@@ -6,9 +6,11 @@ magnitude between symbols, so each symbol gets its own range here, and a constan
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickline.checks import require_columns, require_path
 from wickline.columns import BAR_KEY, quoted
@@ -17,6 +19,8 @@ from wickline.operators.segments import Segments
 
 VECTOR = "features"
 
+_NARROW_TYPES = ("tinyint", "smallint", "int")
+
 
 def feature_vector(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, and the features packed in order into one array of doubles."""
@@ -24,6 +28,29 @@ def feature_vector(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return rows.selectExpr(*keep, f"array({', '.join(f'double({quoted(name)})' for name in features)}) AS {VECTOR}")
 
 
+def compact_vector(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like `feature_vector`, but runs of small integers, such as pattern flags, keep their type until `widened`."""
+    kinds = dict(require_columns(rows, features, "the feature table").dtypes)
+    runs = groupby(features, lambda name: kinds[name] if kinds[name] in _NARROW_TYPES else "double")
+    parts = [f"array({', '.join(f'{kind}({quoted(name)})' for name in names)})" for kind, names in runs]
+    if len(parts) < 2:
+        return feature_vector(rows, features, keep)
+    return rows.selectExpr(*keep, f"struct({', '.join(parts)}) AS {VECTOR}")
+
+
+def doubles(vectors: DataFrame) -> Column:
+    """A `compact_vector` or a `feature_vector` as one array of doubles."""
+    kind = vectors.schema[VECTOR].dataType
+    if not isinstance(kind, StructType):
+        return F.col(VECTOR)
+    return F.concat(*(F.col(VECTOR)[part].cast("array<double>") for part in kind.names))
+
+
+def widened(vectors: DataFrame) -> DataFrame:
+    """The same rows with their vector as `doubles`."""
+    return vectors.withColumn(VECTOR, doubles(vectors))
+
+
 @dataclass(frozen=True)
 class MinMaxScaler:
     """Per symbol: the `lowest` and `highest` value of each feature, and the last time seen, `fitted_until`."""
@@ -62,7 +89,7 @@ class MinMaxScaler:
         bottom, top = feature_range
         share = "x / s" if feature_range == (0, 1) else f"{bottom}D + {top - bottom}D * (x / s)"
         scaled = F.expr(f"zip_with(zip_with({VECTOR}, lowest, (x, low) -> x - low), span, (x, s) -> {share})")
-        return self.steps.join_to(vectors, ["symbol"]).withColumn(VECTOR, scaled).select(*vectors.columns)
+        return self.steps.join_to(widened(vectors), ["symbol"]).withColumn(VECTOR, scaled).select(*vectors.columns)
 
 
 def minmax_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -101,6 +128,6 @@ def with_trailing_scale(series: Segments, features: Sequence[str], rows: int) ->
 
 def _ranges(vectors: DataFrame) -> DataFrame:
     """One row per symbol and position in the vector. Each input task reduces its rows before the shuffle."""
-    values = vectors.selectExpr(*BAR_KEY, f"posexplode({VECTOR}) AS (position, value)")
+    values = widened(vectors).selectExpr(*BAR_KEY, f"posexplode({VECTOR}) AS (position, value)")
     aggregates = "min(value) AS min_value", "max(value) AS max_value", "count(*) AS n_bars", "max(ts) AS last_ts"
     return values.groupBy("symbol", "position").agg(*map(F.expr, aggregates))
