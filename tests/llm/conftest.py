@@ -1,7 +1,9 @@
 import pytest
 
 from wickline.llm.counting import BLOCK_BYTES_SETTING
+from wickline.llm.divergence import SHARD_CELLS_SETTING, TILE_SOURCES_SETTING
 from wickline.llm.jaccard import TILE_SETS_SETTING
+from wickline.llm.phrase_counts import FAN_OUT_SETTING
 from wickline.operators.lookup import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING
 
 
@@ -11,6 +13,9 @@ def crowded(spark):
     session = spark.newSession()
     session.conf.set(BLOCK_BYTES_SETTING, "20000")
     session.conf.set(TILE_SETS_SETTING, "8")
+    session.conf.set(FAN_OUT_SETTING, "4")
+    session.conf.set(SHARD_CELLS_SETTING, "300")
+    session.conf.set(TILE_SOURCES_SETTING, "5")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set(SALT_ROWS_SETTING, "5")
     session.conf.set("spark.sql.shuffle.partitions", "3")

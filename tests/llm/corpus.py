@@ -10,7 +10,8 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé".split()
 
 # Names that the operators use for their own work or results.
 CLASHING = """block bucket row key keys words seed position stack place range step depth value number count group shard
-    spans score kept n_words set_id digest piece start length host path rule verdict stays toxic text_hash""".split()
+    spans score kept n_words set_id digest piece start length host path rule verdict stays toxic text_hash
+    ticket address phrase part rank term item ids""".split()
 
 ODD_TEXTS = [
     None,

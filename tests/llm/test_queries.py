@@ -11,6 +11,8 @@ WITH_SQL = {
     queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
     queries.quality_verdicts: queries_sql.QUALITY_VERDICTS,
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
+    queries.source_divergence: queries_sql.SOURCE_DIVERGENCE,
 }
 
 
@@ -28,7 +30,14 @@ def test_query_runs_no_python(spark, tiny_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.quality_verdicts, queries.secret_findings, queries.toxicity_scores, queries.page_texts]
+    "query",
+    [
+        queries.quality_verdicts,
+        queries.secret_findings,
+        queries.toxicity_scores,
+        queries.page_texts,
+        queries.token_round_trip,
+    ],
 )
 def test_query_shuffles_no_text(spark, tiny_dir, query):
     assert "Exchange" not in physical_plan(query(spark, tiny_dir))

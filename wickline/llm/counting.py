@@ -13,6 +13,7 @@ The texts are shuffled once; steps 2 and 4 read the same shuffle files. Blocks a
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -44,6 +45,27 @@ class Fingerprints(Protocol):
     """Further bits that only choose the bucket. A key thus has to be unique in its bucket, not in the corpus."""
 
 
+@dataclass(frozen=True)
+class TextBlocks:
+    """Rows with a `text`, each with the number of its `block`. Block `b` lies in partition `b` modulo `n_tasks`."""
+
+    frame: DataFrame
+    n_blocks: int
+    n_tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "TextBlocks":
+        """Deal the rows into blocks of a few megabytes. This runs a job at once that measures them."""
+        spark = rows.sparkSession
+        block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
+        texts, total_bytes = _with_tickets(rows, block_bytes)
+        needed = max(1, math.ceil(total_bytes / block_bytes))
+        n_tasks = max(shuffle_partitions(spark), math.ceil(needed / _MAX_BLOCKS_PER_TASK))
+        n_blocks = n_tasks * math.ceil(needed / n_tasks)
+        block = F.pmod("ticket", F.lit(n_blocks)).cast("int").alias("block")
+        return cls(texts.select(block, *rows.columns).repartitionById(n_tasks, "block"), n_blocks, n_tasks)
+
+
 def map_with_counts[T: Fingerprints](
     docs: DataFrame,
     fingerprint: Callable[[pa.ChunkedArray], T],
@@ -52,15 +74,8 @@ def map_with_counts[T: Fingerprints](
     schema: str,
 ) -> DataFrame:
     """Call `finish` with each block's ids, its fingerprints, and how often each of them occurs in all of `docs`."""
-    spark = docs.sparkSession
-    block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
-    texts, total_bytes = _with_tickets(docs, block_bytes)
-    needed = max(1, math.ceil(total_bytes / block_bytes))
-    n_tasks = max(shuffle_partitions(spark), math.ceil(needed / _MAX_BLOCKS_PER_TASK))
-    n_blocks = n_tasks * math.ceil(needed / n_tasks)
-
-    block = F.pmod("ticket", F.lit(n_blocks)).cast("int")
-    blocks = texts.select(block.alias("block"), "doc_id", "text").repartitionById(n_tasks, "block")
+    dealt = TextBlocks.of(docs.select("doc_id", "text"))
+    blocks, n_blocks, n_tasks = dealt.frame, dealt.n_blocks, dealt.n_tasks
     sent = map_groups(blocks, ["block"], lambda rows: releasing(_send, fingerprint, n_blocks, rows), _MESSAGE_SCHEMA)
     buckets = sent.repartitionById(n_tasks, "bucket")
     answers = map_groups(buckets, ["bucket"], lambda rows: releasing(_answer, key_type, rows), _MESSAGE_SCHEMA)
@@ -76,13 +91,13 @@ def map_with_counts[T: Fingerprints](
     return paired.applyInArrow(lambda rows, received: releasing(apply, rows, received), schema)
 
 
-def _with_tickets(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Each `doc_id` and `text` with the `ticket` that chooses its block, and the size of all rows.
+def _with_tickets(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row with the `ticket` that chooses its block, and the size of all rows.
 
     A ticket is the hash of its row, so a retried task deals as before. If the repeats of one row would fill a block,
     rows are numbered instead, and stored so that their numbers hold.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("ticket"))
+    texts = rows.withColumn("ticket", F.xxhash64(*rows.columns))
     sizes = texts.groupBy("ticket").agg(F.sum(row_size()).alias("together"), F.max(row_size()).alias("once"))
     total, repeats = sizes.agg(F.sum("together"), F.expr("max(together - once)")).first()
     if (repeats or 0) > block_bytes:

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm.bpe import Vocabulary, decode_ids, encode_texts
+from wickline.llm.collocations import top_collocations
 from wickline.llm.decontamination import contamination_report
+from wickline.llm.divergence import audit_sources
 from wickline.llm.expressions import split_words
 from wickline.llm.jaccard import near_duplicate_groups
 from wickline.llm.main_text import extract_main_text
@@ -96,3 +99,25 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "token-shards")
     write_token_shards(DOCUMENTS.load(spark, data_dir), root, Tokenizer.load())
     return read_sequences(spark, root)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hang together most, among those seen 100 times."""
+    return top_collocations(DOCUMENTS.load(spark, data_dir))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from each other's in its language, and the 200 terms it most overuses."""
+    return audit_sources(DOCUMENTS.load(spark, data_dir))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = Vocabulary.load()
+    encoded = encode_texts(DOCUMENTS.load(spark, data_dir), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -82,3 +82,65 @@ SELECT doc_id, n_words, word_chars, n_symbols, len(lines) - len(list_distinct(li
         AND 2 * n_dup_lines <= len(lines) AS kept
 FROM by_word JOIN by_text USING (doc_id)
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        unnest(regexp_split_to_array(translate(coalesce(text, ''), {_A_TO_Z}), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), words AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, p, count(*) AS f
+    FROM (SELECT lang, unnest([w[i:i + k - 1] FOR i IN range(1, len(w) - k + 2)]) AS p FROM words, range(1, 6) t(k))
+    GROUP BY ALL HAVING f >= 100
+), inner_runs AS (
+    SELECT lang, f, len(p) AS size, unnest([p[i:i + k - 1] FOR i IN range(1, len(p) - k + 2)]) AS run
+    FROM counts, range(2, 5) t(k)
+), cuts AS (
+    SELECT lang, p, f AS a, unnest(range(1, len(p))) AS k FROM counts c
+    WHERE NOT EXISTS (FROM inner_runs o WHERE o.lang = c.lang AND o.run = c.p AND o.size > len(c.p) AND o.f >= c.f)
+), weakest AS (
+    SELECT c.lang, array_to_string(c.p, ' ') AS phrase, a, one.f AS l, other.f AS r, n,
+        (1000::HUGEINT * a * n // (one.f::HUGEINT * other.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts one ON one.lang = c.lang AND one.p = c.p[:k]
+    JOIN counts other ON other.lang = c.lang AND other.p = c.p[k + 1:]
+    JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM words GROUP BY lang) sizes ON sizes.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.p ORDER BY score, k) = 1
+)
+SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank
+FROM weakest QUALIFY rank <= 2000
+"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all(translate(coalesce(text, ''), {_A_TO_Z}), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), vocabulary AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+), sources AS MATERIALIZED (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, q, coalesce(used, 0) AS n,
+        1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN vocabulary USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS used FROM uses GROUP BY ALL) USING (lang, source, term)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT * REPLACE (value::BIGINT AS value),
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
