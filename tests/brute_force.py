@@ -1,5 +1,7 @@
 """Plain one-machine versions of the sample preparation and the network, to compare the Spark jobs with."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -85,6 +87,22 @@ def samples(table, horizon=6, threshold=0.002):
     return pd.concat([rows for rows in series if len(rows) > LENGTH], ignore_index=True).dropna(subset="split")
 
 
+def dataset(table, features):
+    """The last rows of all samples, and their scaled sequences in the same order."""
+    found, windows = [], []
+    for _, rows in table.groupby("symbol"):
+        if len(rows := labelled(rows)) > LENGTH:
+            found.append(rows.dropna(subset="split"))
+            scaled = scale(rows, features)
+            windows += [scaled[end - LENGTH + 1 : end + 1] for end in found[-1].index]
+    return pd.concat(found, ignore_index=True), np.array(windows)
+
+
+def class_weights(rows):
+    counts = np.bincount(rows.target[rows.split != "test"], minlength=3)
+    return counts.sum() / (np.count_nonzero(counts) * np.maximum(counts, 1))
+
+
 def held_out_signals(network, table, horizon, threshold):
     """The signals and targets of all test samples."""
     found = []
@@ -96,29 +114,36 @@ def held_out_signals(network, table, horizon, threshold):
     return pd.DataFrame(found, columns=["symbol", "ts", *PROBABILITIES, "prediction", "target"])
 
 
-def f1_scores(scored):
+def f1_scores(scored, classes=range(3)):
     def f1(code):
         true, predicted = scored.target == code, scored.prediction == code
         return 2 * (true & predicted).sum() / max(true.sum() + predicted.sum(), 1)
 
-    return [f1(code) for code in range(3)]
+    return [f1(code) for code in classes]
 
 
-def evaluation_report(scored):
+def class_report(scored, classes):
     """Per symbol and class, the row of the confusion matrix and the scores."""
     reports = []
     for symbol, rows in scored.groupby("symbol"):
-        cells = np.bincount(3 * rows.target + rows.prediction, minlength=9).reshape(3, 3)
-        f1 = f1_scores(rows)
+        pairs = Counter(zip(rows.target, rows.prediction))
+        cells = np.array([[pairs[true, said] for said in classes] for true in classes])
+        f1 = f1_scores(rows, classes)
         support, predicted, hits = cells.sum(axis=1), cells.sum(axis=0), np.diag(cells)
-        report = {"symbol": symbol, "target": [0, 1, 2], "class_name": ["Sell", "Hold", "Buy"], "support": support}
-        report |= dict(zip(["pred_sell", "pred_hold", "pred_buy"], cells.T))
+        report = {"symbol": symbol, "target": list(classes), "predictions": cells.tolist(), "support": support}
         report |= {"precision": hits / np.maximum(predicted, 1), "recall": hits / np.maximum(support, 1), "f1": f1}
         report |= {"accuracy": hits.sum() / len(rows), "macro_f1": np.mean(f1), "weighted_f1": support @ f1 / len(rows)}
         reports.append(pd.DataFrame(report))
     return pd.concat(reports)
 
 
+def evaluation_report(scored):
+    """The `class_report` for Sell, Hold and Buy, with their names."""
+    report = class_report(scored, range(3))
+    counts = dict(zip(["pred_sell", "pred_hold", "pred_buy"], np.array(report.pop("predictions").tolist()).T))
+    return report.assign(class_name=np.take(["Sell", "Hold", "Buy"], report.target), **counts)
+
+
 def linear_prediction(weights, window):
     """The class that a linear model picks from a window's newest row and its means over 6 and 24 rows."""
     inputs = np.concatenate([window[-1], window[-6:].mean(axis=0), window.mean(axis=0), [1]])

@@ -1,3 +1,5 @@
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -71,6 +73,20 @@ def test_slow_averages_carry_their_whole_history_across_many_segments(spark):
     np.testing.assert_allclose(rows.macd_signal.dropna(), average(line, 10), rtol=1e-11, atol=1e-13)
 
 
+@pytest.mark.parametrize("segment_rows", [3000, 100_000], ids=["cut", "uncut"])
+def test_averages_over_many_blocks_equal_a_plain_loop_at_any_price_level(spark, segment_rows):
+    closes = np.array([bar[5] for bar in walk("X", 20_000)])
+    closes[7000:] *= 1e-90
+    closes[[5, 1023, 1024]] = 1e200, 1e150, 1e-100
+    lengths = (1, 2, 9, 50, 200)
+    with settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}):
+        rows = computed(spark, from_closes("X", closes) + walk("Y", 300), *map(Ema, lengths))
+    for n in lengths:
+        first = closes[:n].mean()
+        expected = list(accumulate(closes[n:], lambda y, x: (2 * x + (n - 1) * y) / (n + 1), initial=first))
+        np.testing.assert_allclose(rows[f"ema_{n}"][n - 1 : len(closes)], expected, rtol=1e-11, err_msg=f"length {n}")
+
+
 def test_rsi_keeps_its_value_through_a_standstill_of_any_length(spark):
     closes = [bar[5] for bar in walk("X", 40)]
     with settings(spark, {SEGMENT_ROWS_SETTING: 11_000}):

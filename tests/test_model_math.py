@@ -65,12 +65,19 @@ def test_the_network_gradient_equals_finite_differences():
     random, architecture = np.random.default_rng(0), Architecture(lstm1=3, lstm2=2, dense=4)
     weights = random.normal(size=architecture.initial_weights(2, random).shape)
     windows, target, weight = random.normal(size=(5, 4, 2)), np.array([0, 1, 2, 2, 0]), random.random(5)
-    masks = architecture.dropout_masks(5, 4, random)
+    masks = architecture.dropout_masks([[sample] for sample in range(5)], 4)
 
     def loss_and_gradient(at):
         predicted, gradient = loss_gradient(architecture.matrices(at, 2), windows, target, weight, masks)
-        return np.mean(-weight * np.log(predicted[np.arange(5), target])), gradient
+        return np.sum(-weight * np.log(predicted[np.arange(5), target])), gradient
 
     nudges = 1e-6 * np.eye(len(weights))
     slopes = [(loss_and_gradient(weights + by)[0] - loss_and_gradient(weights - by)[0]) / 2e-6 for by in nudges]
     np.testing.assert_allclose(loss_and_gradient(weights)[1], slopes, atol=1e-8)
+
+
+def test_a_samples_dropout_does_not_depend_on_its_company():
+    alone, together = (Architecture().dropout_masks(seeds, 24) for seeds in ([[7]], [[1], [7], [2]]))
+    for own, shared in zip(alone, together):
+        np.testing.assert_array_equal(own[..., 0], shared[..., 1])
+    assert (np.mean(together[0] == 0), together[0].mean()) == pytest.approx((0.3, 1), abs=0.03)

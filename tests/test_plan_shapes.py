@@ -20,9 +20,22 @@ def test_window_queries_cut_long_series_with_one_shuffle_one_sort_and_no_python(
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
-def test_all_features_share_one_shuffle_one_sort_and_one_trip_to_python(spark, tiny_dir):
+def test_all_features_share_one_shuffle_and_one_sort_without_python(spark, tiny_dir):
     plan = physical_plan(indicators.build_features(spark, tiny_dir))
-    assert plan.count("Exchange") == plan.count("Sort [") == plan.count("ArrowEvalPython") == 1
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert not re.search("Python|Arrow", plan)
+
+
+@pytest.mark.parametrize("segment_rows", [50, 10_000], ids=["cut", "uncut"])
+@pytest.mark.parametrize("query", [indicators.ema, indicators.rsi, indicators.macd, indicators.atr])
+def test_recurrences_run_no_python(spark, tiny_dir, query, segment_rows):
+    with settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}):
+        assert not re.search("Python|Arrow|SinglePartition", physical_plan(query(spark, tiny_dir)))
+
+
+def test_the_scaler_reduces_whole_rows_without_exploding_them(spark, tiny_dir):
+    before_shuffle = physical_plan(samples.minmax_statistics(spark, tiny_dir)).split("Exchange", 1)[1]
+    assert "Generate" not in before_shuffle
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):

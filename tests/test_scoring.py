@@ -15,13 +15,20 @@ from wickline.plans import models, streams
 from wickline.plans.bars_sql import MERGED_BARS
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
 
+QUERIES = (
+    models.score_sequences,
+    models.score_new_bars,
+    models.evaluate_saved_model,
+    models.compare_saved_models,
+    models.feature_importance,
+)
+
 
 @pytest.fixture(scope="module", params=[("spark", "tiny_dir"), ("large_scale", "odd_dir")], ids=["samples", "odd rows"])
 def scored_tables(request):
     """A folder of tables, and the pending result of each query on it."""
     spark, tables = map(request.getfixturevalue, request.param)
-    queries = models.score_sequences, models.score_new_bars, models.evaluate_saved_model, models.compare_saved_models
-    with side_by_side(lambda query: query(spark, tables).toArrow(), queries) as results:
+    with side_by_side(lambda query: query(spark, tables).toArrow(), QUERIES) as results:
         yield tables, results
 
 
@@ -74,12 +81,44 @@ def test_each_saved_model_is_judged_under_its_own_settings(scored_tables):
     assert_same(results[models.compare_saved_models].result(), pd.DataFrame(expected))
 
 
+def test_each_group_of_features_is_blanked_by_its_symbols_means(scored_tables):
+    tables, results = scored_tables
+    network, table = brute_force.saved_networks(tables)["full81"], brute_force.feature_table(tables)
+    samples, windows = brute_force.dataset(table, features := network["features"])
+    tested = samples[samples.split == "test"]
+    series = {symbol: brute_force.labelled(table[table.symbol == symbol]) for symbol in set(tested.symbol)}
+    means = {symbol: brute_force.scale(rows, features).mean(axis=0) for symbol, rows in series.items()}
+
+    expected = []
+    for group in ("none", "prices", "volume", "sma", "ema", "rsi", "macd", "bb", "atr", "stoch", "cdl"):
+        blank = [name.startswith(("open", "high", "low", "close") if group == "prices" else group) for name in features]
+        blanked = (np.where(blank, means[symbol], windows[i]) for i, symbol in tested.symbol.items())
+        found = np.array([brute_force.predict(network, window) for window in blanked])
+        loss = -np.log(found[np.arange(len(tested)), tested.target].clip(1e-7, 1 - 1e-7)).mean()
+        if group == "none":
+            untouched, base_loss = found, loss
+        right = np.mean(found.argmax(axis=1) == tested.target)
+        expected.append((group, sum(blank), len(tested), loss, right, loss - base_loss, abs(found - untouched).mean()))
+    result = results[models.feature_importance].result()
+    assert_same(result, pd.DataFrame(expected, columns=result.column_names))
+
+
+def test_importance_is_unknown_without_test_samples(spark, tmp_path):
+    saved = [market.network("full81", ["close", "macd", "macd_hist"])]
+    tables = market.write_tables(tmp_path, price_bars=market.walk("X", 60), saved_models=saved)
+    rows = {group: tuple(rest) for group, *rest in models.feature_importance(spark, tables).collect()}
+    assert len(rows) == 11 and rows["macd"] == (2, 0, None, None, None, None)
+
+
 def test_a_missing_model_input_or_feature_is_named(spark, tmp_path):
     saved = [market.network("lunar", ["close", "moon_phase"])]
     tables = market.write_tables(tmp_path, price_bars=market.walk("X", 5), bar_updates=[], saved_models=saved)
     for query in (models.score_sequences, models.score_new_bars, streams.stream_latest_signals):
         with pytest.raises(MissingInputError, match="bars5"):
             query(spark, tables)
+    for query in (models.feature_importance, streams.stream_feature_signals):
+        with pytest.raises(MissingInputError, match="full81"):
+            query(spark, tables)
     with pytest.raises(MissingInputError, match="unsaved"):
         evaluate_model(spark, f"{tables}/unsaved", PRICE_BARS.path_in(tables))
     with pytest.raises(MissingInputError, match="nowhere"):

@@ -24,6 +24,7 @@ from wickline.plans import bars_sql, candles_sql, samples_sql, streams_sql
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
 from wickline.streaming import log, refresh
 from wickline.streaming.bars import read_bar_store, read_rejected_updates, stream_bar_upserts, stream_hourly_bars
+from wickline.streaming.features import stream_feature_signals
 from wickline.streaming.log import Log, newest_per_bar
 from wickline.streaming.monitoring import stream_daily_confusion
 from wickline.streaming.refresh import stream_model_refresh
@@ -51,6 +52,18 @@ def deliveries(name):
     return [table.filter((part == i) | ((part < i) & (luck > 0.9))) for i in range(3)]
 
 
+def live_market():
+    """Stored bars, and three deliveries of updates: new bars, then corrections far and near, then repeats."""
+    long, short = market.walk("X", 190, step=timedelta(days=1)), market.walk("Y", 95, step=timedelta(days=2), seed=3)
+    stored = long[:5] + long[6:130] + short[:60] + market.walk("unfitted", 30)
+    new = long[130:160] + short[60:65] + market.walk("unfitted", 100)[30:]
+    voided = [market.changed(long[140], close=None), market.changed(long[150], volume=None)]
+    corrections = [long[5], *voided, *short[65:90]]
+    late = [*long[160:], market.changed(short[85], high=market.NAN), *short[90:], market.changed(long[0], ts=None)]
+    updates = [(i, market.START, *bar) for i, bar in enumerate(new + corrections + late)]
+    return stored, [updates[: len(new)], updates[len(new) : -len(late)], updates[-len(late) - 3 :]]
+
+
 def scenarios(odd_dir, folder):
     """Per job: the name of its streamed input, the files that arrive there, and its other arguments."""
     updates = market.odd_updates()
@@ -61,8 +74,13 @@ def scenarios(odd_dir, folder):
     growth_files = [market.table("bar_updates", [(0, market.START, *bar) for bar in bars]) for bars in growth]
     store = PRICE_BARS.path_in(market.write_tables(folder, price_bars=old[:200]))
 
+    stored, arriving = live_market()
+    live = {"model": SAVED_MODELS.path_in(odd_dir), "name": "full81"}
+    live["bars"] = PRICE_BARS.path_in(market.write_tables(folder / "live", price_bars=stored))
+
     bars = deliveries("price_bars")
     return {
+        stream_feature_signals: ("updates", [market.table("bar_updates", rows) for rows in arriving], live),
         stream_indicators: ("bars", bars, {}),
         stream_pattern_alerts: ("bars", bars, {}),
         stream_model_refresh: ("updates", growth_files, {"bars": store}),
@@ -133,6 +151,29 @@ def test_signals_follow_the_newest_bars_under_the_first_scaler(finished, odd_dir
     assert_same(result, expected)
 
 
+def test_live_signals_equal_those_of_the_merged_bars_under_the_first_scaler(spark, finished, odd_dir, tmp_path):
+    stored, arriving = live_market()
+    before = market.write_tables(tmp_path / "before", price_bars=stored, bar_updates=sum(arriving, []))
+    merged = run_sql(bars_sql.MERGED_BARS, before).select(list(PRICE_BARS.columns))
+    pq.write_table(merged, tmp_path / "price_bars.parquet")
+    network, features, expected = brute_force.saved_networks(odd_dir)["full81"], brute_force.feature_table(tmp_path), []
+    for symbol, fitted in brute_force.feature_table(before).groupby("symbol"):
+        rows = features[features.symbol == symbol]
+        scaled = brute_force.scale(rows, network["features"], fitted_on=fitted)
+        expected += brute_force.signals(network, rows, scaled, np.flatnonzero(rows.ts > fitted.ts.max()))
+    expected = pd.DataFrame(expected)
+    expected["class_name"] = np.array(["Sell", "Hold", "Buy"])[expected.pop("prediction")]
+    result, output = finished[stream_feature_signals].result()
+    assert_same(result, expected)
+    assert len(result) == (60 - 2) + (95 - 49 - 23 - 1) and read_rejected_updates(spark, output).count() == 1
+
+
+def test_a_live_step_computes_only_from_each_symbols_earliest_change(spark, finished):
+    _, output = finished[stream_feature_signals].result()
+    computed = Log(spark, f"{output}/features").added_by(3).groupBy("symbol").count()
+    assert dict(computed.collect()) == {"X": 30, "Y": 10}
+
+
 def test_the_refreshed_model_learns_each_label_once(spark, finished):
     result, output = finished[stream_model_refresh].result()
     versions = to_pandas(result, "version")

@@ -5,24 +5,21 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import PROBABILITIES
-from tests.market import bars_frame, changed, odd_bars, walk, wave, write_tables
-from tests.support import assert_same, physical_plan, settings, to_pandas
+from tests.market import WAVES, bars_frame, changed, odd_bars, walk, wave, write_tables
+from tests.support import assert_same, stop_after, to_pandas
 from wickline.errors import EmptyInputError, MissingColumnError, MissingInputError
 from wickline.jobs import training
 from wickline.jobs.scoring import evaluate_model
-from wickline.models import blocks as blocks_module
-from wickline.models import linear_training
-from wickline.models.backprop import Architecture
-from wickline.models.blocks import Blocks, unpack
-from wickline.models.history import Progress
+from wickline.models import linear_training, sums
+from wickline.models.blocks import Blocks
 from wickline.models.linear_training import fit_model
-from wickline.models.network_training import TrainingPlan, fit_network, training_rounds
+from wickline.models.network_training import TrainingPlan
 from wickline.models.registry import load_model, load_scaler, model_folder
 from wickline.models.scoring import signals
 from wickline.models.symbol_models import fit_symbol_models
@@ -32,10 +29,8 @@ from wickline.operators.samples import bar_samples
 from wickline.plans import models
 from wickline.sources.bar_csv import write_series_csv
 from wickline.sources.tables import PRICE_BARS
-from wickline.storage import Versions
 
 SAMPLE = ["symbol", "ts", "split", "target"]
-WAVES = wave("A", 700) + wave("B", 400, level=0.01, seed=1) + wave("C", 300, level=9000.0, seed=2)
 
 
 @pytest.fixture(scope="module")
@@ -49,20 +44,6 @@ def wave_samples(spark):
     return bar_samples(bars_frame(spark, WAVES))
 
 
-def stop_after(monkeypatch, n_passes):
-    """Make training break off once it has stored that many passes; returns the list of stored states."""
-    record, stored = Progress.record, []
-
-    def record_then_stop(progress, state):
-        record(progress, state)
-        stored.append(len(state["passes"]))
-        if stored[-1] == n_passes and stored.count(n_passes) == 1:
-            raise InterruptedError
-
-    monkeypatch.setattr(Progress, "record", record_then_stop)
-    return stored
-
-
 def assert_probabilities(scored):
     assert (scored[PROBABILITIES] >= 0).all(axis=None)
     np.testing.assert_allclose(scored[PROBABILITIES].sum(axis=1), 1, atol=1e-9)
@@ -125,66 +106,10 @@ def test_a_stopped_run_goes_on_from_its_last_pass_and_replaces_the_model(spark,
 def test_test_targets_and_the_shape_of_the_sum_do_not_matter(wave_samples, monkeypatch):
     honest = fit_model(Blocks.scaled(wave_samples))
     forged = wave_samples.rows.withColumn("target", F.expr("if(split = 'test', 0, target)"))
-    monkeypatch.setattr(blocks_module, "_FAN_IN", 2)
+    monkeypatch.setattr(sums, "_FAN_IN", 2)
     np.testing.assert_allclose(fit_model(Blocks.scaled(replace(wave_samples, rows=forged))).best, honest.best)
 
 
-def test_the_network_learns_and_can_be_resumed(spark, wave_samples, tmp_path, monkeypatch):
-    blocks = Blocks.scaled(wave_samples)
-    small = Architecture(lstm1=8, lstm2=4, dense=8)
-    plan = TrainingPlan(small, max_passes=6, batch_size=8, learning_rate=0.02, replicas=3)
-    matrices, history = fit_network(blocks, plan)
-    assert history.best.val_accuracy > 0.75
-
-    progress, stored = Progress(Versions(spark, str(tmp_path))), stop_after(monkeypatch, 2)
-    with pytest.raises(InterruptedError):
-        fit_network(blocks, plan, progress)
-    resumed, _ = fit_network(blocks, plan, progress)
-    assert stored == [1, 2, 3, 4, 5, 6]
-    np.testing.assert_allclose(resumed[0], matrices[0], atol=1e-4)
-
-
-def test_the_network_is_the_same_on_any_cluster(spark, wave_samples, monkeypatch):
-    plan, fits = TrainingPlan(Architecture(4, 3, 4), max_passes=2, replicas=3), []
-    for cores in (2, 5):
-        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
-            fits.append(fit_network(Blocks.scaled(wave_samples), plan)[0])
-    for one, other in zip(*fits):
-        np.testing.assert_allclose(one, other, atol=1e-6)
-
-
-def test_the_stored_rounds_hold_every_train_sample_once(wave_samples):
-    def train_windows(frames):
-        blocks = [block.only("train") for frame in frames for block in unpack(frame.toArrow().to_batches())]
-        return sorted(window.tobytes() for block in blocks for window in block.windows)
-
-    blocks = Blocks.scaled(wave_samples)
-    rounds = [shares.frame for shares in training_rounds(blocks, TrainingPlan(replicas=4, rounds_per_pass=3))]
-    assert len(rounds) == 3 and not any("Exchange" in physical_plan(frame) for frame in rounds)
-    assert train_windows(rounds) == train_windows([blocks.holding("train").frame])
-
-
-def test_the_network_query_stops_by_patience_and_reports_its_best_pass(spark, tiny_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(models, "scratch_folder", lambda *_: str(tmp_path))
-    report = to_pandas(models.train_and_evaluate_network(spark, tiny_dir))
-    folder = model_folder(spark, str(tmp_path))
-    history, best = to_pandas(spark.read.parquet(f"{folder}/history"), "step"), report.best_step[0]
-    assert list(report.val_losses[0]) == list(history.val_loss)
-    assert best == history.val_loss.argmin() + 1 and len(history) == min(100, best + 5)
-
-    train, val = (report[(report.split == split) & (report.support > 0)] for split in ("train", "val"))
-    assert np.average(val.loss, weights=val.support) == pytest.approx(history.val_loss.min(), abs=1e-4)
-    counts = pd.concat([train, val]).groupby("target").support.sum()
-    assert np.average(train.loss, weights=train.support / counts[train.target].to_numpy()) < np.log(3)
-
-    spark.read.parquet(f"{folder}/model").write.parquet(f"{tmp_path}/saved_models.parquet")
-    (network,) = brute_force.saved_networks(tmp_path).values()
-    scored = brute_force.held_out_signals(network, brute_force.feature_table(tiny_dir), horizon=1, threshold=0.0005)
-    expected = brute_force.evaluation_report(scored)
-    assert_same(report[report.split == "test"][expected.columns], expected)
-
-
 def test_only_passes_that_move_the_weights_scan_the_samples(wave_samples, monkeypatch):
     blocks, make_pass, tried = Blocks.scaled(wave_samples), linear_training._make_pass, []
 
@@ -240,6 +165,23 @@ def test_training_uses_the_columns_that_a_table_has_in_parquet_or_csv(spark, tmp
         evaluate_model(spark, f"{tmp_path}/csv-model", f"{tmp_path}/narrow")
 
 
+def test_training_and_evaluation_from_feature_files_score_the_right_samples(spark, tiny_dir, tmp_path):
+    table = brute_force.feature_table(tiny_dir).assign(bar_range=lambda rows: rows.high - rows.low)
+    features, expected = [*FEATURES[:21], "bar_range"], []
+    write_series_csv(spark.createDataFrame(pa.table(table[["symbol", "ts", *features]])), f"{tmp_path}/features")
+    scored = to_pandas(training.train_and_evaluate(spark, f"{tmp_path}/features", f"{tmp_path}/model"))
+    for horizon, threshold, splits in ((6, 0.002, ["train", "val"]), (1, 0.0005, ["test"])):
+        for _, rows in table.groupby("symbol"):
+            if len(rows := brute_force.labelled(rows, horizon, threshold)) > brute_force.LENGTH:
+                rows["last_sum"] = brute_force.scale(rows, features).sum(axis=1)
+                expected.append(rows[rows.split.isin(splits)])
+    assert_same(scored[[*SAMPLE, "last_sum"]], pd.concat(expected)[[*SAMPLE, "last_sum"]])
+    assert set(scored.n_features) == {22}
+    assert brute_force.weighted_train_loss(scored) < np.log(3)
+    report = spark.read.parquet(f"{model_folder(spark, f'{tmp_path}/model')}/report")
+    assert_same(report, brute_force.evaluation_report(scored[scored.split == "test"]))
+
+
 def test_the_full_network_is_saved_like_any_other_and_scores_the_test_samples(spark, tables, tmp_path):
     run = training.train_network(spark, PRICE_BARS.path_in(tables), str(tmp_path), plan=TrainingPlan(max_passes=1))
     saved = spark.read.parquet(f"{model_folder(spark, str(tmp_path))}/model")

@@ -3,18 +3,20 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.errors import WicklineError
-from wickline.jobs import datasets, ingest, scoring, stages, store, training
+from wickline.jobs import datasets, ingest, pipelines, scoring, stages, store, training
 from wickline.models.network_training import TrainingPlan
-from wickline.operators.labels import Labelling
+from wickline.operators.labels import Labelling, ReturnBands
 from wickline.plans import bars, candles, indicators, metrics, models, samples, streams
 from wickline.session import build_session
 from wickline.streaming.bars import stream_bar_upserts, stream_hourly_bars
+from wickline.streaming.features import stream_feature_signals
 from wickline.streaming.monitoring import stream_daily_confusion
 from wickline.streaming.refresh import stream_model_refresh
 from wickline.streaming.runner import Pace
@@ -40,22 +42,32 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "stages": stages.run_stages,
     "ingest": ingest.ingest_downloads,
+    "ingest-wide": ingest.ingest_wide_frames,
     "import-csv": ingest.import_csv,
     "import-archive": ingest.import_csv_archive,
     "process-csv": ingest.process_bar_files,
     "export-csv": ingest.export_csv,
     "upsert": store.upsert_bars,
     "features": datasets.store_features,
+    "series-features": datasets.store_series_features,
+    "timeframe-features": datasets.store_timeframe_features,
     "start-features": store.start_feature_store,
     "refresh-features": store.refresh_features,
     "dataset": datasets.store_dataset,
     "train": training.train_trend_model,
+    "train-and-evaluate": training.train_and_evaluate,
+    "train-on-sequences": training.train_sequence_model,
     "train-on-bars": training.train_bar_model,
     "train-network": training.train_network,
     "train-and-evaluate-network": training.train_and_evaluate_network,
+    "fine-tune": training.fine_tune_network,
+    "train-pipeline": pipelines.train_pipeline,
     "train-per-symbol": training.train_symbol_models,
     "evaluate": scoring.evaluate_model,
+    "evaluate-scorer": scoring.evaluate_scorer,
+    "importance": scoring.feature_importance,
     "score": scoring.score_bars,
+    "score-pipeline": pipelines.score_with_pipeline,
     "fit-scaler": scoring.store_scaler,
     "score-updates": scoring.score_updates,
     "stream-bars": stream_hourly_bars,
@@ -64,6 +76,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-alerts": stream_pattern_alerts,
     "stream-labels": stream_trend_labels,
     "stream-signals": stream_latest_signals,
+    "stream-feature-signals": stream_feature_signals,
     "stream-confusion": stream_daily_confusion,
     "stream-refresh": stream_model_refresh,
 }
@@ -74,14 +87,27 @@ def _labelling(text: str) -> Labelling:
     return Labelling(int(horizon), float(threshold))
 
 
+def _bands(text: str) -> ReturnBands:
+    horizon, *bounds = text.split(",")
+    return ReturnBands(int(horizon), tuple(map(float, bounds)))
+
+
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
 def _plan(text: str) -> TrainingPlan:
-    return TrainingPlan(**dict(zip(("max_passes", "replicas", "rounds_per_pass"), map(int, text.split(",")))))
+    return TrainingPlan(**dict(zip(("max_passes", "batch_size", "max_batches"), map(int, text.split(",")))))
 
 
 # The options that stand for a job's structured parameters.
 _OPTIONS = {
     "labelling": ("--labels", _labelling, "HORIZON,THRESHOLD", "rows ahead and the return that is a move, as 6,0.002"),
-    "plan": ("--plan", _plan, "PASSES[,REPLICAS[,ROUNDS]]", "the most passes, the tasks that learn, averages per pass"),
+    "plan": ("--plan", _plan, "PASSES[,SAMPLES[,STEPS]]", "most passes, fewest samples a step, most steps a pass"),
+    "penalty": ("--penalty", float, "COST", "the cost of the squared coefficients"),
+    "classes": ("--classes", _bands, "HORIZON,BOUND,...", "rows ahead and the returns that part the classes"),
+    "features": ("--features", _names, "NAME,...", "the features that the scorer reads, in order"),
+    "keys": ("--keys", _names, "NAME,...", "the columns that identify a series"),
     "pace": ("--every", lambda text: Pace(interval=text), "INTERVAL", "keep running, with a step every '1 minute'"),
 }
 
@@ -106,6 +132,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.name in _OPTIONS:
         flag, convert, metavar, text = _OPTIONS[parameter.name]
         command.add_argument(flag, dest=parameter.name, type=convert, metavar=metavar, help=text)
+    elif parameter.name == "load":
+        command.add_argument("load", type=pkgutil.resolve_name, help="a scorer's loader, as module:function")
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name)
     else:

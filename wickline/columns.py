@@ -1,6 +1,7 @@
 """Column names that the whole library shares."""
 
-BAR_KEY = ("symbol", "ts")
+SERIES_KEY = ("symbol",)
+BAR_KEY = (*SERIES_KEY, "ts")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 

@@ -1,5 +1,7 @@
 """The Sell, Hold and Buy classes, and the way from returns or probabilities to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,18 +42,19 @@ def class_name(code: Column | str) -> Column:
     return F.get(F.lit(list(CLASS_NAMES)), code)
 
 
-def is_scored(probability: Column) -> Column:
+def is_scored(probability: Column, classes: Sequence[int] = CLASSES) -> Column:
     """Whether an array holds exactly one finite value per class."""
-    return (F.size(probability) == len(CLASSES)) & is_finite(*(F.get(probability, code) for code in CLASSES))
+    values = (F.get(probability, position) for position in range(len(classes)))
+    return (F.size(probability) == len(classes)) & is_finite(*values)
 
 
-def argmax_class(probability: Column) -> Column:
-    """The likeliest class, the lowest on ties; null unless the array `is_scored`."""
-    position = F.array_position(probability, F.array_max(probability))
-    return F.when(is_scored(probability), (position - 1).cast("int"))
+def argmax_class(probability: Column, classes: Sequence[int] = CLASSES) -> Column:
+    """The likeliest of the classes, the first on ties; null unless the array `is_scored`."""
+    position = F.array_position(probability, F.array_max(probability)).cast("int") - 1
+    return F.when(is_scored(probability, classes), F.get(F.lit(list(classes)), position))
 
 
-def cross_entropy(probability: Column, target: Column) -> Column:
+def cross_entropy(probability: Column, target: Column, classes: Sequence[int] = CLASSES) -> Column:
     """-ln of the clipped probability given to the true class."""
-    given = F.get(probability, target)
+    given = F.get(probability, F.array_position(F.lit(list(classes)), target).cast("int") - 1)
     return -F.ln(F.least(F.greatest(given, F.lit(PROBABILITY_CLIP)), F.lit(1 - PROBABILITY_CLIP)))

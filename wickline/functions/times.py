@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
-
-_FIRST_MONDAY = timedelta(days=4)
+FIRST_MONDAY = timedelta(days=4)
+"""The time from the start of 1970 to the first Monday."""
 
 
 def micros(length: timedelta) -> int:
@@ -20,7 +20,7 @@ def micros(length: timedelta) -> int:
 def period_start(ts: Column | str, length: timedelta) -> Column:
     """Start of the period that holds `ts`. Periods are aligned to Monday at midnight UTC."""
     instant = F.unix_micros(ts)
-    return F.timestamp_micros(instant - F.pmod(instant - micros(_FIRST_MONDAY), F.lit(micros(length))))
+    return F.timestamp_micros(instant - F.pmod(instant - micros(FIRST_MONDAY), F.lit(micros(length))))
 
 
 def utc_day(ts: Column | str) -> Column:

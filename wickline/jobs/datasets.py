@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.checks import require_columns, require_path, require_rows
-from wickline.columns import BAR_KEY
+from wickline.columns import BAR_KEY, OHLCV, SERIES_KEY, quoted
 from wickline.operators.arrow import local_frame
 from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features, drop_incomplete
 from wickline.operators.labels import TRAINING_LABELS, Labelling
+from wickline.operators.resample import roll_up
 from wickline.operators.samples import Samples, as_vectors, feature_rows, labelled_samples, sequences
 from wickline.operators.scaling import doubles
 from wickline.sources.bar_csv import read_series_csv, write_series_csv
@@ -27,6 +28,27 @@ def store_features(spark: SparkSession, bars: str, output: str, as_csv: bool = F
     return write_feature_csv(features, path) if as_csv else write_table(features, path)
 
 
+def store_series_features(
+    spark: SparkSession, bars: str, output: str, keys: Sequence[str] = SERIES_KEY, ts: str = "ts"
+) -> DataFrame:
+    """Store the features of Parquet bars whose series are identified by the columns `keys` and ordered by `ts`.
+
+    The table under `output`/features replaces an earlier one, and has the keys, the time and all 81 features.
+    """
+    require_path(spark, bars, "bars")
+    stored = require_columns(spark.read.parquet(bars), [*keys, ts, *OHLCV], bars)
+    values = (F.col(name).cast(PRICE_BARS.columns[name]) for name in OHLCV)
+    series = stored.select(*map(quoted, [*keys, ts]), *values)
+    return write_table(build_features(series, keys=keys, ts=ts), f"{output}/features")
+
+
+def store_timeframe_features(spark: SparkSession, bars: str, output: str) -> DataFrame:
+    """Roll bars up to four hours, days and weeks under `output`/timeframes, and store all their features at once."""
+    rolled_up = roll_up(PRICE_BARS.read(spark, bars)).withColumnRenamed("ts", "period_start")
+    write_table(rolled_up, f"{output}/timeframes")
+    return store_series_features(spark, f"{output}/timeframes", output, ("symbol", "bar_size"), "period_start")
+
+
 def write_feature_csv(features: DataFrame, path: str) -> DataFrame:
     """Write a feature table as headed CSV, replacing earlier output, and read it back."""
     write_series_csv(features, path)

@@ -10,6 +10,7 @@ from wickline.jobs.datasets import write_feature_csv
 from wickline.operators.bars import distinct_bars
 from wickline.operators.features import build_features
 from wickline.sources.bar_csv import (
+    TIME_COLUMN,
     accepted_lines,
     parse_lines,
     read_file_lines,
@@ -19,6 +20,7 @@ from wickline.sources.bar_csv import (
 )
 from wickline.sources.downloads import check_replies, downloaded_bars, requested_rows
 from wickline.sources.tables import BAR_CSV_LINES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
+from wickline.sources.wide_frames import FRAME_COLUMNS, read_wide_frames, unpivot_fields
 from wickline.storage import checkpoint_measured, materialize, write_table
 
 _log = logging.getLogger(__name__)
@@ -32,18 +34,24 @@ def ingest_downloads(spark: SparkSession, downloads: str, download_rows: str, ou
     """
     requests = DOWNLOADS.read(spark, downloads)
     rows = materialize(requested_rows(requests, DOWNLOAD_ROWS.read(spark, download_rows)), "replies")
-    statuses = {status: f"count_if(status = '{status}')" for status in ("ok", "empty", "missing_field")}
-    checks, counts = checkpoint_measured(check_replies(requests, rows), **statuses)
-    summary = f"{counts['empty']} requested tickers have no data and {counts['missing_field']} lack a field"
-    if counts["ok"] == 0:
-        raise EmptyInputError(f"The downloads at {downloads} give no bar: {summary}.")
-
-    _log.info("%s; see %s/problems", summary, output)
-    checks.where("status != 'ok'").write.mode("overwrite").parquet(f"{output}/problems")
-    write_series_csv(downloaded_bars(rows, checks), f"{output}/bars")
+    checks = _report_problems(check_replies(requests, rows), downloads, output)
+    write_series_csv(downloaded_bars(rows, checks).drop("download_id"), f"{output}/bars")
     return read_series_csv(spark, f"{output}/bars")
 
 
+def ingest_wide_frames(spark: SparkSession, frames: str, output: str, file_format: str = "json") -> DataFrame:
+    """Turn downloads that are stored wide into a bar table under `output`/bars, replacing an earlier one.
+
+    Each frame's own column labels name its fields and tickers; see `read_wide_frames`. Of several versions of a bar,
+    that of the highest `download_id` wins, and then the highest `row_no`. Tickers without prices or without one of the
+    five fields are listed under `output`/problems. If no bar results, the job stops and writes nothing.
+    """
+    wide = read_wide_frames(spark, frames, file_format).where("ts IS NOT NULL").fillna({"download_id": 0})
+    rows = materialize(unpivot_fields(wide, *FRAME_COLUMNS), "replies")
+    checks = _report_problems(check_replies(None, rows), frames, output)
+    return write_table(downloaded_bars(rows, checks, ("download_id", "row_no")), f"{output}/bars")
+
+
 def import_csv_archive(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Parse an archive of CSV lines and return its bars, which are stored under `output`/lines/accepted=true.
 
@@ -52,20 +60,26 @@ def import_csv_archive(spark: SparkSession, lines: str, output: str) -> DataFram
     return _sort_out(BAR_CSV_LINES.read(spark, lines), f"{output}/lines")
 
 
-def process_bar_files(spark: SparkSession, files: str, output: str, symbol: str | None = None) -> DataFrame:
+def process_bar_files(
+    spark: SparkSession, files: str, output: str, symbol: str | None = None, time_column: str = TIME_COLUMN
+) -> DataFrame:
     """Turn single-symbol bar CSV files into feature CSV under `output`/features, replacing earlier output.
 
     Each file's columns are bound by its own header. Files lie in folders `symbol=NAME`, or all belong to `symbol`. A
     symbol's files form one history; see `winning_lines`. Rejected files and lines are set aside, with their text and a
     reason, under `output`/lines/accepted=false.
     """
-    accepted = _sort_out(require_rows(read_file_lines(spark, files, symbol), f"lines at {files}"), f"{output}/lines")
+    lines = require_rows(read_file_lines(spark, files, symbol), f"lines at {files}")
+    accepted = _sort_out(lines, f"{output}/lines", time_column)
     return write_feature_csv(build_features(materialize(winning_lines(accepted), "bars")), f"{output}/features")
 
 
-def import_csv(spark: SparkSession, files: str, output: str, symbol: str | None = None) -> DataFrame:
+def import_csv(
+    spark: SparkSession, files: str, output: str, symbol: str | None = None, time_column: str = TIME_COLUMN
+) -> DataFrame:
     """Store sound, headed CSV bar files as a bar table under `output`/bars. Files of one series need its `symbol`."""
-    return write_table(require_rows(read_series_csv(spark, files, symbol=symbol), f"bars at {files}"), f"{output}/bars")
+    bars = read_series_csv(spark, files, symbol=symbol, time_column=time_column)
+    return write_table(require_rows(bars, f"bars at {files}"), f"{output}/bars")
 
 
 def export_csv(spark: SparkSession, bars: str, output: str) -> DataFrame:
@@ -78,8 +92,20 @@ def export_csv(spark: SparkSession, bars: str, output: str) -> DataFrame:
     return read_series_csv(spark, f"{output}/bars")
 
 
-def _sort_out(lines: DataFrame, path: str) -> DataFrame:
+def _report_problems(checks: DataFrame, source: str, output: str) -> DataFrame:
+    """Store the tickers that give no bars and return all `check_replies`, or stop if no ticker gives any."""
+    statuses = {status: f"count_if(status = '{status}')" for status in ("ok", "empty", "missing_field")}
+    checks, counts = checkpoint_measured(checks, **statuses)
+    summary = f"{counts['empty']} requested tickers have no data and {counts['missing_field']} lack a field"
+    if not counts["ok"]:
+        raise EmptyInputError(f"The downloads at {source} give no bar: {summary}.")
+    _log.info("%s; see %s/problems", summary, output)
+    checks.where("status != 'ok'").write.mode("overwrite").parquet(f"{output}/problems")
+    return checks
+
+
+def _sort_out(lines: DataFrame, path: str, time_column: str = TIME_COLUMN) -> DataFrame:
     """Parse lines, store the accepted and the rejected ones apart, and return the accepted."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, time_column)
     parsed.write.mode("overwrite").partitionBy("accepted").option("partitionOverwriteMode", "static").parquet(path)
     return accepted_lines(lines.sparkSession.read.schema(parsed.schema).parquet(path))

@@ -4,11 +4,8 @@ A block holds each feature row once, so it is about a twentieth of its sequences
 into Python as one buffer. Training is a sum over blocks and scoring a map over them.
 """
 
-import math
-import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -20,15 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from wickline.errors import MissingColumnError
+from wickline.models.sums import sum_vectors
 from wickline.operators.arrow import ColumnValues, map_groups, sorted_by, to_lists, to_matrix
+from wickline.operators.lookup import Lookup
 from wickline.operators.samples import ROWS_PER_BLOCK, Samples
 from wickline.operators.scaling import VECTOR, MinMaxScaler
 from wickline.operators.segments import OWN, ROW, SEGMENT, SERIES_ROWS
 from wickline.storage import checkpoint
 
-# Partial sums are merged this many at a time until as few are left to fetch.
-_FAN_IN = 32
-
 
 @dataclass(frozen=True)
 class Block:
@@ -63,9 +59,9 @@ class Block:
         """Which samples belong to a split."""
         return pc.equal(self.samples.field("split"), split).to_numpy(zero_copy_only=False)
 
-    def only(self, split: str) -> "Block":
-        """The samples of a split that the block holds, which are consecutive."""
-        wanted = np.flatnonzero(self.in_split(split))
+    def only(self, *splits: str) -> "Block":
+        """The samples of some neighbouring splits, of which the block holds at least one. They are consecutive."""
+        wanted = np.flatnonzero(sum(map(self.in_split, splits)))
         first, last = wanted[0], wanted[-1]
         return replace(self, values=self.values[first : last + self.length], samples=self.samples[first : last + 1])
 
@@ -91,6 +87,7 @@ class Blocks:
 
     frame: DataFrame
     features: tuple[str, ...]
+    length: int
     n_partitions: int
     scaler: MinMaxScaler | None = None
 
@@ -113,33 +110,24 @@ class Blocks:
     @classmethod
     def _from_packed(cls, packed: DataFrame, samples: Samples, scaler: MinMaxScaler | None) -> "Blocks":
         frame = packed.where("size(samples) > 0").drop("ts", "extremes")
-        if scaler is not None:
-            if scaler.features != samples.features:
-                raise ValueError("The scaler was fitted on other features.")
-            frame = scaler.steps.join_to(frame, ["symbol"], salt_by=SEGMENT, row_weight=ROWS_PER_BLOCK)
-            if not scaler.ranges.is_small:
-                frame = frame.repartition(samples.n_tasks, "symbol", SEGMENT)
-        return cls(frame, samples.features, samples.n_tasks, scaler)
+        blocks = cls(frame, samples.features, samples.length, samples.n_tasks, scaler)
+        if scaler is None:
+            return blocks
+        scaler.require_features(samples.features)
+        return blocks.with_facts(scaler.steps)
+
+    def with_facts(self, facts: Lookup) -> "Blocks":
+        """Give each block the facts about its symbol. Blocks of other symbols are dropped."""
+        frame = facts.join_to(self.frame, ["symbol"], salt_by=SEGMENT, row_weight=ROWS_PER_BLOCK)
+        return replace(self, frame=frame if facts.is_small else frame.repartition(self.n_partitions, "symbol", SEGMENT))
 
     def stored(self) -> "Blocks":
         """The blocks computed once and kept in shared storage, for the many passes of training."""
         return replace(self, frame=checkpoint(self.frame))
 
-    def holding(self, split: str) -> "Blocks":
-        """The blocks with a sample of the given split."""
-        return replace(self, frame=self.frame.where(F.array_contains("samples.split", split)))
-
-    def divided(self, n_samples: int) -> "Blocks":
-        """The same samples in blocks of at most so many."""
-        row_bytes = F.col("width") * np.float64().itemsize
-        context = F.octet_length("values") - F.size("samples") * row_bytes
-        parts = self.frame.withColumn("_first", F.expr(f"explode(sequence(0, size(samples) - 1, {n_samples}))"))
-        first = F.col("_first")
-        cut = {
-            "values": F.substring("values", first * row_bytes + 1, n_samples * row_bytes + context),
-            "samples": F.slice("samples", first + 1, n_samples),
-        }
-        return replace(self, frame=parts.withColumns(cut).drop("_first"))
+    def holding(self, *splits: str) -> "Blocks":
+        """The blocks with a sample of any of the given splits."""
+        return replace(self, frame=self.frame.where(F.arrays_overlap("samples.split", F.lit(list(splits)))))
 
     def positions(self, features: Sequence[str]) -> list[int]:
         """Where the given features lie in the blocks."""
@@ -151,10 +139,10 @@ class Blocks:
         self,
         predict: Callable[[Block], np.ndarray],
         features: Sequence[str] | None = None,
-        split: str | None = None,
+        splits: Sequence[str] = (),
         with_last_sum: bool = False,
     ) -> DataFrame:
-        """Each sample, or each of one split, with the `probability` that `predict` gives it from the named features.
+        """Each sample, or each of some splits, with the `probability` that `predict` gives it from the named features.
 
         `last_sum` adds up the newest row that the model read, so that its inputs can be checked.
         """
@@ -166,36 +154,16 @@ class Blocks:
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in unpack(batches):
-                block = (block if split is None else block.only(split)).with_features(positions)
+                block = (block.only(*splits) if splits else block).with_features(positions)
                 symbols = pa.repeat(block.record["symbol"][0], len(block))
                 sums = [block.values[block.length - 1 :].sum(axis=1)] if with_last_sum else []
                 yield pa.record_batch([symbols, *block.samples.flatten(), to_lists(predict(block)), *sums], names=names)
 
-        return (self if split is None else self.holding(split)).frame.mapInArrow(score_blocks, schema)
+        return (self.holding(*splits) if splits else self).frame.mapInArrow(score_blocks, schema)
 
     def sum(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray | None:
         """Add up the vectors that `measure` makes of the blocks; None without blocks."""
-
-        def add_up(blocks: Iterator[Block]) -> np.ndarray | None:
-            vectors = map(measure, blocks)
-            return reduce(operator.iadd, vectors, next(vectors, None))
-
-        return self.sum_partitions(add_up)
-
-    def sum_partitions(self, measure: Callable[[Iterator[Block]], np.ndarray | None]) -> np.ndarray | None:
-        """Add up the vectors that `measure` makes of each partition's blocks; None if it makes none.
-
-        The vectors' size depends on the model alone, and they are merged in a tree before any is fetched.
-        """
-
-        def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector = measure(unpack(batches))
-            if vector is not None:
-                yield pa.record_batch([pa.array([vector.astype(np.float64).tobytes()])], names=["vector"])
-
-        partials = thin_vectors(self.frame.mapInArrow(measure_partition, "vector binary"), [], self.n_partitions)
-        vectors = [np.frombuffer(vector.as_buffer()) for vector in partials.toArrow()["vector"]]
-        return np.sum(vectors, axis=0) if vectors else None
+        return sum_vectors(self.frame, lambda batches: map(measure, unpack(batches)), self.n_partitions)
 
 
 def _pack(samples: Samples, measured: Column) -> DataFrame:
@@ -226,23 +194,3 @@ def _pack(samples: Samples, measured: Column) -> DataFrame:
         .add("extremes", ArrayType(ArrayType(DoubleType())))
     )
     return map_groups(rows, segments.keys, pack, schema)
-
-
-def thin_vectors(partials: DataFrame, keys: Sequence[str], n_partitions: int) -> DataFrame:
-    """Given a `vector` per key and partition, add them up in a tree until each key has only a few."""
-    partials = partials.withColumn("part", F.spark_partition_id())
-    while n_partitions > _FAN_IN:
-        n_partitions = math.ceil(n_partitions / _FAN_IN)
-        partials = add_vectors(partials.withColumn("part", F.col("part") % n_partitions), [*keys, "part"])
-    return partials.drop("part")
-
-
-def add_vectors(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the sum of a few float vectors, which lie as bytes in the column `vector`."""
-
-    def add(group: pa.Table) -> ColumnValues:
-        total = sum(np.frombuffer(vector.as_buffer()) for vector in group["vector"])
-        return {key: group[key][:1] for key in keys} | {"vector": [total.tobytes()]}
-
-    partials = partials.select(*keys, "vector")
-    return map_groups(partials, keys, add, partials.schema)

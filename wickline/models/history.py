@@ -1,7 +1,7 @@
 """What every kind of training shares: class weights, the learning curve, early stopping and saved progress."""
 
 import io
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,8 @@ class History:
 
     class_counts: np.ndarray
     passes: tuple[Scores, ...] = ()
+    keeps_last: bool = False
+    """Whether the run keeps its last pass whatever the validation says."""
 
     @property
     def n_train(self) -> int:
@@ -76,7 +78,7 @@ class History:
     @property
     def best_step(self) -> int:
         """The first pass with the lowest validation loss, counting from 1. Without validation it is the last."""
-        if self.n_val == 0 or not self.passes:
+        if self.keeps_last or self.n_val == 0 or not self.passes:
             return len(self.passes)
         return int(np.argmin(np.nan_to_num([scores.val_loss for scores in self.passes], nan=np.inf))) + 1
 
@@ -96,7 +98,7 @@ class History:
 
     def after(self, scores: Scores) -> "History":
         """The history with one more pass."""
-        return History(self.class_counts, (*self.passes, scores))
+        return replace(self, passes=(*self.passes, scores))
 
     def curve(self, spark: SparkSession) -> DataFrame:
         """One row per pass."""

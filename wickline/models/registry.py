@@ -17,15 +17,18 @@ from wickline.functions.classes import CLASS_NAMES, CLASSES
 from wickline.models.history import History
 from wickline.models.linear import LinearModel
 from wickline.models.network import Network
+from wickline.models.sequence import SequenceModel
 from wickline.operators.arrow import local_frame
 from wickline.operators.labels import Labelling
 from wickline.operators.scaling import MinMaxScaler
 from wickline.sources.tables import NETWORK_MATRICES, SAVED_MODELS
 from wickline.storage import Versions, exists
 
-Model = LinearModel | Network
+Model = LinearModel | SequenceModel | Network
 
 _LINEAR_SCHEMA = "horizon int, threshold double, features array<string>, weights array<double>, trailing_scale boolean"
+_SEQUENCE_SCHEMA = """horizon int, threshold double, features array<string>,
+    coefficients array<double>, intercepts array<double>, n_train bigint, objective double"""
 
 _log = logging.getLogger(__name__)
 
@@ -38,15 +41,23 @@ def save_model(spark: SparkSession, path: str, model: Model, history: History, s
             scaler.save(f"{folder}/scaler")
 
 
-def write_model(spark: SparkSession, folder: str, model: Model, history: History) -> None:
-    """Write the tables that describe a model and its training into one version's folder."""
-    row = {"features": model.features, **vars(model.labelling)}
+def write_weights(spark: SparkSession, folder: str, model: Model) -> None:
+    """Write the one-row table from which `read_model` restores a model."""
     if isinstance(model, Network):
-        matrices = {name: list(matrix) for name, matrix in zip(NETWORK_MATRICES, model.matrices)}
-        described = local_frame(spark, [row | matrices | {"model_name": model.name}], SAVED_MODELS.schema)
+        row = {name: list(matrix) for name, matrix in zip(NETWORK_MATRICES, model.matrices)}
+        row, schema = row | {"model_name": model.name}, SAVED_MODELS.schema
+    elif isinstance(model, SequenceModel):
+        row = {"coefficients": model.coefficients.ravel(), "intercepts": model.intercepts}
+        row, schema = row | {"n_train": model.n_train, "objective": model.objective}, _SEQUENCE_SCHEMA
     else:
-        row |= {"weights": model.weights, "trailing_scale": model.trailing_scale}
-        described = local_frame(spark, [row], _LINEAR_SCHEMA)
+        row, schema = {"weights": model.weights, "trailing_scale": model.trailing_scale}, _LINEAR_SCHEMA
+    described = local_frame(spark, [row | {"features": model.features, **vars(model.labelling)}], schema)
+    described.write.mode("overwrite").parquet(f"{folder}/model")
+
+
+def write_model(spark: SparkSession, folder: str, model: Model, history: History) -> None:
+    """Write the tables that describe a model and its training into one version's folder."""
+    write_weights(spark, folder, model)
     weights = [
         {"target": code, "class_name": CLASS_NAMES[code], "n": int(n), "weight": float(weight)}
         for code, n, weight in zip(CLASSES, history.class_counts.sum(axis=0), history.class_weights)
@@ -54,7 +65,6 @@ def write_model(spark: SparkSession, folder: str, model: Model, history: History
     ]
     _log.info("Best pass %d of %d, with class weights %s", history.best_step, len(history.passes), weights)
     tables = {
-        "model": described,
         "history": history.curve(spark),
         "class_weights": local_frame(spark, weights, "target int, class_name string, n bigint, weight double"),
     }
@@ -99,5 +109,10 @@ def _as_model(row: pa.Table) -> Model:
     labelling = Labelling(row["horizon"][0].as_py(), row["threshold"][0].as_py())
     if "weights" in row.column_names:
         return LinearModel(features, labelling, row["weights"][0].values.to_numpy(), row["trailing_scale"][0].as_py())
+    if "coefficients" in row.column_names:
+        coefficients, intercepts = (row[name][0].values.to_numpy() for name in ("coefficients", "intercepts"))
+        n_train, objective = (row[name][0].as_py() for name in ("n_train", "objective"))
+        coefficients = coefficients.reshape(-1, len(features), len(CLASSES))
+        return SequenceModel(features, labelling, coefficients, intercepts, n_train, objective)
     matrices = tuple(np.stack(row[name][0].values.to_numpy(zero_copy_only=False)) for name in NETWORK_MATRICES)
     return Network(row["model_name"][0].as_py(), features, labelling, matrices)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.classes import CLASSES
-from wickline.models.blocks import Block, Blocks, add_vectors, thin_vectors, unpack
+from wickline.models.blocks import Block, Blocks, unpack
 from wickline.models.history import count_classes, decode, encode
 from wickline.models.linear import Fit, pooled_inputs, probabilities
 from wickline.models.linear_training import by_split
+from wickline.models.sums import add_vectors, thin_vectors
 from wickline.operators.arrow import ColumnValues, map_groups, sorted_by
 from wickline.operators.lookup import Lookup
 from wickline.operators.samples import ROWS_PER_BLOCK

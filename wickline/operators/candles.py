@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.columns import BAR_KEY
+from wickline.columns import BAR_KEY, SERIES_KEY
 from wickline.functions.candle_rules import (
     BAR_SIZES,
     CONFIRMATION_BARS,
@@ -18,8 +18,8 @@ from wickline.functions.candle_rules import (
     YARDSTICKS,
     Pattern,
 )
-from wickline.operators.indicators import Formulas, Indicator, with_indicators
-from wickline.operators.segments import ROW, Segments
+from wickline.operators.indicators import Indicator, with_indicators
+from wickline.operators.segments import ROW, Formulas, Segments
 
 ALL_PATTERNS = tuple(PATTERNS)
 
@@ -63,9 +63,11 @@ class Candles(Indicator):
         return {flag_column(name): _flag(PATTERNS[name]) for name in self.patterns}
 
 
-def candle_patterns(bars: DataFrame, patterns: Sequence[str] = ALL_PATTERNS) -> DataFrame:
+def candle_patterns(
+    bars: DataFrame, patterns: Sequence[str] = ALL_PATTERNS, keys: Sequence[str] = SERIES_KEY, ts: str = "ts"
+) -> DataFrame:
     """One row per distinct priced bar with a `cdl_` flag for each pattern."""
-    return with_indicators(bars, [Candles(tuple(patterns))])
+    return with_indicators(bars, [Candles(tuple(patterns))], keys, ts)
 
 
 def occurrences(flags: DataFrame, patterns: Sequence[str] = ALL_PATTERNS, keep: Sequence[str] = BAR_KEY) -> DataFrame:

@@ -2,12 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wickline.columns import BAR_KEY, OHLCV
+from wickline.columns import BAR_KEY, OHLCV, SERIES_KEY
 from wickline.errors import MissingColumnError
 from wickline.operators.candles import ALL_PATTERNS, Candles, flag_array, flag_column
-from wickline.operators.indicators import Atr, Bollinger, Ema, Macd, Rsi, Sma, Stochastic, apply_indicators, segment_for
+from wickline.operators.indicators import (
+    Atr,
+    Bollinger,
+    Ema,
+    Macd,
+    Rsi,
+    Sma,
+    Stochastic,
+    apply_indicators,
+    lookback_of,
+    segment_for,
+)
+from wickline.operators.naming import NamedSeries
+from wickline.operators.resume import STATE, resumed, state_of
 from wickline.operators.segments import ROW
 
 # The indicators of the feature table, with their customary lengths, in the order of its columns.
@@ -21,16 +35,29 @@ FEATURES = (*OHLCV, *INDICATOR_COLUMNS, *FLAG_COLUMNS)
 WARM_UP_ROWS = 49
 _UNDEFINED_AT_TIMES = ("volume", "rsi_14", "bb_width")
 
+_ALL_INDICATORS = (*INDICATORS, Candles())
+CONTEXT_ROWS = lookback_of(_ALL_INDICATORS)
+"""The rows of a `feature_history` from which it can be continued."""
+
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any of the columns, by default all. Infinities stay."""
     return rows.dropna(subset=None if columns is None else list(columns))
 
 
-def build_features(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def is_feature_row() -> Column:
+    """Whether a numbered row has all its features."""
+    known = (f"{name} IS NOT NULL AND NOT isnan({name})" for name in _UNDEFINED_AT_TIMES)
+    return F.expr(" AND ".join([f"{ROW} >= {WARM_UP_ROWS}", *known]))
+
+
+def build_features(
+    bars: DataFrame, features: Sequence[str] = FEATURES, keys: Sequence[str] = SERIES_KEY, ts: str = "ts"
+) -> DataFrame:
     """One row per bar that has a volume and all indicators, with the wanted features, by default all 81.
 
-    A series loses its first 49 bars to warm-up. Asking for fewer features saves work but gives the same rows.
+    A series is the rows that agree in all `keys`, in the order of `ts`, and loses its first 49 bars to warm-up. Asking
+    for fewer features saves work but gives the same rows.
     """
     unknown = [name for name in features if name not in FEATURES]
     if unknown:
@@ -38,8 +65,25 @@ def build_features(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     indicators = [indicator for indicator in INDICATORS if {*features, *_UNDEFINED_AT_TIMES} & {*indicator.names}]
     if patterns := tuple(pattern for pattern in ALL_PATTERNS if flag_column(pattern) in features):
         indicators.append(Candles(patterns))
-    rows = apply_indicators(segment_for(bars, indicators), indicators).own_rows().where(f"{ROW} >= {WARM_UP_ROWS}")
-    return drop_incomplete(rows, _UNDEFINED_AT_TIMES).selectExpr(*BAR_KEY, *dict.fromkeys(features))
+    named = NamedSeries.of(bars, keys, ts)
+    rows = apply_indicators(segment_for(named.rows, indicators, by=named.by), indicators).own_rows()
+    return named.restore(rows.where(is_feature_row()).selectExpr(*named.by, "ts", *dict.fromkeys(features)))
+
+
+def feature_history(bars: DataFrame, context: DataFrame | None = None) -> DataFrame:
+    """Every priced bar with its `row_idx`, the `state` of its averages, and its features as far as they are known.
+
+    To continue an earlier history, pass each symbol's last `CONTEXT_ROWS` rows before the bars as `context`.
+    """
+    bars = bars.select(*BAR_KEY, *OHLCV)
+    series = segment_for(bars, _ALL_INDICATORS) if context is None else resumed(context, bars, _ALL_INDICATORS)
+    rows = apply_indicators(series, _ALL_INDICATORS).own_rows()
+    return rows.withColumn(STATE, state_of(_ALL_INDICATORS)).selectExpr(*BAR_KEY, *FEATURES, ROW, STATE)
+
+
+def feature_table(history: DataFrame) -> DataFrame:
+    """What `build_features` gives, from a `feature_history`."""
+    return history.where(is_feature_row()).selectExpr(*BAR_KEY, *FEATURES)
 
 
 def with_flag_array(features: DataFrame) -> DataFrame:

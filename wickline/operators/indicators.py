@@ -1,9 +1,10 @@
 """Technical indicators over many series at once.
 
     with_indicators(bars, [Sma(20), Rsi(14), Bollinger(20, 2.0)])
+    with_indicators(rolled_up, [Ema(50)], keys=("symbol", "bar_size"), ts="period_start")
 
-Any number of indicators share one shuffle and one sort. Lengths count rows, not hours, and gaps are not filled.
-A value is null until its series has enough rows, and never depends on later bars or on other symbols.
+Any number of indicators share one shuffle, and all are Spark SQL. Lengths count rows, not hours, and gaps are not
+filled. A value is null until its series has enough rows, and never depends on later bars or on other series.
 """
 
 import math
@@ -14,13 +15,12 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
+from wickline.columns import OHLCV, SERIES_KEY
 from wickline.functions.bars import is_priced
-from wickline.operators.segments import ROW, Segments, segment
+from wickline.operators.naming import NamedSeries, require_distinct
+from wickline.operators.segments import ROW, Formulas, Segments, segment
 from wickline.operators.smoothing import Average, Held, Recurrence, smooth
 
-Formulas = dict[str, str]
-"""Spark SQL expressions by column name."""
-
 _LONGEST_PLAIN_SUM = 32
 
 
@@ -29,6 +29,8 @@ class Indicator:
 
     lookback = 0
     """How many earlier rows the working columns reach, through all their layers."""
+    column = "close"
+    """The column that it reads, if that need not be a bar's own."""
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -51,19 +53,31 @@ class Indicator:
         raise NotImplementedError
 
 
-def with_indicators(bars: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
-    """One row per distinct bar with four finite prices, with its columns and those of the indicators."""
-    columns = [*bars.columns, *(name for indicator in indicators for name in indicator.names)]
-    if repeated := sorted({name for name in columns if columns.count(name) > 1}):
-        raise ValueError(f"These columns would occur twice: {', '.join(repeated)}")
-    return apply_indicators(segment_for(bars, indicators), indicators).own_rows().selectExpr(*columns)
+def with_indicators(
+    bars: DataFrame, indicators: Sequence[Indicator], keys: Sequence[str] = SERIES_KEY, ts: str = "ts"
+) -> DataFrame:
+    """One row per distinct bar with four finite prices, with its columns and those of the indicators.
+
+    A series is the rows that agree in all `keys`, in the order of `ts`: a timestamp, a date or a whole number.
+    """
+    added = [name for indicator in indicators for name in indicator.names]
+    require_distinct([*bars.columns, *added])
+    named = NamedSeries.of(bars, keys, ts, read={*OHLCV, *(indicator.column for indicator in indicators)})
+    series = apply_indicators(segment_for(named.rows, indicators, by=named.by), indicators)
+    return named.restore(series.own_rows().selectExpr(*named.rows.columns, *added))
 
 
-def segment_for(bars: DataFrame, indicators: Sequence[Indicator], lookahead: int = 0) -> Segments:
+def segment_for(
+    bars: DataFrame, indicators: Sequence[Indicator], lookahead: int = 0, by: tuple[str, ...] = SERIES_KEY
+) -> Segments:
     """Lay out the priced bars as the indicators need them."""
-    lookback = max((indicator.lookback for indicator in indicators), default=0)
-    warm_up = max((recurrence.warm_up for recurrence in recurrences_of(indicators)), default=1)
-    return segment(bars, is_priced(), lookback, lookahead, min_rows=warm_up)
+    lookback, warm_ups = lookback_of(indicators), [recurrence.warm_up for recurrence in recurrences_of(indicators)]
+    return segment(bars, is_priced(), lookback, lookahead, max(lookback + 1, *warm_ups) if warm_ups else 1, by)
+
+
+def lookback_of(indicators: Sequence[Indicator]) -> int:
+    """How many earlier rows the windows of any of the indicators reach."""
+    return max((indicator.lookback for indicator in indicators), default=0)
 
 
 def recurrences_of(indicators: Sequence[Indicator]) -> list[Recurrence]:
@@ -73,11 +87,17 @@ def recurrences_of(indicators: Sequence[Indicator]) -> list[Recurrence]:
 
 def apply_indicators(series: Segments, indicators: Sequence[Indicator]) -> Segments:
     """Add the indicators, and their working columns, to series that are already laid out."""
+    # The recurrences come first, while the rows that their windows have to copy are still narrow.
+    if recurrent := [indicator for indicator in indicators if indicator.recurrences()]:
+        series = smooth(_with_layers(series, recurrent), recurrences_of(recurrent))
+    series = _with_layers(series, [indicator for indicator in indicators if indicator not in recurrent])
+    return series.with_formulas(ChainMap(*(indicator.results() for indicator in indicators)))
+
+
+def _with_layers(series: Segments, indicators: Sequence[Indicator]) -> Segments:
     for layers in zip_longest(*(indicator.layers(series) for indicator in indicators), fillvalue={}):
         series = series.with_formulas(ChainMap(*layers))
-    if recurrences := recurrences_of(indicators):
-        series = smooth(series, recurrences)
-    return series.with_formulas(ChainMap(*(indicator.results() for indicator in indicators)))
+    return series
 
 
 def _from_row(first_row: int, formula: str) -> str:

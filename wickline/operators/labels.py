@@ -7,9 +7,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.columns import BAR_KEY
+from wickline.columns import SERIES_KEY
 from wickline.functions.bars import is_priced
 from wickline.functions.classes import CLASSES, class_counts, class_name, forward_return, trend_class
+from wickline.operators.naming import NamedSeries
 from wickline.operators.segments import ROW, SERIES_ROWS, Segments, segment
 
 
@@ -21,13 +22,52 @@ class Labelling:
     threshold: float
 
     def __post_init__(self) -> None:
-        if self.horizon < 1:
-            raise ValueError(f"A label must look at least one row ahead, not {self.horizon}.")
+        _require_horizon(self.horizon)
+
+    def classify(self, change: Column) -> Column:
+        """Sell, Hold or Buy for a return; null without one."""
+        return trend_class(change, self.threshold)
+
+
+@dataclass(frozen=True)
+class ReturnBands:
+    """Labels with any number of classes: the returns between each two ascending `bounds` form one.
+
+    A return on a bound belongs to the class nearer zero. The classes are 0, 1, ... unless `codes` names them.
+    """
+
+    horizon: int
+    bounds: tuple[float, ...]
+    codes: tuple[int, ...] | None = None
+
+    def __post_init__(self) -> None:
+        _require_horizon(self.horizon)
+        if not self.bounds or sorted(set(self.bounds)) != list(self.bounds):
+            raise ValueError(f"The bounds must ascend, and be at least one: {self.bounds}.")
+        if not len(self.classes) == len(set(self.classes)) == len(self.bounds) + 1:
+            raise ValueError(f"{len(self.bounds)} bounds need {len(self.bounds) + 1} distinct codes: {self.codes}.")
+
+    @property
+    def classes(self) -> tuple[int, ...]:
+        """The classes, from that of the lowest returns up."""
+        return tuple(self.codes or range(len(self.bounds) + 1))
+
+    def classify(self, change: Column) -> Column:
+        """The class of a return; null without one."""
+        passed = ((change >= bound if bound < 0 else change > bound).cast("int") for bound in self.bounds)
+        return F.get(F.lit(list(self.classes)), sum(passed))
+
+
+def _require_horizon(horizon: int) -> None:
+    if horizon < 1:
+        raise ValueError(f"A label must look at least one row ahead, not {horizon}.")
 
 
 # Models learn a move of 0.2% within six bars. The staged evaluation asks for 0.05% within one bar instead.
 TRAINING_LABELS = Labelling(horizon=6, threshold=0.002)
 EVALUATION_LABELS = Labelling(horizon=1, threshold=0.0005)
+# Both thresholds together tell strong moves from weak ones.
+FIVE_BANDS = ReturnBands(horizon=6, bounds=(-0.002, -0.0005, 0.0005, 0.002))
 
 
 def return_ahead(series: Segments, horizon: int) -> Column:
@@ -35,7 +75,7 @@ def return_ahead(series: Segments, horizon: int) -> Column:
     return forward_return(F.col("close"), F.lead("close", horizon).over(series.window))
 
 
-def with_labels(series: Segments, labelling: Labelling) -> Segments:
+def with_labels(series: Segments, labelling: Labelling | ReturnBands) -> Segments:
     """Add `future_close`, `price_change`, `target` and `label_ts`, the time at which the target became known."""
     ahead = series.with_formulas(
         {
@@ -44,14 +84,17 @@ def with_labels(series: Segments, labelling: Labelling) -> Segments:
         }
     )
     change = forward_return(F.col("close"), F.col("future_close"))
-    return ahead.with_columns({"price_change": change, "target": trend_class(change, labelling.threshold)})
+    return ahead.with_columns({"price_change": change, "target": labelling.classify(change)})
 
 
-def trend_labels(bars: DataFrame, labelling: Labelling = TRAINING_LABELS) -> DataFrame:
+def trend_labels(
+    bars: DataFrame, labelling: Labelling = TRAINING_LABELS, keys: Sequence[str] = SERIES_KEY, ts: str = "ts"
+) -> DataFrame:
     """Every distinct priced bar with its label, which is null where no return is known."""
-    rows = with_labels(segment(bars, is_priced(), lookahead=labelling.horizon), labelling).own_rows()
-    named = rows.withColumn("class_name", class_name("target"))
-    return named.select(*BAR_KEY, "close", "future_close", "price_change", "target", "class_name")
+    named = NamedSeries.of(bars, keys, ts)
+    series = segment(named.rows, is_priced(), lookahead=labelling.horizon, by=named.by)
+    label = "close", "future_close", "price_change", "target", class_name("target").alias("class_name")
+    return named.restore(with_labels(series, labelling).own_rows().select(*named.by, "ts", *label))
 
 
 def labelled_rows(rows: DataFrame, labelling: Labelling = TRAINING_LABELS, keep: Column | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.storage import checkpoint_measured
@@ -37,7 +37,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
-        return self.n_bytes <= self._setting(BROADCAST_BYTES_SETTING, _BROADCAST_BYTES)
+        return self.n_bytes <= broadcast_limit(self.frame.sparkSession)
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the facts."""
@@ -73,11 +73,14 @@ class Lookup:
         """
         counts = rows.groupBy(*on).agg(F.expr(f"count(*) * {row_weight} AS _n"))
         counts, measured = checkpoint_measured(counts, total="sum(_n)")
-        share = max(self._setting(SALT_ROWS_SETTING, _SALT_ROWS), (measured["total"] or 0) // _MAX_HOT_KEYS)
+        least_share = int(rows.sparkSession.conf.get(SALT_ROWS_SETTING, str(_SALT_ROWS)))
+        share = max(least_share, (measured["total"] or 0) // _MAX_HOT_KEYS)
         return counts.where(f"_n > {share}").selectExpr(*on, f"int(ceil(_n / {share})) AS _salts")
 
-    def _setting(self, name: str, default: int) -> int:
-        return int(self.frame.sparkSession.conf.get(name, str(default)))
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
 
 
 def attach(

@@ -1,11 +1,12 @@
 """Classification metrics per group, from rows with a `target`, a `probability` array and a `prediction`.
 
-Each metric is one aggregation down to a few counts per group, so a group may be of any size.
+Each metric aggregates down to a few counts per group before anything is shuffled, so a group may be of any size.
+Where a metric takes `classes`, they may be any list of whole numbers; by default they are Sell, Hold and Buy.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.classes import CLASSES, argmax_class, class_name, cross_entropy, is_scored, per_class
@@ -22,11 +23,11 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return predicted.withColumns({"class_name": class_name("prediction"), "confidence": confidence})
 
 
-def with_outcome(scored: DataFrame) -> DataFrame:
+def with_outcome(scored: DataFrame, classes: Sequence[int] = CLASSES) -> DataFrame:
     """The rows that can be judged, with their `prediction` and `loss` in place of the probabilities."""
     probability, target = F.col("probability"), F.col("target")
-    usable = scored.where(target.isin(*CLASSES) & is_scored(probability))
-    outcome = {"prediction": argmax_class(probability), "loss": cross_entropy(probability, target)}
+    usable = scored.where(target.isin(*classes) & is_scored(probability, classes))
+    outcome = {"prediction": argmax_class(probability, classes), "loss": cross_entropy(probability, target, classes)}
     return usable.withColumns(outcome).drop("probability")
 
 
@@ -36,30 +37,47 @@ def accuracy(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.withColumn("accuracy", F.try_divide("n_right", "n"))
 
 
-def class_scores(outcomes: DataFrame, by: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
-    """Three rows per group, one per true class: its row of the confusion matrix, its support and its scores.
+def confusion_cells(
+    outcomes: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES, sums: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, `target` and `prediction` that occur together among the classes: their rows `n`, and the `sums`."""
+    if not classes or len(set(classes)) < len(classes):
+        raise ValueError(f"The classes must be distinct, and at least one: {classes}.")
+    judged = outcomes.where(F.col("target").isin(*classes) & F.col("prediction").isin(*classes))
+    totals = (F.sum(name).alias(name) for name in sums)
+    return judged.groupBy(*by, "target", "prediction").agg(F.count("*").alias("n"), *totals)
 
-    Classes that never occur are listed too, and a score with a zero denominator is 0. The columns `means` are
-    averaged over each class's rows.
+
+def class_scores(
+    outcomes: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES, means: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and true class: its counts by predicted class as `predictions`, its support and its scores.
+
+    Only the cells that occur are counted and shuffled; the grid of classes is laid over them at the end. Classes that
+    never occur are thus listed too, and a score with a zero denominator is 0. The columns `means` are averaged over
+    each class's rows.
     """
-    averages = [
-        F.array(*(F.expr(f"avg({name}) FILTER (WHERE target = {code})") for code in CLASSES)).alias(name)
-        for name in means
-    ]
-    cells = outcomes.groupBy(*by).agg(_confusion_cells().alias("cells"), *averages)
-    rows = cells.selectExpr("*", "posexplode(cells) AS (target, row)").selectExpr(
+
+    def total(column: str, condition: str) -> str:
+        zero = "0L" if column == "n" else "0D"
+        return f"aggregate(filter(cells, cell -> {condition}), {zero}, (total, cell) -> total + cell.{column})"
+
+    cell = F.struct("target", "prediction", "n", *means)
+    groups = confusion_cells(outcomes, by, classes, means).groupBy(*by).agg(F.collect_list(cell).alias("cells"))
+    grid = groups.withColumn("classes", F.lit(list(classes))).withColumn("target", F.explode("classes"))
+    own_cells = "transform(filter(cells, cell -> cell.target = target), cell -> (cell.prediction, cell.n))"
+    rows = grid.withColumn("counts", F.expr(f"map_from_entries({own_cells})")).selectExpr(
         *by,
         "target",
-        *(f"{name}[target] AS {name}" for name in means),
-        *(f"row[{code}] AS {name}" for code, name in zip(CLASSES, per_class("pred"))),
-        "row[0] + row[1] + row[2] AS support",
-        "cells[0][target] + cells[1][target] + cells[2][target] AS predicted",
-        "row[target] AS hits",
+        "transform(classes, code -> coalesce(counts[code], 0L)) AS predictions",
+        f"{total('n', 'cell.target = target')} AS support",
+        f"{total('n', 'cell.prediction = target')} AS predicted",
+        "coalesce(counts[target], 0L) AS hits",
+        *(f"try_divide({total(name, 'cell.target = target')}, support) AS {name}" for name in means),
     )
     hits = F.col("hits")
     return rows.withColumns(
         {
-            "class_name": class_name("target"),
             "precision": ratio_or_zero(hits, "predicted"),
             "recall": ratio_or_zero(hits, "support"),
             "f1": ratio_or_zero(2 * hits, F.col("predicted") + F.col("support")),
@@ -67,14 +85,23 @@ def class_scores(outcomes: DataFrame, by: Sequence[str], means: Sequence[str] =
     )
 
 
-def confusion_matrix(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, a row for each true class and a column for each predicted one."""
-    return class_scores(outcomes, by).select(*by, "target", "class_name", *per_class("pred"))
+def with_class_names(report: DataFrame) -> DataFrame:
+    """A report on Sell, Hold and Buy with each target's `class_name`, and a column for each of the `predictions`."""
+    spelt_out = {
+        "target": ["target", class_name("target").alias("class_name")],
+        "predictions": [F.col("predictions")[code].alias(name) for code, name in zip(CLASSES, per_class("pred"))],
+    }
+    return report.select(*(column for name in report.columns for column in spelt_out.get(name, [name])))
 
 
-def classification_report(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+def confusion_matrix(outcomes: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES) -> DataFrame:
+    """Per group, a row for each true class with its counts by predicted class."""
+    return class_scores(outcomes, by, classes).select(*by, "target", "predictions")
+
+
+def classification_report(outcomes: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES) -> DataFrame:
     """Precision, recall, F1 and support per group and class."""
-    return class_scores(outcomes, by).select(*by, "target", "class_name", *SCORES, "support")
+    return class_scores(outcomes, by, classes).select(*by, "target", *SCORES, "support")
 
 
 def report_averages(report: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -86,7 +113,9 @@ def report_averages(report: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.select(*by, F.inline("averages"), "support")
 
 
-def evaluation_report(outcomes: DataFrame, by: Sequence[str], with_loss: bool = False) -> DataFrame:
+def evaluation_report(
+    outcomes: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES, with_loss: bool = False
+) -> DataFrame:
     """The confusion matrix and the class scores, with the group's accuracy and mean F1 scores on each row.
 
     `with_loss` adds the mean loss of each class's rows.
@@ -94,11 +123,10 @@ def evaluation_report(outcomes: DataFrame, by: Sequence[str], with_loss: bool =
     means = ["loss"] if with_loss else []
     group = Window.partitionBy(*by)
     total = F.sum("support").over(group)
-    return class_scores(outcomes, by, means).select(
+    return class_scores(outcomes, by, classes, means).select(
         *by,
         "target",
-        "class_name",
-        *per_class("pred"),
+        "predictions",
         "support",
         *SCORES,
         F.try_divide(F.sum("hits").over(group), total).alias("accuracy"),
@@ -144,9 +172,3 @@ def log_loss(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     weighted = sum(ratio_or_zero(F.col(f"loss_{code}") * total, present * counts[code]) for code in CLASSES)
     weighted_loss = F.when(F.col("split") == TRAIN, weighted / F.col("n")).otherwise(F.col("loss"))
     return sums.select(*by, "split", "n", "loss", weighted_loss.alias("weighted_loss"))
-
-
-def _confusion_cells() -> Column:
-    """An aggregate: the confusion matrix as an array with one row per true class."""
-    rows = (", ".join(f"count_if(target = {true} AND prediction = {said})" for said in CLASSES) for true in CLASSES)
-    return F.array(*(F.expr(f"array({row})") for row in rows))

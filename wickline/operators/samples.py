@@ -10,10 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.checks import require_columns
 from wickline.columns import BAR_KEY, OHLCV
 from wickline.functions.bars import is_complete
 from wickline.operators.features import FEATURES, FLAG_COLUMNS, build_features
-from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
+from wickline.operators.labels import TRAINING_LABELS, Labelling, ReturnBands, with_labels
 from wickline.operators.lookup import attach
 from wickline.operators.scaling import (
     VECTOR,
@@ -45,6 +46,20 @@ class Samples:
     features: tuple[str, ...]
     n_rows: int
     length: int = SEQUENCE_LENGTH
+    labelling: Labelling | ReturnBands | None = None
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame) -> "Samples":
+        """The samples that `to_frame` gave."""
+        facts = require_columns(frame, ["seq_idx", VECTOR], "the windows").schema["seq_idx"].metadata
+        labelling = Labelling(facts["horizon"], facts["threshold"]) if "horizon" in facts else None
+        rows = frame.withMetadata("seq_idx", {})
+        return cls(rows, tuple(facts["features"]), facts["n_rows"], facts["length"], labelling)
+
+    def to_frame(self) -> DataFrame:
+        """The rows, with all else that describes the samples in their schema."""
+        facts = {"features": self.features, "n_rows": self.n_rows, "length": self.length}
+        return self.rows.withMetadata("seq_idx", facts | (vars(self.labelling) if self.labelling else {}))
 
     @property
     def sample_columns(self) -> list[str]:
@@ -61,11 +76,15 @@ class Samples:
         """Whether a row comes before the end of its series' first test sample."""
         return F.col(ROW) < F.col("_test_row")
 
+    def fit_scaler(self, train_only: bool = False) -> MinMaxScaler:
+        """Measure each symbol's ranges; with `train_only`, those before the test period."""
+        return MinMaxScaler.fit(self.rows.where(self.precedes_test) if train_only else self.rows, self.features)
+
     def scaled(self, train_only: bool = False) -> tuple["Samples", MinMaxScaler]:
-        """The samples scaled to 0..1 by each symbol's ranges; with `train_only`, by those before the test period."""
-        rows = checkpoint(self.rows)
-        scaler = MinMaxScaler.fit(rows.where(self.precedes_test) if train_only else rows, self.features)
-        return replace(self, rows=scaler.transform(rows)), scaler
+        """The samples scaled to 0..1 by `fit_scaler`, and that scaler."""
+        stored = replace(self, rows=checkpoint(self.rows))
+        scaler = stored.fit_scaler(train_only)
+        return replace(self, rows=scaler.transform(stored.rows)), scaler
 
     def ending_where(self, wanted: Column) -> "Samples":
         """Only the samples whose last row satisfies the condition, which must pick a consecutive run per series."""
@@ -80,14 +99,19 @@ class Samples:
         return replace(blocks, frame=widened(blocks.frame))
 
 
-def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Build the features of the bars once, as the input of `labelled_samples`.
+def stored_feature_table(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Build some features of the bars, and the close, once.
 
     They are stored by column, so pattern flags take a few bits each, and labelling alone reads only the closes.
     """
     table = materialize(build_features(bars, [*features, "close"]), "features")
     narrowed = (f"smallint({name}) AS {name}" if name in FLAG_COLUMNS else name for name in table.columns)
-    return as_vectors(table.selectExpr(*narrowed), features)
+    return table.selectExpr(*narrowed)
+
+
+def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The `stored_feature_table` of the bars as the input of `labelled_samples`."""
+    return as_vectors(stored_feature_table(bars, features), features)
 
 
 def as_vectors(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -98,7 +122,7 @@ def as_vectors(table: DataFrame, features: Sequence[str]) -> DataFrame:
 def labelled_samples(
     vectors: DataFrame,
     features: Sequence[str],
-    labelling: Labelling = TRAINING_LABELS,
+    labelling: Labelling | ReturnBands = TRAINING_LABELS,
     length: int = SEQUENCE_LENGTH,
     holdout: Holdout = DEFAULT_HOLDOUT,
     keep_last: bool = False,
@@ -111,7 +135,9 @@ def labelled_samples(
     return _cut(series, features, labelling, length, holdout, keep_last)
 
 
-def held_out_samples(vectors: DataFrame, features: Sequence[str], labelling: Labelling) -> tuple[Samples, DataFrame]:
+def held_out_samples(
+    vectors: DataFrame, features: Sequence[str], labelling: Labelling | ReturnBands
+) -> tuple[Samples, DataFrame]:
     """The test split of `labelled_samples`, and all labelled vectors, to fit a scaler on.
 
     Rows are labelled and numbered without their vectors. Only those that a test sample reads are then shuffled.
@@ -171,7 +197,12 @@ def sequences(samples: Samples) -> DataFrame:
 
 
 def _cut(
-    series: Segments, features: Sequence[str], labelling: Labelling, length: int, holdout: Holdout, keep_last: bool
+    series: Segments,
+    features: Sequence[str],
+    labelling: Labelling | ReturnBands,
+    length: int,
+    holdout: Holdout,
+    keep_last: bool,
 ) -> Samples:
     labelled = with_labels(series, labelling).renumbered("target IS NOT NULL")
     position = F.col(ROW) - (length - 1)
@@ -189,4 +220,4 @@ def _cut(
         "label_ts",
         (first_test + (length - 1)).alias("_test_row"),
     )
-    return Samples(rows, tuple(features), series.n_rows, length)
+    return Samples(rows, tuple(features), series.n_rows, length, labelling)

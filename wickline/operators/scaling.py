@@ -61,10 +61,8 @@ class MinMaxScaler:
     @classmethod
     def fit(cls, vectors: DataFrame, features: Sequence[str]) -> "MinMaxScaler":
         """Measure the ranges of the rows of a `feature_vector`."""
-        in_order = F.expr("sort_array(collect_list(struct(position, min_value, max_value))) AS ranges")
-        per_symbol = _ranges(vectors).groupBy("symbol").agg(in_order, F.max("last_ts").alias("fitted_until"))
-        ranges = "ranges.min_value AS lowest", "ranges.max_value AS highest"
-        return cls(tuple(features), Lookup.of(per_symbol.selectExpr("symbol", *ranges, "fitted_until")))
+        ranges = _per_feature(vectors, len(features), "max(ts) AS fitted_until", lowest="min", highest="max")
+        return cls(tuple(features), Lookup.of(ranges))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MinMaxScaler":
@@ -84,6 +82,15 @@ class MinMaxScaler:
         span = F.expr("zip_with(lowest, highest, (low, high) -> if(high = low, 1, high - low)) AS span")
         return self.ranges.select("symbol", "lowest", span)
 
+    def require_features(self, features: Sequence[str]) -> None:
+        """Stop unless these are the features that the ranges belong to, in the same order."""
+        if self.features != tuple(features):
+            raise ValueError("The scaler was fitted on other features.")
+
+    def scaled_means(self, vectors: DataFrame) -> Lookup:
+        """Per symbol, the `means` of the features after scaling."""
+        return Lookup.of(_per_feature(self.transform(vectors), len(self.features), means="avg"))
+
     def transform(self, vectors: DataFrame, feature_range: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
         """Scale the vectors, without clipping. A zero range counts as 1. Rows of unknown symbols are dropped."""
         bottom, top = feature_range
@@ -94,9 +101,10 @@ class MinMaxScaler:
 
 def minmax_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """What a scaler learns from the rows, as one row per symbol and feature."""
-    ranges = _ranges(feature_vector(rows, features, BAR_KEY))
-    name = F.get(F.lit(list(features)), "position").alias("feature")
-    return ranges.select("symbol", name, "min_value", "max_value", "n_bars")
+    vectors = feature_vector(rows, features, BAR_KEY)
+    ranges = _per_feature(vectors, len(features), "count(*) AS n_bars", min_value="min", max_value="max")
+    named = ranges.withColumn("feature", F.lit(list(features)))
+    return named.select("symbol", F.inline(F.arrays_zip("feature", "min_value", "max_value")), "n_bars")
 
 
 def scale_minmax(
@@ -126,8 +134,13 @@ def with_trailing_scale(series: Segments, features: Sequence[str], rows: int) ->
     return series.with_formulas(extremes).with_formulas({VECTOR: f"array({', '.join(shares)})"})
 
 
-def _ranges(vectors: DataFrame) -> DataFrame:
-    """One row per symbol and position in the vector. Each input task reduces its rows before the shuffle."""
-    values = widened(vectors).selectExpr(*BAR_KEY, f"posexplode({VECTOR}) AS (position, value)")
-    aggregates = "min(value) AS min_value", "max(value) AS max_value", "count(*) AS n_bars", "max(ts) AS last_ts"
-    return values.groupBy("symbol", "position").agg(*map(F.expr, aggregates))
+def _per_feature(vectors: DataFrame, width: int, *others: str, **functions: str) -> DataFrame:
+    """Per symbol, an array for each aggregate function with its value for every feature, and the `others`.
+
+    This is a single aggregation, in which each input task reduces its rows to one per symbol before the shuffle.
+    """
+    arrays = (
+        f"array({', '.join(f'{function}({VECTOR}[{i}])' for i in range(width))}) AS {name}"
+        for name, function in functions.items()
+    )
+    return widened(vectors).groupBy("symbol").agg(*map(F.expr, (*arrays, *others)))

@@ -59,6 +59,7 @@ def latest_indicators(bars: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     slowest = Ema(50)
     (average,) = slowest.recurrences()
     n_rows = slowest.length + math.ceil(math.log(tolerance / 2) / math.log(1 - average.alpha))
-    series = apply_indicators(whole_series(tail(bars.where(is_priced()), n_rows)), [slowest, Macd(), Atr()])
+    newest = whole_series(tail(bars.where(is_priced()), n_rows), longest=n_rows)
+    series = apply_indicators(newest, [slowest, Macd(), Atr()])
     last = series.frame.where(f"{ROW} = {SERIES_ROWS} - 1 AND ema_50 IS NOT NULL")
     return last.select(*BAR_KEY, "close", "ema_50", "macd", "atr_14")

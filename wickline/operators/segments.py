@@ -3,20 +3,24 @@
 A window partitioned by symbol is as slow as the busiest symbol. `segment` therefore measures the series and
 cuts the long ones into runs of consecutive rows. Each run also receives copies of the neighbouring rows that its
 windows reach, and every row knows its position in the whole series. Results are exactly those of one window per
-symbol, and the rows are shuffled once.
+series, and the rows are shuffled once. A series is identified by its symbol, or by any other columns.
 
 To find the cuts without sorting a series, its time span is divided into short slots whose distinct rows are
 counted. A running total over these few counts tells which segments need each slot.
 """
 
 import math
+import operator
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.columns import BAR_KEY
+from wickline.columns import SERIES_KEY
+from wickline.errors import WicklineError
 from wickline.operators.lookup import attach
 from wickline.storage import checkpoint_measured
 
@@ -27,7 +31,12 @@ SERIES_ROWS = "series_rows"
 SEGMENT = "_segment"
 OWN = "_own"
 
-_SEGMENT_KEY = ("symbol", SEGMENT)
+SO_FAR = "ROWS UNBOUNDED PRECEDING"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+Formulas = dict[str, str]
+"""Spark SQL expressions by column name."""
+
 _UNCUT = -1
 _ALWAYS_TOLERATED_ROWS = 2**14
 _MIN_SEGMENT_ROWS = 2**12
@@ -35,10 +44,16 @@ _MAX_SEGMENT_ROWS = 2**18
 _SEGMENTS_PER_TASK = 4
 _SLOTS_PER_SEGMENT = 16
 _ROWS_PER_TASK = 100_000
-_MAX_LISTED_SYMBOLS = 256
+_MAX_LISTED_KEYS = 256
 
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+# For each type that a time may have, the time as a whole number.
+_TICKS = {
+    "timestamp": "unix_micros(ts)",
+    "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', ts)",
+    "date": "bigint(unix_date(ts))",
+    **dict.fromkeys(_WHOLE_NUMBERS, "bigint(ts)"),
+}
 
 
 @dataclass(frozen=True)
@@ -53,7 +68,13 @@ class Segments:
     size: int | None
     n_rows: int
     may_be_long: Column | None = None
-    """A condition on the symbol that holds for all cut series, and that lets a scan skip most of the others."""
+    """A condition on the key that holds for all cut series, and that lets a scan skip most of the others."""
+    by: tuple[str, ...] = SERIES_KEY
+    """The columns that identify one series."""
+    order: tuple[str, ...] = ("ts",)
+    """The columns by which a segment's rows are sorted. They always amount to the order of time."""
+    most_rows: int = sys.maxsize
+    """No segment has more rows than this, borrowed ones included."""
 
     @property
     def is_cut(self) -> bool:
@@ -63,26 +84,31 @@ class Segments:
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that identify one segment."""
-        return _SEGMENT_KEY if self.is_cut else ("symbol",)
+        return (*self.by, SEGMENT) if self.is_cut else self.by
 
     @property
     def window(self) -> WindowSpec:
         """A segment's rows in time order."""
-        return Window.partitionBy(*self.keys).orderBy("ts")
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def over(self, rows: int | None = None, skip: int = 0) -> str:
         """`window` as a SQL clause, optionally narrowed to `rows` rows that end `skip` rows before the current one."""
         frame = "" if rows is None else f"ROWS BETWEEN {rows + skip - 1} PRECEDING AND {skip} PRECEDING"
-        return _over(self.keys, frame=frame)
+        return over(self.keys, self.order, frame)
 
     def with_formulas(self, formulas: Mapping[str, str]) -> "Segments":
         """Add columns that are given as SQL, keeping the layout."""
-        return replace(self, frame=self.frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in formulas.items())))
+        added = [f"{sql} AS {name}" for name, sql in formulas.items()]
+        return replace(self, frame=self.frame.selectExpr("*", *added)) if added else self
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Segments":
         """Add or replace columns, keeping the layout."""
         return replace(self, frame=self.frame.withColumns(dict(columns)))
 
+    def with_facts(self, facts: DataFrame) -> "Segments":
+        """Join one row of facts to each segment. Only the facts move; the rows keep their place and their order."""
+        return replace(self, frame=self.frame.join(facts.hint("shuffle_hash"), list(self.keys), "left"))
+
     def own_rows(self) -> DataFrame:
         """Every row once, without the borrowed copies."""
         return self.frame.where(OWN)
@@ -95,63 +121,68 @@ class Segments:
         """The own rows that satisfy `keep`, with `row_idx` and `series_rows` counting only those."""
         kept = self.own_rows().where(keep).drop(ROW, SERIES_ROWS, OWN)
         if not self.is_cut:
-            return whole_series(kept).frame
-        offsets = _with_offsets(kept.groupBy(*self.keys).agg(F.expr("count(*) AS _n")), SEGMENT).drop("_n")
-        position = F.expr(f"_offset + row_number() {self.over()} - 1")
-        return with_segment_facts(kept, offsets).withColumn(ROW, position).drop("_offset")
+            return whole_series(kept, by=self.by).frame
+        counts = kept.groupBy(*self.keys).agg(F.expr("count(*) AS _n"))
+        placed = replace(self, frame=kept).with_facts(_with_offsets(counts, self.by, SEGMENT).drop("_n"))
+        return placed.frame.withColumn(ROW, F.expr(f"_offset + row_number() {self.over()} - 1")).drop("_offset")
 
 
 def segment(
-    rows: DataFrame, keep: Column | None = None, lookback: int = 0, lookahead: int = 0, min_rows: int = 1
+    rows: DataFrame,
+    keep: Column | None = None,
+    lookback: int = 0,
+    lookahead: int = 0,
+    min_rows: int = 1,
+    by: tuple[str, ...] = SERIES_KEY,
 ) -> Segments:
     """Lay out the distinct rows that satisfy `keep` for windows that reach the given number of rows.
 
-    Rows that share a symbol and a time are copies of each other, and rows that lack either are ignored. A segment
-    that has a successor owns at least `min_rows` rows. This runs a job at once that reads only symbols and times.
+    Rows that share the columns `by` and a time are copies of each other, and rows that lack any of these are ignored.
+    A segment that has a successor owns at least `min_rows` rows. A job that reads only keys and times runs at once.
     """
-    rows = rows.where("symbol IS NOT NULL AND ts IS NOT NULL")
-    series, measured = checkpoint_measured(_extents(rows, ["symbol"], "count(*)"), total="sum(_n)", longest="max(_n)")
-    total, longest = measured["total"] or 0, measured["longest"] or 0
+    rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "ts")))
+    series, measured = checkpoint_measured(_extents(rows, by, "count(*)"), total="sum(_n)", longest="max(_n)")
+    total, longest = measured["total"] or 0, measured["longest"] or 1
     tasks = task_count(rows.sparkSession, total)
     tolerated, size = (max(limit, min_rows) for limit in _size_limits(rows.sparkSession, total, tasks))
     kept = rows if keep is None else rows.where(keep)
     if longest <= tolerated:
-        return whole_series(_gather(kept, ["symbol"], tasks), total)
+        return whole_series(_gather(kept, by, tasks), total, by, longest)
 
-    may_be_long = _symbol_filter(series.where(f"_n > {size}"))
-    slotted, slots = _assign_slots(kept, series, size, may_be_long)
+    long_series, keys = series.where(f"_n > {size}"), (*by, SEGMENT)
+    may_be_long = reduce(operator.and_, (_key_filter(long_series.select(key).distinct()) for key in by))
+    slotted, slots = _assign_slots(kept, series, by, size, may_be_long)
     reached = _segments_reached("_offset", "_offset + _n - 1", size, lookback, lookahead)
-    routes = _with_offsets(slots, "_slot").withColumn(SEGMENT, reached).drop("_n")
-    routed = attach(slotted, routes, ["symbol", "_slot"], "left", salt_by=None).fillna({SEGMENT: _UNCUT, "_offset": 0})
-    in_time, entire = _over(_SEGMENT_KEY), _over(_SEGMENT_KEY, frame=_ALL_ROWS)
-    numbered = _gather(routed, _SEGMENT_KEY, tasks).selectExpr(
+    routes = _with_offsets(slots, by, "_slot").withColumn(SEGMENT, reached).drop("_n")
+    routed = attach(slotted, routes, [*by, "_slot"], "left", salt_by=None).fillna({SEGMENT: _UNCUT, "_offset": 0})
+    in_time, entire = over(keys), over(keys, frame=ALL_ROWS)
+    numbered = _gather(routed, keys, tasks).selectExpr(
         *rows.columns,
         SEGMENT,
         f"min(_offset) {entire} + row_number() {in_time} - 1 AS {ROW}",
         f"coalesce({SERIES_ROWS}, count(*) {entire}) AS {SERIES_ROWS}",
     )
-    return replace(_mark_own(numbered, size, total), may_be_long=may_be_long)
+    # A segment borrows whole slots, and the slot at either end may hold as many rows as the segment owns.
+    return _mark_own(Segments(numbered, size, total, may_be_long, by, most_rows=3 * size + lookback + lookahead))
 
 
-def whole_series(rows: DataFrame, n_rows: int = 0) -> Segments:
+def whole_series(
+    rows: DataFrame, n_rows: int = 0, by: tuple[str, ...] = SERIES_KEY, longest: int = sys.maxsize
+) -> Segments:
     """Lay out distinct rows with one segment per series. This is only for series that are known to be short."""
-    numbers = {
-        ROW: f"row_number() {_over(['symbol'])} - 1L",
-        SERIES_ROWS: f"count(*) {_over(['symbol'], frame=_ALL_ROWS)}",
-        OWN: "true",
-    }
-    return Segments(rows, None, n_rows).with_formulas(numbers)
+    numbers = {ROW: f"row_number() {over(by)} - 1L", SERIES_ROWS: f"count(*) {over(by, frame=ALL_ROWS)}", OWN: "true"}
+    return Segments(rows, None, n_rows, by=by, most_rows=longest).with_formulas(numbers)
 
 
 def segment_numbered(rows: DataFrame, n_rows: int, size: int, lookback: int, tasks: int) -> Segments:
-    """Lay out rows that already carry `row_idx` and `series_rows`, in segments of `size` rows."""
+    """Lay out symbols' rows that already carry `row_idx` and `series_rows`, in segments of `size` rows."""
     routed = rows.withColumn(SEGMENT, _segments_reached(ROW, ROW, size, lookback, 0))
-    return _mark_own(routed.repartition(tasks, *_SEGMENT_KEY), size, n_rows)
+    return _mark_own(Segments(routed.repartition(tasks, *SERIES_KEY, SEGMENT), size, n_rows))
 
 
-def with_segment_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join one row of facts to each segment. Only the facts move; the rows keep their place and their order."""
-    return rows.join(facts.hint("shuffle_hash"), list(_SEGMENT_KEY), "left")
+def over(keys: Sequence[str], order: Sequence[str] = ("ts",), frame: str = "") -> str:
+    """A window as a SQL clause."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
 
 
 def task_count(spark: SparkSession, total_rows: int, rows_per_task: int = _ROWS_PER_TASK) -> int:
@@ -177,50 +208,59 @@ def _size_limits(spark: SparkSession, total_rows: int, tasks: int) -> tuple[int,
     return min(tolerated, _MAX_SEGMENT_ROWS), min(size, _MAX_SEGMENT_ROWS)
 
 
-def _over(keys: Sequence[str], order: str = "ts", frame: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+def _ticks(rows: DataFrame) -> str:
+    kind = rows.schema["ts"].dataType.simpleString()
+    if kind not in _TICKS:
+        raise WicklineError(f"A time is a timestamp, a date or a whole number, not a {kind}.")
+    return _TICKS[kind]
 
 
 def _extents(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Per group: the given count `_n`, the rows with their copies, and the first and last time in microseconds."""
-    aggregates = f"{count} AS _n", "count(*) AS _all", "unix_micros(min(ts)) AS _first", "unix_micros(max(ts)) AS _last"
+    """Per group: the given count `_n`, the rows with their copies, and the first and last time as numbers."""
+    ticks = _ticks(rows)
+    aggregates = f"{count} AS _n", "count(*) AS _all", f"min({ticks}) AS _first", f"max({ticks}) AS _last"
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
-def _symbol_filter(series: DataFrame) -> Column:
-    """A condition that reaches the scan and holds for these series: their range, and their names if they are few."""
-    names = sorted(row.symbol for row in series.select("symbol").take(_MAX_LISTED_SYMBOLS + 1))
-    if len(names) > _MAX_LISTED_SYMBOLS:
-        return F.col("symbol").between(*series.agg(F.min("symbol"), F.max("symbol")).first())
-    return F.col("symbol").between(names[0], names[-1]) & F.col("symbol").isin(names)
+def _key_filter(values: DataFrame) -> Column:
+    """A condition that reaches the scan and holds for a key column's values: their range and, if few, their list."""
+    ((key, kind),) = values.dtypes
+    if kind not in ("string", *_WHOLE_NUMBERS):
+        return F.lit(True)
+    listed = sorted(value for (value,) in values.take(_MAX_LISTED_KEYS + 1))
+    if len(listed) > _MAX_LISTED_KEYS:
+        return F.col(key).between(*values.agg(F.min(key), F.max(key)).first())
+    return F.col(key).between(listed[0], listed[-1]) & F.col(key).isin(listed)
 
 
-def _assign_slots(rows: DataFrame, series: DataFrame, size: int, may_be_long: Column) -> tuple[DataFrame, DataFrame]:
+def _assign_slots(
+    rows: DataFrame, series: DataFrame, by: Sequence[str], size: int, may_be_long: Column
+) -> tuple[DataFrame, DataFrame]:
     """Divide the time span of each long series into slots of at most `size` distinct rows.
 
     Slots are as wide as the series' density suggests, and one that turns out crowded is divided again, so
     bursts are handled too. Returns the rows with their `_slot`, null in short series, and each slot's count.
     """
     width = f"ceil((_last - _first + 1) / (_n * {_SLOTS_PER_SEGMENT} / {size})) AS _width"
-    slot = F.expr("coalesce(unix_micros(ts) - (unix_micros(ts) - _first) % _width, _slot)")
-    rows, slots, keys = rows.selectExpr("*", "bigint(NULL) AS _slot"), series, ["symbol"]
+    slot = F.expr(f"coalesce({_ticks(rows)} - ({_ticks(rows)} - _first) % _width, _slot)")
+    rows, slots, keys = rows.selectExpr("*", "bigint(NULL) AS _slot"), series, [*by]
     while True:
         crowded = slots.where(f"_n > {size}").selectExpr(*keys, "_first", width)
         rows = attach(rows, crowded, keys, "left").withColumn("_slot", slot).drop("_first", "_width")
-        keys = ["symbol", "_slot"]
+        keys = [*by, "_slot"]
         counted = _extents(rows.where(may_be_long).where("_slot IS NOT NULL"), keys, "count(DISTINCT ts)")
         slots, fullest = checkpoint_measured(counted, distinct="max(_n)", with_copies="max(_all)")
         if (fullest["distinct"] or 0) <= size:
             break
     if (fullest["with_copies"] or 0) > size:
         # No cut in time can divide a flood of copies, so they are merged before they meet in one task.
-        rows = rows.dropDuplicates(list(BAR_KEY))
+        rows = rows.dropDuplicates([*by, "ts"])
     return rows, slots.select(*keys, "_n")
 
 
-def _with_offsets(parts: DataFrame, order: str) -> DataFrame:
+def _with_offsets(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Given the row count `_n` of each part of a series, add the rows before it and the series' total."""
-    so_far, entire = _over(["symbol"], order, _SO_FAR), _over(["symbol"], order, _ALL_ROWS)
+    so_far, entire = over(by, [order], SO_FAR), over(by, [order], ALL_ROWS)
     return parts.selectExpr("*", f"sum(_n) {so_far} - _n AS _offset", f"sum(_n) {entire} AS {SERIES_ROWS}")
 
 
@@ -230,11 +270,11 @@ def _segments_reached(first_row: str, last_row: str, size: int, lookback: int, l
     return F.expr(f"explode(sequence({lowest} DIV {size}, {highest} DIV {size}))")
 
 
-def _mark_own(rows: DataFrame, size: int, n_rows: int) -> Segments:
-    return Segments(rows, size, n_rows).with_formulas({OWN: f"{SEGMENT} IN ({_UNCUT}, {ROW} DIV {size})"})
+def _mark_own(series: Segments) -> Segments:
+    return series.with_formulas({OWN: f"{SEGMENT} IN ({_UNCUT}, {ROW} DIV {series.size})"})
 
 
 def _gather(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Bring each segment's rows together and keep one per time, using the sort that later windows need anyway."""
-    marked = rows.repartition(tasks, *keys).selectExpr("*", f"lag(ts) {_over(keys)} <=> ts AS _copy")
+    marked = rows.repartition(tasks, *keys).selectExpr("*", f"lag(ts) {over(keys)} <=> ts AS _copy")
     return marked.where("NOT _copy").drop("_copy")

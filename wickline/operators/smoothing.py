@@ -1,32 +1,36 @@
-"""Exponential averages over whole series, computed segment by segment in parallel.
+"""Exponential averages over whole series, as a prefix scan of affine maps in Spark SQL.
 
-No window frame expresses `y = a*x + (1-a)*previous`, so the few input columns stream through Python in Arrow
-batches. The recurrence is linear: a segment's closing state is `carry_over @ opening state + contribution`, and
-both terms can be found without knowing the opening state. A first pass finds them for the segments of long
-series, a scan over these small summaries gives every segment its opening state, and the second pass is then exact
-(Blelloch, "Prefix Sums and Their Applications", 1990). Series that were not cut need only the second pass.
+Each row maps the average before it to `q * average + input`. Such maps compose, so they can be scanned level by level
+(Blelloch, "Prefix Sums and Their Applications", 1990):
+
+1. Within a block of rows, the inputs are weighted by what is left of them at the block's end. A running sum of these,
+   divided by the row's own weight, is the average as if the block began at zero. Blocks are as long as the weights
+   stay far from underflow, and no weight exceeds 1, so nothing overflows.
+2. Within a segment, each block adds what is left of the totals of the blocks before it.
+3. A segment's closing state is `carry_over @ opening state + contribution`. A first pass over the long series finds the
+   contributions, a fold over these few rows gives every segment its opening state, and that joins its first input.
+   Series that were not cut skip this level.
+
+The last two levels reach back until a weight is zero in double precision, so no history is cut short.
 """
 
+import math
+from collections import ChainMap
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
-from typing import Tuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.arrow import ColumnValues, map_groups, sorted_by
-from wickline.operators.segments import ROW, SEGMENT, Segments, with_segment_facts
+from wickline.operators.segments import ALL_ROWS, OWN, ROW, SEGMENT, SO_FAR, Formulas, Segments, over
 
 RESUME_STATE = "_resume_state"
 
-_SUMMARY = f"symbol string, {SEGMENT} long, next_row long, carry_over array<double>, contribution array<double>"
-_OPENING = f"symbol string, {SEGMENT} long, _opening_row long, _opening array<double>"
-
-Arrays = dict[str, np.ndarray]
+_PLACE = "_place"
+# Within a block, weights fall to 2^-512 at the least. The smallest double is 2^-1074.
+_BLOCK_BITS = 512
+_UNDERFLOW_BITS = 1075
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class Average:
     """An exponential average of a column or of an earlier average, less the earlier average `minus` if given.
 
     Inputs begin at row `first_row`. The average starts as the plain mean of the first `seed_rows` of them,
-    or from zero if that is 0. On earlier rows it holds the part of that mean gathered so far.
+    or from zero if that is 0. On earlier rows it holds a value that is on its way to that mean.
     """
 
     name: str
@@ -46,7 +50,7 @@ class Average:
 
     @property
     def warm_up(self) -> int:
-        """The first row that follows from the row before it."""
+        """The first row whose input weighs `alpha`."""
         return self.first_row + self.seed_rows
 
     @property
@@ -54,20 +58,53 @@ class Average:
         """The columns and averages that this one reads."""
         return (self.source,) if self.minus is None else (self.source, self.minus)
 
-    def run(self, arrays: Arrays, previous: float) -> np.ndarray:
-        """The values over consecutive rows, given the value just before them."""
-        values = arrays[self.source] if self.minus is None else arrays[self.source] - arrays[self.minus]
-        first, start = np.searchsorted(arrays[ROW], [self.first_row, self.warm_up])
-        result = np.concatenate([np.full(first + 1, previous), values[first:]])
-        if start > first:
-            result[first + 1 : start + 1] = previous + np.cumsum(values[first:start]) / self.seed_rows
-        result[start:] = pd.Series(result[start:]).ewm(alpha=self.alpha, adjust=False).mean().to_numpy()
-        return result[1:]
+    @property
+    def decay(self) -> float:
+        """What a row leaves of the average before it."""
+        return 1 - self.alpha
+
+    @property
+    def memory(self) -> int:
+        """The rows after which nothing is left of an input."""
+        return math.ceil(_UNDERFLOW_BITS * self._half_life)
+
+    @property
+    def block_rows(self) -> int:
+        """The length of its blocks. Being powers of two, the blocks of all averages nest and share one sort."""
+        return 2 ** int(math.log2(max(_BLOCK_BITS * self._half_life, 1)))
+
+    @property
+    def _half_life(self) -> float:
+        return -1 / math.log2(self.decay) if self.decay else 0.0
+
+    def layers(self, series: Segments, opening: str) -> tuple[Formulas, Formulas]:
+        """The sums within blocks, and the average. `opening` is the value before a row where a state is given."""
+        q, size = _double(self.decay), self.block_rows
+        value = f"({' - '.join(self.inputs)})"
+        added = f"""coalesce({q} * {opening}, 0) + CASE
+            WHEN NOT {OWN} OR {ROW} < {self.first_row} THEN 0
+            WHEN {ROW} >= {self.warm_up} THEN {_double(self.alpha)} * {value}
+            ELSE {value} / {max(self.seed_rows, 1)} / pow({q}, {self.warm_up - 1} - {ROW}) END"""
+        weight = f"pow({q}, {size - 1} - {_PLACE} % {size})"
+
+        depth = series.order.index(_block(size)) + 1 if _block(size) in series.order else 0
+        block, order = (*series.keys, *series.order[:depth]), series.order[depth:]
+        so_far, total = f"{self.name}_so_far", f"{self.name}_total"
+        sums = {so_far: f"sum(({added}) * {weight}) {over(block, order, SO_FAR)}"}
+        average = f"{so_far} / {weight}"
+        if n_earlier := min(math.ceil(self.memory / size), (series.most_rows - 1) // size):
+            sums[total] = f"sum(({added}) * {weight}) {over(block, order, ALL_ROWS)}"
+            left = (
+                f"{_double(self.decay ** (back * size))} * lag({total}, {(back + 1) * size}, 0D) {series.over()}"
+                for back in range(n_earlier)
+            )
+            average += f" + {_double(self.decay**size)} / {weight} * ({' + '.join(left)})"
+        return sums, {self.name: average}
 
 
 @dataclass(frozen=True)
 class Held:
-    """An earlier average as it was on row `first_row` or, after that, on the latest row with a nonzero `trigger`."""
+    """A column's average as it was on row `first_row` or, after that, on the latest row with a nonzero `trigger`."""
 
     name: str
     source: str
@@ -76,7 +113,7 @@ class Held:
 
     @property
     def warm_up(self) -> int:
-        """The first row that follows from the row before it."""
+        """The first row on which the value may be an earlier row's."""
         return self.first_row + 1
 
     @property
@@ -84,121 +121,105 @@ class Held:
         """The average and the column that this value reads."""
         return self.source, self.trigger
 
-    def latest_rows(self, arrays: Arrays) -> np.ndarray:
-        """Per row, the 1-based position among the given rows of the latest trigger, or 0 without one."""
-        fired = (arrays[self.trigger] != 0) | (arrays[ROW] <= self.first_row)
-        return np.maximum.accumulate(fired * np.arange(1, len(fired) + 1))
+    @property
+    def fires(self) -> str:
+        """Whether a row renews the value."""
+        return f"({OWN} AND ({ROW} <= {self.first_row} OR {self.trigger} != 0))"
 
-    def run(self, arrays: Arrays, previous: float) -> np.ndarray:
-        """The values over consecutive rows, given the value just before them."""
-        return np.concatenate([[previous], arrays[self.source]])[self.latest_rows(arrays)]
+    def layers(self, series: Segments, opening: str) -> tuple[Formulas, Formulas]:
+        """No sums, and the value. `opening` is the value before a row where a state is given."""
+        renewed = f"if({self.fires}, {self.source}, {opening})"
+        return {}, {self.name: f"last({renewed}, true) {over(series.keys, series.order, SO_FAR)}"}
 
 
 Recurrence = Average | Held
 
 
 def smooth(series: Segments, recurrences: Sequence[Recurrence]) -> Segments:
-    """The own rows of `series` with one more column per recurrence.
+    """Add a column per recurrence, which is right on the own rows.
 
     To continue series from stored values, put those, in the order of `recurrences`, into the array column
     `RESUME_STATE` on each series' first own row.
     """
-    rows = series.own_rows()
-    state = F.when(F.col(ROW) == 0, F.array_repeat(F.lit(0.0), len(recurrences)))
-    rows = rows.withColumn("_state", state.otherwise(F.col(RESUME_STATE)) if RESUME_STATE in rows.columns else state)
+    if RESUME_STATE not in series.frame.columns:
+        series = series.with_formulas({RESUME_STATE: "CAST(NULL AS array<double>)"})
     if series.is_cut:
-        openings = _opening_states(rows.where(series.has_successor()), recurrences)
-        state = F.coalesce("_state", F.when(F.col(ROW) == F.col("_opening_row"), F.col("_opening")))
-        rows = with_segment_facts(rows, openings).withColumn("_state", state).drop("_opening_row", "_opening")
-    rows = rows.sortWithinPartitions(*series.keys, "ts").withColumn("_values", _running_values(recurrences))
-    values = {recurrence.name: F.col(f"_values.{recurrence.name}") for recurrence in recurrences}
-    return replace(series, frame=rows.withColumns(values).drop("_state", "_values"))
-
-
-def _input_columns(recurrences: Sequence[Recurrence]) -> list[str]:
-    read = {name for recurrence in recurrences for name in recurrence.inputs}
-    return [ROW, *sorted(read - {recurrence.name for recurrence in recurrences})]
-
-
-def _run(arrays: Arrays, recurrences: Sequence[Recurrence], state: Sequence[float]) -> np.ndarray:
-    """Evaluate the recurrences over consecutive rows of one series: a row of values for each."""
-    arrays = dict(arrays)
-    for recurrence, previous in zip(recurrences, state, strict=True):
-        arrays[recurrence.name] = recurrence.run(arrays, previous)
-    return np.array([arrays[recurrence.name] for recurrence in recurrences])
-
-
-def _running_values(recurrences: Sequence[Recurrence]) -> Column:
-    """The recurrences along a sorted partition. A row with a `_state` starts afresh from it.
-
-    Unlike a grouped function, this holds one batch at a time and leaves all other columns in the JVM.
-    """
-    inputs, names = _input_columns(recurrences), [recurrence.name for recurrence in recurrences]
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def running_values(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        state, last_row = [], -1
-        for states, *columns in batches:
-            arrays = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(inputs, columns)}
-            starts_afresh = states.value_lengths().to_numpy() > 0
-            if not np.all(starts_afresh | (np.diff(arrays[ROW], prepend=last_row) == 1)):
-                raise RuntimeError("The rows of a segment did not arrive whole and in order.")
-            values, last_row = np.empty((len(names), len(states))), arrays[ROW][-1]
-            for start, end in pairwise(np.union1d(np.flatnonzero(starts_afresh), [0, len(states)])):
-                run = {name: array[start:end] for name, array in arrays.items()}
-                values[:, start:end] = _run(run, recurrences, states[start].as_py() or state)
-                state = values[:, end - 1]
-            yield pa.StructArray.from_arrays(list(values), names)
-
-    # A value depends on the rows before it. Declaring that keeps Catalyst from filtering rows out beforehand.
-    # Rows without a state get an empty list, which Spark converts to Arrow far faster than a null one.
-    return running_values.asNondeterministic()(F.coalesce("_state", F.array()), *inputs)
-
-
-def _opening_states(rows: DataFrame, recurrences: Sequence[Recurrence]) -> DataFrame:
-    """From the rows of segments that have a successor, the state with which each successor opens."""
-    inputs, width = _input_columns(recurrences), len(recurrences)
-
-    def summarize(table: pa.Table) -> ColumnValues:
-        table = sorted_by(table, ROW)
-        arrays = {name: table[name].to_numpy() for name in inputs}
-        return {
-            "symbol": table["symbol"][:1],
-            SEGMENT: table[SEGMENT][:1],
-            "next_row": arrays[ROW][-1:] + 1,
-            "carry_over": [_carry_over(arrays, recurrences).ravel()],
-            "contribution": [_run(arrays, recurrences, table["_state"][0].as_py() or [0.0] * width)[:, -1].tolist()],
-        }
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = np.zeros(width)
-        for batch in batches:
-            openings = []
-            for summary in batch.to_pylist():
-                carried = np.reshape(summary["carry_over"], (width, width)) @ state if summary[SEGMENT] else 0.0
-                state = carried + np.array(summary["contribution"])
-                openings.append(state)
-            columns = [batch["symbol"], batch[SEGMENT].to_numpy() + 1, batch["next_row"], pa.array(openings)]
-            yield pa.record_batch(columns, names=["symbol", SEGMENT, "_opening_row", "_opening"])
-
-    keys = ["symbol", SEGMENT]
-    narrow = rows.select(*keys, *inputs, F.coalesce("_state", F.array()).alias("_state"))
-    summaries = map_groups(narrow, keys, summarize, _SUMMARY)
-    return summaries.repartition("symbol").sortWithinPartitions(*keys).mapInArrow(scan, _OPENING)
-
-
-def _carry_over(arrays: Arrays, recurrences: Sequence[Recurrence]) -> np.ndarray:
-    """The matrix that says how much of a segment's opening state is left in its closing state."""
-    index = {recurrence.name: i for i, recurrence in enumerate(recurrences)}
-    step = np.eye(len(recurrences))
-    for i, average in enumerate(recurrences):
-        if isinstance(average, Average):
-            step[i] *= 1 - average.alpha
-            for name, sign in zip(average.inputs, (1, -1)):
-                if name in index:
-                    step[i] += sign * average.alpha * step[index[name]]
-    matrix = np.linalg.matrix_power(step, len(arrays[ROW])).copy()
-    for i, held in enumerate(recurrences):
-        if isinstance(held, Held) and (steps := held.latest_rows(arrays)[-1]):
-            matrix[i] = np.linalg.matrix_power(step, steps)[index[held.source]]
-    return matrix
+        leading = replace(series, frame=series.frame.where(series.has_successor()))
+        series = series.with_facts(_opening_states(_within_segments(leading, recurrences), recurrences))
+        series = series.with_columns({RESUME_STATE: F.expr(f"if({ROW} = _opening_row, _opening, {RESUME_STATE})")})
+    return _within_segments(series, recurrences)
+
+
+def _within_segments(series: Segments, recurrences: Sequence[Recurrence]) -> Segments:
+    """The recurrences as if each segment began with its `RESUME_STATE`, or else with zeros."""
+    sizes = sorted({average.block_rows for average in _averages(recurrences)}, reverse=True)
+    blocks = {_block(size): f"{_PLACE} DIV {size}" for size in sizes if size < series.most_rows}
+    series = series.with_formulas({_PLACE: f"row_number() {series.over()} - 1"}).with_formulas(blocks)
+    series = replace(series, order=(*blocks, *series.order))
+    for stage in _stages(recurrences):
+        layers = (one.layers(series, f"{RESUME_STATE}[{recurrences.index(one)}]") for one in stage)
+        for formulas in zip(*layers):
+            series = series.with_formulas(ChainMap(*formulas))
+    return series
+
+
+def _stages(recurrences: Sequence[Recurrence]) -> Iterator[list[Recurrence]]:
+    """The recurrences in groups, each of which reads only the groups before it."""
+    waiting = {recurrence.name: recurrence for recurrence in recurrences}
+    while ready := [name for name, recurrence in waiting.items() if waiting.keys().isdisjoint(recurrence.inputs)]:
+        yield [waiting.pop(name) for name in ready]
+
+
+def _opening_states(leading: Segments, recurrences: Sequence[Recurrence]) -> DataFrame:
+    """From segments that were scanned on their own, the state with which each one's successor opens, and its row."""
+    averages = _averages(recurrences)
+    held = [recurrence for recurrence in recurrences if isinstance(recurrence, Held)]
+    last_values = (f"max_by({recurrence.name}, {ROW}) AS {recurrence.name}" for recurrence in recurrences)
+    steps = (f"max(if({one.fires}, {ROW}, NULL)) - min({ROW}) + 1 AS {one.name}_steps" for one in held)
+    summaries = leading.own_rows().groupBy(*leading.keys)
+    summaries = summaries.agg(*map(F.expr, (f"max({ROW}) + 1 AS _opening_row", *last_values, *steps)))
+
+    reach = math.ceil(max(average.memory for average in averages) / leading.size)
+    contributions = f"array({', '.join(average.name for average in averages)})"
+    recent = f"collect_list({contributions}) {over(leading.by, [SEGMENT], f'ROWS {reach} PRECEDING')}"
+    mapped = (
+        " + ".join([f"added[{i}]", *(f"{_double(share)} * before[{j}]" for j, share in enumerate(row) if share)])
+        for i, row in enumerate(_carry_over(averages, leading.size))
+    )
+    fold = f"aggregate({recent}, array_repeat(0D, {len(averages)}), (before, added) -> array({', '.join(mapped)}))"
+    closed = summaries.selectExpr("*", f"{fold} AS _closing")
+
+    state = {average.name: f"_closing[{i}]" for i, average in enumerate(averages)}
+    decays = {average.name: _double(average.decay) for average in averages}
+    renewals = {}
+    for one in held:
+        opening = f"lag({state[one.source]}) {over(leading.by, [SEGMENT])}"
+        left = f"pow({decays[one.source]}, {one.name}_steps) * {opening}"
+        renewals[one.name] = F.expr(f"{one.name} + coalesce({left}, 0)")
+        state[one.name] = f"last({one.name}, true) {over(leading.by, [SEGMENT], SO_FAR)}"
+    opening = f"array({', '.join(state[recurrence.name] for recurrence in recurrences)}) AS _opening"
+    states = closed.withColumns(renewals).selectExpr(*leading.keys, "_opening_row", opening)
+    return states.withColumn(SEGMENT, F.col(SEGMENT) + 1)
+
+
+def _carry_over(averages: Sequence[Average], n_rows: int) -> np.ndarray:
+    """The matrix that says how much of a state is left in the state that many rows later."""
+    index = {average.name: i for i, average in enumerate(averages)}
+    step = np.diag([average.decay for average in averages])
+    for i, average in enumerate(averages):
+        for name, sign in zip(average.inputs, (1, -1)):
+            if name in index:
+                step[i] += sign * average.alpha * step[index[name]]
+    return np.linalg.matrix_power(step, n_rows)
+
+
+def _averages(recurrences: Sequence[Recurrence]) -> list[Average]:
+    return [recurrence for recurrence in recurrences if isinstance(recurrence, Average)]
+
+
+def _block(size: int) -> str:
+    return f"_block_{size}"
+
+
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"

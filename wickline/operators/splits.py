@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.columns import BAR_KEY
+from wickline.columns import SERIES_KEY
 from wickline.functions.bars import is_priced
 from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
+from wickline.operators.naming import NamedSeries
 from wickline.operators.segments import ROW, SERIES_ROWS, segment
 
 TRAIN, VAL, TEST = "train", "val", "test"
@@ -26,6 +27,11 @@ class Holdout:
     test_percent: int = 20
     val_percent: int = 10
 
+    @property
+    def train_share(self) -> float:
+        """About how much of a series is for training."""
+        return (100 - self.test_percent) * (100 - self.val_percent) / 100**2
+
     def boundaries(self, count: Column) -> tuple[Column, Column]:
         """Of `count` rows, the positions at which validation and test begin."""
         test_start = _percent_of(count, 100 - self.test_percent)
@@ -46,25 +52,39 @@ def with_split(numbered: DataFrame, holdout: Holdout = DEFAULT_HOLDOUT) -> DataF
     return numbered.withColumn("split", holdout.split(F.col(ROW), F.col(SERIES_ROWS)))
 
 
-def chronological_split(rows: DataFrame, keep: Column | None = None, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
+def chronological_split(
+    rows: DataFrame,
+    keep: Column | None = None,
+    holdout: Holdout = DEFAULT_HOLDOUT,
+    keys: Sequence[str] = SERIES_KEY,
+    ts: str = "ts",
+) -> DataFrame:
     """The distinct rows that satisfy `keep`, with their position in their series and their split."""
-    return with_split(segment(rows, keep).own_rows(), holdout).select(*rows.columns, ROW, "split")
+    named = NamedSeries.of(rows if keep is None else rows.where(keep), keys, ts, read=())
+    split = with_split(segment(named.rows, by=named.by).own_rows(), holdout)
+    return named.restore(split.select(*named.rows.columns, ROW, "split"))
 
 
 def purged_split(
-    bars: DataFrame, labelling: Labelling = TRAINING_LABELS, holdout: Holdout = DEFAULT_HOLDOUT
+    bars: DataFrame,
+    labelling: Labelling = TRAINING_LABELS,
+    holdout: Holdout = DEFAULT_HOLDOUT,
+    keys: Sequence[str] = SERIES_KEY,
+    ts: str = "ts",
 ) -> DataFrame:
     """Split the labelled bars, and mark as `purged` those whose label was decided during a later split.
 
     That is so if the label looks past at least as many labelled bars as are left until the next split begins.
     """
-    series = segment(bars, is_priced(), lookahead=labelling.horizon)
+    named = NamedSeries.of(bars, keys, ts)
+    series = segment(named.rows, is_priced(), lookahead=labelling.horizon, by=named.by)
     looked_at = F.count_if(F.col("close") != 0).over(series.window.rowsBetween(1, labelling.horizon))
     labelled = with_labels(series.with_columns({"_looked_at": looked_at}), labelling).renumbered("target IS NOT NULL")
     val_start, test_start = holdout.boundaries(F.col(SERIES_ROWS))
     reach, split = F.col(ROW) + F.col("_looked_at"), F.col("split")
     purged = ((split == TRAIN) & (reach >= val_start)) | ((split == VAL) & (reach >= test_start))
-    return with_split(labelled, holdout).select(*BAR_KEY, "label_ts", "split", purged.alias("purged"))
+    marked = with_split(labelled, holdout).select(*named.by, "ts", "label_ts", "split", purged.alias("purged"))
+    return named.restore(marked)
 
 
 def class_weights(labelled: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:

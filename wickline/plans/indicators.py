@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.columns import BAR_KEY
 from wickline.jobs import store
-from wickline.jobs.datasets import store_features
+from wickline.jobs.datasets import store_features, store_timeframe_features
 from wickline.operators import features, screens, studies
 from wickline.operators.indicators import Atr, Bollinger, Ema, Indicator, Macd, Rsi, Sma, Stochastic, with_indicators
 from wickline.sources.tables import BAR_UPDATES, PRICE_BARS
@@ -67,6 +67,12 @@ def export_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_features(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "export"), as_csv=True)
 
 
+def multi_timeframe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features of every symbol's four-hour, daily and weekly bars, each a series of its own."""
+    stored = store_timeframe_features(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "timeframes"))
+    return features.with_flag_array(stored)
+
+
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored feature table after the pending bar updates; `is_new` marks the rows that it did not have before."""
     location = scratch_folder(spark, "features")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the indicator queries. Recurrences step through each whole series, row by row."""
 
 from wickline.operators.candles import ALL_PATTERNS, flag_column
-from wickline.plans.bars_sql import MERGED_BARS, SERIES
+from wickline.plans.bars_sql import MERGED_BARS, ROLLED_UP_BARS, SERIES
 from wickline.plans.candles_sql import FLAGS
 
 # From {inputs}(symbol, name, i, x, n, a): each average starts as the mean of its first n inputs, then weighs x by a.
@@ -172,3 +172,11 @@ REFRESHED_FEATURES = f"""
 SELECT fresh.*, earlier.ts IS NULL AS is_new
 FROM ({compact_features_of(MERGED_BARS)}) fresh
 LEFT JOIN ({COMPLETE_INDICATOR_ROWS}) earlier ON earlier.symbol = fresh.symbol AND earlier.ts = fresh.ts"""
+
+# Each bar size of a symbol poses as a symbol of its own.
+_SIZED_BARS = f"SELECT * REPLACE (bar_size || ':' || symbol AS symbol) FROM ({ROLLED_UP_BARS})"
+
+TIMEFRAME_FEATURES = f"""
+SELECT symbol[strpos(symbol, ':') + 1:] AS symbol, split_part(symbol, ':', 1) AS bar_size, ts AS period_start,
+    * EXCLUDE (symbol, ts)
+FROM ({compact_features_of(_SIZED_BARS)})"""

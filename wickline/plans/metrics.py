@@ -33,7 +33,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per run and class on test samples."""
-    return metrics.classification_report(_test_outcomes(spark, data_dir), _PER_RUN)
+    return metrics.with_class_names(metrics.classification_report(_test_outcomes(spark, data_dir), _PER_RUN))
 
 
 def report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted classes per run on test samples."""
-    return metrics.confusion_matrix(_test_outcomes(spark, data_dir), _PER_RUN)
+    return metrics.with_class_names(metrics.confusion_matrix(_test_outcomes(spark, data_dir), _PER_RUN))
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

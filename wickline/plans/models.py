@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs import datasets, scoring, stages, training
+from wickline.jobs import datasets, pipelines, scoring, stages, training
 from wickline.models import evaluation
 from wickline.models.registry import load_networks
 from wickline.models.scoring import signals
+from wickline.models.trend_line import load_trend_line, save_trend_line
 from wickline.models.walk_forward import walk_forward
-from wickline.operators.labels import EVALUATION_LABELS
-from wickline.operators.splits import TEST
+from wickline.operators.labels import EVALUATION_LABELS, FIVE_BANDS, TRAINING_LABELS
+from wickline.operators.splits import TEST, VAL
 from wickline.sources.tables import BAR_UPDATES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS, SAVED_MODELS
 from wickline.storage import scratch_folder
 
@@ -23,6 +24,18 @@ def train_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals(run.scored_samples(), "split", "target")
 
 
+def train_full_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a linear classifier on all 24 by 81 values of a sample, and show each feature's weight by lag."""
+    return training.train_sequence_model(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"))
+
+
+def saved_pipeline_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit features, windows, scaler and classifier as one Spark ML pipeline, reload it, and score every window."""
+    bars, pipeline = PRICE_BARS.path_in(data_dir), scratch_folder(spark, "pipeline")
+    pipelines.train_pipeline(spark, bars, pipeline, scale_on_train=True)
+    return pipelines.score_with_pipeline(spark, bars, pipeline)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, then evaluate it from storage alone, with its own label settings and scaler."""
     work = scratch_folder(spark, "roundtrip")
@@ -42,6 +55,13 @@ def train_and_evaluate_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_evaluate_network(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"))
 
 
+def fine_tune_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adapt the saved full network to the stored bars week by week, and score the val and test samples with it."""
+    locations = PRICE_BARS.path_in(data_dir), SAVED_MODELS.path_in(data_dir), scratch_folder(spark, "model")
+    run = training.fine_tune_network(spark, *locations, FULL_NETWORK, TRAINING_LABELS)
+    return signals(run.scored_samples(VAL, TEST), "split", "target").drop("prediction")
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a classifier on plain bars, pass by pass until it stops early."""
     run = training.train_bar_model(spark, PRICE_BARS.path_in(data_dir), scratch_folder(spark, "model"))
@@ -82,6 +102,19 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_model(spark, models, bars, FULL_NETWORK, EVALUATION_LABELS)
 
 
+def evaluate_custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how a stored trend-line baseline does on five classes of return, run as a caller's own model."""
+    weights = f"{scratch_folder(spark, 'scorer')}/trend_line.npz"
+    save_trend_line(spark, weights, FIVE_BANDS)
+    return scoring.evaluate_scorer(spark, PRICE_BARS.path_in(data_dir), load_trend_line, weights, FIVE_BANDS)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the saved full network relies on prices, volume, each indicator and the candlestick patterns."""
+    models, bars = SAVED_MODELS.path_in(data_dir), PRICE_BARS.path_in(data_dir)
+    return scoring.feature_importance(spark, models, bars, FULL_NETWORK, TRAINING_LABELS)
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test scores of every saved network under its own features and label settings."""
     networks = load_networks(spark, SAVED_MODELS.path_in(data_dir))

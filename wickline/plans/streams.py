@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.plans.models import BAR_NETWORK
+from wickline.plans.models import BAR_NETWORK, FULL_NETWORK
 from wickline.sources.tables import BAR_UPDATES, PRICE_BARS, PRICE_TICKS, SAVED_MODELS, SCORED_SAMPLES
 from wickline.storage import scratch_folder
-from wickline.streaming import bars, monitoring, refresh, series, signals
+from wickline.streaming import bars, features, monitoring, refresh, series, signals
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,12 @@ def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.stream_latest_signals(spark, *inputs, BAR_NETWORK, scratch_folder(spark, "stream"))
 
 
+def stream_feature_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved full network's signals for the new feature rows that the stream of updates brings."""
+    inputs = (table.path_in(data_dir) for table in (PRICE_BARS, BAR_UPDATES, SAVED_MODELS))
+    return features.stream_feature_signals(spark, *inputs, scratch_folder(spark, "stream"), FULL_NETWORK)
+
+
 def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy of arriving test predictions per symbol and day."""
     return monitoring.stream_daily_confusion(spark, SCORED_SAMPLES.path_in(data_dir), scratch_folder(spark, "stream"))

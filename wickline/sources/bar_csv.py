@@ -1,5 +1,8 @@
 """Headed CSV files of bars: a lossless export, and a strict reader for archives of uneven quality."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -58,7 +61,11 @@ def write_series_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_series_csv(
-    spark: SparkSession, path: str, values: dict[str, str] | None = BAR_VALUES, symbol: str | None = None
+    spark: SparkSession,
+    path: str,
+    values: dict[str, str] | None = BAR_VALUES,
+    symbol: str | None = None,
+    time_column: str = TIME_COLUMN,
 ) -> DataFrame:
     """Read sound files with a common header, such as those of `write_series_csv`, binding their columns by name.
 
@@ -68,9 +75,9 @@ def read_series_csv(
     """
     require_path(spark, path, "CSV files")
     written = spark.read.options(**_CSV_OPTIONS).csv(path)
-    header = require_columns(normalize_names(written), [TIME_COLUMN, *(values or ())], path).columns
-    values = values or {name: "double" for name in header if name not in (TIME_COLUMN, "symbol")}
-    kinds = {TIME_COLUMN: "timestamp", **values}
+    header = require_columns(normalize_names(written), [time_column, *(values or ())], path).columns
+    values = values or {name: "double" for name in header if name not in (time_column, "symbol")}
+    kinds = {time_column: "timestamp", **values}
     fields = StructType.fromDDL(", ".join(f"c{i} {kinds.get(name, 'string')}" for i, name in enumerate(header)))
     schema = StructType([StructField(name, field.dataType) for name, field in zip(written.columns, fields)])
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS, **_READ_OPTIONS)
@@ -80,7 +87,7 @@ def read_series_csv(
     columns = dict(zip(header, map(F.col, fields.names)))
     # Spark reads an empty text as null, and a stored symbol is never null.
     name = F.coalesce(columns.get("symbol", F.lit(symbol)), F.lit(""))
-    return rows.select(name.alias("symbol"), columns[TIME_COLUMN].alias("ts"), *(columns[v].alias(v) for v in values))
+    return rows.select(name.alias("symbol"), columns[time_column].alias("ts"), *(columns[v].alias(v) for v in values))
 
 
 def read_file_lines(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
@@ -116,14 +123,14 @@ def winning_lines(accepted: DataFrame) -> DataFrame:
     return latest_per_key(ranked, BAR_KEY, ["file_no", "file_id", "line_no"]).select(*BAR_KEY, *OHLCV)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
     """Type the lines (file_id, line_no, symbol, line) of single-symbol files, binding fields by header name.
 
     Every line but a sound header is returned. One that is not `accepted` keeps its text and has a `reason`; in a file
     without a sound header that goes for all lines.
     """
     split = lines.withColumn("fields", F.split(F.regexp_replace("line", r"\r\z", ""), ","))
-    bound = attach(split, _headers(split), ["file_id"], "left", salt_by="line_no")
+    bound = attach(split, _headers(split, time_column), ["file_id"], "left", salt_by="line_no")
     texts = bound.selectExpr("*", *(f"get(fields, at_{name}) AS text_{name}" for name in _HEADER_NAMES))
     typed = texts.withColumns(
         {
@@ -150,12 +157,13 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("accepted").drop("reason", "line", "accepted")
 
 
-def _headers(split: DataFrame) -> DataFrame:
+def _headers(split: DataFrame, time_column: str) -> DataFrame:
     """Per file: its number of fields, the position of each bar column, and whether each is named exactly once."""
-    once = " AND ".join(f"size(fields) - size(array_remove(fields, '{name}')) = 1" for name in _HEADER_NAMES)
-    positions = (f"int(array_position(fields, '{name}')) - 1 AS at_{name}" for name in _HEADER_NAMES)
-    first_lines = split.where("line_no = 1")
-    return first_lines.selectExpr("file_id", "size(fields) AS n_fields", f"{once} AS is_sound", *positions)
+    labels, n_fields = dict(zip(_HEADER_NAMES, (time_column, *OHLCV))), F.size("fields")
+    once = reduce(operator.and_, (n_fields - F.size(F.array_remove("fields", label)) == 1 for label in labels.values()))
+    positions = {f"at_{name}": F.array_position("fields", label).cast("int") - 1 for name, label in labels.items()}
+    facts = {"n_fields": n_fields, "is_sound": once} | positions
+    return split.where("line_no = 1").withColumns(facts).select("file_id", *facts)
 
 
 def _matching(text: Column, pattern: str) -> Column:

@@ -1,5 +1,7 @@
 """Provider downloads: replies whose columns are labelled (field, ticker), turned into bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,11 @@ def flatten_columns(download_rows: DataFrame, *keep: str) -> DataFrame:
         )
     ]
     named = cells.withColumn("symbol", F.col("cell.ticker")).where("symbol IS NOT NULL")
-    flat = named.groupBy("download_id", "row_no", *BAR_KEY, *keep).agg(*aggregates)
+    return with_clean_amounts(named.groupBy("download_id", "row_no", *BAR_KEY, *keep).agg(*aggregates))
+
+
+def with_clean_amounts(flat: DataFrame) -> DataFrame:
+    """Turn a provider's amounts into bar values: finite prices, and a volume that is cut to a 64-bit whole number."""
     prices = {price: finite_or_null(F.col(price)) for price in PRICES}
     return flat.withColumns(prices | {"volume": truncate_to_long(F.col("volume"))})
 
@@ -51,8 +57,11 @@ def requested_rows(downloads: DataFrame, download_rows: DataFrame) -> DataFrame:
     return flatten_columns(joined.where(in_range).withColumn("cells", wanted), "fetched_at")
 
 
-def check_replies(downloads: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per download and ticker, what its `requested_rows` hold, and a `status`: empty, missing_field or ok."""
+def check_replies(downloads: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Per download and ticker, what its flat rows hold, and a `status`: empty, missing_field or ok.
+
+    The tickers are those that `downloads` asked for or, without these, those that have rows.
+    """
     found = rows.groupBy(*_REQUEST_KEY).agg(
         F.count("*").alias("n_rows"),
         F.count(F.coalesce(*PRICES)).alias("n_priced"),
@@ -60,18 +69,19 @@ def check_replies(downloads: DataFrame, rows: DataFrame) -> DataFrame:
     )
     absent = ", ".join(f"if(has_{column}, NULL, '{field}')" for column, field in FIELDS.items())
     status = "CASE WHEN n_priced = 0 THEN 'empty' WHEN missing_fields != '' THEN 'missing_field' ELSE 'ok' END"
+    tickers = found if downloads is None else requests(downloads).join(found, list(_REQUEST_KEY), "left")
     return (
-        requests(downloads)
-        .join(found, list(_REQUEST_KEY), "left")
-        .fillna({"n_rows": 0, "n_priced": 0})
+        tickers.fillna({"n_rows": 0, "n_priced": 0})
         .selectExpr(*_REQUEST_KEY, "n_rows", "n_priced", f"concat_ws(',', {absent}) AS missing_fields")
         .withColumn("status", F.expr(status))
     )
 
 
-def downloaded_bars(rows: DataFrame, checks: DataFrame) -> DataFrame:
-    """One bar per symbol and time from the `requested_rows` of sound replies. The latest fetch wins."""
+def downloaded_bars(
+    rows: DataFrame, checks: DataFrame, recency: Sequence[str] = ("fetched_at", "download_id", "row_no")
+) -> DataFrame:
+    """One bar per symbol and time from the flat rows of sound replies, with its `download_id`. The most recent wins."""
     sound = checks.where("status = 'ok'").select(*_REQUEST_KEY)
     priced = attach(rows.dropna(how="all", subset=list(PRICES)), sound, _REQUEST_KEY, "left_semi", salt_by="row_no")
-    recency = ("fetched_at", "download_id", "row_no")
-    return latest_per_key(priced.select(*BAR_KEY, *OHLCV, *recency), BAR_KEY, recency).drop(*recency)
+    winners = latest_per_key(priced.select(*BAR_KEY, *OHLCV, *recency), BAR_KEY, recency)
+    return winners.select(*BAR_KEY, *OHLCV, "download_id")

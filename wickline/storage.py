@@ -41,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a single file."""
+    file_system, location = _file_system(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same to every process."""
     file_system, location = _file_system(spark, path)

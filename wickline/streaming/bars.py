@@ -36,7 +36,7 @@ def stream_bar_upserts(spark: SparkSession, bars: str, updates: str, output: str
     store.append(0, unversioned(distinct_bars(PRICE_BARS.read(spark, bars))))
 
     def process(batch: DataFrame, step: int) -> None:
-        _rejected_updates(spark, output).append(step, rejected_updates(batch))
+        rejected_updates_log(spark, output).append(step, rejected_updates(batch))
         store.append(step, winning_versions(accepted_updates(batch)))
 
     run_stream(spark, BAR_UPDATES, updates, output, pace, process)
@@ -49,8 +49,8 @@ def read_bar_store(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_rejected_updates(spark: SparkSession, output: str) -> DataFrame:
-    """The updates that `stream_bar_upserts` set aside, with a reason."""
-    return _rejected_updates(spark, output).read()
+    """The updates that a streaming job set aside, with a reason."""
+    return rejected_updates_log(spark, output).read()
 
 
 def _hourly_bars(spark: SparkSession, output: str) -> Log:
@@ -61,5 +61,6 @@ def _bar_store(spark: SparkSession, output: str) -> Log:
     return Log(spark, f"{output}/store", winning_versions)
 
 
-def _rejected_updates(spark: SparkSession, output: str) -> Log:
+def rejected_updates_log(spark: SparkSession, output: str) -> Log:
+    """Where a job sets aside the updates that name no bar."""
     return Log(spark, f"{output}/rejected", lambda rows: rows.dropDuplicates(["update_id"]))

@@ -91,6 +91,10 @@ class Log:
         past = self.before(step)
         distinct = rows.dropDuplicates(list(keys))
         self.append(step, distinct if past is None else past.unseen(distinct, keys))
+        return self.added_by(step)
+
+    def added_by(self, step: int) -> DataFrame:
+        """The rows that a finished step has stored."""
         return Past(self, [step]).scan().where(F.col(_STEP) == step).drop(_STEP, _DAY)
 
 

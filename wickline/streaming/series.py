@@ -13,11 +13,11 @@ from wickline.columns import BAR_KEY, PRICES
 from wickline.functions.bars import is_priced
 from wickline.operators.bars import tail
 from wickline.operators.candles import Candles, flag_array, occurrences_in
-from wickline.operators.indicators import Atr, Ema, Macd, Rsi, apply_indicators, recurrences_of, segment_for
+from wickline.operators.indicators import Atr, Ema, Macd, Rsi, apply_indicators, segment_for
 from wickline.operators.labels import TRAINING_LABELS, Labelling, with_labels
-from wickline.operators.lookup import Lookup, attach
-from wickline.operators.segments import OWN, ROW, Segments, segment
-from wickline.operators.smoothing import RESUME_STATE
+from wickline.operators.lookup import attach
+from wickline.operators.resume import resumed, state_of
+from wickline.operators.segments import ROW, Segments, segment
 from wickline.sources.tables import PRICE_BARS
 from wickline.storage import checkpoint
 from wickline.streaming.log import Log, Past, newest_per_bar
@@ -35,13 +35,12 @@ def stream_indicators(spark: SparkSession, bars: str, output: str, pace: Pace =
     Every stored row carries the state of the averages, so a series is recomputed only from its earliest new bar.
     """
     results = replace(_results(spark, output), is_neighbour=F.lit(True))
-    state = F.array(*(recurrence.name for recurrence in recurrences_of(RUNNING_INDICATORS))).alias("state")
 
     def process(batch: DataFrame, step: int) -> None:
         arrived, past = batch.where(is_priced()).select(*_BAR), results.before(step)
         series = segment_for(arrived, RUNNING_INDICATORS) if past is None else _resumed(arrived, past)
         rows = apply_indicators(series, RUNNING_INDICATORS).own_rows()
-        results.append(step, rows.select(*_BAR, ROW, state, *RUNNING_COLUMNS))
+        results.append(step, rows.select(*_BAR, ROW, state_of(RUNNING_INDICATORS), *RUNNING_COLUMNS))
 
     run_stream(spark, PRICE_BARS, bars, output, pace, process)
     return read_indicators(spark, output)
@@ -113,17 +112,4 @@ def _resumed(arrived: DataFrame, past: Past) -> Segments:
     starts = fresh.groupBy("symbol").agg(F.min("ts").alias("_start"))
     stored = attach(past.near(fresh, n_earlier=1, n_later=None), starts, ["symbol"])
     last_kept, later = tail(stored.where("ts < _start"), 1), stored.where("ts > _start")
-    anchors = Lookup.of(last_kept)
-    bars = fresh.unionByName(later.select(*_BAR)).unionByName(anchors.frame.select(*_BAR))
-    resume_from = anchors.select("symbol", F.col(ROW).alias("anchor_row"), "state")
-    series = segment_for(checkpoint(resume_from.join_to(bars, ["symbol"], "left")), RUNNING_INDICATORS)
-
-    # Where a stored row is the anchor, it is row 0 here and only lends its close and its state to row 1.
-    position, anchor_row = F.col(ROW), F.col("anchor_row")
-    return series.with_columns(
-        {
-            OWN: F.col(OWN) & (anchor_row.isNull() | (position > 0)),
-            RESUME_STATE: F.when(position == 1, F.col("state")),
-            ROW: position + F.coalesce(anchor_row, F.lit(0)),
-        }
-    )
+    return resumed(last_kept, fresh.unionByName(later.select(*_BAR)), RUNNING_INDICATORS)
