@@ -56,18 +56,19 @@ def assert_valid_packing(rows, docs, packing):
     for lengths in sequences.values():
         assert sum(lengths) <= packing.max_tokens and len(lengths) <= packing.max_documents
         assert len(lengths) == 1 or np.dot(lengths, lengths) <= packing.capacity[2]
+    assert all(row.sequence_attention == np.square(sequences[row.sequence_id]).sum() for row in rows)
     return len(sequences) * packing.max_tokens / sum(row.length for row in rows)
 
 
-def unpacked(sequences):
+def unpacked(sequences, key="doc_ids"):
     """Each document's ids, put together from its pieces."""
-    pieces = sorted(
+    pieces = [
         (doc_id, piece, start, row.input_ids[begin:end])
         for row in sequences
-        for doc_id, piece, start, (begin, end) in zip(row.doc_ids, row.pieces, row.starts, pairwise(row.cu_seqlens))
-    )
+        for doc_id, piece, start, (begin, end) in zip(row[key], row.pieces, row.starts, pairwise(row.cu_seqlens))
+    ]
     docs = defaultdict(list)
-    for doc_id, _, start, ids in pieces:
+    for doc_id, _, start, ids in sorted(pieces, key=lambda piece: piece[1]):
         assert start == len(docs[doc_id])
         docs[doc_id] += ids
     return docs
@@ -112,6 +113,39 @@ def test_the_weights_choose_among_the_sequences_that_fit():
     assert (last_goes_to((1, 0, 0)), last_goes_to((0, 1, 0)), last_goes_to((0, 0, 1))) == (0, 1, 0)
 
 
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_each_piece_goes_to_the_best_sequence_under_limits_that_all_bind(rule):
+    packing = Packing(100, 4, 3600, (1.0, 0.3, 0.6), rule)
+    lengths, unused, refusals = random.Random(5).choices(range(1, 60), k=300), [], set()
+
+    def misfit(room, demand):
+        triples = list(zip(packing.weights, np.divide(room, packing.capacity), np.divide(demand, packing.capacity)))
+        if rule == "norm":
+            return sum(weight * (free - wanted) ** 2 for weight, free, wanted in triples)
+        aligned = sum(weight * free * wanted for weight, free, wanted in triples)
+        return -aligned / sum(weight * free**2 for weight, free, _ in triples) ** 0.5
+
+    for length, chosen in zip(lengths, vector_best_fit(np.array(lengths), packing)[0]):
+        demand = np.array([length, 1, length**2])
+        refusals |= {tuple(room < demand) for room in unused}
+        if fitting := {i: misfit(room, demand) for i, room in enumerate(unused) if all(room >= demand)}:
+            assert fitting[chosen] == pytest.approx(min(fitting.values()), abs=1e-12)
+        else:
+            assert chosen == len(unused)
+            unused.append(np.array(packing.capacity))
+        unused[chosen] -= demand
+    assert refusals >= {(True, False, False), (False, True, False), (False, False, True)}
+
+
+def test_texts_that_share_an_id_and_most_pieces_both_stay_whole(spark, tmp_path):
+    docs = [(doc_id, f"{first} {text(1, 400)}") for doc_id, first in ((None, "a"), (None, "b"), (-1, "c"), (-1, "d"))]
+    assert_valid_packing(pack_documents(frame(spark, docs), TOKENIZER, Packing(64)).collect(), docs, Packing(64))
+    write_token_shards(frame(spark, docs), str(tmp_path), TOKENIZER, 64)
+    sequences = read_sequences(spark, str(tmp_path)).collect()
+    assert sorted(unpacked(sequences, "text_hashes").values()) == sorted(ids_of(one) for _, one in docs)
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == {None, -1}
+
+
 def test_the_sample_corpus_packs_within_a_percent_of_the_least_possible(spark, data_dir):
     docs = list(bag(DOCUMENTS.load(spark, data_dir), "doc_id", "text"))
     assert assert_valid_packing(packed_pieces(spark, data_dir).collect(), docs, Packing()) < 1.01
@@ -132,7 +166,7 @@ def test_shards_give_back_every_document(session, tmp_path):
     root = f"{tmp_path}/with space"
     manifest = write_token_shards(cluttered(session, DOCS + DOCS[:20]), root, TOKENIZER, 60, 20_000).collect()
     sequences = read_sequences(session, root).collect()
-    assert unpacked(sequences) == {-1 if doc_id is None else doc_id: ids_of(one) for doc_id, one in DOCS}
+    assert unpacked(sequences) == {doc_id: ids_of(one) for doc_id, one in DOCS}
     assert len(manifest) > 1 and sum(shard.n_sequences for shard in manifest) == len(sequences)
     for row in sequences:
         assert row.input_ids[row.n_tokens :] == [0] * (60 - row.n_tokens)

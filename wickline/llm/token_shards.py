@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.best_fit import best_fit
 from wickline.llm.buffers import from_binary, map_batches, text_size, to_list
-from wickline.llm.tokens import SEQUENCE_TOKENS, Tokenizer, token_pieces
+from wickline.llm.tokens import LONGEST_FIRST, SEQUENCE_TOKENS, Tokenizer, token_pieces
 from wickline.operators.arrow import ColumnValues, map_groups, to_lists
 from wickline.storage import Versions, full_uri
 
@@ -33,13 +33,13 @@ SHARD_TEXT_BYTES = 32 * 2**20
 # Stands for padding, and for a null id, in the fields of `Shard.segments`.
 NONE = -1
 
-_SEGMENT = np.dtype([("doc_id", "<i8"), ("piece", "<i4"), ("start", "<i8")])
-_LONGEST_FIRST = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "ids_crc32"))]
+_SEGMENT = np.dtype([("doc_id", "<i8"), ("piece", "<i4"), ("start", "<i8"), ("text_hash", "<i8"), ("has_id", "?")])
 _TOKENS_PER_BATCH = 2**20
 
 _MANIFEST_SCHEMA = "shard int, n_sequences bigint, n_pieces bigint, n_tokens bigint"
 _SEQUENCE_SCHEMA = """shard int, row int, n_tokens int, input_ids array<int>, cu_seqlens array<int>,
-    position_resets array<int>, doc_ids array<bigint>, pieces array<int>, starts array<bigint>"""
+    position_resets array<int>, doc_ids array<bigint>, pieces array<int>, starts array<bigint>,
+    text_hashes array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Shard:
     position_resets: np.ndarray
     """A bit per token, packed by row, that is set where positions start from 0 again."""
     segments: np.ndarray
-    """Each segment's `doc_id`, its number as a `piece` of that document, and its `start` in the document's ids."""
+    """Per segment: its document's `doc_id`, if it `has_id`, and `text_hash`, and its `piece` and `start` there."""
 
     @classmethod
     def load(cls, folder: str) -> "Shard":
@@ -96,12 +96,12 @@ def write_token_shards(
     """Write all documents as the next version under `root`, and return its `read_manifest`.
 
     No token is lost: a long document becomes several pieces, as in `token_pieces`. A null or empty text is one token.
-    A null id is stored as -1. Rows that agree in id and text are one document and are written once. Ties go by id, so
+    Ids may be null or shared. Rows that agree in id and text are one document and are written once. Ties go by id, so
     the files do not depend on order or partitioning. An empty table gives a version without shards.
     """
     spark, id_type = docs.sparkSession, tokenizer.id_type
     n_shards = max(1, math.ceil(text_size(docs) / shard_text_bytes))
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(n_shards)).cast("int")
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "text_hash"), F.lit(n_shards)).cast("int")
     pieces = token_pieces(docs, tokenizer, max_tokens, id_type).withColumn("shard", shard)
     with Versions(spark, root).writing() as version:
         write = partial(_write, full_uri(spark, version), max_tokens, id_type, tokenizer.end_id)
@@ -121,7 +121,7 @@ def read_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The newest version as a table, with a row per sequence.
 
     It has `shard`, `row`, `n_tokens` without padding, the padded `input_ids`, `cu_seqlens` from 0 to `n_tokens`, the
-    columns of the `position_resets` (padding included), and per piece its `doc_ids`, `pieces` and `starts`.
+    columns of the `position_resets` (padding included), and the `doc_ids`, `pieces`, `starts` and `text_hashes`.
     """
     manifest = read_manifest(spark, root)
     shards = manifest.select("shard", "folder").repartitionById(max(1, manifest.count()), "shard")
@@ -136,7 +136,7 @@ def _open(folder: str) -> tuple[FileSystem, str]:
 
 def _write(version: str, max_tokens: int, id_type: np.dtype, pad_id: int, pieces: pa.Table) -> ColumnValues:
     number = pieces["shard"][0].as_py()
-    shard = _pack(pieces.sort_by(_LONGEST_FIRST), max_tokens, id_type, pad_id)
+    shard = _pack(pieces.sort_by(LONGEST_FIRST), max_tokens, id_type, pad_id)
     shard.save(f"{version}/shard-{number:08d}")
     return {
         "shard": [number],
@@ -157,8 +157,10 @@ def _pack(pieces: pa.Table, max_tokens: int, id_type: np.dtype, pad_id: int) ->
 
     cu_seqlens = np.unique(np.concatenate([begins, begins + lengths, [matrix.size]]))
     segments = np.full(len(cu_seqlens) - 1, NONE, _SEGMENT)
-    for name in _SEGMENT.names:
-        segments[name][np.searchsorted(cu_seqlens, begins)] = pieces[name].fill_null(NONE).to_numpy()
+    segments["has_id"], places = False, np.searchsorted(cu_seqlens, begins)
+    segments["has_id"][places] = pieces["doc_id"].is_valid().to_numpy()
+    for name in ("doc_id", "piece", "start", "text_hash"):
+        segments[name][places] = pieces[name].fill_null(NONE).to_numpy()
     resets = np.zeros(matrix.size, bool)
     resets[cu_seqlens[:-1]] = True
     return Shard(matrix, cu_seqlens, np.packbits(resets.reshape(matrix.shape), axis=1), segments)
@@ -183,7 +185,10 @@ def _sequences(number: int, shard: Shard) -> Iterator[ColumnValues]:
         "n_tokens": ends[by_row[1:] - 1],
         "cu_seqlens": to_list(np.insert(ends, by_row[:-1], 0), by_row + np.arange(n_rows + 1)),
         "position_resets": to_list(resets % width, np.searchsorted(resets, row_begins)),
-        **{f"{name}s": to_list(pieces[name].copy(), by_row) for name in _SEGMENT.names},
+        "doc_ids": to_list(pa.array(pieces["doc_id"].copy(), mask=~pieces["has_id"]), by_row),
+        "pieces": to_list(pieces["piece"].copy(), by_row),
+        "starts": to_list(pieces["start"].copy(), by_row),
+        "text_hashes": to_list(pieces["text_hash"].copy(), by_row),
     }
     step = max(1, _TOKENS_PER_BATCH // width)
     for first in range(0, n_rows, step):

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.errors import MissingInputError
 from wickline.llm.buffers import (
@@ -27,13 +28,15 @@ from wickline.llm.buffers import (
     to_binary,
     to_list,
 )
+from wickline.llm.expressions import or_empty
 from wickline.operators.arrow import ColumnValues
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 
-PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, text_hash bigint"
+LONGEST_FIRST = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "text_hash"))]
 
 # Words are looked up in a table shared by this much text; ids are gathered for a slice of it at a time.
 _SHARED_BYTES = 48 * 2**20
@@ -72,16 +75,18 @@ class Tokenizer:
 def token_pieces(
     docs: DataFrame, tokenizer: Tokenizer, max_tokens: int = SEQUENCE_TOKENS, id_type: np.dtype | None = None
 ) -> DataFrame:
-    """A row per piece: `doc_id`, `piece` (from 0), `start` in its document's ids, `length` and `ids_crc32`.
+    """A row per piece: `doc_id`, `piece` (from 0), `start` in its document's ids, `length`, `ids_crc32`, `text_hash`.
 
     A document is its text's ids and the end id, so a null or empty text is one token. Only a document of more than
     `max_tokens` is cut, and only its first piece may be shorter than that. The checksum is over little-endian 32-bit
-    ids. With `id_type`, the `ids` themselves follow as bytes of that type.
+    ids. The hash is that of the whole text, and tells apart the pieces of documents that share an id or have none.
+    With `id_type`, the `ids` themselves follow as bytes of that type.
     """
     if max_tokens < 1:
         raise ValueError("A sequence needs room for a token.")
     schema = PIECE_SCHEMA if id_type is None else f"{PIECE_SCHEMA}, ids binary"
-    return map_batches(docs.select("doc_id", "text"), partial(_pieces, tokenizer, max_tokens, id_type), schema)
+    texts = docs.select("doc_id", "text", F.xxhash64(or_empty()).alias("text_hash"))
+    return map_batches(texts, partial(_pieces, tokenizer, max_tokens, id_type), schema)
 
 
 def _pieces(
@@ -104,6 +109,7 @@ def _pieces(
                 "start": start,
                 "length": end - start,
                 "ids_crc32": list(map(zlib.crc32, np.split(ids, bounds[1:-1]))),
+                "text_hash": part["text_hash"].take(doc),
             }
             yield columns if id_type is None else columns | {"ids": to_binary(ids.astype(id_type), bounds)}
 

@@ -19,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.tokens import PIECE_SCHEMA, SEQUENCE_TOKENS, Tokenizer, token_pieces
+from wickline.llm.tokens import LONGEST_FIRST, PIECE_SCHEMA, SEQUENCE_TOKENS, Tokenizer, token_pieces
 from wickline.operators.arrow import ColumnValues, map_groups
 from wickline.storage import checkpoint_measured
 
 GROUP_PIECES = 16_384
 
-_LONGEST_FIRST = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "ids_crc32"))]
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -58,14 +56,16 @@ def pack_documents(
 ) -> DataFrame:
     """The `token_pieces` of all documents, each with its `sequence_id` and its `offset` there, gapless from 0.
 
+    `sequence_attention` is the attention work of the piece's whole sequence, by which a trainer can balance its steps.
     A null or empty text is one token. A piece whose own attention work exceeds the limit gets a sequence to itself.
     Ids may be null. Rows that agree in id and text are one document and are packed once. Ties go by id, so the result
     does not depend on order or partitioning. An empty table gives an empty result.
     """
     pieces, measured = checkpoint_measured(token_pieces(docs, tokenizer, packing.max_tokens).distinct(), n="count(*)")
     n_groups = max(1, math.ceil(measured["n"] / group_pieces))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(n_groups)))
-    return map_groups(dealt, ["group"], partial(_pack, packing), f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "text_hash"), F.lit(n_groups)))
+    schema = f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint, sequence_attention bigint"
+    return map_groups(dealt, ["group"], partial(_pack, packing), schema)
 
 
 def vector_best_fit(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +94,9 @@ def _misfit(unused: np.ndarray, demand: np.ndarray, weights: np.ndarray, rule: s
 
 
 def _pack(packing: Packing, group: pa.Table) -> ColumnValues:
-    pieces = group.drop_columns("group").sort_by(_LONGEST_FIRST)
-    sequences, offsets = vector_best_fit(pieces["length"].to_numpy(), packing)
+    pieces = group.drop_columns("group").sort_by(LONGEST_FIRST)
+    lengths = pieces["length"].to_numpy()
+    sequences, offsets = vector_best_fit(lengths, packing)
     placed = {"sequence_id": (group["group"][0].as_py() << 32) + sequences, "offset": offsets}
+    placed["sequence_attention"] = np.bincount(sequences, np.square(lengths)).astype(np.int64)[sequences]
     return dict(zip(pieces.column_names, pieces.columns)) | placed
