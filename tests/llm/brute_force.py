@@ -68,14 +68,15 @@ def quality_measures(text):
 
 def overlap_positions(text, items, window=13, substitutions=3):
     """The words from the first to the last agreeing one of every window that agrees well enough with an item."""
-    own, found = re.findall(r"[^\W_]+", (text or "").lower()), set()
+    word = r"[\u4E00-\u9FFF]|[^\W_\u4E00-\u9FFF]+"
+    own, found = re.findall(word, (text or "").lower()), set()
     for item in items:
-        other = re.findall(r"[^\W_]+", (item or "").lower())
+        other = re.findall(word, (item or "").lower())
         for shift in range(-len(other), len(own)):
             agreeing = [i for i, word in enumerate(other, shift) if 0 <= i < len(own) and own[i] == word]
             for first in agreeing:
                 inside = [i for i in agreeing if first <= i < first + window]
-                if len(inside) >= window - substitutions:
+                if len(inside) >= min(window - substitutions, len(other)):
                     found.update(range(first, inside[-1] + 1))
     return found
 

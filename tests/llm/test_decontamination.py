@@ -9,7 +9,9 @@ from tests.llm.corpus import ODD_TEXTS, assert_passed_on, bag, cluttered, frame,
 from wickline.llm.decontamination import Overlap, benchmark_overlaps, contamination_report, drop_contaminated
 
 BENCHMARK = "item_id bigint, text string"
-ITEMS = [text("a", 40), text("b", 13), text("c", 10), text("d", 9), None, "", text("a", 40)]
+# The items are made up; the last is a run of consecutive Chinese characters.
+UNSPACED = "".join(map(chr, range(0x4E00, 0x4E20)))
+ITEMS = [text("a", 40), text("b", 13), text("c", 10), text("d", 9), None, "", text("a", 40), "Why, Watson?", UNSPACED]
 
 
 def replaced(words, places):
@@ -44,6 +46,18 @@ def test_passages_match_brute_force(session):
         assert sorted(found.get(doc_id, [])) == sorted(brute_force.overlap_positions(one, ITEMS))
 
 
+def test_short_items_are_found_whole_and_unspaced_ones_by_character(spark):
+    cases = {
+        f"{text(1, 20)} {ITEMS[3].upper()}. {text(2, 20)}": (3, 9),
+        replaced(prose("d", 9), [4]): (None, 0),
+        "But why Watson": (7, 2),
+        "why not, Watson": (None, 0),
+        f"see{UNSPACED[:7]}好{UNSPACED[8:20]}。": (8, 20),
+    }
+    report = contamination_report(frame(spark, enumerate(cases)), frame(spark, enumerate(ITEMS), BENCHMARK))
+    assert [(row.item_id, row.n_overlap_words) for row in sorted(report.collect())] == list(cases.values())
+
+
 def test_each_row_is_judged_by_its_own_text(session):
     clean = [(1, text(1, 30)), (None, text(2, 30)), (2, None), (2, None), (None, None)]
     leaking = [(1, ITEMS[0]), (None, ITEMS[1]), (3, ITEMS[2]), (3, ITEMS[2])]

@@ -1,18 +1,20 @@
 """Find benchmark passages in training documents, also where words were replaced. It is all Spark SQL.
 
 A document overlaps a benchmark item if some run of 13 words agrees with a run of the item in all but three places.
-Words are runs of letters and digits, compared in lower case, so punctuation and spacing do not matter. A run may jut
-out over the end of a text; those places disagree. Items of fewer than ten words are thus never found: they cannot be
-told from common phrases.
+Words are runs of letters and digits, compared in lower case, so punctuation and spacing do not matter. In scripts that
+are written without spaces, each character is a word. A run may jut out over the end of a text; those places disagree.
+An item of fewer than ten words has none to spare, so it is found where it occurs whole and unchanged.
 
 A spaced seed is a mask that picks some words of a run and ignores the others (Ma, Tromp and Li, 2002). Both sides are
 hashed under a few masks at every position, the hashes are joined, and the words around each hit are compared. The masks
 are chosen so that one of them always misses all replaced words (Kucherov, Noé and Roytberg, 2005), so nothing is lost.
 
-Null texts are empty. Each row is judged by its own text, so ids may be null or repeated, on either side. Without
-benchmark items nothing is contaminated, and without documents the result is empty.
+Null texts are empty, and very long ones are searched whole, in linear time. Each row is judged by its own text, so ids
+may be null or repeated, on either side. Without benchmark items nothing is contaminated, and without documents the
+result is empty.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import combinations
@@ -26,6 +28,11 @@ from wickline.operators.lookup import Lookup
 from wickline.storage import materialize
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
+# Thai and Lao, Myanmar, Khmer, kana, and the blocks of Chinese characters. The first range only makes the test quick.
+_UNSPACED = (
+    r"[\u0E00-\x{3FFFF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}]]\p{M}*"
+)
 
 # The filter for a large benchmark has at most this many 64-bit cells, which bounds its broadcast.
 _FILTER_CELLS = 2**22
@@ -49,6 +56,11 @@ class Overlap:
         """How far before a seed a window that holds it may begin."""
         return self.window - self.seed_words
 
+    @property
+    def least_agreeing(self) -> int:
+        """How many words of a window must agree."""
+        return self.window - self.substitutions
+
     @cached_property
     def masks(self) -> tuple[tuple[int, ...], ...]:
         """Few masks, each as the offsets that it picks, of which one fits between any allowed substitutions."""
@@ -75,7 +87,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     A row has `doc_id`, `text_hash`, which tells apart rows with the same id, `start` and `end` (word positions from 0,
     end exclusive) and the smallest `item_id` that the passage overlaps.
     """
-    hits = _seed_hits(_seeds(docs, _row_keys(), overlap, padding=0), _index(benchmark, overlap))
+    n_words = F.size(_words())
+    (short_lengths,) = benchmark.agg(F.collect_set(F.when(n_words < overlap.least_agreeing, n_words))).first()
+    whole_items = [tuple(range(length)) for length in sorted(short_lengths) if length]
+    seeds = _seeds(docs, _row_keys(), overlap, whole_items, is_item=False).drop("least")
+    hits = _seed_hits(seeds, _index(benchmark, overlap, whole_items))
     runs = hits.select(*_row_keys(), "item_id", F.inline(_agreeing_runs(overlap)))
     distinct = runs.groupBy(*_row_keys(), "start").agg(F.max("end").alias("end"), F.min("item_id").alias("item_id"))
 
@@ -120,30 +136,41 @@ def _join_key(text_hash: Column) -> Column:
     return F.concat_ws(":", "doc_id", text_hash)
 
 
-def _seeds(texts: DataFrame, keys: dict[str, Column], overlap: Overlap, padding: int) -> DataFrame:
-    """The keys with a `seed` per word `position` and mask, and the hashes of the words around it as `context`.
+def _words() -> Column:
+    return F.regexp_extract_all(F.regexp_replace(F.lower(or_empty()), _UNSPACED, " $0 "), F.lit(_TOKEN), 0)
+
+
+def _seeds(
+    texts: DataFrame, keys: dict[str, Column], overlap: Overlap, whole_items: Sequence[tuple[int, ...]], is_item: bool
+) -> DataFrame:
+    """The keys with a `seed` per word `position` and mask, the `context` of word hashes, and the `least` to agree.
 
-    Each side pads its texts with a value of its own, so that nothing agrees beyond their ends.
+    The masks `whole_items` pick all words of a short item, which has no other seed. Each side pads its texts with a
+    value of its own, so that nothing agrees beyond their ends.
     """
-    words = F.regexp_extract_all(F.lower(or_empty()), F.lit(_TOKEN), 0)
-    before, after = (F.array_repeat(F.lit(padding).cast("long"), n) for n in (overlap.reach, overlap.window))
-    hashed = F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after)
+    before, after = (F.array_repeat(F.lit(int(is_item)).cast("long"), n) for n in (overlap.reach, overlap.window))
+    hashed = F.concat(before, F.transform(_words(), lambda word: F.xxhash64(word)), after)
     rows = texts.select(*(key.alias(name) for name, key in keys.items()), hashed.alias("words"))
 
-    n_words = F.size("words") - overlap.reach - overlap.window
+    n_words, position = F.size("words") - overlap.reach - overlap.window, F.col("position")
     places = rows.withColumn("position", F.explode(F.when(n_words > 0, F.sequence(F.lit(0), n_words - 1))))
     seeds = [
-        F.xxhash64(F.lit(number), *(F.get("words", F.col("position") + (overlap.reach + offset)) for offset in mask))
-        for number, mask in enumerate(overlap.masks)
+        F.xxhash64(F.lit(number), *(F.get("words", position + (overlap.reach + offset)) for offset in mask))
+        for number, mask in enumerate([*overlap.masks, *whole_items])
     ]
-    context = F.slice("words", F.col("position") + 1, overlap.reach + overlap.window).alias("context")
-    return places.withColumn("seed", F.explode(F.array(*seeds))).select(*keys, "position", "seed", context)
+    if is_item:
+        applies = [n_words >= overlap.least_agreeing] * len(overlap.masks)
+        applies += [(n_words == len(mask)) & (position == 0) for mask in whole_items]
+        seeds = list(map(F.when, applies, seeds))
+    context = F.slice("words", position + 1, overlap.reach + overlap.window).alias("context")
+    least = F.least(n_words, F.lit(overlap.least_agreeing)).alias("least")
+    return places.withColumn("seed", F.explode(F.array(*seeds))).select(*keys, "position", "seed", context, least)
 
 
-def _index(benchmark: DataFrame, overlap: Overlap) -> Lookup:
+def _index(benchmark: DataFrame, overlap: Overlap, whole_items: Sequence[tuple[int, ...]]) -> Lookup:
     """The benchmark's seeds. Wording that many items share is entered once, under the smallest id."""
-    seeds = _seeds(benchmark, {"item_id": F.col("item_id")}, overlap, padding=1)
-    entries = seeds.groupBy("seed", F.col("context").alias("item_context"))
+    seeds = _seeds(benchmark, {"item_id": F.col("item_id")}, overlap, whole_items, is_item=True)
+    entries = seeds.where("seed IS NOT NULL").groupBy("seed", F.col("context").alias("item_context"), "least")
     return Lookup.of(entries.agg(F.min("item_id").alias("item_id")))
 
 
@@ -171,7 +198,7 @@ def _agreeing_runs(overlap: Overlap) -> Column:
             start, end = origin + F.array_min(places), origin + F.array_max(places) + 1
             return F.struct(start.alias("start"), end.alias("end"))
 
-        least = overlap.window - overlap.substitutions
+        least = F.col("least")
         windows = F.transform(F.sequence(F.lit(0), F.lit(overlap.reach)), within)
         good = F.filter(windows, lambda places: F.size(places) >= least)
         return F.when(F.size(agreeing) >= least, F.transform(good, bounds))
