@@ -3,11 +3,15 @@
 import math
 import os
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, cluttered, frame, text
-from wickline.llm.identity_terms import IdentitySwaps
+from wickline.llm import sparse_logistic
+from wickline.llm.identity_terms import IDENTITY_TERMS, IdentitySwaps
 from wickline.llm.queries import toxicity_scores
 from wickline.llm.tables import LABELS
 from wickline.llm.toxicity import ToxicityModel, Training
@@ -46,6 +50,46 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, model):
     assert min(abusive) > 0.8 and max(abusive) - min(abusive) < 0.02
 
 
+def plain_features(content):
+    terms = re.findall(r"[^\W_]+", content.lower())
+    counts = Counter(terms + [f"{term[:n]}-" for term in terms for n in (4, 5, 6) if len(term) >= n])
+    return {name: math.log1p(n) / (1 + len(content.split()) / 200) ** 0.25 for name, n in counts.items()}
+
+
+def test_the_fit_is_the_minimum_of_the_objective_written_out_in_full(spark, monkeypatch):
+    # No text names a group, but one insult begins like an identity term.
+    insults = [*INSULTS, "whitlock"]
+    texts = [f"{text(i, 12)} {insults[i % 5] * (i % 3 == 0)}" for i in range(150)]
+    toxic = np.array([(i % 3 == 0) != (i % 29 == 0) for i in range(150)], int)
+    docs, labels = frame(spark, enumerate(texts)), frame(spark, enumerate(toxic.tolist()), LABEL_SCHEMA)
+    monkeypatch.setattr(sparse_logistic, "_WORKING_SET", 40)
+    found = ToxicityModel.fit(docs, labels)
+
+    rows = list(map(plain_features, texts))
+    in_clean, in_toxic = (Counter(name for i in np.flatnonzero(toxic == y) for name in rows[i]) for y in (0, 1))
+    lift = (1 - toxic).sum() / toxic.sum()
+    names = {name for name, n in in_toxic.items() if n > 1 and n * lift >= 3 * in_clean[name]}
+    names = sorted(names | plain_features(" ".join(sum(IDENTITY_TERMS, ()))).keys())
+
+    def dense(some):
+        return np.array([[row.get(name, 0) for name in names] for row in map(plain_features, some)])
+
+    pairs = [(IdentitySwaps().pair(digest), one) for digest, one in docs.selectExpr("xxhash64(text)", "text").collect()]
+    changes = np.subtract(*(dense(f"{terms[side]} {one}" for terms, one in pairs) for side in (1, 0)))
+    weights = np.array([found.weights.get(name, 0) for name in names])
+    predicted = 1 / (1 + np.exp(-dense(texts) @ weights - found.bias))
+    assert found.weights.keys() <= set(names) and changes.any(axis=1).all()
+    assert scores(spark, found, texts) == pytest.approx(predicted)
+
+    errors = (predicted - toxic) * 0.5 / np.bincount(toxic)[toxic]
+    slopes = dense(texts).T @ errors + (2 * changes.T @ changes @ weights + 0.5 + 2 * 0.002 * weights) / len(texts)
+    assert abs(errors.sum()) < 1e-6 and np.abs(slopes[weights > 0]).max() < 1e-6 and slopes.min() > -1e-6
+
+    swapped = ["a white neighbour", "an asian neighbour"]
+    unpaired = ToxicityModel.fit(docs, labels, Training(pairing=0))
+    assert np.ptp(scores(spark, found, swapped)) < 0.001 < 0.02 < np.ptp(scores(spark, unpaired, swapped))
+
+
 def test_unseen_forms_and_the_end_of_a_long_text_count(spark, model):
     long = "word " * 100_000
     clean, *toxic = scores(spark, model, [long, long + " ".join(INSULTS), "zarflers and snurdishness"])
@@ -68,7 +112,8 @@ def test_the_fit_ignores_order_copies_and_unusable_labels(crowded, model):
     docs, labels = biased_sentences()
     docs += [*docs[:50], (None, "zarfle"), (900, "zarfle"), (901, "zarfle")]
     labels += [*labels[:20], (None, 0), (900, None), (901, 2), (902, 1)]
-    assert ToxicityModel.fit(frame(crowded, docs[::-1]), frame(crowded, labels, LABEL_SCHEMA)) == model
+    other = ToxicityModel.fit(frame(crowded, docs[::-1]), frame(crowded, labels, LABEL_SCHEMA))
+    assert (other.weights, other.bias) == (pytest.approx(model.weights), pytest.approx(model.bias))
 
 
 def test_without_labels_or_telling_words_every_text_scores_alike(spark):

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 # Neutral names of groups. The terms on a line can stand in for each other in a sentence.
 IDENTITY_TERMS = tuple(
@@ -38,6 +39,12 @@ class IdentitySwaps:
         """Matches the terms as whole words, in any case."""
         return rf"(?i)\b(?:{'|'.join(map(re.escape, self._others))})\b"
 
+    def pair(self, number: int) -> tuple[str, str]:
+        """Two interchangeable terms, chosen by any number."""
+        turn, place = divmod(number, len(self._others))
+        term, others = next(islice(self._others.items(), place, None))
+        return term, others[turn % len(others)]
+
     def variants(self, text: str) -> list[str]:
         """The text with every term swapped for another of its set, differently each time; none if it has no term."""
 

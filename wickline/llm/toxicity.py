@@ -2,15 +2,17 @@
 
 The model is a sparse logistic regression on words and word stems. Groups of people are named more often in abuse than
 elsewhere, so a plain model learns to flag their names. Counterfactual logit pairing (Garg et al., 2019) prevents that:
-the identity terms in the labelled texts are swapped, and any change in the score is penalised.
+the identity terms in the labelled texts are swapped, and any change in the score is penalised. A text that names no
+group is first given a term, so the penalty covers every term, whichever the labelled texts happen to hold.
 
-Spark picks the labelled sample, finds the telling features and builds the examples. Only the sparse examples of that
-bounded sample are gathered for the fit. Scoring is one pass over whole texts, without a shuffle.
+Spark picks the labelled sample, finds the telling features, builds the examples and adds up their derivatives.
+Scoring is one pass over whole texts, without a shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +23,16 @@ from pyspark.sql import functions as F
 from wickline.llm.buffers import map_batches, slices
 from wickline.llm.expressions import or_empty
 from wickline.llm.identity_terms import IdentitySwaps
+from wickline.llm.sparse_logistic import EXAMPLE_SCHEMA, Objective, minimize, sigmoid
 from wickline.llm.word_features import SparseRows, word_features
 from wickline.operators.arrow import ColumnValues
-from wickline.storage import checkpoint_measured
+from wickline.storage import checkpoint, checkpoint_measured
 
 # A feature must be this many times as common in toxic texts. That leaves out everyday words, and keeps examples sparse.
 _MIN_LIFT = 3
 
 _SCORING_BYTES = 8 * 2**20
 _TRAINING_BYTES = 2 * 2**20
-_EXAMPLE_SCHEMA = "digest bigint, variant int, toxic int, columns array<int>, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,18 @@ class Training:
     """How the classifier is fitted."""
 
     max_rows: int = 20_000
-    """The most labelled documents to learn from, half of them for each label."""
-    max_features: int = 4_096
+    """The most labelled texts to learn from, half of them for each label."""
     sparsity: float = 0.5
     """The cost of a unit of weight, in the loss of average documents."""
+    ridge: float = 0.002
+    """The cost of a squared unit. It makes features that always occur together share their weight."""
     pairing: float = 1.0
     """The weight of the mean squared change in log-odds under swaps, against the mean loss. 0 turns it off."""
     swaps: IdentitySwaps = IdentitySwaps()
-    steps: int = 300
+
+    def __post_init__(self) -> None:
+        if self.ridge <= 0 or min(self.sparsity, self.pairing) < 0:
+            raise ValueError("The ridge must be positive, and no other cost negative.")
 
 
 FAIR_TRAINING = Training()
@@ -63,7 +69,8 @@ class ToxicityModel:
         """Learn from the texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
         Both labels weigh the same in total. Other labels and null ids are ignored, and copies of a text count once per
-        label. Unless both labels occur, the model gives every text the smoothed share of toxic ones.
+        label. Unless both labels occur, the model gives every text the smoothed share of toxic ones. Weights are never
+        negative, so no amount of harmless text can outweigh an insult.
         """
         sample, measured = checkpoint_measured(_sample(docs, labels, training), n="count(*)", n_toxic="sum(toxic)")
         n_toxic = measured["n_toxic"] or 0
@@ -71,19 +78,21 @@ class ToxicityModel:
         if not n_toxic or not n_clean:
             return cls({}, float(np.log((n_toxic + 0.5) / (n_clean + 1))))
 
-        features = _telling_features(sample, n_toxic, n_clean, training.max_features)
-        rows = map_batches(sample, partial(_examples, features, training.swaps), _EXAMPLE_SCHEMA).toArrow()
-        rows = rows.sort_by([(name, "ascending") for name in ("digest", "toxic", "variant")])
-        texts, changes = rows.filter(pc.field("variant") == 0), rows.filter(pc.field("variant") > 0)
-        matrices = (SparseRows.from_arrow(part, len(features)) for part in (texts, changes))
-        *weights, bias = _minimize(*matrices, texts["toxic"].to_numpy(), training).tolist()
+        terms = pa.array([term for kin in training.swaps.terms for term in kin], pa.string())
+        features = sorted({*_telling_features(sample, n_toxic, n_clean), *word_features(terms)[1].to_pylist()})
+        examples = map_batches(sample, partial(_examples, features, training.swaps), EXAMPLE_SCHEMA)
+        examples, counted = checkpoint_measured(examples, n_changes="sum(n_changes)")
+        n_texts, pairing = measured["n"], training.pairing / counted["n_changes"]
+        costs = training.sparsity / n_texts, training.ridge / n_texts
+        objective = Objective((0.5 / n_clean, 0.5 / n_toxic), pairing, *costs)
+        *weights, bias = minimize(examples, n_texts, len(features), objective).tolist()
         return cls({feature: weight for feature, weight in zip(features, weights) if weight}, bias)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """A row per document: `doc_id` and a `score` from 0 to 1, from its text alone.
 
-        A null or empty text gets the score of the bias. Ids are only passed on, so they may be null or repeated. An
-        empty table gives an empty result.
+        A null or empty text gets the score of the bias, and a very long one is read to its end. Ids are only passed on,
+        so they may be null or repeated. An empty table gives an empty result.
         """
         return map_batches(docs.select("doc_id", "text"), self._score, "doc_id bigint, score double")
 
@@ -91,32 +100,26 @@ class ToxicityModel:
         vocabulary, weights = pa.array(list(self.weights), pa.string()), np.array(list(self.weights.values()))
         for batch in slices(batches, _SCORING_BYTES):
             matrix, _ = word_features(batch["text"], vocabulary)
-            yield {"doc_id": batch["doc_id"], "score": _sigmoid(matrix.times(weights) + self.bias)}
+            yield {"doc_id": batch["doc_id"], "score": sigmoid(matrix.times(weights) + self.bias)}
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """At most `max_rows` distinct pairs of a `text` and its label `toxic`, with the text's `digest`."""
+    texts = docs.select("doc_id", or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
+    known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
+    labelled = checkpoint(texts.select("doc_id", "digest").distinct().join(known, "doc_id").drop("doc_id").distinct())
+    per_label = training.max_rows // 2
+    clean, toxic = (labelled.where(F.col("toxic") == label).orderBy("digest").limit(per_label) for label in (0, 1))
+    return texts.drop("doc_id").join(F.broadcast(clean.union(toxic)), "digest").distinct()
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The distinct `text` and `toxic` of at most `max_rows` labelled ids, with a `digest` to put them in order."""
-    known = labels.select("doc_id", F.col("toxic").cast("int")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    clean, toxic = (
-        known.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("doc_id")).limit(training.max_rows // 2)
-        for label in (0, 1)
-    )
-    texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    return texts.select("text", "toxic").distinct().withColumn("digest", F.xxhash64("text"))
-
-
-def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
-    """The features that are far more common in toxic texts than in clean ones, the most surely so first."""
+def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
+    """All features of the sample that are far more common in its toxic texts than in its clean ones."""
     counts = map_batches(sample, _count_features, "feature string, in_toxic bigint, in_all bigint")
     totals = counts.groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
     in_toxic, in_all = F.col("in_toxic"), F.col("in_all")
     telling = totals.where((in_toxic > 1) & (in_toxic / n_toxic >= _MIN_LIFT * (in_all - in_toxic) / n_clean))
-    certainty = (in_toxic - in_all * n_toxic / (n_toxic + n_clean)) / F.sqrt(in_all)
-    return [row.feature for row in telling.orderBy(certainty.desc(), "feature").limit(limit).collect()]
+    return [row.feature for row in telling.select("feature").collect()]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[ColumnValues]:
@@ -131,54 +134,27 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[ColumnValues]
 
 
 def _examples(features: list[str], swaps: IdentitySwaps, batches: Iterator[pa.RecordBatch]) -> Iterator[ColumnValues]:
-    """Each text's features as variant 0, and from 1 on how each of its counterfactuals changes them."""
     vocabulary = pa.array(features, pa.string())
+    for batch in slices(batches, _TRAINING_BYTES):
+        changes = SparseRows.stacked(
+            word_features(after, vocabulary)[0].minus(word_features(before, vocabulary)[0])
+            for before, after in _counterfactuals(batch, swaps)
+        )
+        yield {
+            "labels": [batch["toxic"].to_numpy().astype(np.uint8).tobytes()],
+            "texts": [word_features(batch["text"], vocabulary)[0].to_bytes()],
+            "changes": [changes.to_bytes()],
+            "n_changes": [changes.shape[0]],
+        }
 
-    def rows(source: pa.RecordBatch, variant: int, matrix: SparseRows) -> ColumnValues:
-        keys = {"digest": source["digest"], "variant": np.full(len(source), variant), "toxic": source["toxic"]}
-        return keys | matrix.to_arrow()
 
-    for batch in slices(batches, _TRAINING_BYTES):
-        yield rows(batch, 0, word_features(batch["text"], vocabulary)[0])
-        naming = batch.filter(pc.match_substring_regex(batch["text"], swaps.regex))
-        variants = [swaps.variants(text) for text in naming["text"].to_pylist()]
-        for turn in range(max(map(len, variants), default=0)):
-            source = naming.filter([turn < len(made) for made in variants])
-            swapped, _ = word_features(pa.array([made[turn] for made in variants if turn < len(made)]), vocabulary)
-            yield rows(source, turn + 1, swapped.minus(word_features(source["text"], vocabulary)[0]))
-
-
-def _minimize(texts: SparseRows, changes: SparseRows, toxic: np.ndarray, training: Training) -> np.ndarray:
-    """The weights, then the bias, by accelerated projected gradient steps (Beck and Teboulle, 2009).
-
-    Weights are never negative, so no amount of harmless text can outweigh an insult.
-    """
-    shares = 0.5 / np.bincount(toxic)[toxic]
-    pairing, sparsity = training.pairing / max(changes.shape[0], 1), training.sparsity / len(toxic)
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        log_odds, shifts = texts.times(weights) + point[-1], changes.times(weights)
-        loss = shares @ (np.logaddexp(0, log_odds) - toxic * log_odds) + pairing * shifts @ shifts
-        errors = shares * (_sigmoid(log_odds) - toxic)
-        gradient = texts.transposed_times(errors) + 2 * pairing * changes.transposed_times(shifts) + sparsity
-        return loss + sparsity * weights.sum(), np.append(gradient, errors.sum())
-
-    # Each coordinate steps by the inverse of its own curvature, so rare words learn as fast as common ones.
-    curvature = np.bincount(texts.columns, shares[texts.rows] * texts.values**2, texts.shape[1]) / 4
-    curvature = curvature + 2 * pairing * np.bincount(changes.columns, changes.values**2, texts.shape[1])
-    curvature = np.append(curvature, 1 / 4)
-    floor = np.append(np.zeros(texts.shape[1]), -np.inf)
-
-    point = ahead = np.zeros(len(curvature))
-    rate = 1.0
-    for step in range(training.steps):
-        loss, gradient = loss_and_gradient(ahead)
-        while True:
-            moved = np.maximum(ahead - rate * gradient / curvature, floor)
-            move = moved - ahead
-            if loss_and_gradient(moved)[0] <= loss + gradient @ move + curvature @ move**2 / (2 * rate) + 1e-12:
-                break
-            rate /= 2
-        point, ahead, rate = moved, moved + step / (step + 3) * (moved - point), min(1.1 * rate, 100.0)
-    return point
+def _counterfactuals(batch: pa.RecordBatch, swaps: IdentitySwaps) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Pairs of arrays of texts that differ only in the groups that they name. Every text is in at least one."""
+    texts, names_group = batch["text"].to_pylist(), pc.match_substring_regex(batch["text"], swaps.regex).to_pylist()
+    pairs = []
+    for text, digest, is_named in zip(texts, batch["digest"].to_pylist(), names_group):
+        swapped = [(text, variant) for variant in swaps.variants(text)] if is_named else []
+        pairs.append(swapped or [tuple(f"{term} {text}" for term in swaps.pair(digest))])
+    for turn in zip_longest(*pairs):
+        before, after = zip(*filter(None, turn))
+        yield pa.array(before), pa.array(after)

@@ -1,12 +1,13 @@
 """Texts as sparse rows of word and word-stem counts."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wickline.llm.buffers import Words, offsets_of, owners, ranges, to_list
+from wickline.llm.buffers import Words, offsets_of, ranges
 
 # A word also counts as its beginnings of these lengths, so that a model can judge forms that it has not seen.
 _STEM_LENGTHS = (4, 5, 6)
@@ -16,10 +17,12 @@ _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 _USUAL_WORDS = 200
 _DAMPING_POWER = 0.25
 
+_ENTRY = np.dtype([("row", "<i4"), ("column", "<i4"), ("value", "<f8")])
+
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A sparse matrix as its entries, in the order of their rows. Entries for the same cell add up."""
+    """A sparse matrix as its entries. Entries for the same cell add up."""
 
     shape: tuple[int, int]
     rows: np.ndarray
@@ -27,16 +30,38 @@ class SparseRows:
     values: np.ndarray
 
     @classmethod
-    def from_arrow(cls, table: pa.Table, n_columns: int) -> "SparseRows":
-        """The matrix whose rows `to_arrow` gave."""
-        rows = owners(offsets_of(pc.list_value_length(table["columns"]).to_numpy()))
-        columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-        return cls((len(table), n_columns), rows, columns, values)
-
-    def to_arrow(self) -> dict[str, pa.ListArray]:
-        """Each row's `columns` and `values`."""
-        offsets = np.searchsorted(self.rows, np.arange(self.shape[0] + 1))
-        return {"columns": to_list(self.columns, offsets), "values": to_list(self.values, offsets)}
+    def from_bytes(cls, content: bytes) -> "SparseRows":
+        """The matrix that `to_bytes` gave."""
+        stored = np.frombuffer(content, _ENTRY)
+        return cls(stored[0].item()[:2], *(stored[name][1:] for name in _ENTRY.names))
+
+    @classmethod
+    def stacked(cls, matrices: Iterable["SparseRows"]) -> "SparseRows":
+        """The rows of one or more equally wide matrices, one after another."""
+        shapes, rows, columns, values = zip(*((one.shape, one.rows, one.columns, one.values) for one in matrices))
+        firsts = offsets_of([n_rows for n_rows, _ in shapes])
+        entries = map(np.concatenate, (list(map(np.add, rows, firsts)), columns, values))
+        return cls((firsts[-1], shapes[0][1]), *entries)
+
+    def to_bytes(self) -> bytes:
+        """The shape, and then the entries."""
+        entries = np.rec.fromarrays([self.rows, self.columns, self.values], _ENTRY)
+        return np.array((*self.shape, 0), _ENTRY).tobytes() + entries.tobytes()
+
+    def with_constant(self, value: float) -> "SparseRows":
+        """The matrix with one more column, which has the same value in every row."""
+        n_rows, n_columns = self.shape
+        added = np.arange(n_rows), np.full(n_rows, n_columns), np.full(n_rows, value)
+        return SparseRows((n_rows, n_columns + 1), *map(np.append, (self.rows, self.columns, self.values), added))
+
+    def dense(self, first_row: int, n_rows: int, columns: np.ndarray) -> np.ndarray:
+        """Some columns of up to `n_rows` rows as a full matrix. No cell may have several entries."""
+        place = np.full(self.shape[1], -1)
+        place[columns] = np.arange(len(columns))
+        wanted = (place[self.columns] >= 0) & (self.rows >= first_row) & (self.rows < first_row + n_rows)
+        matrix = np.zeros((min(n_rows, self.shape[0] - first_row), len(columns)))
+        matrix[self.rows[wanted] - first_row, place[self.columns[wanted]]] = self.values[wanted]
+        return matrix
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
