@@ -51,6 +51,19 @@ LAYOUTS = {
     "in two parts": f"<article><h1>{TITLE}</h1><p>{FIRST}</article><article><p>{SHORT}<p>{LAST}</article>",
     "unseen": f"""<title>Tab</title><style>p {{}}</style><article><script>a = "</p><p>no";</script><!-- <p>no -->
         {BODY}<p hidden>no</p><div style="display: none">no</div><noscript><p>no</p></noscript></article>""",
+    "misnamed body": f'<article><h1>{TITLE}</h1><div class="entry-content share-enabled">{PARAGRAPHS}</div></article>',
+    "body in a widget": f'<main><h1>{TITLE}</h1><div class="widget-container"><div class="widget">{PARAGRAPHS}</main>',
+    "misnamed body without a landmark": f'<div>{LINKS}</div><div class="story share-enabled">{MINOR_BODY}</div>',
+    "misnamed section": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p>
+        <section id="related-work"><h2>{SHORT}</h2><p>{LAST}</p></section></article>""",
+    "one teaser elsewhere": f"<div>{BODY}</div><div><article><h3>{text(10, 4)}</h3><p>{text(11, 30)}.</article></div>",
+    "linked title": f"<article><header><h1><a href='/self'>{TITLE}</a></h1></header>{PARAGRAPHS}</article>",
+    "list of comments": f'<article>{BODY}<ol class="commentlist"><li>{CHATTER}</ol></article>',
+    "announced comments": f"<article>{BODY}<h2>3 Comments</h2>{f'<article>{CHATTER}</article>' * 3}</article>",
+    "inline advert": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><span class="ad">{text(9, 40)}.</span>
+        <p>Y<span class="ad">Buy <b>now</b></span>es</p><p>{LAST}</p></article>""",
+    "boxes in the article": f"""<article><h1>{TITLE}</h1><div class="share-buttons">Tell a friend</div>{PARAGRAPHS}
+        <div class="related-posts"><h3>{text(12, 2)}</h3>{LINKS}</div></article>""",
     "unclosed": f"<article></span><H1>{TITLE}</h2><p><b>{FIRST}<br><p>Y<i>es</b></div><p>{LAST}",
 }
 
@@ -81,6 +94,19 @@ def test_neighbours_keep_a_block_that_would_go_on_its_own(classifier):
     assert main_text(f"<article><p>{FIRST}</p>{link}<p>{LAST}</p></article>", classifier).split("\n\n")[1] == "source"
 
 
+def test_neighbours_overturn_a_misleading_class_name(classifier):
+    misnamed = f"<p class='social'>{text(4, 40)}.</p>"
+    assert text(4, 40) not in main_text(f"<article>{BODY}<div>{misnamed}</div></article>", classifier)
+    assert text(4, 40) in main_text(f"<article><p>{FIRST}</p>{misnamed}<p>{LAST}</p></article>", classifier)
+
+
+def test_sections_about_adverts_and_comments_in_code_are_content(classifier):
+    parts = ["Advertising", FIRST, "Comments on the proof", LAST, "x = 1 # one"]
+    page = """<article><h2>{}</h2><p>{}</p><section id="comments-on-the-proof"><h2>{}</h2><p>{}</p></section>
+        <pre>x = 1 <span class="comment"># one</span></pre></article>"""
+    assert main_text(page.format(*parts), classifier) == "\n\n".join(parts)
+
+
 def test_the_cut_is_the_best_of_all_labellings():
     rng = random.Random(6)
     for _ in range(200):

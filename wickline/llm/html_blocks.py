@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -31,12 +32,17 @@ _CLOSES = {
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer foot footer gdpr header login masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup recommended related share sharing sidebar
+    signup social subscribe toolbar topbar widget""".split()
 )
-_HEADING_WORDS = frozenset("heading title".split())
+# Words for furniture that reads like an article, because it is someone else's prose.
+_INSERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts comment comments promo replies reply sponsor sponsored".split()
+)
+_LISTED_WORDS = _FURNITURE_WORDS | _INSERT_WORDS
+# Long words are also recognised at the start of a compound.
+_STEM_LETTERS = range(7, 14)
 
 # Classes such as `has-sidebar` and `tag-social` say what an element holds or is about, not what it is.
 _QUALIFIER = re.compile(r"(?<![A-Za-z])(has|with|without|no)[-_]\S*")
@@ -46,6 +52,24 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Name(IntEnum):
+    """What a class or an id suggests, from least to most telling."""
+
+    NONE = 0
+    PARTLY_FURNITURE = 1
+    FURNITURE = 2
+    INSERT = 3
+
+    @classmethod
+    def of(cls, name: str) -> "Name":
+        """Judge one class, an id or the text of a heading."""
+        words = name_words(name)
+        if any(_is_listed(word, _INSERT_WORDS) for word in words):
+            return cls.INSERT
+        listed = [_is_listed(word, _FURNITURE_WORDS) for word in words]
+        return cls.NONE if not any(listed) else cls.FURNITURE if all(listed) else cls.PARTLY_FURNITURE
+
+
 @dataclass(frozen=True)
 class Element:
     """A block-level element. Elements are numbered in page order, so parents come before their children."""
@@ -56,8 +80,10 @@ class Element:
     """Its role, or else its tag; `article` and `main` say where the content is."""
     is_furniture: bool = False
     """Its tag or role says that it is no part of the article."""
-    seems_furniture: bool = False
-    """It is a form, or its class or id suggests furniture. Such elements may also wrap a whole page."""
+    class_name: Name = Name.NONE
+    id: str = ""
+    first_block: int = 0
+    """The number of the first block in it or after it."""
     is_header: bool = False
 
 
@@ -78,6 +104,16 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
+def name_words(name: str) -> set[str]:
+    """The words of a name in lower case, however they are joined."""
+    return set(map(str.lower, _NAME_WORD.findall(name)))
+
+
+def names_inserts(text: str) -> bool:
+    """Whether a text says nothing but that adverts or comments follow, as in `3 Comments`."""
+    return bool(words := name_words(text)) and words <= _INSERT_WORDS
+
+
 def read_page(html: str) -> Page:
     """Parse a page as far as a browser would show it. Missing, stray and misnested tags are tolerated."""
     reader = _Reader()
@@ -94,6 +130,8 @@ class _OpenTag(NamedTuple):
     element: int
     is_hidden: bool
     is_link: bool
+    insert: list[str] | None = None
+    """The text of an inline advert, which forms a block of its own without splitting the one around it."""
 
 
 class _Reader(HTMLParser):
@@ -117,12 +155,14 @@ class _Reader(HTMLParser):
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
-        _, number, is_hidden, is_link = self._open[-1]
-        if is_block:
-            self.page.elements.append(_element(tag, number, attributes))
-            number = len(self.page.elements) - 1
+        _, number, is_hidden, is_link, insert = self._open[-1]
+        is_code = self._n_open["pre"] or self._n_open["code"]
+        is_insert = not (is_block or is_code) and insert is None and names_inserts(attributes.get("class", ""))
+        if is_block or is_insert:
+            self.page.elements.append(_element(tag, number, attributes, len(self.page.blocks)))
+            number, insert = len(self.page.elements) - 1, [] if is_insert else None
         is_hidden = is_hidden or tag in _UNSEEN or _is_hidden(tag, attributes)
-        self._open.append(_OpenTag(tag, number, is_hidden, is_link or (tag == "a" and "href" in attributes)))
+        self._open.append(_OpenTag(tag, number, is_hidden, is_link or (tag == "a" and "href" in attributes), insert))
         self._n_open[tag] += 1
         self._n_unseen += tag in _UNSEEN
 
@@ -133,14 +173,20 @@ class _Reader(HTMLParser):
             name = self._open[-1].name
             if name in _BLOCKS and not self._n_unseen:
                 self._end_block()
-            self._open.pop()
+            ended = self._open.pop()
+            if ended.insert and self._open[-1].insert is None and (text := _collapsed(ended.insert)):
+                self.page.blocks.append(Block(text, ended.element, 0.0))
             self._n_open[name] -= 1
             self._n_unseen -= name in _UNSEEN
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_hidden:
+        if (innermost := self._open[-1]).is_hidden:
+            return
+        if innermost.insert is not None:
+            innermost.insert.append(data)
+        else:
             self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._open[-1].is_link else 0
+            self._link_chars += len(data.strip()) if innermost.is_link else 0
 
     def close(self) -> None:
         super().close()
@@ -151,11 +197,19 @@ class _Reader(HTMLParser):
         return self.page.elements[self._open[-1].element]
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if text := _collapsed(self._parts):
             self.page.blocks.append(Block(text, self._open[-1].element, min(1.0, self._link_chars / len(text))))
         self._parts, self._link_chars = [], 0
 
 
+def _collapsed(parts: list[str]) -> str:
+    return " ".join("".join(parts).split())
+
+
+def _is_listed(word: str, listed: frozenset[str]) -> bool:
+    return word in listed or any(word[:n] in listed for n in _STEM_LETTERS)
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     """Whether attributes hide an element. A hidden body is only waiting for a script to show it."""
     if not attributes or tag in _ROOTS:
@@ -163,25 +217,17 @@ def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The words of a class and an id that say what the element is. A heading's id mostly just repeats its text."""
-    if not attributes or tag in _ROOTS:
-        return set()
-    classes = _QUALIFIER.sub("", attributes.get("class", ""))
-    classes = _SUBJECT.sub("", classes) if tag == "article" else classes
-    of_class, of_id = (set(map(str.lower, _NAME_WORD.findall(name))) for name in (classes, attributes.get("id", "")))
-    is_anchor = tag in HEADINGS and of_id - _FURNITURE_WORDS - _HEADING_WORDS
-    return of_class if is_anchor else of_class | of_id
-
-
-def _element(tag: str, parent: int, attributes: dict[str, str]) -> Element:
+def _element(tag: str, parent: int, attributes: dict[str, str], first_block: int) -> Element:
     role = attributes.get("role", "").lower()
-    words = _naming_words(tag, attributes)
+    classes, element_id = ("", "") if tag in _ROOTS else (attributes.get("class", ""), attributes.get("id", ""))
+    classes = _QUALIFIER.sub("", _SUBJECT.sub("", classes) if tag == "article" else classes)
     return Element(
         tag,
         parent,
         landmark=role or ("article" if attributes.get("itemprop") == "articleBody" else tag),
         is_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        seems_furniture=tag == "form" or not _FURNITURE_WORDS.isdisjoint(words),
-        is_header=tag == "header" or _FURNITURE_WORDS & words == {"header"},
+        class_name=max(map(Name.of, classes.split()), default=Name.NONE),
+        id=element_id,
+        first_block=first_block,
+        is_header=tag == "header" or name_words(f"{classes} {element_id}") & _LISTED_WORDS == {"header"},
     )

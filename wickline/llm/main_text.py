@@ -4,14 +4,16 @@ A classifier gives each block the log-odds of being content; they become its cap
 Blocks that follow each other, or are siblings in the tree, are tied by edges, the more strongly the closer they are.
 The cut then keeps a short line amid paragraphs and drops a long one amid menus.
 
-The classifier needs no hand-made labels. Where markup says what is article and what is furniture, it learns how each
-looks, and applies that to the blocks and pages on which the markup is silent.
+Landmarks, tags and class names are features like any other, so the text of a block and its neighbours can outweigh
+them. The classifier needs no hand-made labels: it starts from set weights, and is refitted to the labels that the cut
+gives with those on a sample of pages.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from math import sumprod
 
 import numpy as np
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 
 from wickline.llm.buffers import map_batches
 from wickline.llm.expressions import is_sampled
-from wickline.llm.html_blocks import Block, read_page
+from wickline.llm.html_blocks import read_page
 from wickline.llm.min_cut import source_side
-from wickline.llm.page_layout import Layout, Looks, Zone
+from wickline.llm.page_layout import Layout, Looks
 from wickline.operators.arrow import ColumnValues
 
 SAMPLE_PAGES = 2_000
@@ -31,22 +33,27 @@ SAMPLE_PAGES = 2_000
 # The weights before any page is seen, and how firmly a fit is held to them.
 _PRIOR = Looks(
     constant=-5.5,
-    length=2.5,
-    links=-6.0,
+    length=3.0,
+    links=-8.0,
     ends_sentence=0.5,
     is_paragraph=0.7,
     is_title=6.0,
     is_notice=-3.0,
-    in_densest=5.0,
+    in_densest=4.5,
+    in_article=6.0,
+    beside_article=-6.0,
+    tagged_furniture=-15.0,
+    named_furniture=-12.0,
+    name_doubt=11.5,
+    named_insert=-15.0,
 )
 _PRIOR_STRENGTH = 0.05
 _FIT_STEPS = 50
 
-# All in log-odds. Looks are limited so that markup, where there is any, has the last word on plain text.
-_MAX_LOOKS = 4.0
-_ZONE_EVIDENCE = {Zone.FURNITURE: -12.0, Zone.ARTICLE: 10.0, Zone.OUTSIDE: -6.0, Zone.UNMARKED: 0.0}
+# In log-odds.
 _NEIGHBOUR_TIE = 1.5
 _SIBLING_TIE = 1.0
+_ANNOUNCEMENT_TIE = 5.0
 
 # Capacities are whole numbers of this part of a log-odd.
 _UNIT = 0.01
@@ -60,25 +67,27 @@ class BlockClassifier:
 
     @classmethod
     def fit(cls, pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> "BlockClassifier":
-        """Learn from the blocks that the markup labels on about `sample_pages` pages. Without any, keep the prior."""
+        """Learn from the blocks of about `sample_pages` pages, as the cut labels them. Without any, keep the prior."""
         sample = pages.where(is_sampled(sample_pages / max(pages.count(), 1), "page_id", "url")).select("html")
         counted = map_batches(sample, _count_looks, "looks array<double>, is_content boolean, n bigint")
         rows = sorted(counted.groupBy("looks", "is_content").agg(F.sum("n")).collect())
         return cls(Looks(*_fit(*map(np.array, zip(*rows))).tolist())) if rows else cls()
 
-    def log_odds(self, layout: Layout, block: Block) -> float:
-        """The evidence that a block is content. An article vouches only for text outside links."""
-        zone = layout.zones[block.element]
-        by_markup = _ZONE_EVIDENCE[zone] * (1 - block.link_share if zone is Zone.ARTICLE else 1)
-        return by_markup + max(-_MAX_LOOKS, min(_MAX_LOOKS, sumprod(self.weights, layout.looks(block))))
+    def label(self, layout: Layout) -> list[bool]:
+        """Which of a page's blocks are content, by a minimum cut. A tie counts against a block."""
+        gains = [round(sumprod(self.weights, layout.looks(block)) / _UNIT) for block in layout.page.blocks]
+        ties = [(one, other, _NEIGHBOUR_TIE / max(1, steps - 1)) for one, other, steps in layout.neighbours()]
+        ties += [(one, other, _SIBLING_TIE) for one, other in layout.siblings()]
+        ties += [(heading, heading + 1, _ANNOUNCEMENT_TIE) for heading in layout.announcements()]
+        return source_side(gains, [(one, other, round(tie / _UNIT)) for one, other, tie in ties])
 
 
 def extract_main_text(pages: DataFrame, classifier: BlockClassifier | None = None) -> DataFrame:
     """A row per page: `page_id`, `url`, the article as `text`, and its code points as `n_chars`.
 
     The classifier is by default fitted on the pages themselves. Null or empty HTML, and a page without content, give
-    the empty text. Ids and URLs are only passed on, so they may be null or repeated. An empty table gives an empty
-    result. No page is shuffled.
+    the empty text, and a very long page is labelled whole. Ids and URLs are only passed on, so they may be null or
+    repeated. An empty table gives an empty result. No page is shuffled.
     """
     extract = partial(_extract, classifier or BlockClassifier.fit(pages))
     texts = map_batches(pages.select("page_id", "url", "html"), extract, "page_id bigint, url string, text string")
@@ -86,16 +95,9 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier | None = Non
 
 
 def main_text(html: str, classifier: BlockClassifier) -> str:
-    """The content blocks of one page, in order, with an empty line between them. A tie counts against a block."""
+    """The content blocks of one page, in order, with an empty line between them."""
     layout = Layout.of(read_page(html))
-    blocks = layout.page.blocks
-    gains = [round(classifier.log_odds(layout, block) / _UNIT) for block in blocks]
-    ties = [(one, other, _NEIGHBOUR_TIE / max(1, steps - 1)) for one, other, steps in layout.neighbours()]
-    ties += [(one, other, _SIBLING_TIE) for one, other in layout.siblings()]
-    # Marked furniture says nothing about what lies next to it: adverts stand amid articles.
-    is_furniture = [layout.zones[block.element] is Zone.FURNITURE for block in blocks]
-    edges = [(one, other, round(tie / _UNIT)) for one, other, tie in ties if is_furniture[one] == is_furniture[other]]
-    return "\n\n".join(block.text for block, is_content in zip(blocks, source_side(gains, edges)) if is_content)
+    return "\n\n".join(block.text for block in compress(layout.page.blocks, classifier.label(layout)))
 
 
 def _extract(classifier: BlockClassifier, batches: Iterator[pa.RecordBatch]) -> Iterator[ColumnValues]:
@@ -109,9 +111,7 @@ def _count_looks(batches: Iterator[pa.RecordBatch]) -> Iterator[ColumnValues]:
     for batch in batches:
         for html in batch["html"]:
             layout = Layout.of(read_page(html.as_py() or ""))
-            for block in layout.page.blocks:
-                if (zone := layout.zones[block.element]) in (Zone.ARTICLE, Zone.FURNITURE):
-                    counts[layout.looks(block), zone is Zone.ARTICLE] += 1
+            counts.update(zip(map(layout.looks, layout.page.blocks), BlockClassifier().label(layout)))
     yield {
         "looks": [list(looks) for looks, _ in counts],
         "is_content": [is_content for _, is_content in counts],

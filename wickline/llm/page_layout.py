@@ -1,36 +1,29 @@
-"""What a page's tree says about its blocks: which the markup vouches for, how they look, and which belong together."""
+"""What a page's tree says about its blocks: how they look, what the markup suggests, and which belong together."""
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from enum import Enum
 from itertools import compress, pairwise
-from operator import or_
+from operator import gt, or_
 from typing import NamedTuple
 
-from wickline.llm.html_blocks import HEADINGS, Block, Element, Page
+from wickline.llm.html_blocks import HEADINGS, Block, Element, Name, Page, name_words, names_inserts
 
 _PARAGRAPHS = frozenset("p pre blockquote".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 _TEXT_HOLDERS = _PARAGRAPHS | HEADINGS | frozenset("li dd dt ul ol dl".split())
 _SENTENCE_ENDS = tuple(".!?:…。\"'”’»)")
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)|advertisement|subscribe")
 _MAX_NOTICE_CHARS = 300
 _MAX_LENGTH_LEVEL = 8
 _TITLE_BONUS = 3
+# Paragraphs of this many characters make an element look like a part of an article, whatever it is called.
+_PROSE_CHARS = 300
 
 # Elements that are further apart than this many steps up or down the tree are just far apart.
 _MAX_STEPS = 4
 
 
-class Zone(Enum):
-    """Where the markup puts a block."""
-
-    FURNITURE = "in a menu, header, footer, sidebar, notice, advert, form or comment"
-    ARTICLE = "in the marked article"
-    OUTSIDE = "outside the marked article"
-    UNMARKED = "on a page that marks no article"
-
-
 class Looks(NamedTuple):
     """The features of a block. Each takes only a few values, so blocks can be counted by their looks."""
 
@@ -44,42 +37,84 @@ class Looks(NamedTuple):
     is_notice: float
     in_densest: float
     """Whether it lies in the element that holds the most running text."""
+    in_article: float
+    beside_article: float
+    """Whether the page marks an article elsewhere."""
+    tagged_furniture: float
+    named_furniture: float
+    name_doubt: float
+    """How far the element with that name nevertheless looks like a part of the article."""
+    named_insert: float
+
+
+class _Marks(NamedTuple):
+    """The last four `Looks`: what the markup of an element, or of one around it, holds against it."""
+
+    tagged_furniture: float = 0.0
+    named_furniture: float = 0.0
+    name_doubt: float = 0.0
+    named_insert: float = 0.0
+
+    @property
+    def sets_apart(self) -> bool:
+        """Whether the element is passed over in the search for the article."""
+        return bool(self.tagged_furniture or self.named_insert or self.named_furniture > 2 * self.name_doubt)
+
+    def within(self, outer: "_Marks") -> "_Marks":
+        """Both together. Of two names the one that is less in doubt counts."""
+        if not any(self):
+            return outer
+        doubt = min((marks.name_doubt for marks in (self, outer) if marks.named_furniture), default=0.0)
+        return _Marks(*map(max, self, outer))._replace(name_doubt=doubt)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A page with the zone of each element, and whether it lies in the densest one."""
+    """A page and, for each element, its marks and whether it lies in the article and in the densest element."""
 
     page: Page
-    zones: list[Zone]
+    marks: list[_Marks]
+    in_article: list[bool]
     in_densest: list[bool]
+    has_article: bool
 
     @classmethod
     def of(cls, page: Page) -> "Layout":
-        is_furniture = _furniture(page)
-        is_article = _article(page, is_furniture)
-        elsewhere = Zone.OUTSIDE if any(is_article) else Zone.UNMARKED
-        zones = [
-            Zone.FURNITURE if furniture else Zone.ARTICLE if article else elsewhere
-            for furniture, article in zip(is_furniture, is_article)
-        ]
-        densest = _densest(page, is_furniture)
-        return cls(page, zones, _inherited(page.elements, [i == densest for i in range(len(page.elements))]))
+        """A landmark is not believed if it lacks the title, and another element has more than twice its text."""
+        elements, marks = page.elements, _marks(page)
+        is_apart = [own.sets_apart for own in marks]
+        text = [0.0 if apart else amount for apart, amount in zip(is_apart, _running_text(page))]
+        densest = _densest(page, text)
+        in_article = _article(page, is_apart)
+        in_densest = _inherited(elements, [i == densest for i in range(len(elements))])
+        has_title = any(element.tag == "h1" for element in compress(elements, in_article))
+        elsewhere = sum(compress(text, map(gt, in_densest, in_article)))
+        if not has_title and elsewhere > 2 * sum(compress(text, in_article)):
+            in_article, in_densest = [False] * len(elements), list(map(gt, in_densest, in_article))
+        return cls(page, marks, in_article, in_densest, any(in_article))
 
     def looks(self, block: Block) -> Looks:
-        """The features of one of the page's blocks."""
-        tag, text = self.page.elements[block.element].tag, block.text
+        """The features of one of the page's blocks. A title often links to its own page, which says nothing."""
+        tag, text, in_article = self.page.elements[block.element].tag, block.text, self.in_article[block.element]
+        is_short = len(text) <= _MAX_NOTICE_CHARS
         return Looks(
             constant=1.0,
             length=min((text.count(" ") + 1).bit_length(), _MAX_LENGTH_LEVEL) / _MAX_LENGTH_LEVEL,
-            links=round(block.link_share, 1),
+            links=0.0 if tag == "h1" else round(block.link_share, 1),
             ends_sentence=float(text.endswith(_SENTENCE_ENDS)),
             is_paragraph=float(tag in _PARAGRAPHS),
             is_title=float(tag == "h1"),
-            is_notice=float(len(text) <= _MAX_NOTICE_CHARS and _NOTICE.search(text.lower()) is not None),
+            is_notice=float(is_short and (_NOTICE.search(text.lower()) is not None or _announces(self.page, block))),
             in_densest=float(self.in_densest[block.element]),
+            in_article=float(in_article),
+            beside_article=float(self.has_article and not in_article),
+            **self.marks[block.element]._asdict(),
         )
 
+    def announcements(self) -> Iterator[int]:
+        """The headings that only announce adverts or comments. They share the fate of the block after them."""
+        return (i for i, block in enumerate(self.page.blocks[:-1]) if _announces(self.page, block))
+
     def neighbours(self) -> Iterator[tuple[int, int, int]]:
         """Each two consecutive blocks, and the number of steps between their elements in the tree."""
         lines = [self._ancestry(block.element) for block in self.page.blocks]
@@ -127,26 +162,56 @@ def _running_text(page: Page) -> list[float]:
     return amounts
 
 
-def _furniture(page: Page) -> list[bool]:
-    """Which elements are furniture.
+def _announces(page: Page, block: Block) -> bool:
+    return page.elements[block.element].tag in _SUBHEADINGS and names_inserts(block.text)
+
+
+def _names(page: Page) -> list[Name]:
+    """What each element is called by its class, by its id, or by a heading that announces it.
 
-    An element around the title is not, whatever it is called, if it is an article or holds most of the text. Nor is a
-    form around an article and most of the text, nor are the headings in an article's own header.
+    An id of several words that only repeats the element's heading is an anchor, not a name.
     """
-    elements = page.elements
-    text = _totals(elements, _running_text(page))
+    announcing = {block.element for block in page.blocks if _announces(page, block)}
+    names, announced_in = [], set()
+    for number, element in enumerate(page.elements):
+        name = max(element.class_name, Name.FURNITURE if element.tag == "form" else Name.NONE)
+        if element.id:
+            words, opening = name_words(element.id), page.blocks[element.first_block : element.first_block + 1]
+            if len(words) < 2 or not any(words <= name_words(block.text[:_MAX_NOTICE_CHARS]) for block in opening):
+                name = max(name, Name.of(element.id))
+        if element.tag in HEADINGS or element.tag in _PARAGRAPHS:
+            (announced_in.add if number in announcing else announced_in.discard)(element.parent)
+        elif element.parent in announced_in:
+            name = Name.INSERT
+        names.append(name)
+    return names
+
+
+def _marks(page: Page) -> list[_Marks]:
+    """Each element's marks.
+
+    The name of an element around the title is void if it is an article or holds most of the text, and so is that of a
+    form around an article and most of the text. An article's own header does not mark its headings.
+    """
+    elements, own_text = page.elements, _running_text(page)
+    text = _totals(elements, own_text)
+    prose = _totals(elements, [n * (element.tag in _PARAGRAPHS) for element, n in zip(elements, own_text)])
     titles = _totals(elements, [element.landmark in ("h1", "main") for element in elements])
     is_article = [element.landmark in ("article", "main") for element in elements]
     articles = _totals(elements, is_article)
-    wraps = [
-        (titles[i] > 0 or (element.tag == "form" and articles[i] > 0)) and (is_article[i] or 2 * text[i] > text[0])
-        for i, element in enumerate(elements)
-    ]
-    marks = [element.is_furniture or (element.seems_furniture and not wraps[i]) for i, element in enumerate(elements)]
-    in_article = _inherited(elements, is_article)
-    is_own_header = [inside and element.is_header for element, inside in zip(elements, in_article)]
-    for_headings = _inherited(elements, [mark and not own for mark, own in zip(marks, is_own_header)])
-    for_others = _inherited(elements, marks)
+
+    for_headings, for_others, article_text = [_Marks()], [_Marks()], [0.0]
+    for i, (element, name) in enumerate(zip(elements[1:], _names(page)[1:]), 1):
+        around = article_text[element.parent]
+        article_text.append(text[i] if is_article[i] else around)
+        wraps = titles[i] > 0 or (element.tag == "form" and articles[i] > 0)
+        own = _Marks(tagged_furniture=float(element.is_furniture))
+        if name and not (wraps and (is_article[i] or 2 * text[i] > text[0])):
+            doubt = min(round(prose[i] / _PROSE_CHARS, 1), 1.0) if name is Name.PARTLY_FURNITURE else 0.0
+            named = {"named_furniture": 1.0, "name_doubt": 1.0 if 0 < around < 2 * text[i] else doubt}
+            own = own._replace(named_insert=1.0) if name is Name.INSERT else own._replace(**named)
+        for_others.append(own.within(for_others[element.parent]))
+        for_headings.append((_Marks() if around and element.is_header else own).within(for_headings[element.parent]))
     return [(for_headings if element.tag in HEADINGS else for_others)[i] for i, element in enumerate(elements)]
 
 
@@ -180,18 +245,17 @@ def _teasers(elements: list[Element], is_furniture: list[bool]) -> list[bool]:
     ]
 
 
-def _densest(page: Page, is_furniture: list[bool]) -> int:
+def _densest(page: Page, text: list[float]) -> int:
     """The element with the most running text in its own paragraphs and lists.
 
     Text one level down counts half, and text beside the title counts several times.
     """
     holders, scores = list(range(len(page.elements))), [0.0] * len(page.elements)
-    for number, (element, amount) in enumerate(zip(page.elements, _running_text(page))):
+    for number, (element, amount) in enumerate(zip(page.elements, text)):
         if element.tag in _TEXT_HOLDERS:
             holders[number] = holders[element.parent]
-        if not is_furniture[number]:
-            scores[holders[number]] += amount
-            scores[page.elements[holders[number]].parent] += amount / 2
+        scores[holders[number]] += amount
+        scores[page.elements[holders[number]].parent] += amount / 2
     titled = {holders[i] for i, element in enumerate(page.elements) if element.tag == "h1"}
     for number in titled & {holders[i] for i, element in enumerate(page.elements) if element.tag in _PARAGRAPHS}:
         scores[number] *= _TITLE_BONUS
