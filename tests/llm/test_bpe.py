@@ -23,7 +23,8 @@ DEFINITION = Tokenizer.load().definition
 LIBRARY = tokenizers.Tokenizer.from_str(DEFINITION)
 VOCABULARY = Vocabulary.parse(DEFINITION)
 
-FRAGMENTS = [*"a s t ll re v e 1 23 ' ! . é 汉 😀 ² <|endoftext|> <|end <| |> the ing".split(), *" \n\t\xa0\x1c\x85", "  "]
+SPACES = [*" \n\t\xa0\x1c\x85", "  "]
+FRAGMENTS = "a s t ll re v e 1 23 ' ! . é 汉 😀 ² <|endoftext|> <|end <| |> the ing".split() + SPACES
 AWKWARD = st.lists(st.sampled_from(FRAGMENTS), max_size=150).map("".join)
 NO_END = np.array([], np.int64)
 
