@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return documents with the columns that they were given. Null and blank texts leave at the first stage and repeated rows
 at the second; how each stage treats such rows on its own is described with its operator. An empty table passes through.
+Very long texts are judged whole at every stage, and only the last cuts them, into pieces that lose no token.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and count the characters anew. Every document stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a placeholder, and bring `n_chars` up to date if it is there. Every document stays."""
+    redacted = redact_secrets(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
