@@ -11,7 +11,8 @@ meet again, so a large family of close copies costs in proportion to its size.
 
 In all functions here, A-Z is read as a-z and words are separated by ASCII white space. A text with fewer words than a
 shingle is one shingle. A null or blank text has none and links to nothing, nor does a row with a null `doc_id`. Rows
-with the same `doc_id` are one node. An empty table gives an empty result.
+with the same `doc_id` are one node. An empty table gives an empty result. A very long text is read whole by one task,
+and its set counts as several when tiles are filled.
 """
 
 from collections.abc import Callable

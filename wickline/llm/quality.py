@@ -4,7 +4,7 @@ The rules are tried in the order of most rejections per unit of time, both measu
 long the cascade takes and which rule is named as the reason, never whether a document is kept.
 
 A null text is empty, and fails for having too few words. Every row is judged on its own, so ids may be null or repeated
-and an empty table gives an empty result.
+and an empty table gives an empty result. A very long text is measured whole, like any other.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -25,7 +25,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     too, and windows are judged on the input, not on what is left.
 
     A null text is empty. Texts shorter than a window stay whole. Ids are only passed on, so they may be null; a
-    repeated row is one more copy of its text. An empty table gives an empty result.
+    repeated row is one more copy of its text. An empty table gives an empty result. A very long text is read whole by
+    one task, whose memory grows with it.
 
     Windows are compared by a 64-bit hash within buckets of about a million, which a second hash chooses. A window is
     therefore mistaken for a repeat with a chance of about 1e-13, at any size of corpus.

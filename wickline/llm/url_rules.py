@@ -35,7 +35,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A null URL, or one without `://`, has an empty host and path. Pages without a host are blocked. Ids may be null,
     and repeated pages are each judged. A rule's null path is empty and fits every path; rules without a proper host or
-    verdict are ignored. Either table may be empty.
+    verdict are ignored. Either table may be empty, and a URL of any length is matched whole.
     """
     rules = _keyed_rules(rules)
     url = or_empty("url")
