@@ -3,7 +3,7 @@ import pytest
 from wickline.llm.counting import BLOCK_BYTES_SETTING
 from wickline.llm.divergence import SHARD_CELLS_SETTING, TILE_SOURCES_SETTING
 from wickline.llm.jaccard import TILE_SETS_SETTING
-from wickline.llm.phrase_counts import FAN_OUT_SETTING
+from wickline.llm.parcels import FAN_OUT_SETTING
 from wickline.operators.lookup import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING
 
 

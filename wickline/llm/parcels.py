@@ -1,40 +1,85 @@
-"""Shuffle very many small numeric records as a few packed rows.
+"""Shuffle very many small records as a few packed rows.
 
-A row of Spark's costs several times the bytes of a fingerprint. A task therefore sends each address one parcel: its
-records byte plane by byte plane, which lets the compressor drop all that is constant or sorted.
+A row of Spark's costs several times the bytes of a fingerprint or a phrase. A task therefore sends each address one
+parcel: its records byte plane by byte plane, which lets the compressor drop all that is constant or sorted.
 """
 
+import math
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.arrow import ColumnValues
+from wickline.llm.buffers import from_binary, offsets_of, releasing, to_binary
+from wickline.operators.arrow import ColumnValues, map_groups, sorted_by
 
-PARCEL_SCHEMA = "address bigint, size int, content binary"
+FAN_OUT_SETTING = "spark.wickline.parcelsPerBlock"
+PARCEL_SCHEMA = "address int, n_records int, n_bytes bigint, content binary"
 
+_FAN_OUT = 2**14
 _CODEC = "zstd"
 
 
-def pack(records: np.ndarray, addresses: np.ndarray) -> ColumnValues:
-    """A parcel for each run of records with the same address."""
-    starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    by_byte, codec = records.view(np.uint8).reshape(-1, records.itemsize), pa.Codec(_CODEC)
-    bounds = np.append(starts, len(records))
-    contents = [codec.compress(by_byte[start:end].T.tobytes(), asbytes=True) for start, end in pairwise(bounds)]
-    return {"address": addresses[starts], "size": np.diff(bounds), "content": contents}
+@dataclass(frozen=True)
+class Post:
+    """Carries records to numbered addresses. A record has an `address`, further 32-bit `fields`, and maybe a `text`."""
 
+    fields: tuple[str, ...]
+    has_text: bool
+    addresses_per_relay: int
 
-def sort_and_pack(records: np.ndarray, addresses: np.ndarray) -> ColumnValues:
-    """A parcel for each address, in which its records keep their order."""
-    order = np.argsort(addresses, kind="stable")
-    return pack(records.take(order), addresses[order])
+    @classmethod
+    def of(cls, spark: SparkSession, n_addresses: int, *fields: str, has_text: bool = False) -> "Post":
+        """With very many addresses a parcel would hold only a few records, so then relays gather them on the way."""
+        is_direct = n_addresses <= int(spark.conf.get(FAN_OUT_SETTING, str(_FAN_OUT)))
+        return cls(("address", *fields), has_text, 1 if is_direct else math.isqrt(n_addresses) + 1)
 
+    def send(self, records: pa.Table, sender: int) -> ColumnValues:
+        """The parcels with one sender's records. Senders take turns among the relays that serve the same addresses."""
+        return self._pack(records, self.addresses_per_relay, sender % self.addresses_per_relay)
 
-def unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    """The records of some parcels."""
-    sizes, codec = parcels["size"].to_numpy(), pa.Codec(_CODEC)
-    by_byte = np.empty((sizes.sum(), record.itemsize), np.uint8)
-    for part, content in zip(np.split(by_byte, np.cumsum(sizes)), parcels["content"]):
-        part.T[:] = np.frombuffer(codec.decompress(content.as_buffer(), part.size), np.uint8).reshape(part.T.shape)
-    return by_byte.view(record).ravel()
+    def deliver(self, parcels: DataFrame, n_tasks: int) -> DataFrame:
+        """Bring all parcels for address `a` to partition `a` modulo `n_tasks`."""
+        if self.addresses_per_relay > 1:
+            at_relays = parcels.repartitionById(n_tasks, "address")
+            parcels = map_groups(at_relays, ["address"], lambda rows: releasing(self._relay, rows), PARCEL_SCHEMA)
+        return parcels.repartitionById(n_tasks, "address")
+
+    def open(self, parcels: pa.Table) -> pa.Table:
+        """The records of some parcels."""
+        bounds, codec, texts = offsets_of(parcels["n_records"].to_numpy()), pa.Codec(_CODEC), [np.empty(0, np.uint8)]
+        numbers = np.empty((len(self.fields) + self.has_text, bounds[-1]), "<u4")
+        for (start, end), n_bytes, content in zip(pairwise(bounds), parcels["n_bytes"].to_pylist(), parcels["content"]):
+            data = np.frombuffer(codec.decompress(content.as_buffer(), n_bytes), np.uint8)
+            planes = _planes(numbers, start, end)
+            planes[:] = data[: planes.size].reshape(planes.shape)
+            texts.append(data[planes.size :].copy())
+        text = {"text": to_binary(np.concatenate(texts), offsets_of(numbers[-1]))} if self.has_text else {}
+        return pa.table(dict(zip(self.fields, numbers)) | text)
+
+    def _relay(self, parcels: pa.Table) -> ColumnValues:
+        return self._pack(self.open(parcels), 1, 0)
+
+    def _pack(self, records: pa.Table, addresses_per_parcel: int, turn: int) -> ColumnValues:
+        records, codec = sorted_by(records, "address"), pa.Codec(_CODEC)
+        columns = [records[name].to_numpy() for name in self.fields]
+        text, offsets = from_binary(records["text"]) if self.has_text else (None, None)
+        numbers = np.array([*columns, np.diff(offsets)] if self.has_text else columns, "<u4")
+        addresses = columns[0].astype(np.int32) // addresses_per_parcel * addresses_per_parcel + turn
+        bounds = np.append(np.flatnonzero(np.diff(addresses, prepend=-1)), len(records))
+
+        parcels = {"address": addresses[bounds[:-1]], "n_records": np.diff(bounds), "n_bytes": [], "content": []}
+        for start, end in pairwise(bounds):
+            data = _planes(numbers, start, end).tobytes()
+            if self.has_text:
+                data += text[offsets[start] : offsets[end]].tobytes()
+            parcels["n_bytes"].append(len(data))
+            parcels["content"].append(codec.compress(data, asbytes=True))
+        return parcels
+
+
+def _planes(numbers: np.ndarray, start: int, end: int) -> np.ndarray:
+    """A view of some records' numbers by field, byte and record."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1, numbers.itemsize)[:, start:end].transpose(0, 2, 1)

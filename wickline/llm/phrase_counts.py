@@ -5,14 +5,17 @@
    record: the fingerprint, their number, and a pointer to one of them.
 2. Records are shuffled to buckets, which add up each fingerprint. A collision can only raise a sum, so no frequent
    phrase is missed. The records of frequent fingerprints go back to their blocks.
-3. Each block follows the pointers into its text. The counts are added up once more, now by the phrase itself, which
-   parts the phrases that only shared a fingerprint.
+3. Each block follows the pointers into its text, and sends the buckets what it reads there.
+4. The buckets add up once more, now by the words, which parts the phrases that only shared a fingerprint. Only now
+   does a phrase become a row, and only one.
 
 The texts are shuffled once; steps 1 and 3 read the same shuffle files. Blocks and buckets grow in number, not in size.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -26,13 +29,11 @@ from pyspark.sql.types import StructType
 
 from wickline.llm.buffers import Words, from_binary, offsets_of, ranges, releasing, to_binary, to_list
 from wickline.llm.counting import TextBlocks
-from wickline.llm.parcels import PARCEL_SCHEMA, pack, sort_and_pack, unpack
+from wickline.llm.parcels import PARCEL_SCHEMA, Post
 from wickline.operators.arrow import ColumnValues, map_groups
 
-FAN_OUT_SETTING = "spark.wickline.parcelsPerBlock"
 UNKNOWN_LANGUAGE = "und"
 
-_FAN_OUT = 2**14
 # A bucket's few million records are spread over this many fingerprints, so chance adds less than one to a sum.
 _BUCKET_BITS = 24
 # A phrase reaches neither across these marks nor across a line break.
@@ -41,7 +42,6 @@ _FOLDED = bytes.maketrans(
     (ascii_uppercase + _PIECE_ENDS).encode(), (ascii_lowercase + "\n" * len(_PIECE_ENDS)).encode()
 )
 
-_RECORD = np.dtype([("fingerprint", "<i8"), ("count", "<u4"), ("block", "<u4"), ("first", "<u4"), ("n_words", "u1")])
 _COUNT_SCHEMA = "lang string, phrase string, count bigint"
 
 
@@ -52,29 +52,29 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFra
     lower-cased. Overlapping occurrences all count. Each language with words also has a row with a null phrase, which
     counts them all. A null language is `und`. A text of any length is read whole, by one task.
     """
-    if not 1 <= max_words <= np.iinfo(_RECORD["n_words"]).max:
-        raise ValueError(f"A phrase cannot have up to {max_words} words.")
-    texts = docs.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    blocks = TextBlocks.of(texts)
-    fan_out = int(docs.sparkSession.conf.get(FAN_OUT_SETTING, str(_FAN_OUT)))
-    census = _Census(min_count, max_words, math.ceil(blocks.n_blocks / 2), fan_out)
-
-    def delivered(parcels: DataFrame) -> DataFrame:
-        return parcels.repartition(blocks.n_tasks, "address")
-
-    parcels = map_groups(blocks.frame, ["block"], lambda rows: releasing(census.send, rows), PARCEL_SCHEMA)
-    if census.buckets_per_relay > 1:
-        parcels = map_groups(delivered(parcels), ["address"], lambda rows: releasing(_relay, rows), PARCEL_SCHEMA)
-    answers = map_groups(delivered(parcels), ["address"], lambda rows: releasing(census.answer, rows), PARCEL_SCHEMA)
-    by_block = answers.withColumn("block", F.col("address").cast("int")).repartitionById(blocks.n_tasks, "block")
-    schema = to_arrow_schema(StructType.fromDDL(_COUNT_SCHEMA))
+    spark, language = docs.sparkSession, F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")
+    blocks = TextBlocks.of(docs.select("doc_id", language, "text"))
+    buckets_per_length = math.ceil(blocks.n_blocks / 2)
+    census = _Census(
+        min_count,
+        max_words,
+        buckets_per_length,
+        fingerprints=Post.of(spark, max_words * buckets_per_length, "fingerprint", "count", "block", "first"),
+        pointers=Post.of(spark, blocks.n_blocks, "bucket", "count", "first"),
+        phrases=Post.of(spark, max_words * buckets_per_length, "count", has_text=True),
+    )
+    parcel_schema = to_arrow_schema(StructType.fromDDL(PARCEL_SCHEMA))
+
+    def step(rows: DataFrame, key: str, function: Callable, schema: str = PARCEL_SCHEMA) -> DataFrame:
+        return map_groups(rows, [key], partial(releasing, function), schema)
 
     def spell(rows: pa.Table, received: pa.Table) -> pa.Table:
-        return pa.table(dict(releasing(_spell, rows, received)), schema=schema)
+        return pa.table(dict(releasing(census.spell, rows, received)), schema=parcel_schema)
 
-    spelt = blocks.frame.groupBy("block").cogroup(by_block.groupBy("block")).applyInArrow(spell, _COUNT_SCHEMA)
-    totals = spelt.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return totals.where(F.col("count") >= F.when(F.col("phrase").isNull(), 1).otherwise(min_count))
+    fingerprints = census.fingerprints.deliver(step(blocks.frame, "block", census.fingerprint), blocks.n_tasks)
+    pointers = census.pointers.deliver(step(fingerprints, "address", census.select), blocks.n_tasks)
+    spelt = blocks.frame.groupBy("block").cogroup(pointers.groupBy("address")).applyInArrow(spell, PARCEL_SCHEMA)
+    return step(census.phrases.deliver(spelt, blocks.n_tasks), "address", census.verify, _COUNT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -100,10 +100,13 @@ class _Block:
         bounds = np.searchsorted(self.words.starts, np.sort(breaks))
         return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(self.language))
 
+    @property
+    def language_hashes(self) -> np.ndarray:
+        return np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in self.languages.to_pylist()], np.uint64)
+
     def fingerprints(self, first: np.ndarray, n_words: int) -> np.ndarray:
         """A hash of each n-gram and its language."""
-        salts = np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in self.languages.to_pylist()], np.uint64)
-        return next(self.words.run_hashes(first, first + n_words)) + salts[self.language[first]]
+        return next(self.words.run_hashes(first, first + n_words)) + self.language_hashes[self.language[first]]
 
     def changes(self, first: np.ndarray, n_words: int) -> np.ndarray:
         """The positions in a list of n-grams at which the words or the language differ from those before."""
@@ -120,62 +123,62 @@ class _Census:
     min_count: int
     max_words: int
     buckets_per_length: int
-    fan_out: int
+    fingerprints: Post
+    pointers: Post
+    phrases: Post
 
-    @property
-    def buckets_per_relay(self) -> int:
-        """With more buckets than `fan_out`, parcels would hold only a few records, so relays gather them on the way."""
-        n_buckets = self.max_words * self.buckets_per_length
-        return 1 if n_buckets <= self.fan_out else math.isqrt(n_buckets) + 1
-
-    def send(self, rows: pa.Table) -> ColumnValues:
-        """The parcels with all of a block's records."""
-        block, number, width = _Block.of(rows), rows["block"][0].as_py(), self.buckets_per_relay
+    def fingerprint(self, rows: pa.Table) -> ColumnValues:
+        """The parcels with the records of all of a block's n-grams."""
+        block, number = _Block.of(rows), rows["block"][0].as_py()
         room, parcels = block.room(), []
         for n_words in range(1, self.max_words + 1):
             records = self._records(block, np.flatnonzero(room >= n_words), n_words)
-            records["block"] = number
-            parcels.append(pack(records, _buckets(records) // width * width + number % width))
+            records["block"] = np.full(len(records["first"]), number, np.uint32)
+            parcels.append(self.fingerprints.send(pa.table(records), number))
         return {name: [value for some in parcels for value in some[name]] for name in parcels[0]}
 
-    def answer(self, parcels: pa.Table) -> ColumnValues:
-        """A bucket's records of frequent fingerprints, addressed to their blocks."""
-        records = unpack(parcels, _RECORD)
+    def select(self, parcels: pa.Table) -> ColumnValues:
+        """The pointers of a bucket's frequent fingerprints, addressed to their blocks."""
+        records = self.fingerprints.open(parcels)
         _, fingerprint = np.unique(records["fingerprint"], return_inverse=True)
-        frequent = records[np.bincount(fingerprint, records["count"])[fingerprint] >= self.min_count]
-        return sort_and_pack(frequent, frequent["block"].astype(np.int64))
-
-    def _records(self, block: _Block, first: np.ndarray, n_words: int) -> np.ndarray:
-        """The records of the n-grams that begin at the given words, in the order of their fingerprints."""
-        span = self.buckets_per_length << _BUCKET_BITS
-        fingerprints = (block.fingerprints(first, n_words) % span).astype(np.int64) + (n_words - 1) * span
-        order = np.argsort(fingerprints)
+        frequent = records.filter(np.bincount(fingerprint, records["count"])[fingerprint] >= self.min_count)
+        returned = frequent.rename_columns({"block": "address", "address": "bucket"})
+        return self.pointers.send(returned, parcels["address"][0].as_py())
+
+    def spell(self, rows: pa.Table, parcels: pa.Table) -> ColumnValues:
+        """What a block's pointers lead to, as a phrase, a line break and a language. No phrase stands for all words."""
+        block, pointers = _Block.of(rows), self.pointers.open(parcels)
+        bucket, count, first = (pointers[name].to_numpy().astype(np.int64) for name in ("bucket", "count", "first"))
+        n_words, every_language = bucket // self.buckets_per_length + 1, np.arange(len(block.languages))
+        words = block.words.vocabulary.take(block.words.codes[ranges(first, n_words)]).cast(pa.string())
+        phrases = pc.binary_join(to_list(words, offsets_of(np.append(n_words, 0 * every_language))), " ")
+        languages = block.languages.take(np.append(block.language[first], every_language))
+        records = {
+            "address": np.append(bucket, (block.language_hashes % self.buckets_per_length).astype(np.int64)),
+            "count": np.append(count, np.bincount(block.language, minlength=len(every_language))),
+            "text": pc.binary_join_element_wise(phrases, languages, "\n"),
+        }
+        return self.phrases.send(pa.table(records), rows["block"][0].as_py())
+
+    def verify(self, parcels: pa.Table) -> ColumnValues:
+        """A bucket's phrases that are frequent by their words, and not just by their fingerprint."""
+        totals = self.phrases.open(parcels).group_by("text", use_threads=False).aggregate([("count", "sum")])
+        parts, count = pc.split_pattern(totals["text"].cast(pa.string()), "\n", max_splits=1), totals["count_sum"]
+        phrase, lang = pc.list_element(parts, 0), pc.list_element(parts, 1)
+        is_total = pc.equal(phrase, "")
+        found = {"lang": lang, "phrase": pc.if_else(is_total, None, phrase), "count": count}
+        is_frequent = count.to_numpy() >= np.where(is_total, 1, self.min_count)
+        return {name: column.filter(is_frequent) for name, column in found.items()}
+
+    def _records(self, block: _Block, first: np.ndarray, n_words: int) -> dict[str, np.ndarray]:
+        """The records of the n-grams that begin at the given words, in the order of bucket and fingerprint."""
+        hashes = (block.fingerprints(first, n_words) % (self.buckets_per_length << _BUCKET_BITS)).astype(np.int64)
+        order = np.argsort(hashes)
         distinct = block.changes(first[order], n_words)
-        records = np.zeros(len(distinct), _RECORD)
-        records["fingerprint"], records["first"] = fingerprints[order[distinct]], first[order[distinct]]
-        records["count"], records["n_words"] = np.diff(distinct, append=len(first)), n_words
-        return records
-
-
-def _buckets(records: np.ndarray) -> np.ndarray:
-    return records["fingerprint"] >> _BUCKET_BITS
-
-
-def _relay(parcels: pa.Table) -> ColumnValues:
-    records = unpack(parcels, _RECORD)
-    return sort_and_pack(records, _buckets(records))
-
-
-def _spell(rows: pa.Table, parcels: pa.Table) -> ColumnValues:
-    """The phrases that a block's returned records point to, and its number of words in each language."""
-    block, records = _Block.of(rows), unpack(parcels, _RECORD)
-    first, n_words = records["first"].astype(np.int64), records["n_words"]
-    words = block.words.vocabulary.take(block.words.codes[ranges(first, n_words)]).cast(pa.string())
-    n_languages = len(block.languages)
-    return {
-        "lang": pa.chunked_array([block.languages.take(block.language[first]), block.languages]),
-        "phrase": pa.chunked_array(
-            [pc.binary_join(to_list(words, offsets_of(n_words)), " "), pa.nulls(n_languages, pa.string())]
-        ),
-        "count": np.concatenate([records["count"], np.bincount(block.language, minlength=n_languages)]),
-    }
+        bucket, fingerprint = np.divmod(hashes[order[distinct]], 1 << _BUCKET_BITS)
+        return {
+            "address": (n_words - 1) * self.buckets_per_length + bucket,
+            "fingerprint": fingerprint,
+            "count": np.diff(distinct, append=len(first)),
+            "first": first[order[distinct]],
+        }
