@@ -1,14 +1,18 @@
 """The arithmetic that tasks run during training, checked without Spark."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from wickline.models.backprop import Architecture, loss_gradient
+from wickline.models.blocks import Block
 from wickline.models.history import History, Scores, count_classes, decode, encode
 from wickline.models.linear import Fit, Prior, curvature, probabilities
+from wickline.models.network import Network
+from wickline.operators.labels import TRAINING_LABELS
 
 
 def history_of(val_losses):
@@ -81,3 +85,14 @@ def test_a_samples_dropout_does_not_depend_on_its_company():
     for own, shared in zip(alone, together):
         np.testing.assert_array_equal(own[..., 0], shared[..., 1])
     assert (np.mean(together[0] == 0), together[0].mean()) == pytest.approx((0.3, 1), abs=0.03)
+
+
+@pytest.mark.parametrize("spread", [1, 1e-9])
+def test_ranking_picks_the_class_that_double_precision_picks_even_in_close_calls(spread):
+    random, architecture = np.random.default_rng(0), Architecture(lstm1=3, lstm2=2, dense=4)
+    matrices = architecture.matrices(random.normal(size=architecture.initial_weights(2, random).shape), 2)
+    matrices[-1][:] = 1 + spread * matrices[-1]
+    values = random.normal(size=(323, 2))
+    values[100] = 1e200, -1e199
+    network, block = Network("made up", ("a", "b"), TRAINING_LABELS, matrices), Block(values, pa.nulls(300), None)
+    np.testing.assert_array_equal(network.rank(block).argmax(axis=1), network.predict(block).argmax(axis=1))

@@ -10,7 +10,6 @@ from wickline.errors import MissingColumnError, MissingInputError
 from wickline.jobs.scoring import evaluate_model
 from wickline.models.evaluation import held_out_blocks
 from wickline.operators.labels import TRAINING_LABELS
-from wickline.operators.samples import as_vectors
 from wickline.plans import models, streams
 from wickline.plans.bars_sql import MERGED_BARS
 from wickline.sources.tables import PRICE_BARS, SAVED_MODELS
@@ -61,8 +60,8 @@ def test_evaluation_report(scored_tables):
 
 
 def test_evaluation_packs_only_the_test_rows_and_their_context(spark):
-    vectors = as_vectors(market.bars_frame(spark, market.walk("X", 430)), ["close"])
-    (block,) = held_out_blocks(vectors, ["close"], TRAINING_LABELS).frame.collect()
+    bars = market.bars_frame(spark, market.walk("X", 430))
+    (block,) = held_out_blocks(bars, ["close"], TRAINING_LABELS).frame.collect()
     assert [sample.seq_idx for sample in block.samples] == list(range(320, 400))
     assert len(np.frombuffer(block["values"])) == 80 + 23
 

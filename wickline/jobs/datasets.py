@@ -1,6 +1,5 @@
 """Jobs that store features and training samples."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,7 @@ from wickline.operators.arrow import local_frame
 from wickline.operators.features import FEATURES, INDICATOR_COLUMNS, build_features, drop_incomplete
 from wickline.operators.labels import TRAINING_LABELS, Labelling
 from wickline.operators.resample import roll_up
-from wickline.operators.samples import Samples, as_vectors, feature_rows, labelled_samples, sequences
-from wickline.operators.scaling import doubles
+from wickline.operators.samples import Samples, as_vectors, labelled_samples, sequences, stored_feature_table
 from wickline.sources.bar_csv import read_series_csv, write_series_csv
 from wickline.sources.tables import PRICE_BARS
 from wickline.storage import exists, write_table
@@ -62,23 +60,24 @@ def stored_features(spark: SparkSession, data: str) -> tuple[str, ...]:
     return FEATURES if table is None else tuple(name for name in table.columns if name not in BAR_KEY)
 
 
-def read_vectors(spark: SparkSession, data: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Feature vectors from a feature table, in Parquet or CSV, or from features built of plain Parquet bars.
+def read_features(spark: SparkSession, data: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The close and some features from a feature table, in Parquet or CSV, or as built of plain Parquet bars.
 
-    Rows of a feature table that lack the close or one of the features are left out.
+    Rows of a feature table that lack one of these are left out.
     """
     table = _feature_table(spark, data)
     if table is None:
-        return feature_rows(PRICE_BARS.read(spark, data), features)
-    vectors = as_vectors(require_columns(table, ["close"], data), features)
-    # The test is unknown, and so fails, for a vector that holds a null.
-    return drop_incomplete(vectors, ["close"]).where(~F.array_contains(doubles(vectors), math.nan))
+        return stored_feature_table(PRICE_BARS.read(spark, data), features)
+    wanted = list(dict.fromkeys([*features, "close"]))
+    return drop_incomplete(require_columns(table, wanted, data).selectExpr(*BAR_KEY, *map(quoted, wanted)))
 
 
-def read_samples(spark: SparkSession, data: str, labelling: Labelling) -> Samples:
-    """Unscaled, labelled samples of all the `stored_features`."""
-    features = stored_features(spark, data)
-    return labelled_samples(read_vectors(spark, data, features), features, labelling)
+def read_samples(
+    spark: SparkSession, data: str, labelling: Labelling, features: Sequence[str] | None = None
+) -> Samples:
+    """Unscaled, labelled samples of the given features, by default all the `stored_features`."""
+    features = features or stored_features(spark, data)
+    return labelled_samples(as_vectors(read_features(spark, data, features), features), features, labelling)
 
 
 def store_dataset(

@@ -17,6 +17,8 @@ from wickline.operators.labels import Labelling
 
 # Scoring takes as many samples at once as keep one step's gates within a core's cache.
 _GATE_VALUES_AT_ONCE = 51_200
+# Single precision moves a probability by about a millionth. A lead below this is not left to it.
+_SAFE_LEAD = 1e-3
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,18 @@ class Network:
         """Class probabilities for a block whose features are in the model's order."""
         return predict_windows(self.matrices, block.windows)
 
+    def rank(self, block: Block) -> np.ndarray:
+        """Rougher probabilities with the same likeliest class, in under half the time.
+
+        All samples are scored in single precision, and the close calls once more in double.
+        """
+        with np.errstate(over="ignore", invalid="ignore"):
+            result = predict_windows([matrix.astype(np.float32) for matrix in self.matrices], block.windows)
+        second, first = np.sort(result, axis=1)[:, -2:].T
+        is_close = ~(first - second > _SAFE_LEAD)
+        result[is_close] = predict_windows(self.matrices, block.windows[is_close])
+        return result
+
 
 def predict_windows(matrices: Sequence[np.ndarray], windows: np.ndarray) -> np.ndarray:
     """Class probabilities for sequences that are given as an array (sample, row, feature)."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.columns import BAR_KEY, OHLCV, SERIES_KEY
+from wickline.columns import BAR_KEY, OHLCV, SERIES_KEY, quoted
 from wickline.errors import MissingColumnError
 from wickline.operators.candles import ALL_PATTERNS, Candles, flag_array, flag_column
 from wickline.operators.indicators import (
@@ -42,7 +42,7 @@ CONTEXT_ROWS = lookback_of(_ALL_INDICATORS)
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any of the columns, by default all. Infinities stay."""
-    return rows.dropna(subset=None if columns is None else list(columns))
+    return rows.dropna(subset=list(map(quoted, rows.columns if columns is None else columns)))
 
 
 def is_feature_row() -> Column:

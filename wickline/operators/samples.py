@@ -26,7 +26,7 @@ from wickline.operators.scaling import (
 )
 from wickline.operators.segments import ROW, SERIES_ROWS, Segments, segment, segment_numbered, task_count
 from wickline.operators.splits import DEFAULT_HOLDOUT, TEST, Holdout
-from wickline.storage import checkpoint, materialize
+from wickline.storage import checkpoint, checkpoint_measured, materialize
 
 SEQUENCE_LENGTH = 24
 ROWS_PER_BLOCK = 512
@@ -109,11 +109,6 @@ def stored_feature_table(bars: DataFrame, features: Sequence[str] = FEATURES) ->
     return table.selectExpr(*narrowed)
 
 
-def feature_rows(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The `stored_feature_table` of the bars as the input of `labelled_samples`."""
-    return as_vectors(stored_feature_table(bars, features), features)
-
-
 def as_vectors(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """A stored feature table as the input of `labelled_samples`. Only the named columns become features."""
     return compact_vector(table, features, [*BAR_KEY, "close"])
@@ -136,19 +131,25 @@ def labelled_samples(
 
 
 def held_out_samples(
-    vectors: DataFrame, features: Sequence[str], labelling: Labelling | ReturnBands
+    table: DataFrame, features: Sequence[str], labelling: Labelling | ReturnBands
 ) -> tuple[Samples, DataFrame]:
-    """The test split of `labelled_samples`, and all labelled vectors, to fit a scaler on.
+    """From a feature table: the test split of `labelled_samples`, and all labelled rows, to fit a scaler on.
 
-    Rows are labelled and numbered without their vectors. Only those that a test sample reads are then shuffled.
+    Rows are labelled and numbered by their closes alone. Only those that a test sample reads are then turned into
+    vectors, and they are searched for copies only if a count shows that there are any.
     """
-    outline = labelled_samples(vectors.withColumn(VECTOR, F.lit(None)), features, labelling)
+    require_columns(table, features, "the feature table")
+    outline = labelled_samples(table.select(*BAR_KEY, "close", F.lit(None).alias(VECTOR)), features, labelling)
     tests = outline.ending_where(F.col("split") == TEST)
-    needed = checkpoint(tests.rows.where(F.col(ROW) > F.col("_test_row") - tests.length).drop(VECTOR))
+    needed = tests.rows.where(F.col(ROW) > F.col("_test_row") - tests.length).drop(VECTOR)
+    needed, measured = checkpoint_measured(needed, n="count(*)")
     spans = needed.groupBy("symbol").agg(F.min("ts").alias("_first_needed"), F.max("ts").alias("_last_labelled"))
-    labelled = attach(vectors, spans, ["symbol"]).where("ts <= _last_labelled AND close != 0")
-    wanted = labelled.where("ts >= _first_needed").select(*BAR_KEY, VECTOR).dropDuplicates(list(BAR_KEY))
-    return replace(tests, rows=needed.join(wanted, list(BAR_KEY))), labelled
+    labelled = attach(table, spans, ["symbol"]).where("ts <= _last_labelled AND close != 0")
+
+    wanted = labelled.where("ts >= _first_needed")
+    if wanted.count() > (measured["n"] or 0):
+        wanted = wanted.dropDuplicates(list(BAR_KEY))
+    return replace(tests, rows=needed.join(compact_vector(wanted, features, BAR_KEY), list(BAR_KEY))), labelled
 
 
 def bar_samples(bars: DataFrame, labelling: Labelling = TRAINING_LABELS) -> Samples:

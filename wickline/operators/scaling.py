@@ -59,9 +59,9 @@ class MinMaxScaler:
     ranges: Lookup
 
     @classmethod
-    def fit(cls, vectors: DataFrame, features: Sequence[str]) -> "MinMaxScaler":
-        """Measure the ranges of the rows of a `feature_vector`."""
-        ranges = _per_feature(vectors, len(features), "max(ts) AS fitted_until", lowest="min", highest="max")
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "MinMaxScaler":
+        """Measure the ranges of rows that hold the features as columns, or else as a `feature_vector`."""
+        ranges = _per_feature(rows, features, "max(ts) AS fitted_until", lowest="min", highest="max")
         return cls(tuple(features), Lookup.of(ranges))
 
     @classmethod
@@ -87,9 +87,13 @@ class MinMaxScaler:
         if self.features != tuple(features):
             raise ValueError("The scaler was fitted on other features.")
 
-    def scaled_means(self, vectors: DataFrame) -> Lookup:
-        """Per symbol, the `means` of the features after scaling."""
-        return Lookup.of(_per_feature(self.transform(vectors), len(self.features), means="avg"))
+    def scaled_means(self, rows: DataFrame) -> Lookup:
+        """Per symbol, the `means` of the features after scaling, for the rows that the scaler was fitted on."""
+        means = _per_feature(rows, self.features, "max(ts) AS ts", **{VECTOR: "avg"})
+        # Rounding may carry the mean of a constant out of its range, which is zero.
+        within = F.expr(f"transform({VECTOR}, (x, i) -> least(greatest(x, lowest[i]), highest[i]))").alias(VECTOR)
+        bounded = self.ranges.join_to(means, ["symbol"], salt_by=None).select(*BAR_KEY, within)
+        return Lookup.of(self.transform(bounded).selectExpr("symbol", f"{VECTOR} AS means"))
 
     def transform(self, vectors: DataFrame, feature_range: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
         """Scale the vectors, without clipping. A zero range counts as 1. Rows of unknown symbols are dropped."""
@@ -101,8 +105,7 @@ class MinMaxScaler:
 
 def minmax_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """What a scaler learns from the rows, as one row per symbol and feature."""
-    vectors = feature_vector(rows, features, BAR_KEY)
-    ranges = _per_feature(vectors, len(features), "count(*) AS n_bars", min_value="min", max_value="max")
+    ranges = _per_feature(rows, features, "count(*) AS n_bars", min_value="min", max_value="max")
     named = ranges.withColumn("feature", F.lit(list(features)))
     return named.select("symbol", F.inline(F.arrays_zip("feature", "min_value", "max_value")), "n_bars")
 
@@ -115,7 +118,7 @@ def scale_minmax(
 ) -> DataFrame:
     """Scale feature columns in place by their ranges in `fit_on`, by default in the rows themselves."""
     others = [name for name in rows.columns if name not in features]
-    scaler = MinMaxScaler.fit(feature_vector(rows if fit_on is None else fit_on, features, BAR_KEY), features)
+    scaler = MinMaxScaler.fit(rows if fit_on is None else fit_on, features)
     scaled = scaler.transform(feature_vector(rows, features, others), feature_range)
     return scaled.selectExpr(*others, *(f"{VECTOR}[{i}] AS {name}" for i, name in enumerate(features)))
 
@@ -134,13 +137,17 @@ def with_trailing_scale(series: Segments, features: Sequence[str], rows: int) ->
     return series.with_formulas(extremes).with_formulas({VECTOR: f"array({', '.join(shares)})"})
 
 
-def _per_feature(vectors: DataFrame, width: int, *others: str, **functions: str) -> DataFrame:
+def _per_feature(rows: DataFrame, features: Sequence[str], *others: str, **functions: str) -> DataFrame:
     """Per symbol, an array for each aggregate function with its value for every feature, and the `others`.
 
     This is a single aggregation, in which each input task reduces its rows to one per symbol before the shuffle.
     """
+    if VECTOR in rows.columns and not set(features) <= set(rows.columns):
+        rows, values = widened(rows), [f"{VECTOR}[{i}]" for i in range(len(features))]
+    else:
+        rows, values = require_columns(rows, features, "the feature table"), list(map(quoted, features))
     arrays = (
-        f"array({', '.join(f'{function}({VECTOR}[{i}])' for i in range(width))}) AS {name}"
+        f"array({', '.join(f'double({function}({value}))' for value in values)}) AS {name}"
         for name, function in functions.items()
     )
-    return widened(vectors).groupBy("symbol").agg(*map(F.expr, (*arrays, *others)))
+    return rows.groupBy("symbol").agg(*map(F.expr, (*arrays, *others)))

@@ -17,7 +17,7 @@ from wickline.operators.bars import distinct_bars, tail
 from wickline.operators.features import CONTEXT_ROWS, feature_history, feature_table, is_feature_row
 from wickline.operators.lookup import Lookup
 from wickline.operators.samples import SEQUENCE_LENGTH, every_window
-from wickline.operators.scaling import MinMaxScaler, feature_vector
+from wickline.operators.scaling import MinMaxScaler
 from wickline.operators.segments import ROW
 from wickline.operators.upsert import accepted_updates, rejected_updates, unversioned, winning_versions
 from wickline.sources.tables import BAR_UPDATES, PRICE_BARS
@@ -99,9 +99,8 @@ def _start(spark: SparkSession, bars: str, model: Model, output: str) -> str:
         _bars(spark, output).append(0, unversioned(distinct_bars(stored)))
         features.append(0, feature_history(stored))
         _signals(spark, output).append(0, stored.limit(0).selectExpr(*BAR_KEY, "array(0D) AS probability"))
-        vectors = feature_vector(feature_table(features.added_by(0)), model.features, BAR_KEY)
         with saved.writing() as folder:
-            MinMaxScaler.fit(vectors, model.features).save(f"{folder}/ranges")
+            MinMaxScaler.fit(feature_table(features.added_by(0)), model.features).save(f"{folder}/ranges")
     return f"{saved.current_path('scaler')}/ranges"
 
 
