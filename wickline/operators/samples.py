@@ -52,7 +52,7 @@ class Samples:
     def from_frame(cls, frame: DataFrame) -> "Samples":
         """The samples that `to_frame` gave."""
         facts = require_columns(frame, ["seq_idx", VECTOR], "the windows").schema["seq_idx"].metadata
-        labelling = Labelling(facts["horizon"], facts["threshold"]) if "horizon" in facts else None
+        labelling = Labelling(facts["horizon"], facts["threshold"]) if "threshold" in facts else None
         rows = frame.withMetadata("seq_idx", {})
         return cls(rows, tuple(facts["features"]), facts["n_rows"], facts["length"], labelling)
 
