@@ -42,7 +42,11 @@ CONTEXT_ROWS = lookback_of(_ALL_INDICATORS)
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any of the columns, by default all. Infinities stay."""
-    return rows.dropna(subset=list(map(quoted, rows.columns if columns is None else columns)))
+    # `dropna` makes one condition of all columns, and Catalyst would derive a copy for every subset of renamed ones.
+    kinds, names = dict(rows.dtypes), rows.columns if columns is None else columns
+    known = [f"{quoted(name)} IS NOT NULL" for name in names]
+    known += [f"NOT isnan({quoted(name)})" for name in names if kinds[name] in ("float", "double")]
+    return rows.where(" AND ".join(known or ["true"]))
 
 
 def is_feature_row() -> Column:
