@@ -89,9 +89,9 @@ class MinMaxScaler:
 
     def scaled_means(self, rows: DataFrame) -> Lookup:
         """Per symbol, the `means` of the features after scaling, for the rows that the scaler was fitted on."""
-        means = _per_feature(rows, self.features, "max(ts) AS ts", **{VECTOR: "avg"})
+        means = _per_feature(rows, self.features, "max(ts) AS ts", means="avg")
         # Rounding may carry the mean of a constant out of its range, which is zero.
-        within = F.expr(f"transform({VECTOR}, (x, i) -> least(greatest(x, lowest[i]), highest[i]))").alias(VECTOR)
+        within = F.expr("transform(means, (x, i) -> least(greatest(x, lowest[i]), highest[i]))").alias(VECTOR)
         bounded = self.ranges.join_to(means, ["symbol"], salt_by=None).select(*BAR_KEY, within)
         return Lookup.of(self.transform(bounded).selectExpr("symbol", f"{VECTOR} AS means"))
 
@@ -147,7 +147,7 @@ def _per_feature(rows: DataFrame, features: Sequence[str], *others: str, **funct
     else:
         rows, values = require_columns(rows, features, "the feature table"), list(map(quoted, features))
     arrays = (
-        f"array({', '.join(f'double({function}({value}))' for value in values)}) AS {name}"
+        f"array({', '.join(f'{function}(double({value}))' for value in values)}) AS {name}"
         for name, function in functions.items()
     )
     return rows.groupBy("symbol").agg(*map(F.expr, (*arrays, *others)))
