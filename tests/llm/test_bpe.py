@@ -3,6 +3,8 @@
 import hashlib
 import json
 import random
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.llm.corpus import ODD_TEXTS, bag, cluttered, frame, text
 from wickline.errors import WicklineError
@@ -155,6 +158,11 @@ def test_what_cannot_be_streamed_is_refused():
         compiled([(b"ab", b"c"), (b"a", b"b")])
 
 
+def test_a_vocabulary_reaches_workers_that_have_no_copy_of_the_package():
+    script = "import pickle, sys; sys.modules['wickline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(Encoder(VOCABULARY)), check=True)
+
+
 def test_documents_make_the_round_trip(session):
     texts = [*ODD_TEXTS, text(1, 30_000), "it's<|endoftext|>", "<|endof", "text|>", ""]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]

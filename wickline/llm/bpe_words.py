@@ -7,7 +7,6 @@ English contraction, or a special token. Each cut depends only on a few characte
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -82,7 +81,6 @@ def _cut_contractions(points: np.ndarray, is_edge: np.ndarray, is_cut: np.ndarra
         is_cut[at + 1], is_cut[at + 1 + len(ending)] = False, True
 
 
-@cache
 def _character_classes() -> np.ndarray:
     """The classes by the Unicode version of the `tokenizers` library, which need not be Python's."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
