@@ -145,9 +145,11 @@ def _per_feature(rows: DataFrame, features: Sequence[str], *others: str, **funct
     if VECTOR in rows.columns and not set(features) <= set(rows.columns):
         rows, values = widened(rows), [f"{VECTOR}[{i}]" for i in range(len(features))]
     else:
-        rows, values = require_columns(rows, features, "the feature table"), list(map(quoted, features))
+        kinds = dict(require_columns(rows, features, "the feature table").dtypes)
+        needs_cast = ("string", "boolean")
+        values = [f"double({quoted(name)})" if kinds[name] in needs_cast else quoted(name) for name in features]
     arrays = (
-        f"array({', '.join(f'{function}(double({value}))' for value in values)}) AS {name}"
+        f"array({', '.join(f'double({function}({value}))' for value in values)}) AS {name}"
         for name, function in functions.items()
     )
     return rows.groupBy("symbol").agg(*map(F.expr, (*arrays, *others)))
