@@ -19,7 +19,7 @@ from wickline.errors import MissingInputError
 from wickline.llm.best_fit import best_fit
 from wickline.llm.queries import packed_pieces, token_sequences
 from wickline.llm.tables import DOCUMENTS
-from wickline.llm.token_shards import Shard, read_sequences, write_token_shards
+from wickline.llm.token_shards import Shard, read_sequences, read_token_table, write_token_shards, write_token_table
 from wickline.llm.tokens import Encoder, Tokenizer
 from wickline.llm.vector_packing import Packing, pack_documents, vector_best_fit
 
@@ -179,6 +179,17 @@ def test_shards_give_back_every_document(session, tmp_path):
     assert {(matrix.dtype.str, matrix.shape[1]) for matrix in matrices} == {("<u2", 60)}
 
 
+def test_the_table_that_spark_writes_equals_the_shards(session, tmp_path):
+    docs, root = cluttered(session, DOCS + DOCS[:20]), f"{tmp_path}/table"
+    write_token_shards(docs, f"{tmp_path}/shards", TOKENIZER, 60, 20_000)
+    written = write_token_table(docs, root, TOKENIZER, 60, 20_000).collect()
+    assert unpacked(written) == {doc_id: ids_of(one) for doc_id, one in DOCS}
+    assert sorted(written) == sorted(read_sequences(session, f"{tmp_path}/shards").collect())
+    assert sorted(written) == sorted(read_token_table(session, root).collect())
+    assert write_token_table(frame(session, []), root, TOKENIZER).isEmpty()
+    assert read_token_table(session, root).isEmpty()
+
+
 def test_shard_files_do_not_depend_on_order_or_partitions(spark, crowded, tmp_path):
     write_token_shards(frame(spark, DOCS), str(tmp_path), TOKENIZER, 60, 20_000)
     write_token_shards(frame(crowded, DOCS[::-1]), str(tmp_path), TOKENIZER, 60, 20_000)

@@ -5,7 +5,8 @@ files, described by `Shard`. An output is a numbered version under its root, wit
 and becomes visible only when it is complete. A shard's content depends only on its pieces, and a file takes its name
 only once it is written, so a task may run twice.
 
-Tasks reach the root through PyArrow, which knows shared mounts, HDFS, S3, GCS and Azure.
+Tasks reach the root through PyArrow, which knows shared mounts, HDFS, S3, GCS and Azure. Where only the session's
+Hadoop settings and credentials give access, `write_token_table` has Spark write the same sequences as Parquet.
 """
 
 import io
@@ -21,12 +22,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wickline.llm.best_fit import best_fit
 from wickline.llm.buffers import from_binary, map_batches, text_size, to_list
 from wickline.llm.tokens import LONGEST_FIRST, SEQUENCE_TOKENS, Tokenizer, token_pieces
 from wickline.operators.arrow import ColumnValues, map_groups, to_lists
-from wickline.storage import Versions, full_uri
+from wickline.storage import Versions, full_uri, write_table
 
 SHARD_TEXT_BYTES = 32 * 2**20
 
@@ -100,16 +103,42 @@ def write_token_shards(
     the files do not depend on order or partitioning. An empty table gives a version without shards.
     """
     spark, id_type = docs.sparkSession, tokenizer.id_type
-    n_shards = max(1, math.ceil(text_size(docs) / shard_text_bytes))
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "text_hash"), F.lit(n_shards)).cast("int")
-    pieces = token_pieces(docs, tokenizer, max_tokens, id_type).withColumn("shard", shard)
+    pieces = _dealt_pieces(docs, tokenizer, max_tokens, shard_text_bytes)
     with Versions(spark, root).writing() as version:
         write = partial(_write, full_uri(spark, version), max_tokens, id_type, tokenizer.end_id)
-        manifest = map_groups(pieces.repartitionById(n_shards, "shard").distinct(), ["shard"], write, _MANIFEST_SCHEMA)
-        manifest.write.mode("overwrite").parquet(f"{version}/manifest")
+        map_groups(pieces, ["shard"], write, _MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{version}/manifest")
     return read_manifest(spark, root)
 
 
+def write_token_table(
+    docs: DataFrame,
+    root: str,
+    tokenizer: Tokenizer,
+    max_tokens: int = SEQUENCE_TOKENS,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+) -> DataFrame:
+    """Pack like `write_token_shards`, but write the rows of `read_sequences` as Parquet, and return a scan of them.
+
+    The table is the next version under `root`. Spark writes it, so any file system that the session can reach will do.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.Table.from_batches(batches).sort_by(LONGEST_FIRST)
+        for columns in _sequences(pieces["shard"][0].as_py(), _pack(pieces, max_tokens, id_type, pad_id)):
+            yield pa.record_batch(dict(columns), schema=arrow_schema)
+
+    id_type, pad_id = tokenizer.id_type, tokenizer.end_id
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_SEQUENCE_SCHEMA))
+    shards = _dealt_pieces(docs, tokenizer, max_tokens, shard_text_bytes).groupBy("shard")
+    with Versions(docs.sparkSession, root).writing() as version:
+        return write_table(shards.applyInArrow(pack, _SEQUENCE_SCHEMA), f"{version}/sequences")
+
+
+def read_token_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version that `write_token_table` has finished under `root`."""
+    return spark.read.schema(_SEQUENCE_SCHEMA).parquet(f"{Versions(spark, root).current_path('token table')}/sequences")
+
+
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """A row per shard of the newest version: `shard`, `n_sequences`, `n_pieces`, `n_tokens` and its `folder`."""
     version = full_uri(spark, Versions(spark, root).current_path("token shards"))
@@ -128,6 +157,14 @@ def read_sequences(spark: SparkSession, root: str) -> DataFrame:
     return map_batches(shards, _read, _SEQUENCE_SCHEMA)
 
 
+def _dealt_pieces(docs: DataFrame, tokenizer: Tokenizer, max_tokens: int, shard_text_bytes: int) -> DataFrame:
+    """The distinct `token_pieces` with their ids, in a partition per `shard`."""
+    n_shards = max(1, math.ceil(text_size(docs) / shard_text_bytes))
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "text_hash"), F.lit(n_shards)).cast("int")
+    pieces = token_pieces(docs, tokenizer, max_tokens, tokenizer.id_type).withColumn("shard", shard)
+    return pieces.repartitionById(n_shards, "shard").distinct()
+
+
 def _open(folder: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and path for a location as Hadoop spells it."""
     is_path = folder.startswith("/")
