@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.joins import join_groups
-from wickline.storage import checkpoint
+from wickline.storage import checkpoint, materialize
+
+# A checkpoint keeps Spark's size estimate, which every step squares, until planning takes longer than the work.
+# A written table starts from its true size again.
+_STEPS_PER_TABLE = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     An id that is the smallest of its component has no row. Links may repeat and point either way.
     """
     edges = _edges(links)
-    steps = cycle([_small_star, _large_star])
+    steps = enumerate(cycle([_small_star, _large_star]), 1)
     while not _are_stars(edges):
-        edges = _edges(next(steps)(edges))
+        number, step = next(steps)
+        edges = _edges(step(edges) if number % _STEPS_PER_TABLE else materialize(step(edges), "links"))
     return edges.toDF("doc_id", "component_id")
 
 
