@@ -7,7 +7,8 @@ one with the least estimated cost. Sets that link always share a key.
 No list is expanded into pairs. Lists that begin with the same set form a *neighbourhood*, to which each member is sent
 once, and a task counts the overlaps from its inverted lists. A neighbourhood that is too large for a task is cut into
 tiles that meet two at a time. When only components are wanted, the sets that are already known to be connected never
-meet again, so a large family of close copies costs in proportion to its size.
+meet again, so a large family of close copies costs in proportion to its size. The lists of a large family that stays
+unconnected are split by ever larger subsets; see `loose_families`.
 
 In all functions here, A-Z is read as a-z and words are separated by ASCII white space. A text with fewer words than a
 shingle is one shingle. A null or blank text has none and links to nothing, nor does a row with a null `doc_id`. Rows
@@ -16,7 +17,7 @@ and its set counts as several when tiles are filled.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
 from wickline.llm.joins import filter_by, join_groups
+from wickline.llm.loose_families import split_neighbourhoods, trait_sets
 from wickline.llm.shingles import Similarity, shingle_sets
 from wickline.operators.arrow import ColumnValues, map_groups, sorted_by
 from wickline.operators.lookup import Lookup
@@ -40,6 +42,9 @@ NEAR_COPIES = Similarity()
 _TILE_SETS = 512
 _TILE_SET_SHINGLES = 1024
 
+# A neighbourhood is loose if more tiles than this lie outside its largest known component.
+_LOOSE_TILES = 3
+
 # The cost model, in shuffled rows; a subset costs one. A single shingle is less selective than a subset, so it tends
 # to bring a neighbourhood along. The entries of its list are scanned in memory, about a hundred times faster.
 _POSTING_COST = 2.0
@@ -153,18 +158,32 @@ class _Join:
         """The `connected_components` of all links.
 
         At first each tile meets only the next. That settles all neighbourhoods of up to three tiles, and connects the
-        bulk of a larger one. What is left outside its largest component then meets every tile.
+        bulk of the larger ones. What is left outside the largest component of such a one then meets every tile, unless
+        there is so much of it that the neighbourhood is loose.
         """
-        members = checkpoint(self.members)
-        sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_tiles"), F.count("*").alias("n_rows"))
-        tiled, measured = checkpoint_measured(join_groups(members, sizes, ["pivot"]), most="max(n_tiles)")
+        tiled, measured = checkpoint_measured(_with_tile_count(self.members), most="max(n_tiles)")
+        large, any_large = tiled.where("n_tiles > 3"), (measured["most"] or 0) > 3
+        first = tiled.where("n_tiles <= 3").unionByName(_with_tile_count(_thinned(large))) if any_large else tiled
         ring = "array(pmod(hash(set_id), n_tiles), pmod(hash(set_id) + 1L, n_tiles))"
-        meetings = tiled.selectExpr("*", f"explode(if(n_tiles <= 2, array(0L), {ring})) AS meeting")
+        meetings = first.selectExpr("*", f"explode(if(n_tiles <= 2, array(0L), {ring})) AS meeting")
         found = connected_components(self.compare(meetings, _spanning_links).union(self.copies))
-        if (measured["most"] or 0) <= 3:
+        if not any_large:
             return found
-        meetings = _all_meetings(_with_cores(tiled.where("n_tiles > 3"), found))
-        return connected_components(self.compare(meetings, _spanning_links).union(found))
+        unsettled = large.join(found, "doc_id", "left")
+        known = _with_cores(unsettled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+        known, measured = checkpoint_measured(known, any_loose="bool_or(is_loose)")
+        links = self.compare(_all_meetings(known.where("NOT is_loose")), _spanning_links)
+        if measured["any_loose"]:
+            links = links.union(self._loose_links(known.where("is_loose")))
+        return connected_components(links.union(found))
+
+    def _loose_links(self, members: DataFrame) -> DataFrame:
+        """Enough links to connect the members of loose neighbourhoods. They meet by their traits, in split lists."""
+        sets = members.select("set_id", "component_id", "load").distinct().join(self.sets, "set_id")
+        traits = materialize(trait_sets(materialize(sets, "loose-sets")), "trait-sets")
+        meetings = _all_meetings(_with_cores(checkpoint(split_neighbourhoods(traits, self.similarity))))
+        by_traits = replace(self, sets=traits.select(*self.sets.columns, "weights"))
+        return by_traits.compare(meetings, _spanning_links)
 
 
 def _postings(sets: DataFrame, similarity: Similarity, boundary: int) -> DataFrame:
@@ -196,12 +215,29 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     return join_groups(postings.drop("probes"), searched, ["key"]).select("pivot", "set_id").distinct()
 
 
-def _with_cores(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Mark the members of each neighbourhood's largest known component as `is_core`."""
-    known = members.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    parts = known.groupBy("pivot", "component_id").count()
-    cores = parts.groupBy("pivot").agg(F.max_by("component_id", "count").alias("core"), F.sum("count").alias("n_rows"))
-    return join_groups(known, cores, ["pivot"]).withColumn("is_core", F.expr("component_id = core"))
+def _with_tile_count(members: DataFrame) -> DataFrame:
+    """Each member with the `n_tiles` that its neighbourhood fills."""
+    members = checkpoint(members)
+    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_tiles"), F.count("*").alias("n_rows"))
+    return join_groups(members, sizes, ["pivot"])
+
+
+def _thinned(members: DataFrame) -> DataFrame:
+    """Enough members for a first meeting: each set in one neighbourhood, and a tile of each to bridge to the others."""
+    is_first = F.expr("`pivot` = min(`pivot`) OVER (PARTITION BY set_id)")
+    is_bridge = F.pmod(F.xxhash64("pivot", "set_id"), "n_tiles") == 0
+    return members.withColumn("stays", is_first | is_bridge).where("stays").drop("stays", "n_tiles")
+
+
+def _with_cores(members: DataFrame) -> DataFrame:
+    """Mark the members of each neighbourhood's largest known component as `is_core`, and say if it `is_loose`."""
+    parts = members.groupBy("pivot", "component_id").agg(F.sum("load").alias("load"), F.count("*").alias("n_rows"))
+    cores = parts.groupBy("pivot").agg(
+        F.max_by("component_id", "load").alias("core"),
+        (F.sum("load") - F.max("load") > _LOOSE_TILES).alias("is_loose"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+    return join_groups(members, cores, ["pivot"]).withColumn("is_core", F.expr("component_id = core"))
 
 
 def _all_meetings(members: DataFrame) -> DataFrame:

@@ -45,9 +45,13 @@ class Similarity:
         return int(size / self.ratio)
 
     def link_matrix(self, sets: pa.Table) -> np.ndarray:
-        """Which of some rows of `shingle_sets` link to which. No set links to itself."""
+        """Which of some rows of `shingle_sets` link to which. No set links to itself.
+
+        If the rows have `weights`, each of their `shared` values stands for that many shingles.
+        """
         shared = sets["shared"].combine_chunks()
-        overlap = _overlaps(shared.flatten().to_numpy(), offsets_of(shared.value_lengths().to_numpy()))
+        weights = sets["weights"].combine_chunks().flatten().to_numpy() if "weights" in sets.column_names else None
+        overlap = _overlaps(shared.flatten().to_numpy(), offsets_of(shared.value_lengths().to_numpy()), weights)
         sizes = sets["n_shingles"].to_numpy()
         links = overlap * self.ratio.denominator >= (sizes[:, None] + sizes - overlap) * self.ratio.numerator
         np.fill_diagonal(links, False)
@@ -125,22 +129,24 @@ def _describe(similarity: Similarity, doc_ids: pa.ChunkedArray, sets: _Shingles,
     }
 
 
-def _overlaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many values each two different sets have in common, from a scan of their inverted lists."""
+def _overlaps(values: np.ndarray, offsets: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    """The number or weight of the values that each two different sets share, from a scan of their inverted lists."""
     n_sets = len(offsets) - 1
     order = np.argsort(values)
     holder = owners(offsets)[order]
     _, lengths = np.unique(values[order], return_counts=True)
+    worth = np.ones(len(lengths)) if weights is None else weights[order[offsets_of(lengths)[:-1]]].astype(float)
     is_long = lengths > max(1, _LONG_LIST_SHARE * n_sets)
 
     pairs = np.zeros(n_sets * n_sets)
-    list_end = np.repeat(np.cumsum(lengths), lengths)
+    list_end, entry_worth = np.repeat(np.cumsum(lengths), lengths), np.repeat(worth, lengths)
     entries, distance = np.flatnonzero(np.repeat(~is_long, lengths)), 1
     while len(entries := entries[entries + distance < list_end[entries]]):
-        np.add.at(pairs, holder[entries] * n_sets + holder[entries + distance], 1.0)
+        np.add.at(pairs, holder[entries] * n_sets + holder[entries + distance], entry_worth[entries])
         distance += 1
     pairs = pairs.reshape(n_sets, n_sets)
 
     incidence = np.zeros((n_sets, is_long.sum()))
     incidence[holder[np.repeat(is_long, lengths)], owners(offsets_of(lengths[is_long]))] = 1
-    return pairs + pairs.T + incidence @ incidence.T
+    weighted = incidence if weights is None else incidence * worth[is_long]
+    return pairs + pairs.T + weighted @ incidence.T
