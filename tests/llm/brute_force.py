@@ -85,7 +85,7 @@ def pattern_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, regex, group, least in kinds
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
