@@ -7,12 +7,14 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from tests import brute_force
 from wickline.models.backprop import Architecture, loss_gradient
 from wickline.models.blocks import Block
 from wickline.models.history import History, Scores, count_classes, decode, encode
 from wickline.models.linear import Fit, Prior, curvature, probabilities
-from wickline.models.network import Network
+from wickline.models.network import Network, predict_block, predict_windows
 from wickline.operators.labels import TRAINING_LABELS
+from wickline.sources.tables import NETWORK_MATRICES
 
 
 def history_of(val_losses):
@@ -96,3 +98,16 @@ def test_ranking_picks_the_class_that_double_precision_picks_even_in_close_calls
     values[100] = 1e200, -1e199
     network, block = Network("made up", ("a", "b"), TRAINING_LABELS, matrices), Block(values, pa.nulls(300), None)
     np.testing.assert_array_equal(network.rank(block).argmax(axis=1), network.predict(block).argmax(axis=1))
+
+
+@pytest.mark.parametrize("scale", [1, 1e4])
+def test_samples_that_share_their_weighed_rows_score_as_each_does_alone(monkeypatch, scale):
+    monkeypatch.setattr("wickline.models.network._GATE_VALUES_AT_ONCE", 12 * 7)
+    random, architecture = np.random.default_rng(0), Architecture(lstm1=3, lstm2=2, dense=4)
+    matrices = architecture.matrices(random.normal(size=architecture.initial_weights(2, random).shape), 2)
+    block = Block(scale * random.normal(size=(38, 2)), pa.nulls(15), None)
+    with np.errstate(over="ignore"):
+        expected = [brute_force.predict(dict(zip(NETWORK_MATRICES, matrices)), window) for window in block.windows]
+    with np.errstate(over="raise", invalid="raise"):
+        np.testing.assert_allclose(predict_block(matrices, block), expected, rtol=0, atol=1e-12)
+        np.testing.assert_allclose(predict_windows(matrices, block.windows), expected, rtol=0, atol=1e-12)
