@@ -1,5 +1,7 @@
 """The arithmetic that tasks run during training, checked without Spark."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -111,3 +113,16 @@ def test_samples_that_share_their_weighed_rows_score_as_each_does_alone(monkeypa
     with np.errstate(over="raise", invalid="raise"):
         np.testing.assert_allclose(predict_block(matrices, block), expected, rtol=0, atol=1e-12)
         np.testing.assert_allclose(predict_windows(matrices, block.windows), expected, rtol=0, atol=1e-12)
+
+
+def test_a_gradient_needs_little_more_memory_than_its_tape():
+    random, architecture, n = np.random.default_rng(0), Architecture(), 64
+    matrices = architecture.matrices(architecture.initial_weights(81, random).astype(np.float64), 81)
+    windows, masks = random.random((n, 24, 81)), architecture.dropout_masks([[sample] for sample in range(n)], 24)
+    tape_bytes = 8 * 24 * n * sum(rows + columns * 3 // 2 for rows, columns in architecture.shapes(81)[:4])
+    tracemalloc.start()
+    try:
+        loss_gradient(matrices, windows, np.zeros(n, int), np.ones(n), masks)
+        assert tracemalloc.get_traced_memory()[1] < 1.6 * tape_bytes
+    finally:
+        tracemalloc.stop()
