@@ -1,6 +1,10 @@
 """The arithmetic that tasks run during training, checked without Spark."""
 
+import platform
+import subprocess
+import sys
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -126,3 +130,17 @@ def test_a_gradient_needs_little_more_memory_than_its_tape():
         assert tracemalloc.get_traced_memory()[1] < 1.6 * tape_bytes
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("reader", ["batches.read_parcels(None, [])", "blocks.unpack([])"])
+def test_a_task_does_not_fault_its_temporary_arrays_in_again(reader):
+    task = f"""
+import resource, numpy as np
+from wickline.models import batches, blocks
+list({reader})
+for _ in range(3):
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    [np.ones(2**15) for _ in range(64)]
+print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)"""
+    faults = int(subprocess.check_output([sys.executable, "-c", task], cwd=Path(__file__).parents[1]))
+    assert faults < 400 or platform.libc_ver()[0] != "glibc"
