@@ -5,6 +5,8 @@ import subprocess
 import sys
 import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tests import brute_force
+from wickline.models import network_training
 from wickline.models.backprop import Architecture, loss_gradient
 from wickline.models.blocks import Block
-from wickline.models.history import History, Scores, count_classes, decode, encode
+from wickline.models.history import History, Scores, count_classes, decode, encode, tally
 from wickline.models.linear import Fit, Prior, curvature, probabilities
-from wickline.models.network import Network, predict_block, predict_windows
+from wickline.models.network import LstmRun, Network, predict_block, predict_windows
 from wickline.operators.labels import TRAINING_LABELS
 from wickline.sources.tables import NETWORK_MATRICES
 
@@ -144,3 +147,14 @@ for _ in range(3):
 print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)"""
     faults = int(subprocess.check_output([sys.executable, "-c", task], cwd=Path(__file__).parents[1]))
     assert faults < 400 or platform.libc_ver()[0] != "glibc"
+
+
+def test_validation_weighs_each_row_once():
+    random, architecture = np.random.default_rng(0), Architecture(lstm1=3, lstm2=2, dense=4)
+    weights = random.normal(size=architecture.initial_weights(2, random).shape)
+    block = Block(random.normal(size=(26, 2)), pa.array([{"split": "val", "target": code} for code in range(3)]), None)
+    expected = tally(predict_windows(architecture.matrices(weights, 2), block.windows), block["target"])
+    with patch("wickline.models.network.LstmRun", wraps=LstmRun) as runs:
+        found = network_training._validate(architecture, SimpleNamespace(value=weights), block)
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
+    assert [run.kwargs.get("weighed", False) for run in runs.call_args_list] == [True, True, False, False]
