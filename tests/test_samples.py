@@ -75,3 +75,15 @@ def test_a_stored_sample_holds_its_whole_matrix_and_the_feature_order(spark, tmp
     rows = brute_force.labelled(brute_force.feature_table(tables).query("symbol == 'enough'"))
     assert (sample.symbol, sample.split, sample.target) == ("enough", "test", rows.target[23])
     np.testing.assert_allclose(sample.x, brute_force.scale(rows, list(FEATURES))[:24], atol=1e-9)
+
+
+def test_packed_samples_each_hold_their_whole_matrix(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", price_bars=walk("two blocks", 600) + walk("too short", 79))
+    store_dataset(spark, PRICE_BARS.path_in(tables), str(tmp_path), packed=True)
+    stored = to_pandas(spark.read.parquet(f"{tmp_path}/samples"), "seq_idx")
+
+    expected, windows = brute_force.dataset(brute_force.feature_table(tables), list(FEATURES))
+    assert (stored.split.tolist(), stored.target.tolist()) == (expected.split.tolist(), expected.target.tolist())
+    np.testing.assert_allclose([np.frombuffer(x, "<f8").reshape(24, 81) for x in stored.x], windows, atol=1e-9)
+    sums = windows.sum(axis=2)
+    np.testing.assert_allclose(stored[["first_sum", "last_sum", "total_sum"]].T, [sums[:, 0], sums[:, -1], sums.sum(1)])
