@@ -1,8 +1,13 @@
 """Jobs do not move, parse or compute more than their results need."""
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from tests import market
+from tests.support import settings
 from wickline.models import evaluation
 from wickline.plans import models
+from wickline.storage import METHOD_LIMIT_SETTING, checkpoint, materialize
 
 
 def test_each_label_setting_packs_only_the_features_of_its_own_networks(spark, tmp_path, monkeypatch):
@@ -17,3 +22,16 @@ def test_each_label_setting_packs_only_the_features_of_its_own_networks(spark, t
     monkeypatch.setattr(evaluation, "held_out_blocks", noting_features)
     models.compare_saved_models(spark, tables)
     assert packed == {6: ("open", "high", "close"), 1: ("low",)}
+
+
+def method_limit_in_tasks():
+    return F.udf(lambda: TaskContext.get().getLocalProperty(METHOD_LIMIT_SETTING))().alias("limit")
+
+
+def test_stored_frames_run_as_compilable_code_and_leave_the_session_as_it_was(spark):
+    spark = spark.newSession()
+    limits = spark.range(1).select(method_limit_in_tasks())
+    assert checkpoint(limits).first().limit == materialize(limits, "limits").first().limit == "8000"
+    assert spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+    with settings(spark, {METHOD_LIMIT_SETTING: 9000}):
+        assert checkpoint(limits).first().limit == spark.conf.get(METHOD_LIMIT_SETTING) == "9000"

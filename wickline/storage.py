@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from wickline.errors import MissingInputError, WicklineError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 _FINISHED = "_FINISHED"
+# The JVM never compiles a method with more bytecode than this.
+_LONGEST_COMPILED_METHOD = 8000
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -91,11 +94,28 @@ def _until_exit(spark: SparkSession, new_folder: str) -> str:
     return new_folder
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark fuses operators only where the JVM will compile the result, unless the session chose.
+
+    Over dozens of columns, fused operators make one method that is so long that it is interpreted for every row.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+    try:
+        yield
+    finally:
+        spark.conf.unset(METHOD_LIMIT_SETTING)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in shared storage, where it survives lost executors."""
     _checkpoint_folder(frame.sparkSession)
-    # Fresh column identities let the result be joined to its own source even with adaptive execution off.
-    return frame.toDF(*frame.columns).checkpoint()
+    with compilable_code(frame.sparkSession):
+        # Fresh column identities let the result be joined to its own source even with adaptive execution off.
+        return frame.toDF(*frame.columns).checkpoint()
 
 
 def checkpoint_measured(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -107,7 +127,8 @@ def checkpoint_measured(frame: DataFrame, **metrics: str) -> tuple[DataFrame, di
 
 def write_table(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a frame as Parquet and return a scan of what was written."""
-    frame.write.mode("overwrite").options(**options or {}).parquet(path)
+    with compilable_code(frame.sparkSession):
+        frame.write.mode("overwrite").options(**options or {}).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
