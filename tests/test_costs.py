@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tests import market
 from tests.support import settings
 from wickline.models import evaluation
+from wickline.operators.samples import every_window
+from wickline.operators.scaling import VECTOR
 from wickline.plans import models
 from wickline.storage import METHOD_LIMIT_SETTING, checkpoint, materialize
 
@@ -35,3 +37,9 @@ def test_stored_frames_run_as_compilable_code_and_leave_the_session_as_it_was(sp
     assert spark.conf.get(METHOD_LIMIT_SETTING, None) is None
     with settings(spark, {METHOD_LIMIT_SETTING: 9000}):
         assert checkpoint(limits).first().limit == spark.conf.get(METHOD_LIMIT_SETTING) == "9000"
+
+
+def test_pattern_flags_stay_narrow_while_windows_are_shuffled(spark):
+    rows = market.bars_frame(spark, market.walk("X", 30)).selectExpr("*", "100S AS flag")
+    parts = every_window(rows, ["close", "flag"]).rows.select(f"{VECTOR}.*")
+    assert [kind for _, kind in parts.dtypes] == ["array<double>", "array<smallint>"]
