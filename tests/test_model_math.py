@@ -16,7 +16,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from wickline.models import network_training
+from wickline.models import linear, network_training
 from wickline.models.backprop import Architecture, loss_gradient
 from wickline.models.blocks import Block
 from wickline.models.history import History, Scores, count_classes, decode, encode, tally
@@ -158,3 +158,13 @@ def test_validation_weighs_each_row_once():
         found = network_training._validate(architecture, SimpleNamespace(value=weights), block)
     np.testing.assert_allclose(found, expected, rtol=1e-12)
     assert [run.kwargs.get("weighed", False) for run in runs.call_args_list] == [True, True, False, False]
+
+
+@pytest.mark.parametrize(("n", "n_multiplied"), [(0, 1), (1, 1), (40, 3)])
+def test_constant_inputs_share_one_column_of_the_curvature(monkeypatch, n, n_multiplied):
+    random, dense, widths = np.random.default_rng(0), linear._dense_curvature, []
+    inputs, predicted, weight = random.random((n, 5)), random.dirichlet(np.ones(3), n), random.random(n)
+    inputs[:, ::2] = 0, 0.5, 1
+    monkeypatch.setattr(linear, "_dense_curvature", lambda *given: widths.append(given[0].shape[1]) or dense(*given))
+    np.testing.assert_allclose(curvature(inputs, predicted, weight), dense(inputs, predicted, weight), rtol=1e-12)
+    assert widths == [n_multiplied]
