@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tests import market
 from tests.support import settings
+from wickline.jobs import store
 from wickline.models import evaluation
 from wickline.operators.samples import every_window
 from wickline.operators.scaling import VECTOR
 from wickline.plans import models
-from wickline.storage import METHOD_LIMIT_SETTING, checkpoint, materialize
+from wickline.storage import METHOD_LIMIT_SETTING, Versions, checkpoint, materialize
 
 
 def test_each_label_setting_packs_only_the_features_of_its_own_networks(spark, tmp_path, monkeypatch):
@@ -43,3 +44,13 @@ def test_pattern_flags_stay_narrow_while_windows_are_shuffled(spark):
     rows = market.bars_frame(spark, market.walk("X", 30)).selectExpr("*", "100S AS flag")
     parts = every_window(rows, ["close", "flag"]).rows.select(f"{VECTOR}.*")
     assert [kind for _, kind in parts.dtypes] == ["array<double>", "array<smallint>"]
+
+
+def one_period_in_three_tasks(spark):
+    return spark.range(9, numPartitions=3).selectExpr("'X' AS symbol", "timestamp_seconds(id) AS ts")
+
+
+def test_stored_features_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    table, rows = store._features(Versions(spark, str(tmp_path))), one_period_in_three_tasks(spark)
+    table.write(1, rows)
+    assert len(table.read(1).inputFiles()) == 3 and sorted(table.read(1).collect()) == rows.collect()
