@@ -7,6 +7,7 @@ from tests import market
 from tests.support import settings
 from wickline.jobs import store
 from wickline.models import evaluation
+from wickline.models.blocks import Blocks, unpack
 from wickline.operators.samples import every_window
 from wickline.operators.scaling import VECTOR
 from wickline.plans import models
@@ -54,3 +55,13 @@ def test_stored_features_are_written_by_the_tasks_that_hold_them(spark, tmp_path
     table, rows = store._features(Versions(spark, str(tmp_path))), one_period_in_three_tasks(spark)
     table.write(1, rows)
     assert len(table.read(1).inputFiles()) == 3 and sorted(table.read(1).collect()) == rows.collect()
+
+
+def test_blocks_of_rare_flags_are_small_and_can_be_counted_without_their_values(spark):
+    flags = {f"flag{i}": F.expr(f"smallint(if(id = {i}, -100, 0))") for i in range(20)}
+    rows = spark.range(100).selectExpr("*", "'X' AS symbol", "timestamp_seconds(id) AS ts", "id / 7 AS close")
+    blocks = Blocks.of(every_window(rows.withColumns(flags), ["close", *flags])).stored()
+    (whole,), (bare,) = (unpack(some.frame.toArrow().to_batches()) for some in (blocks, blocks.without_features()))
+    assert whole.values.tolist() == [[row / 7, *(-100 * (row == i) for i in range(20))] for row in range(100)]
+    assert len(whole.fact("values")) < whole.values.nbytes / 4
+    assert (bare.values.size, bare.length, bare.samples) == (0, 24, whole.samples)
