@@ -4,7 +4,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import market
-from tests.support import settings
+from tests.support import physical_plan, settings
 from wickline.jobs import store
 from wickline.models import evaluation
 from wickline.models.blocks import Blocks, unpack
@@ -12,6 +12,7 @@ from wickline.operators.samples import every_window
 from wickline.operators.scaling import VECTOR
 from wickline.plans import models
 from wickline.storage import METHOD_LIMIT_SETTING, Versions, checkpoint, materialize
+from wickline.streaming.log import Log, newest_per_bar
 
 
 def test_each_label_setting_packs_only_the_features_of_its_own_networks(spark, tmp_path, monkeypatch):
@@ -65,3 +66,12 @@ def test_blocks_of_rare_flags_are_small_and_can_be_counted_without_their_values(
     assert whole.values.tolist() == [[row / 7, *(-100 * (row == i) for i in range(20))] for row in range(100)]
     assert len(whole.fact("values")) < whole.values.nbytes / 4
     assert (bare.values.size, bare.length, bare.samples) == (0, 24, whole.samples)
+
+
+def test_rows_near_a_mark_are_combined_only_if_they_come_from_several_versions(spark, tmp_path):
+    log, rows = Log(spark, str(tmp_path), newest_per_bar, F.lit(True)), one_period_in_three_tasks(spark)
+    for step in (1, 2):
+        log.append(step, rows.withColumn("close", F.lit(step)))
+        near = log.before(step + 1).near(rows, 1, 1)
+        assert ("max_by" in physical_plan(near)) == (step == 2)
+        assert [row.close for row in near.collect()] == [step] * 9

@@ -162,7 +162,8 @@ class Past:
         return [f"{self.log.versions.path(number)}/{table}" for number in self.numbers]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.log.combine(rows).drop(_STEP, _DAY)
+        # The rows of one version were combined before they were stored.
+        return (self.log.combine(rows) if len(self.numbers) > 1 else rows).drop(_STEP, _DAY)
 
 
 def _span(step: int) -> int:
