@@ -22,6 +22,7 @@ from wickline.models.blocks import Block
 from wickline.models.history import History, Scores, count_classes, decode, encode, tally
 from wickline.models.linear import Fit, Prior, curvature, probabilities
 from wickline.models.network import LstmRun, Network, predict_block, predict_windows
+from wickline.models.sequence import coefficient_gradient, sequence_scores
 from wickline.operators.labels import TRAINING_LABELS
 from wickline.sources.tables import NETWORK_MATRICES
 
@@ -168,3 +169,18 @@ def test_constant_inputs_share_one_column_of_the_curvature(monkeypatch, n, n_mul
     monkeypatch.setattr(linear, "_dense_curvature", lambda *given: widths.append(given[0].shape[1]) or dense(*given))
     np.testing.assert_allclose(curvature(inputs, predicted, weight), dense(inputs, predicted, weight), rtol=1e-12)
     assert widths == [n_multiplied]
+
+
+def test_one_product_over_the_rows_serves_all_lags():
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, function, method, *operands):
+            reads.append(function)
+            return function(*map(np.asarray, operands))
+
+    random, reads = np.random.default_rng(0), []
+    block = Block(random.random((30, 5)), pa.nulls(7), None)
+    coefficients, errors, values = random.random((24, 5, 3)), random.random((7, 3)), block.values.view(Counted)
+    scores, gradient = sequence_scores(coefficients, values), coefficient_gradient(errors, values)
+    np.testing.assert_allclose(scores, np.einsum("srf,rfc->sc", block.windows, coefficients), rtol=1e-12)
+    np.testing.assert_allclose(gradient, np.einsum("srf,sc->rfc", block.windows, errors), rtol=1e-12)
+    assert reads == [np.matmul, np.matmul]

@@ -45,11 +45,16 @@ class SequenceModel:
 
 def sequence_scores(coefficients: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For every run of as many rows as there are lags, the weighted sum of its values per class."""
-    n_samples = len(values) - len(coefficients) + 1
-    return sum(values[row : row + n_samples] @ weights for row, weights in enumerate(coefficients))
+    (length, width, n_classes), n_samples = coefficients.shape, len(values) - len(coefficients) + 1
+    # One product serves all lags. A product per lag would read the rows again each time, for three columns only.
+    terms = (coefficients.transpose(0, 2, 1).reshape(-1, width) @ values.T).reshape(length, n_classes, -1)
+    return sum(terms[row, :, row : row + n_samples] for row in range(length)).T
 
 
 def coefficient_gradient(at_scores: np.ndarray, values: np.ndarray) -> np.ndarray:
     """From the gradient of a loss at the `sequence_scores`, that at the coefficients."""
-    n_samples = len(at_scores)
-    return np.stack([values[row : row + n_samples].T @ at_scores for row in range(len(values) - n_samples + 1)])
+    (n_samples, n_classes), length = at_scores.shape, len(values) - len(at_scores) + 1
+    at_terms = np.zeros((length, n_classes, len(values)))
+    for row in range(length):
+        at_terms[row, :, row : row + n_samples] = at_scores.T
+    return (at_terms.reshape(-1, len(values)) @ values).reshape(length, n_classes, -1).transpose(0, 2, 1)
