@@ -8,6 +8,7 @@ from tests.support import physical_plan, settings
 from wickline.jobs import store
 from wickline.models import evaluation
 from wickline.models.blocks import Blocks, unpack
+from wickline.operators.labels import TRAINING_LABELS
 from wickline.operators.samples import every_window
 from wickline.operators.scaling import VECTOR
 from wickline.plans import models
@@ -75,3 +76,10 @@ def test_rows_near_a_mark_are_combined_only_if_they_come_from_several_versions(s
         near = log.before(step + 1).near(rows, 1, 1)
         assert ("max_by" in physical_plan(near)) == (step == 2)
         assert [row.close for row in near.collect()] == [step] * 9
+
+
+def test_scoring_test_samples_does_not_scan_the_wide_table_again(spark):
+    table = materialize(market.bars_frame(spark, market.walk("X", 80)), "bars")
+    blocks = evaluation.held_out_blocks(table, ["open", "close"], TRAINING_LABELS)
+    assert "FileScan" not in physical_plan(blocks.frame)
+    assert [len(block) for block in unpack(blocks.frame.toArrow().to_batches())] == [10]
