@@ -13,6 +13,7 @@ from wickline.operators.samples import every_window
 from wickline.operators.scaling import VECTOR
 from wickline.plans import models
 from wickline.storage import METHOD_LIMIT_SETTING, Versions, checkpoint, materialize
+from wickline.streaming import features as live_features
 from wickline.streaming.log import Log, newest_per_bar
 
 
@@ -83,3 +84,10 @@ def test_scoring_test_samples_does_not_scan_the_wide_table_again(spark):
     blocks = evaluation.held_out_blocks(table, ["open", "close"], TRAINING_LABELS)
     assert "FileScan" not in physical_plan(blocks.frame)
     assert [len(block) for block in unpack(blocks.frame.toArrow().to_batches())] == [10]
+
+
+def test_streamed_features_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    log = live_features._features(spark, str(tmp_path))
+    known = dict.fromkeys(["row_idx", "volume", "rsi_14", "bb_width"], F.lit(50))
+    log.append(0, rows := one_period_in_three_tasks(spark).withColumns(known))
+    assert len(log.read().inputFiles()) == 3 and sorted(log.read().collect()) == rows.collect()

@@ -84,7 +84,7 @@ def _bars(spark: SparkSession, output: str) -> Log:
 
 
 def _features(spark: SparkSession, output: str) -> Log:
-    return Log(spark, f"{output}/features", newest_per_bar, is_neighbour=is_feature_row())
+    return Log(spark, f"{output}/features", newest_per_bar, is_neighbour=is_feature_row(), regroup=False)
 
 
 def _signals(spark: SparkSession, output: str) -> Log:

@@ -52,6 +52,8 @@ class Log:
     """Reduces the rows of several steps to what they amount to. It may be applied to its own results."""
     is_neighbour: Column | None = None
     """Which rows count when `Past.near` looks for neighbours. Only a log that says so keeps an index for that."""
+    regroup: bool = True
+    """See `write_periods`. A version that takes in earlier ones is always regrouped, which merges their small files."""
 
     @property
     def versions(self) -> Versions:
@@ -67,7 +69,7 @@ class Log:
             rows = rows if _STEP in rows.columns else rows.withColumn(_STEP, F.lit(step))
         with self.versions.writing(step) as folder:
             # Parquet keeps statistics for the day, an integer, whatever type the session writes timestamps in.
-            write_periods(rows.withColumn(_DAY, day_number()), f"{folder}/rows")
+            write_periods(rows.withColumn(_DAY, day_number()), f"{folder}/rows", self.regroup or bool(taken_in))
             if self.is_neighbour is not None:
                 stored = Past(self, [step]).scan().groupBy("symbol", period_number().alias(PERIOD))
                 index = stored.agg(F.count("*").alias("n_rows"), F.count_if(self.is_neighbour).alias("n_neighbours"))
