@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tests import market
 from tests.support import physical_plan, settings
-from wickline.jobs import store
+from wickline.jobs import datasets, store
 from wickline.models import evaluation
 from wickline.models.blocks import Blocks, unpack
 from wickline.operators.labels import TRAINING_LABELS
 from wickline.operators.samples import every_window
 from wickline.operators.scaling import VECTOR
 from wickline.plans import models
+from wickline.sources.bar_csv import write_series_csv
 from wickline.storage import METHOD_LIMIT_SETTING, Versions, checkpoint, materialize
 from wickline.streaming import features as live_features
 from wickline.streaming.log import Log, newest_per_bar
@@ -91,3 +92,10 @@ def test_streamed_features_are_written_by_the_tasks_that_hold_them(spark, tmp_pa
     known = dict.fromkeys(["row_idx", "volume", "rsi_14", "bb_width"], F.lit(50))
     log.append(0, rows := one_period_in_three_tasks(spark).withColumns(known))
     assert len(log.read().inputFiles()) == 3 and sorted(log.read().collect()) == rows.collect()
+
+
+def test_feature_csv_is_parsed_once(spark, tmp_path):
+    rows = one_period_in_three_tasks(spark).withColumn("close", F.lit(1.5))
+    write_series_csv(rows, f"{tmp_path}/features")
+    table = datasets.read_features(spark, f"{tmp_path}/features", ["close"])
+    assert "FileScan csv" not in physical_plan(table) and sorted(table.collect()) == rows.collect()
