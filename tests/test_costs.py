@@ -99,3 +99,8 @@ def test_feature_csv_is_parsed_once(spark, tmp_path):
     write_series_csv(rows, f"{tmp_path}/features")
     table = datasets.read_features(spark, f"{tmp_path}/features", ["close"])
     assert "FileScan csv" not in physical_plan(table) and sorted(table.collect()) == rows.collect()
+
+
+def test_csv_exports_run_as_compilable_code(spark, tmp_path):
+    write_series_csv(one_period_in_three_tasks(spark).select("*", method_limit_in_tasks()), f"{tmp_path}/rows")
+    assert {row.limit for row in spark.read.csv(f"{tmp_path}/rows", header=True).collect()} == {"8000"}

@@ -14,7 +14,7 @@ from wickline.operators.bars import normalize_names
 from wickline.operators.latest import latest_per_key
 from wickline.operators.lookup import attach
 from wickline.sources.tables import PRICE_BARS
-from wickline.storage import materialize
+from wickline.storage import compilable_code, materialize
 
 TIME_COLUMN = "Datetime"
 BAR_VALUES = {column: PRICE_BARS.columns[column] for column in OHLCV}
@@ -57,7 +57,8 @@ def write_series_csv(rows: DataFrame, path: str) -> None:
         if name not in BAR_KEY
     ]
     writer = rows.select(F.col("ts").alias(TIME_COLUMN), *values, "symbol").write.mode("overwrite")
-    writer.options(**_CSV_OPTIONS, **_WRITE_OPTIONS).csv(path)
+    with compilable_code(rows.sparkSession):
+        writer.options(**_CSV_OPTIONS, **_WRITE_OPTIONS).csv(path)
 
 
 def read_series_csv(
