@@ -21,7 +21,7 @@ from wickline.sources.bar_csv import (
 from wickline.sources.downloads import check_replies, downloaded_bars, requested_rows
 from wickline.sources.tables import BAR_CSV_LINES, DOWNLOAD_ROWS, DOWNLOADS, PRICE_BARS
 from wickline.sources.wide_frames import FRAME_COLUMNS, read_wide_frames, unpivot_fields
-from wickline.storage import checkpoint_measured, materialize, write_table
+from wickline.storage import checkpoint_measured, many_small_files, materialize, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -46,8 +46,9 @@ def ingest_wide_frames(spark: SparkSession, frames: str, output: str, file_forma
     that of the highest `download_id` wins, and then the highest `row_no`. Tickers without prices or without one of the
     five fields are listed under `output`/problems. If no bar results, the job stops and writes nothing.
     """
-    wide = read_wide_frames(spark, frames, file_format).where("ts IS NOT NULL").fillna({"download_id": 0})
-    rows = materialize(unpivot_fields(wide, *FRAME_COLUMNS), "replies")
+    with many_small_files(spark):
+        wide = read_wide_frames(spark, frames, file_format).where("ts IS NOT NULL").fillna({"download_id": 0})
+        rows = materialize(unpivot_fields(wide, *FRAME_COLUMNS), "replies")
     checks = _report_problems(check_replies(None, rows), frames, output)
     return write_table(downloaded_bars(rows, checks, ("download_id", "row_no")), f"{output}/bars")
 

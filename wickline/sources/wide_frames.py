@@ -32,6 +32,9 @@ def read_wide_frames(spark: SparkSession, path: str, file_format: str = "json")
     A frame has the columns `row_no` and `ts`, and may consist of several files. As `json` these hold a row per line and
     can be split between tasks. As `parquet` they hold a struct per field, or columns named like `('Open', 'BTC')` as
     pandas writes them. Spark reads all Parquet files with one schema, so a task opens each of these by its own.
+
+    JSON frames may instead share files directly under the path, each line naming its `download_id`. That suits a large
+    archive of small frames, whose files would otherwise all have to be listed and opened.
     """
     require_path(spark, path, "wide frames")
     if file_format == "json":
